@@ -1,0 +1,112 @@
+"""Regression trees over binned inputs, as flat arrays that a task applies to a batch at once."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+MAX_BINS = 64
+
+
+def bin_edges(rows: DataFrame, inputs: Sequence[str]) -> list[np.ndarray]:
+    """Each input's candidate split points: its distinct approximate quantiles."""
+    shares = [index / MAX_BINS for index in range(MAX_BINS)]
+    return [np.unique(edges) for edges in rows.approxQuantile(list(inputs), shares, 0.001)]
+
+
+def to_bins(rows: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
+    """Replace each value by the number of its input's edges that lie below it."""
+    bins = [np.searchsorted(own_edges, values) for own_edges, values in zip(edges, rows.T)]
+    return np.column_stack(bins).astype(np.uint8)
+
+
+@dataclass(frozen=True)
+class Trees:
+    """Complete binary trees, deepest first, laid end to end with 2 ** depth slots each.
+
+    Within a tree, node 1 is the root and node i has the children 2i and 2i + 1. A row goes to the
+    second if its bin of ``features[i]`` is below ``cuts[i]``, so a cut of 0 splits nothing.
+    ``values`` lists the leaves in order.
+    """
+
+    depths: np.ndarray
+    features: np.ndarray
+    cuts: np.ndarray
+    values: np.ndarray | None = None
+
+    @classmethod
+    def unsplit(cls, depths: np.ndarray) -> Trees:
+        """Trees that send all rows to one leaf."""
+        slots = np.sum(2**depths)
+        return cls(depths, np.zeros(slots, np.int16), np.zeros(slots, np.uint8))
+
+    @classmethod
+    def gather(cls, stages: Sequence[Trees], index: int) -> Trees:
+        """The tree at one index of every stage."""
+        place = stages[0].slots_of(index)
+        parts = [(trees.features[place], trees.cuts[place], trees.values[place]) for trees in stages]
+        return cls(np.full(len(stages), stages[0].depths[index]), *map(np.concatenate, zip(*parts)))
+
+    @property
+    def slots(self) -> int:
+        """The length of the flat arrays."""
+        return len(self.cuts)
+
+    def slots_of(self, index: int) -> slice:
+        """Where one tree lies in the flat arrays."""
+        start = np.sum(2 ** self.depths[:index])
+        return slice(start, start + 2 ** self.depths[index])
+
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        """The slot of the leaf that each row reaches, with one row of the result per tree."""
+        sizes = (2**self.depths)[:, None]
+        starts = np.cumsum(sizes, axis=0) - sizes
+        features, row_starts = self.features.astype(np.intp), np.arange(len(bins)) * bins.shape[1]
+        bins = bins.ravel()
+        nodes = np.ones((len(sizes), len(row_starts)), np.intp)
+        for level in range(self.depths[0]):
+            descending = nodes[: np.count_nonzero(self.depths > level)]
+            slots = descending + starts[: len(descending)]
+            descending *= 2
+            descending += bins.take(features.take(slots) + row_starts) < self.cuts.take(slots)
+        return nodes + (starts - sizes)
+
+    def outputs(self, bins: np.ndarray) -> np.ndarray:
+        """Each tree's value for each row."""
+        return self.values.take(self.leaves(bins))
+
+
+def grow_splits(bins: np.ndarray, target: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features and cuts of one tree; every node takes the split of least squared error."""
+    features, cuts = np.zeros((2, 2**depth), np.intp)
+    widths = bins.max(axis=0, initial=0).astype(np.intp) + 1
+    firsts, owner = np.cumsum(widths) - widths, np.repeat(np.arange(len(widths)), widths)
+    cells, amounts = bins + firsts, np.repeat(target, len(widths))
+    rows, node = np.arange(len(bins)), np.ones(len(bins), np.intp)
+    for _ in range(depth):
+        occupied = np.bincount(node) > 0
+        nodes, line = np.flatnonzero(occupied), np.cumsum(occupied) - 1
+        index = (cells + (line[node] * len(owner))[:, None]).ravel()
+        left_count, count = _left_and_total(index, None, len(nodes), owner)
+        left_sum, total = _left_and_total(index, amounts, len(nodes), owner)
+        balance = left_count * (count - left_count)
+        gain = (left_sum - left_count * (total / count)) ** 2 / np.where(balance, balance, np.inf)
+        best = gain.argmax(axis=1)
+        features[nodes] = owner[best]
+        cuts[nodes] = np.where(gain.max(axis=1) > 0, best - firsts[owner[best]] + 1, 0)
+        node = 2 * node + (bins[rows, features[node]] < cuts[node])
+    return features, cuts
+
+
+def _left_and_total(
+    index: np.ndarray, weights: np.ndarray | None, nodes: int, owner: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node: the weight up to each bin of each input, and the whole weight."""
+    histogram = np.bincount(index, weights, nodes * len(owner)).reshape(nodes, len(owner))
+    running = histogram.cumsum(axis=1)
+    # The histograms of all inputs lie side by side, and each of them counts every row once.
+    total = running[:, -1:] / (owner[-1] + 1)
+    return running - owner * total, total
