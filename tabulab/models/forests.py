@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Transformer
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +59,7 @@ class Forest:
     def classify(self, rows: DataFrame, inputs: Sequence[str], **options) -> ForestModel:
         """Fit Gini trees to the 0/1 ``label``; a split sees the square root of the inputs."""
         outputs = {"featureSubsetStrategy": "sqrt", "probabilityCol": "", "rawPredictionCol": ""}
-        learner = RandomForestClassifier(**self._settings() | outputs | options)
+        learner = _Classifier(**self._settings() | outputs | options)
         labelled = _assembled(rows, inputs).withMetadata("label", _TWO_CLASSES)
         return ForestModel(tuple(inputs), learner.fit(labelled), "int")
 
@@ -77,7 +77,7 @@ class Forest:
 
     def regress(self, rows: DataFrame, inputs: Sequence[str]) -> ForestModel:
         """Fit regression trees to ``label``; every split may use any input."""
-        learner = RandomForestRegressor(**self._settings(), featureSubsetStrategy="all")
+        learner = _Regressor(**self._settings(), featureSubsetStrategy="all")
         return ForestModel(tuple(inputs), learner.fit(_assembled(rows, inputs)), "double")
 
     def _settings(self) -> dict:
@@ -98,6 +98,26 @@ def fit_full_tree(examples: Examples, max_bins: int = 256) -> ForestModel:
     )
 
 
+# PySpark wraps every tree of a new forest in a Python object, which takes several times as long
+# as fitting a small table. These subclasses differ only in wrapping the trees when asked for them.
+class _ClassifierModel(RandomForestClassificationModel):
+    trees = property(RandomForestClassificationModel.trees.func)
+
+
+class _RegressorModel(RandomForestRegressionModel):
+    trees = property(RandomForestRegressionModel.trees.func)
+
+
+class _Classifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ClassifierModel:
+        return _ClassifierModel(java_model)
+
+
+class _Regressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> _RegressorModel:
+        return _RegressorModel(java_model)
+
+
 def _assembled(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features", handleInvalid="keep")
     return assembler.transform(df)
