@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulab.functions.names import as_column
+from tabulab.functions.names import as_column, quoted, sql_double
 from tabulab.functions.numbers import all_finite
 from tabulab.operators.joins import lookup_join
 from tabulab.runtime import stage
@@ -64,13 +64,15 @@ class Examples:
         """Each input's mean and population variance, over all rows or those of one label."""
         rows = self.rows if label is None else self.rows.where(F.col("label") == label)
 
-        def weighted_means(terms: list[Column]) -> np.ndarray:
-            means = (F.sum(term * F.col("weight")) / F.sum("weight") for term in terms)
-            return np.array(rows.select(*means).first())
+        def weighted_means(terms: list[str]) -> np.ndarray:
+            # A constant keeps its exact value, so that its variance is exactly 0.
+            mean = "if(min({0}) = max({0}), min({0}), sum({0} * weight) / sum(weight))"
+            return np.array(rows.selectExpr(*map(mean.format, terms)).first())
 
-        values = [as_column(name).cast("double") for name in self.inputs]
+        values = [f"double({quoted(name)})" for name in self.inputs]
         means = weighted_means(values)
-        return means, weighted_means([(x - mean) ** 2 for x, mean in zip(values, means.tolist())])
+        squares = [f"pow({value} - {sql_double(mean)}, 2)" for value, mean in zip(values, means)]
+        return means, weighted_means(squares)
 
 
 def spread(staged: DataFrame, rows: int) -> DataFrame:

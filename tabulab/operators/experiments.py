@@ -62,8 +62,8 @@ class Experiment:
         """
         totals = self._per_experiment(self._with_ranks(self._shapes)).selectExpr(
             "*",
-            f"{_total('arm.n * arm.mean')} / n AS mean",
-            f"{_total('arm.n * arm.distance_mean')} / n AS distance_mean",
+            f"try_divide({_total('arm.n * arm.mean')}, n) AS mean",
+            f"try_divide({_total('arm.n * arm.distance_mean')}, n) AS distance_mean",
         )
         between_ranks = _total("arm.rank_sum * arm.rank_sum / arm.n")
         statistics = {

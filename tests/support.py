@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pytest import approx
 
 import tabulab
 from tabulab.plans import checking_sql
@@ -54,6 +55,11 @@ def sorted_rows(df):
     return sorted(map(tuple, df.collect()), key=lambda row: [(x is None, x) for x in row])
 
 
+def close(*values, rel=1e-7):
+    """A row whose floating-point values may be off by rounding errors."""
+    return tuple(approx(x, rel=rel, abs=rel / 100) if isinstance(x, float) else x for x in values)
+
+
 def to_pandas(df, *order):
     """All rows as a pandas frame, sorted by the given columns."""
     return df.toArrow().to_pandas().sort_values(list(order)).reset_index(drop=True)
