@@ -54,7 +54,7 @@ def to_number(text: Column | str) -> Column:
 
 def truncate(column: Column | str) -> Column:
     """The whole part of a number, toward zero; null unless it fits a bigint."""
-    return finite(column).try_cast("bigint")
+    return as_column(column).try_cast("bigint")
 
 
 def round_to_step(column: Column | str, step: float) -> Column:
@@ -75,10 +75,12 @@ def nan_to_number(column: Column | str) -> Column:
 
 
 def band(column: Column | str, upper_edges: Sequence[float]) -> Column:
-    """How many of the edges lie strictly below the value: bands are closed on the right."""
-    value = finite(column)
-    known = F.when(value.isNotNull(), 0)
-    return sum(((value > edge).cast("int") for edge in upper_edges), known)
+    """How many of the ascending edges lie strictly below the value; null unless it is finite."""
+    value = as_column(column)
+    index = F.when(value == -math.inf, None)
+    for below, edge in enumerate(upper_edges):
+        index = index.when(value <= edge, below)
+    return index.when(value < math.inf, len(upper_edges))
 
 
 def flag(condition: Column) -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulab.functions.names import array_literal, quoted, sql_double
-from tabulab.functions.numbers import all_finite
 from tabulab.models.training import score_distinct
+from tabulab.operators.filters import complete_rows
 from tabulab.operators.reshape import stack
 from tabulab.operators.scaling import column_statistics
 from tabulab.runtime import stage
@@ -70,8 +70,11 @@ class NearestNeighbours:
         return (
             _first_per_input(close, self.inputs, ["_distance", "_point._id"], self.k)
             .groupBy(*self.inputs)
-            .agg(F.count("*").alias("_found"), F.sum("_point._label").cast("int").alias("votes"),
-                 F.max("_distance").alias("farthest"))
+            .agg(
+                F.count("*").alias("_found"),
+                F.sum("_point._label").cast("int").alias("votes"),
+                F.max("_distance").alias("farthest"),
+            )
             .where(F.col("_found") == self.k)
             .drop("_found")
         )
@@ -85,9 +88,9 @@ def fit_neighbours(
     Of the rows with equal inputs only the ``k`` smallest keys can win a tie, so only they are kept.
     With under ``k`` training rows the model predicts null.
     """
-    usable = df.where(all_finite(inputs) & F.col(label).isin(0, 1))
-    rows = usable.select(*inputs, F.col(key).alias("_id"), F.col(label).alias("_label"))
-    kept = stage(_first_per_input(rows, inputs, ["_id"], k))
+    labelled = df.where(F.col(label).isin(0, 1))
+    rows = labelled.select(*inputs, F.col(key).alias("_id"), F.col(label).alias("_label"))
+    kept = stage(_first_per_input(complete_rows(rows, inputs), inputs, ["_id"], k))
     count = kept.count()
     if count < k:
         return NearestNeighbours(tuple(inputs), k, None)

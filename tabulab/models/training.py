@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tabulab.functions.names import as_column, quoted, sql_double
 from tabulab.functions.numbers import all_finite
+from tabulab.operators.filters import complete_rows
 from tabulab.operators.joins import lookup_join
-from tabulab.runtime import stage
+from tabulab.runtime import partition_count, stage
 
 # Fewer rows than this are not worth a task of their own in an iterative fit.
 ROWS_PER_TASK = 4_000
@@ -45,11 +46,15 @@ class Examples:
     positives: int
 
     @classmethod
-    def of(cls, df: DataFrame, inputs: Sequence[str], label: Column | str) -> Examples:
+    def of(
+        cls, df: DataFrame, inputs: Sequence[str], label: Column | str, weight: str | None = None
+    ) -> Examples:
         """Merge the rows that have every input and a label of 0 or 1."""
-        usable = df.where(all_finite(inputs) & as_column(label).isin(0, 1))
-        labelled = usable.select(*inputs, as_column(label).cast("int").alias("label"))
-        merged = stage(labelled.groupBy(*inputs, "label").agg(F.count("*").alias("weight")))
+        copies = F.lit(1) if weight is None else as_column(weight)
+        rows = df.select(*inputs, as_column(label).alias("label"), copies.alias("weight"))
+        usable = complete_rows(rows, inputs).where("label IN (0, 1)")
+        cells = usable.groupBy(*inputs, F.expr("int(label) AS label"))
+        merged = stage(cells.agg(F.sum("weight").alias("weight")))
         distinct, n, positives = merged.selectExpr(
             "count(*)", "coalesce(sum(weight), 0)", "coalesce(sum(weight * label), 0)"
         ).first()
@@ -60,6 +65,12 @@ class Examples:
         """Whether there is anything to tell apart."""
         return 0 < self.positives < self.n
 
+    def required(self) -> Examples:
+        """These examples, for a fit that is meaningless without any."""
+        if not self.n:
+            raise ValueError(f"No row has a label and all of {', '.join(self.inputs)}.")
+        return self
+
     def means_and_variances(self, label: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Each input's mean and population variance, over all rows or those of one label."""
         rows = self.rows if label is None else self.rows.where(F.col("label") == label)
@@ -82,11 +93,6 @@ def spread(staged: DataFrame, rows: int) -> DataFrame:
     return stage(staged.repartition(wanted)) if partition_count(staged) < wanted else staged
 
 
-def partition_count(df: DataFrame) -> int:
-    """How many tasks a pass over a staged table has."""
-    return df.rdd.getNumPartitions()
-
-
 def sum_over_tasks(
     df: DataFrame, contribution: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 ) -> np.ndarray:
@@ -131,7 +137,7 @@ def score_distinct(
     df: DataFrame, inputs: Sequence[str], score: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Run a costly ``score`` once per distinct input, and hand its new columns to all rows."""
-    distinct = df.select(*inputs).where(all_finite(inputs)).distinct()
+    distinct = complete_rows(df.select(*inputs), inputs).distinct()
     return lookup_join(df, stage(score(distinct)), inputs)
 
 

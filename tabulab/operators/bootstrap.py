@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulab.functions.custom import map_row
+from tabulab.functions.names import as_column
 from tabulab.operators.joins import lookup_join
 from tabulab.operators.quantiles import frequencies
 from tabulab.runtime import shuffle_partitions, stage
 
 VALUES_PER_SHARD = 1024
 
+_NUMBERS = "array<double>"
+
 
 def mean_intervals(
     df: DataFrame,
@@ -33,30 +37,17 @@ def mean_intervals(
     a Poisson number of rows, and the shards' sums are added. The draws depend on nothing but the
     data and the seed.
     """
-    counted = stage(frequencies(df, F.col(value).cast("double"), by))
+    counted = stage(frequencies(df, as_column(value).cast("double"), by))
+    mean = "least(greatest(sum(value * ties) / sum(ties), min(value)), max(value))"
     groups = stage(
         counted.groupBy(*by).agg(
             F.sum("ties").alias("n"),
-            F.expr("least(greatest(sum(value * ties) / sum(ties), min(value)), max(value)) AS mean"),
+            F.expr(mean).alias("mean"),
             F.min("value").alias("low"),
             F.max("value").alias("high"),
             F.ceil(F.count("*") / VALUES_PER_SHARD).alias("shards"),
         )
     )
-
-    @F.pandas_udf("array<double>")
-    def resample(
-        seeds: pd.Series, is_whole: pd.Series, values: pd.Series, ties: pd.Series
-    ) -> pd.Series:
-        shards = zip(seeds, is_whole, values, ties)
-        return pd.Series([_resample_shard(*shard, resamples) for shard in shards])
-
-    @F.pandas_udf("array<double>")
-    def interval(draws: pd.Series) -> pd.Series:
-        sums, sizes = np.hsplit(np.stack(draws), 2)
-        ends = np.quantile(sums / sizes, [(1 - level) / 2, (1 + level) / 2], axis=1)
-        return pd.Series(list(ends.T))
-
     shards = (
         lookup_join(counted, groups, by)
         .withColumn("shard", F.expr("pmod(xxhash64(value), shards)"))
@@ -64,27 +55,50 @@ def mean_intervals(
         .groupBy(*groups.columns, "shard")
         .agg(F.expr("sort_array(collect_list(struct(value, ties))) AS cells"))
     )
-    shard_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by, "shard"), 1)
-    draws = resample(shard_seed, F.col("shards") == 1, "cells.value", "cells.ties")
-    return (
-        shards.withColumn("draws", array_to_vector(draws))
+    resampler = _Resampler(resamples, level)
+    cells = F.xxhash64(F.lit(seed), *by, "shard"), F.col("cells.value"), F.col("cells.ties")
+    whole = shards.where("shards = 1").select(
+        *groups.columns, map_row(resampler.whole_interval, _NUMBERS, *cells).alias("ends")
+    )
+    summed_draws = vector_to_array(Summarizer.sum(array_to_vector(F.col("draws"))))
+    pieced = (
+        shards.where("shards > 1")
+        .withColumn("draws", map_row(resampler.shard_draws, _NUMBERS, *cells))
         .groupBy(*groups.columns)
-        .agg(Summarizer.sum(F.col("draws")).alias("draws"))
-        .withColumn("ends", interval(vector_to_array(F.col("draws"))))
-        .select(
-            *by,
-            "n",
-            "mean",
-            F.expr("greatest(least(ends[0], mean), low) AS ci_low"),
-            F.expr("least(greatest(ends[1], mean), high) AS ci_high"),
-        )
+        .agg(summed_draws.alias("draws"))
+        .select(*groups.columns, map_row(resampler.interval, _NUMBERS, "draws").alias("ends"))
     )
+    return whole.unionByName(pieced).select(
+        *by,
+        "n",
+        "mean",
+        F.expr("greatest(least(ends[0], mean), low) AS ci_low"),
+        F.expr("least(greatest(ends[1], mean), high) AS ci_high"),
+    )
+
+
+@dataclass(frozen=True)
+class _Resampler:
+    """Draws are the sum of every resample, followed by the size of every resample."""
+
+    resamples: int
+    level: float
+
+    def whole_interval(self, seed: int, values: list[float], ties: list[int]) -> np.ndarray:
+        random = np.random.default_rng(seed % 2**64)
+        return self.interval(self._draws(random, np.full(self.resamples, sum(ties)), values, ties))
+
+    def shard_draws(self, seed: int, values: list[float], ties: list[int]) -> np.ndarray:
+        random = np.random.default_rng(seed % 2**64)
+        return self._draws(random, random.poisson(sum(ties), self.resamples), values, ties)
 
+    def interval(self, draws: Sequence[float]) -> np.ndarray:
+        sums, sizes = np.reshape(draws, (2, -1))
+        return np.quantile(sums / sizes, [(1 - self.level) / 2, (1 + self.level) / 2])
 
-def _resample_shard(
-    seed: int, is_whole: bool, values: np.ndarray, ties: np.ndarray, resamples: int
-) -> np.ndarray:
-    """The sum of every resample, followed by the size of every resample."""
-    random, rows = np.random.default_rng(seed), ties.sum()
-    sizes = np.full(resamples, rows) if is_whole else random.poisson(rows, resamples)
-    return np.concatenate([random.multinomial(sizes, ties / rows) @ values, sizes])
+    @staticmethod
+    def _draws(
+        random: np.random.Generator, sizes: np.ndarray, values: list[float], ties: list[int]
+    ) -> np.ndarray:
+        copies = random.multinomial(sizes, np.divide(ties, sum(ties)))
+        return np.concatenate([copies @ values, sizes])

@@ -1,11 +1,20 @@
-"""Row filters whose limits come from the data."""
+"""Row filters: for complete rows, and with limits that come from the data."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulab.functions.numbers import finite
+from tabulab.functions.names import as_column
+from tabulab.functions.numbers import all_finite, finite
+from tabulab.operators.reshape import evaluate_once
+
+
+def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows where all the columns are finite. Select what is needed first: all is computed."""
+    return evaluate_once(df).where(all_finite(columns))
 
 
 def below_maximum(df: DataFrame, column: str) -> DataFrame:
@@ -14,12 +23,13 @@ def below_maximum(df: DataFrame, column: str) -> DataFrame:
     return df.where(value < df.select(F.max(value)).scalar())
 
 
-def within_sigmas(df: DataFrame, column: str, sigmas: float = 3.0) -> DataFrame:
-    """Keep rows within so many sample standard deviations of the mean, both ends included."""
+def within_sigmas(df: DataFrame, column: str, sigmas: float = 3.0) -> Column:
+    """The condition that a value lies within so many sample deviations of the table's mean.
+
+    The limits are included. They are fixed now, so the condition can be pushed down to the files.
+    """
     value = finite(column)
     reach = sigmas * F.stddev_samp(value)
     # The mean of a constant column can miss its value by a rounding error.
     mean = F.when(reach == 0, F.min(value)).otherwise(F.avg(value))
-    limits = F.struct((mean - reach).alias("low"), (mean + reach).alias("high"))
-    found = df.select(limits).scalar()
-    return df.where(value.between(found["low"], found["high"]))
+    return as_column(column).between(*df.select(mean - reach, mean + reach).first())

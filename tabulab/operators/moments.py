@@ -119,9 +119,7 @@ def scatters(df: DataFrame, columns: Sequence[str], part: str | None = None) ->
 
 def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
     """A batch of numeric columns as one matrix of doubles, with NaN for null."""
-    return np.column_stack(
-        [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-    ).astype(float, copy=False)
+    return np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], float).T
 
 
 def _within_one(r: Column) -> Column:
@@ -185,9 +183,9 @@ def _merge(a: _Sums, b: _Sums) -> _Sums:
 def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts: dict[float, _Sums] = {}
     for batch in batches:
-        rows = as_matrix(batch)
-        for part in np.unique(rows[:, -1]):
-            sums = _batch_sums(rows[rows[:, -1] == part, :-1])
+        columns = as_matrix(batch).T
+        for part in np.unique(columns[-1]):
+            sums = _batch_sums(columns[:-1].compress(columns[-1] == part, axis=1).T)
             parts[part] = _merge(parts[part], sums) if part in parts else sums
     for part, sums in parts.items():
         i, j = np.indices(sums.n.shape, dtype=np.int32)

@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tabulab.functions.names import array_literal, quoted
 from tabulab.operators.reshape import stack_labelled
-from tabulab.runtime import shuffle_partitions, stage
+from tabulab.runtime import partition_count, shuffle_partitions, stage
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -87,7 +87,9 @@ def running_total(
     )
 
     local = Window.partitionBy("_range", *keys).orderBy(*order)
-    within_ranges = ranged.select(
+    # Hashing the few range numbers would put several ranges into one task and none into others.
+    in_ranges = ranged.repartitionById(max(partition_count(ranged), 1), "_range")
+    within_ranges = in_ranges.select(
         *df.columns,
         piece,
         F.sum(weight).over(_earlier_rows(local)).alias("_before"),
@@ -130,13 +132,14 @@ def head_and_tail(df: DataFrame, key: str, count: int = 5) -> DataFrame:
 
 
 def _with_place(few_rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number the handful of rows that a limit has left."""
     in_order = few_rows.coalesce(1).sortWithinPartitions(*order)
     return in_order.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
-def _earlier_rows(window):
+def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _all_rows(window):
+def _all_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from tabulab.functions.names import as_column, quoted, sql_text
+from tabulab.functions.names import as_column, quoted
 from tabulab.functions.text import composite_label
 
 
@@ -55,11 +55,8 @@ def melt(
     value_type: str = "double",
 ) -> DataFrame:
     """One row per row and listed column: ``keep``, the column's ``name`` and its ``value``."""
-    cells = ", ".join(
-        f"struct({sql_text(column)} AS name, CAST({quoted(column)} AS {value_type}) AS value)"
-        for column in columns
-    )
-    return df.selectExpr(*map(quoted, keep), f"inline(array({cells})) AS ({quoted(name)}, value)")
+    cells = {column: F.expr(f"CAST({quoted(column)} AS {value_type})") for column in columns}
+    return _unpivot(df, cells, keep, name, "value")
 
 
 def by_breakdown(
@@ -76,9 +73,23 @@ def by_breakdown(
 
 def by_label(df: DataFrame, labels: Mapping[str, Column], keep: Sequence[str]) -> DataFrame:
     """Like ``by_breakdown``, for groupings given as a name and a text expression."""
-    groupings = [
-        F.struct(F.lit(name).alias("breakdown"), label.alias("levels"))
-        for name, label in labels.items()
-    ]
-    long = df.select(F.inline(F.array(*groupings)), *map(as_column, keep))
-    return long.where("levels IS NOT NULL")
+    return _unpivot(df, labels, keep, "breakdown", "levels").where("levels IS NOT NULL")
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """The same rows, for filtering on columns that are costly to derive.
+
+    Spark pushes a filter down by copying the derivation into it, once per mention, so that a date
+    is parsed or a pattern matched many times per row. No filter is pushed through a generator.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
+def _unpivot(
+    df: DataFrame, cells: Mapping[str, Column], keep: Sequence[str], name: str, value: str
+) -> DataFrame:
+    # A column may be both kept and unpivoted, so the kept ones go by their place for a moment.
+    kept = {f"_kept{place}": as_column(column) for place, column in enumerate(keep)}
+    wide = df.select(*(column.alias(alias) for alias, column in {**kept, **cells}.items()))
+    long = wide.unpivot(list(kept), [quoted(alias) for alias in cells], "_name", "_value")
+    return long.toDF(*keep, name, value)

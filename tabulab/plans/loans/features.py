@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulab.functions.dates import parse_leading_date
 from tabulab.functions.text import recode
 from tabulab.operators.encoding import dummies, indicators
-from tabulab.runtime import report_count
+from tabulab.runtime import stage
 from tabulab.sources.files import load_table
 
 PAID, UNPAID, PAID_LATE = "PAIDOFF", "COLLECTION", "COLLECTION_PAIDOFF"
@@ -23,6 +25,8 @@ BASELINES = {"education": "Master or Above", "gender": "female"}
 
 INPUTS = ("principal", "terms", "age", *EDUCATION_FLAGS, *GENDER_FLAGS)
 
+log = logging.getLogger(__name__)
+
 
 def with_days(loans: DataFrame) -> DataFrame:
     """Add the day of each date text, and the calendar ``days_to_pay``."""
@@ -58,8 +62,9 @@ def encoded(loans: DataFrame) -> DataFrame:
 
 def loan_status_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Loans marked as paid off but paid more than 30 days after they began; logs their number."""
-    loans = load_table(spark, folder, "loans")
-    return report_count("Contradictory loans", contradictory_loans(loans))
+    found = stage(contradictory_loans(load_table(spark, folder, "loans")))
+    log.info("%d loans are marked as paid off in time but were not", found.count())
+    return found
 
 
 def loan_features(spark: SparkSession, folder: str) -> DataFrame:

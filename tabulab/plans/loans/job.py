@@ -13,13 +13,13 @@ from tabulab.models.forests import Forest
 from tabulab.models.kernel import fit_kernel_svms
 from tabulab.models.margin import fit_linear
 from tabulab.models.network import fit_network
-from tabulab.models.training import Model
+from tabulab.models.training import Examples, Model
 from tabulab.operators.profile import column_report, missing_report
 from tabulab.plans.loans.features import contradictory_loans
 from tabulab.plans.loans.models import GAMMAS, LINEAR_SVMS, PENALTIES, examples_of, usable_loans
 from tabulab.plans.loans.reports import status_by_borrower
 from tabulab.runtime import concurrently, scratch_folder
-from tabulab.sources.files import literal_table, read_input, table_path, write_reports, write_table
+from tabulab.sources.files import literal_table, read_for_reuse, table_path, write_reports, write_table
 
 FOREST_SIZES = (1, 5, 10, 50, 100, 200, 500)
 FOREST_RUNS = 5
@@ -32,7 +32,7 @@ def run(spark: SparkSession, loans_path: str, output: str) -> DataFrame:
     Writes ``columns``, ``missing_values``, ``contradictory_loans``, ``status_by_borrower``,
     ``runs`` and ``comparison`` to the output folder, and returns the comparison.
     """
-    loans = read_input(spark, loans_path, "loans")
+    loans = read_for_reuse(spark, loans_path, "loans")
     runs = write_reports(spark, output, {
         "runs": lambda: model_runs(usable_loans(loans)),
         "columns": lambda: column_report(loans),
@@ -53,8 +53,9 @@ def run(spark: SparkSession, loans_path: str, output: str) -> DataFrame:
 def model_runs(usable: DataFrame) -> DataFrame:
     """The accuracy of every single fit. All but the network are scored on the same hold-out."""
     spark = usable.sparkSession
-    sides = (partial(examples_of, usable, split) for split in ("train", "test", None))
-    training, held_out, everything = concurrently(spark, sides)
+    sides = (partial(examples_of, usable, split) for split in ("train", "test"))
+    training, held_out = concurrently(spark, sides)
+    everything = Examples.of(training.rows.union(held_out.rows), training.inputs, "label", "weight")
 
     def score(kind: str, setting: object, model: Model, attempt: int = 1) -> tuple:
         scored_on, examples = ("train", everything) if kind == "network" else ("holdout", held_out)

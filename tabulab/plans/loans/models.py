@@ -10,6 +10,7 @@ from tabulab.models.kernel import fit_kernel_svms
 from tabulab.models.margin import HINGE, MarginProblem, assess, fit_linear
 from tabulab.models.network import fit_network
 from tabulab.models.training import Examples, score_distinct
+from tabulab.operators.filters import complete_rows
 from tabulab.operators.sampling import with_holdout
 from tabulab.plans.loans.features import INPUTS, encoded
 from tabulab.sources.files import literal_table, load_table
@@ -24,14 +25,14 @@ TEST_SHARE, SPLIT_SEED = 0.2, 0
 
 def usable_loans(loans: DataFrame) -> DataFrame:
     """The loans with a target and every input, each with its ``split_name``."""
-    complete = encoded(loans).dropna(subset=["target", *INPUTS])
+    complete = complete_rows(encoded(loans), ["target", *INPUTS])
     return with_holdout(complete, "loan_id", TEST_SHARE, SPLIT_SEED)
 
 
 def examples_of(usable: DataFrame, split: str | None = None) -> Examples:
     """All usable loans, or one side of the split, with label 1 for collection."""
     rows = usable if split is None else usable.where(F.col("split_name") == split)
-    return Examples.of(rows, INPUTS, F.col("target") - 1)
+    return Examples.of(rows, INPUTS, F.col("target") - 1).required()
 
 
 def loan_linear_svm(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tabulab.plans.passengers.features import INPUTS, encode_both
 from tabulab.plans.passengers.models import FOREST, percent_correct, survival_examples
 from tabulab.plans.passengers.reports import rates_by_factor
 from tabulab.runtime import concurrently, scratch_folder
-from tabulab.sources.files import literal_table, read_input, table_path, write_csv, write_reports
+from tabulab.sources.files import literal_table, read_for_reuse, table_path, write_csv, write_reports
 
 
 def run(spark: SparkSession, train_path: str, test_path: str, output: str) -> DataFrame:
@@ -25,10 +25,10 @@ def run(spark: SparkSession, train_path: str, test_path: str, output: str) -> Da
     ``accuracies``, ``predictions`` and the CSV ``submission`` to the output folder, and returns the
     predictions for both tables.
     """
-    train = read_input(spark, train_path, "passengers_train")
-    test = read_input(spark, test_path, "passengers_test")
+    train = read_for_reuse(spark, train_path, "passengers_train")
+    test = read_for_reuse(spark, test_path, "passengers_test")
     encoded = encode_both(train, test)
-    examples = survival_examples(encoded.where("source = 'train'"))
+    examples = survival_examples(encoded.where("source = 'train'")).required()
     forest, logistic = concurrently(
         spark, [lambda: FOREST.classify_examples(examples), lambda: fit_logistic(examples)]
     )

@@ -54,7 +54,7 @@ def survival_logistic_coefficients(spark: SparkSession, folder: str) -> DataFram
 
 def survival_margin_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     """The weights of two large-margin classifiers, with squared and with plain hinge loss."""
-    examples = survival_examples(_training(spark, folder))
+    examples = survival_examples(_training(spark, folder)).required()
     problems = [MarginProblem(SQUARED_HINGE), _mean_hinge(examples)]
     models = fit_linear(examples, problems)
     fits = zip(problems, models, assess(examples, problems, models), [1, HINGE_L2])
@@ -91,7 +91,7 @@ def survival_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
 def survival_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Each test passenger's survival by one fully grown tree, and how many training rows match."""
     train, test = _training_and_test(spark, folder)
-    examples = survival_examples(train)
+    examples = survival_examples(train).required()
     twins = examples.rows.groupBy(*INPUTS).agg(F.sum("weight").alias("twins"))
     return fit_full_tree(examples).transform(lookup_join(test, twins, INPUTS)).selectExpr(
         "passenger_id",
@@ -103,7 +103,7 @@ def survival_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
 def survival_perceptron(spark: SparkSession, folder: str) -> DataFrame:
     """Each test passenger's survival by a mistake-driven linear classifier, with its margin."""
     train, test = _training_and_test(spark, folder)
-    model = fit_perceptron(survival_examples(train))
+    model = fit_perceptron(survival_examples(train).required())
     return model.transform(test).select(
         "passenger_id", model.score().alias("margin"), F.col("prediction").alias("predicted")
     )
@@ -112,7 +112,7 @@ def survival_perceptron(spark: SparkSession, folder: str) -> DataFrame:
 def survival_model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Nine classifiers ranked by training accuracy, beside the best that any could reach."""
     train = _training(spark, folder)
-    examples = survival_examples(train)
+    examples = survival_examples(train).required()
     learners = {
         "random_forest": lambda: FOREST.classify_examples(examples),
         "kernel_svm": lambda: fit_kernel_svms(examples, [natural_gamma(examples)])[0],

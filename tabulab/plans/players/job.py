@@ -15,7 +15,7 @@ from tabulab.plans.players.reports import (
     retention_rates,
 )
 from tabulab.runtime import scratch_folder
-from tabulab.sources.files import read_input, table_path, write_reports
+from tabulab.sources.files import read_for_reuse, table_path, write_reports
 
 
 def run(
@@ -31,7 +31,7 @@ def run(
     Writes ``columns``, ``userid_uniqueness``, ``arm_summaries``, ``retention`` and ``decision``
     to the output folder, and returns the decision.
     """
-    players = read_input(spark, players_path, "players")
+    players = read_for_reuse(spark, players_path, "players")
     experiment = control_against_rest(players, group, metric, control)
     stages = before_and_after_trim(players, metric)
     written = write_reports(spark, output, {

@@ -11,7 +11,7 @@ from tabulab.operators.profile import column_report, describe_numeric
 from tabulab.operators.reshape import stack
 from tabulab.plans.promotions.reports import named_pairs, quantile_points, takings_summary, trial
 from tabulab.runtime import scratch_folder
-from tabulab.sources.files import read_input, table_path, write_reports
+from tabulab.sources.files import read_for_reuse, table_path, write_reports
 
 
 def run(spark: SparkSession, weeks_path: str, output: str) -> DataFrame:
@@ -20,7 +20,7 @@ def run(spark: SparkSession, weeks_path: str, output: str) -> DataFrame:
     Writes ``columns``, ``numeric_summary``, ``quantile_points``, ``takings``, ``pair_differences``
     and ``tests`` to the output folder, and returns the tests.
     """
-    weeks = read_input(spark, weeks_path, "promo_weeks")
+    weeks = read_for_reuse(spark, weeks_path, "promo_weeks")
     written = write_reports(spark, output, {
         "tests": lambda: all_tests(trial(weeks)),
         "columns": lambda: column_report(weeks),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from datetime import datetime
 
@@ -21,7 +22,6 @@ from tabulab.operators.moments import correlation_matrix
 from tabulab.operators.ordering import with_position
 from tabulab.operators.reshape import drop_columns, melt, numeric_columns, stack_labelled
 from tabulab.plans.rentals.features import load_readings
-from tabulab.runtime import report_count
 from tabulab.sources.files import load_table
 
 DEMAND_BREAKDOWNS = [
@@ -31,6 +31,8 @@ DEMAND_BREAKDOWNS = [
 ]
 WEATHER_MEASURES = ["air_temp", "atemp", "humidity", "windspeed"]
 
+log = logging.getLogger(__name__)
+
 
 def rentals_in_time_order(spark: SparkSession, folder: str) -> DataFrame:
     """Training and test readings stacked, and numbered in one total order of time."""
@@ -69,8 +71,10 @@ def rental_correlations(spark: SparkSession, folder: str) -> DataFrame:
 def rentals_within_three_sigma(spark: SparkSession, folder: str) -> DataFrame:
     """The readings whose count is within three deviations of the mean; logs the rows kept."""
     used = _counted(spark, folder).select("reading_id", "station_id", "date_time", "total_count")
-    report_count("Readings with a rental count", used)
-    return report_count("Readings within three deviations", within_sigmas(used, "total_count"))
+    is_typical = within_sigmas(used, "total_count")
+    before, after = used.select(F.count("*"), F.count_if(is_typical)).first()
+    log.info("%d readings before the three-sigma filter, %d after", before, after)
+    return used.where(is_typical)
 
 
 def rental_rmsle_scores(spark: SparkSession, folder: str) -> DataFrame:

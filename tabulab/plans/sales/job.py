@@ -18,7 +18,7 @@ from tabulab.runtime import scratch_folder, stage
 from tabulab.sources.files import (
     literal_table,
     load_table,
-    read_input,
+    read_for_reuse,
     table_path,
     write_csv,
     write_reports,
@@ -39,9 +39,9 @@ def run(
     Writes ``faults``, ``shop_month_units``, ``category_daily_units``, ``scales``, ``coefficients``,
     ``forecast`` and the CSV ``submission`` to the output folder, and returns the forecast.
     """
-    sales = read_input(spark, sales_path, "daily_sales")
-    products = read_input(spark, products_path, "products")
-    pairs = read_input(spark, pairs_path, "forecast_pairs")
+    sales = read_for_reuse(spark, sales_path, "daily_sales")
+    products = read_for_reuse(spark, products_path, "products")
+    pairs = read_for_reuse(spark, pairs_path, "forecast_pairs")
     written = write_reports(spark, output, {
         "forecast": lambda: merge_onto_pairs(pairs, _learn_and_predict(sales, pairs, output)),
         "faults": lambda: fault_counts(sales, products),

@@ -111,7 +111,7 @@ def sales_sequence_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def _requested_prices(spark: SparkSession, folder: str, direction: str) -> DataFrame:
     sales, pairs = _sales_and_pairs(spark, folder)
     probes = [*ANCHORS, FORECAST_BLOCK]
-    panel = monthly_panel(sales)
+    panel = monthly_panel(keep_known(sales, pairs, "item_id"))
     found = nearest_values(pairs, panel, SERIES, "date_block_num", "price", probes, direction)
     return found.selectExpr(
         "pair_id", "probe AS probe_block", *SERIES, "nearest_period AS nearest_block", "price"

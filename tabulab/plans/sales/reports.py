@@ -41,7 +41,7 @@ def shop_month_units(sales: DataFrame) -> DataFrame:
     """Each shop's units per block, with the shops spread over ten report pages."""
     keys = ["shop_id", "date_block_num"]
     totals = sales.groupBy(keys).agg(finite_sum("item_cnt_day").alias("units"))
-    return with_page(totals, "shop_id").select(*keys, "page", "units")
+    return with_page(stage(totals), "shop_id").select(*keys, "page", "units")
 
 
 def category_daily_units(sales: DataFrame, products: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulab.functions.numbers import finite_sum
+from tabulab.operators.reshape import evaluate_once
 from tabulab.plans.sales.reports import sale_month
 from tabulab.runtime import scratch_folder
 from tabulab.sources.files import load_table, read_input
@@ -36,8 +37,8 @@ def monthly_totals_table(spark: SparkSession, output: str) -> VersionedTable:
 
 def merge_delivery(totals: VersionedTable, delivery: str, sales: DataFrame) -> bool:
     """Add sales to the month of their date, however late they were booked."""
-    dated = sales.withColumn("sale_month", sale_month()).where("sale_month IS NOT NULL")
-    increments = dated.groupBy(*_KEY).agg(
+    dated = sales.withColumn("sale_month", sale_month()).drop("sale_date", "item_price")
+    increments = evaluate_once(dated).where("sale_month IS NOT NULL").groupBy(*_KEY).agg(
         F.count("*").alias("row_count"),
         finite_sum("item_cnt_day").alias("units"),
         F.max("date_block_num").alias("last_block"),

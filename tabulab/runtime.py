@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import re
 import tempfile
 import threading
@@ -19,7 +18,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
 _folder_lock = threading.Lock()
-_log = logging.getLogger("tabulab")
 
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
@@ -70,6 +68,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def partition_count(staged: DataFrame) -> int:
+    """How many tasks a pass over a staged table has."""
+    return staged.rdd.getNumPartitions()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of shuffle partitions that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -80,9 +83,3 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
-
-
-def report_count(what: str, df: DataFrame) -> DataFrame:
-    """Log how many rows ``df`` has, and hand it on."""
-    _log.info("%s: %d", what, df.count())
-    return df

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabulab.runtime import concurrently
+from tabulab.runtime import concurrently, scratch_folder
 from tabulab.sources.schemas import SCHEMAS
 
 # RFC 4180: a header, doubled quotes, and spaces that belong to the value.
@@ -21,7 +21,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file whose values may span lines is read by one task, so written files stay moderate in size.
+# A file whose values may span lines is read by one task. Written files therefore stay moderate in
+# size, and turning this setting off lets Spark split huge files that have no such values.
+MULTILINE_SETTING = "spark.tabulab.csvMultiLine"
 _CSV_ROWS_PER_FILE = 2_000_000
 
 
@@ -47,22 +49,31 @@ def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
     return read_csv(spark, path, SCHEMAS[table])
 
 
+def read_for_reuse(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Like ``read_input``, for a job that scans the table many times.
+
+    CSV is parsed only once, into Parquet in the shared folder, from which every later scan reads
+    just the columns it needs.
+    """
+    rows = read_input(spark, path, table)
+    return rows if is_parquet(path) else write_table(rows, scratch_folder(spark, "parsed"), table)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str
 ) -> DataFrame:
     """A headed CSV file or folder. Blank fields are null; types are inferred without a schema.
 
-    A header that disagrees with the schema is an error. Values may span lines; pass
-    ``multiLine="false"`` for huge files without such values, so that Spark can split them.
+    A header that disagrees with the schema is an error.
     """
-    reader = spark.read.options(**csv_read_options() | options)
+    reader = spark.read.options(**csv_read_options(spark) | options)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
-def csv_read_options() -> dict[str, str]:
+def csv_read_options(spark: SparkSession) -> dict[str, str]:
     """The options under which batch and stream readers understand what ``write_csv`` wrote."""
     return CSV_DIALECT | {
-        "multiLine": "true",
+        "multiLine": spark.conf.get(MULTILINE_SETTING, "true"),
         "enforceSchema": "false",
         "positiveInf": "Infinity",
         "negativeInf": "-Infinity",

@@ -24,7 +24,7 @@ def read_stream(
     pattern = re.sub(r"([^/]+)/*\Z", r"{\1}", path)
     if is_parquet(path):
         return reader.parquet(pattern)
-    return reader.options(**csv_read_options()).csv(pattern)
+    return reader.options(**csv_read_options(spark)).csv(pattern)
 
 
 def keep_current(totals: DataFrame, output: str, name: str, every: str | None = None) -> DataFrame:

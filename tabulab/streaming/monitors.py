@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulab.functions.numbers import finite
+from tabulab.operators.reshape import evaluate_once
 from tabulab.plans.sales.reports import sale_month, with_category
 from tabulab.runtime import scratch_folder
 from tabulab.sources.files import read_input, table_path
@@ -42,7 +43,7 @@ def monitor_categories(
     usable = with_category(sales, read_input(spark, products_path, "products")).select(
         "item_category_id", sale_month().alias("sale_month"), finite("item_cnt_day").alias("sold")
     )
-    totals = usable.dropna().groupBy("item_category_id", "sale_month").agg(
+    totals = evaluate_once(usable).dropna().groupBy("item_category_id", "sale_month").agg(
         F.count("*").alias("n"), F.sum("sold").alias("units"), F.avg("sold").alias("mean_units")
     )
     return keep_current(totals, output, "category_months", every)

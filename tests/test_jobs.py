@@ -33,7 +33,8 @@ def run(spark, tmp_path, output):
 
 
 def submission(output):
-    return pd.concat(map(pd.read_csv, sorted(output.glob("submission/*.csv"))), ignore_index=True)
+    parts = map(pd.read_csv, sorted(output.glob("submission/*.csv")))
+    return pd.concat(filter(len, parts), ignore_index=True)
 
 
 def test_gate_experiment(run, odd, output):

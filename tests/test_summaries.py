@@ -71,11 +71,16 @@ def test_turned_profile_matches_pandas(spark, tiny):
     np.testing.assert_allclose(found.loc[rows], stored(tiny, "biopsies")[found.columns].describe())
 
 
-def test_filters_with_limits_from_the_data(spark):
+def test_every_row_tied_at_the_maximum_is_dropped(spark):
     assert sorted_rows(filters.below_maximum(table(spark, "x int", 1, 9, 9, None), "x")) == [(1,)]
-    assert filters.within_sigmas(table(spark, "x int", *[0, 1] * 10, 50), "x").count() == 20
-    assert filters.within_sigmas(table(spark, "x double", 0.1, 0.1, 0.1), "x").count() == 3
-    assert filters.within_sigmas(table(spark, "x int", 1), "x").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "values, kept", [([0.0, 1.0] * 10 + [50.0, NAN], 20), ([0.1] * 3, 3), ([1.0], 0)]
+)
+def test_three_sigma_limits(spark, values, kept):
+    df = table(spark, "x double", *values)
+    assert df.where(filters.within_sigmas(df, "x")).count() == kept
 
 
 def test_dropping_an_unknown_column_is_an_error(spark):
