@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from tabulab.models.evaluation import accuracy
 from tabulab.models.linear import LinearClassifier
-from tabulab.models.training import Examples, sum_over_tasks
-from tabulab.operators.moments import as_matrix
+from tabulab.models.training import Examples, row_blocks, sum_over_tasks
 
 LOGISTIC, SQUARED_HINGE, HINGE = "logistic", "squared_hinge", "hinge"
 
@@ -135,7 +134,7 @@ def _evaluate(examples: Examples, trials: list[_Trial]) -> Iterator[_Outcome]:
     def task_sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         return sum(
             np.concatenate([_loss_sums(trial, rows) for trial in trials])
-            for rows in map(as_matrix, batches)
+            for rows in row_blocks(batches)
         )
 
     remaining = sum_over_tasks(examples.rows, task_sums)

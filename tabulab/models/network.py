@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulab.models.training import Examples, matrix_function, sum_over_tasks
-from tabulab.operators.moments import as_matrix
+from tabulab.models.training import Examples, matrix_function, row_blocks, sum_over_tasks
 
 # Step size and decay rates of Adam (Kingma and Ba 2015).
 _RATE, _MOMENTUM, _SCALE_MEMORY = 0.01, 0.8, 0.99
@@ -46,7 +45,7 @@ class Network:
 
     def loss_and_gradient(self, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         """The summed cross-entropy of weighted examples, followed by its gradient."""
-        return sum(self._backpropagate(as_matrix(batch)) for batch in batches)
+        return sum(map(self._backpropagate, row_blocks(batches)))
 
     def _layers(self) -> list[np.ndarray]:
         """Each layer's weights, with the biases as the last row."""

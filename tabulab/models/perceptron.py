@@ -9,8 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from tabulab.models.linear import LinearClassifier
-from tabulab.models.training import Examples, sum_over_tasks
-from tabulab.operators.moments import as_matrix
+from tabulab.models.training import Examples, row_blocks, sum_over_tasks
 
 
 def fit_perceptron(examples: Examples, epochs: int = 30) -> LinearClassifier:
@@ -39,7 +38,7 @@ def fit_perceptron(examples: Examples, epochs: int = 30) -> LinearClassifier:
 def _mistakes(point: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """The weight of the misclassified rows, followed by their sum signed by label."""
     totals = np.zeros(len(point) + 1)
-    for rows in map(as_matrix, batches):
+    for rows in row_blocks(batches):
         design, sign = np.column_stack([rows[:, :-2], np.ones(len(rows))]), 2 * rows[:, -2] - 1
         wrong = rows[:, -1] * (sign * (design @ point) <= 0)
         totals += [wrong.sum(), *((wrong * sign) @ design)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -16,10 +16,16 @@ from tabulab.functions.names import as_column, quoted, sql_double
 from tabulab.functions.numbers import all_finite
 from tabulab.operators.filters import complete_rows
 from tabulab.operators.joins import lookup_join
+from tabulab.operators.moments import as_matrix
 from tabulab.runtime import partition_count, stage
 
-# Fewer rows than this are not worth a task of their own in an iterative fit.
-ROWS_PER_TASK = 4_000
+# Fewer rows than this are not worth a task of their own in an iterative fit. Forests need more,
+# because each of their tasks sends a histogram per tree node however few rows it has.
+EXAMPLES_PER_TASK = 4_000
+FOREST_ROWS_PER_TASK = 40_000
+# Tasks work on this many rows at a time, so that their temporary arrays stay in the CPU's cache.
+BLOCK_ROWS = 256
+
 _MERGE_FAN_IN = 64
 
 
@@ -58,7 +64,7 @@ class Examples:
         distinct, n, positives = merged.selectExpr(
             "count(*)", "coalesce(sum(weight), 0)", "coalesce(sum(weight * label), 0)"
         ).first()
-        return cls(spread(merged, distinct), tuple(inputs), n, positives)
+        return cls(spread(merged, distinct, EXAMPLES_PER_TASK), tuple(inputs), n, positives)
 
     @property
     def has_both_labels(self) -> bool:
@@ -86,10 +92,10 @@ class Examples:
         return means, weighted_means(squares)
 
 
-def spread(staged: DataFrame, rows: int) -> DataFrame:
+def spread(staged: DataFrame, rows: int, per_task: int = FOREST_ROWS_PER_TASK) -> DataFrame:
     """Give a staged table more partitions if it has too few to keep the cluster busy."""
     cores = staged.sparkSession.sparkContext.defaultParallelism
-    wanted = min(cores, math.ceil(rows / ROWS_PER_TASK))
+    wanted = min(cores, math.ceil(rows / per_task))
     return stage(staged.repartition(wanted)) if partition_count(staged) < wanted else staged
 
 
@@ -116,6 +122,13 @@ def sum_over_tasks(
     return _add([row.vector for row in vectors.collect()])
 
 
+def row_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """A task's numeric rows as small matrices."""
+    for matrix in map(as_matrix, batches):
+        for start in range(0, len(matrix), BLOCK_ROWS):
+            yield matrix[start : start + BLOCK_ROWS]
+
+
 def matrix_function(
     function: Callable[[np.ndarray], np.ndarray], inputs: Sequence[str], result_type: str = "double"
 ) -> Column:
@@ -125,8 +138,8 @@ def matrix_function(
     """
 
     def apply(*columns: pa.Array) -> pa.Array:
-        matrix = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
-        result = function(np.nan_to_num(matrix.astype(float), posinf=0, neginf=0))
+        blocks = row_blocks([pa.record_batch(list(columns), list(inputs))])
+        result = np.concatenate([function(np.where(np.isfinite(x), x, 0)) for x in blocks])
         return pa.array(result if result.ndim == 1 else list(result))
 
     applied = F.arrow_udf(apply, result_type)(*map(as_column, inputs))
