@@ -37,11 +37,15 @@ class Trees:
     cuts: np.ndarray
     values: np.ndarray | None = None
 
+    @classmethod
+    def of_splits(cls, depths: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> Trees:
+        """Trees whose leaves have no values yet."""
+        return cls(depths, features.astype(np.int16), cuts.astype(np.uint8))
+
     @classmethod
     def unsplit(cls, depths: np.ndarray) -> Trees:
         """Trees that send all rows to one leaf."""
-        slots = np.sum(2**depths)
-        return cls(depths, np.zeros(slots, np.int16), np.zeros(slots, np.uint8))
+        return cls.of_splits(depths, *np.zeros((2, np.sum(2**depths))))
 
     @classmethod
     def gather(cls, stages: Sequence[Trees], index: int) -> Trees:
@@ -60,24 +64,32 @@ class Trees:
         start = np.sum(2 ** self.depths[:index])
         return slice(start, start + 2 ** self.depths[index])
 
+    def first(self, count: int) -> Trees:
+        """Only the first trees."""
+        kept = slice(self.slots_of(count - 1).stop)
+        return Trees(self.depths[:count], self.features[kept], self.cuts[kept], self.values[kept])
+
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The slot of the leaf that each row reaches, with one row of the result per tree."""
         sizes = (2**self.depths)[:, None]
         starts = np.cumsum(sizes, axis=0) - sizes
-        features, row_starts = self.features.astype(np.intp), np.arange(len(bins)) * bins.shape[1]
-        bins = bins.ravel()
+        row_starts, bins = np.arange(len(bins)) * bins.shape[1], bins.ravel()
         nodes = np.ones((len(sizes), len(row_starts)), np.intp)
         for level in range(self.depths[0]):
             descending = nodes[: np.count_nonzero(self.depths > level)]
             slots = descending + starts[: len(descending)]
             descending *= 2
-            descending += bins.take(features.take(slots) + row_starts) < self.cuts.take(slots)
+            descending += bins.take(self.features.take(slots) + row_starts) < self.cuts.take(slots)
         return nodes + (starts - sizes)
 
     def outputs(self, bins: np.ndarray) -> np.ndarray:
         """Each tree's value for each row."""
         return self.values.take(self.leaves(bins))
 
+    def running_sums(self, bins: np.ndarray) -> np.ndarray:
+        """For each row, the sum of the first tree, of the first two, and so on."""
+        return self.outputs(bins).cumsum(axis=0)
+
 
 def grow_splits(bins: np.ndarray, target: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The features and cuts of one tree; every node takes the split of least squared error."""

@@ -1,0 +1,133 @@
+"""What the boosting and the bagging search share: binned rows in random partitions, and scoring.
+
+MLlib reads the data once per tree level and fits one model at a time, which is too much for a
+search over thousands of trees. Both searches therefore build a tree in two steps:
+
+* Its splits are chosen on a random part of the rows, namely one partition, as in subsampled
+  forests and stochastic gradient boosting. The partitions take turns.
+* Its leaf values are the means over all its training rows, summed over all tasks.
+
+One pass then serves every fold and setting at once.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabulab.models.binned_trees import Trees, to_bins
+from tabulab.models.evaluation import Scorer
+from tabulab.models.training import BLOCK_ROWS, matrix_function
+from tabulab.models.tuning import Folds, mean_fold_scores
+from tabulab.operators.moments import as_matrix
+
+BLOCK_SCHEMA = "bins binary, fold int, targets binary"
+
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 1_000, 1_000_000
+
+
+@dataclass(frozen=True)
+class TreeEnsemble:
+    """A model that predicts the sum of its trees."""
+
+    inputs: tuple[str, ...]
+    edges: list[np.ndarray]
+    trees: Trees
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add the ``prediction``."""
+
+        def predict(rows: np.ndarray) -> np.ndarray:
+            return self.trees.running_sums(to_bins(rows, self.edges))[-1]
+
+        return df.withColumn("prediction", matrix_function(predict, self.inputs))
+
+
+class Block(NamedTuple):
+    """Some rows' binned inputs and folds, and one line of targets per model being fitted."""
+
+    bins: np.ndarray
+    fold: np.ndarray
+    targets: np.ndarray
+
+    def packed(self) -> pa.RecordBatch:
+        """The rows in ``BLOCK_SCHEMA``, which Spark moves without looking at each number."""
+        return pa.record_batch({
+            "bins": _to_binary(self.bins),
+            "fold": self.fold.astype(np.int32),
+            "targets": _to_binary(self.targets.T.astype(np.float32)),
+        })
+
+
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """Unpack a task's rows."""
+    for batch in batches:
+        bins, fold = _from_binary(batch["bins"], np.uint8), batch["fold"].to_numpy()
+        targets = _from_binary(batch["targets"], np.float32)
+        for start in range(0, len(batch), BLOCK_ROWS):
+            rows = slice(start, start + BLOCK_ROWS)
+            yield Block(bins[rows], fold[rows], targets[rows].T.astype(float, order="C"))
+
+
+def binned_rows(folds: Folds, edges: list[np.ndarray], models: int = 1) -> tuple[DataFrame, int]:
+    """Deal the rows evenly to partitions of bounded size; also returns the number of those.
+
+    Every model starts with the label as its target.
+    """
+    cores = folds.rows.sparkSession.sparkContext.defaultParallelism
+    busy = min(cores, folds.n // _MIN_PARTITION_ROWS)
+    partitions = max(busy, math.ceil(folds.n / _MAX_PARTITION_ROWS))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(as_matrix, batches):
+            targets = np.tile(rows[:, -1], (models, 1))
+            yield Block(to_bins(rows[:, :-2], edges), rows[:, -2], targets).packed()
+
+    dealt = folds.rows.select(*folds.inputs, "fold", "label").repartition(partitions)
+    return dealt.mapInArrow(pack, BLOCK_SCHEMA), partitions
+
+
+def own_trees(trees: int, partitions: int, turn: int) -> np.ndarray:
+    """Which trees the running task chooses the splits of. They move on with every turn."""
+    owners = (np.arange(trees) * max(partitions // trees, 1) + turn) % partitions
+    return np.flatnonzero(owners == TaskContext.get().partitionId())
+
+
+def held_out_scores(
+    folds: Folds,
+    edges: list[np.ndarray],
+    predict: Callable[[int, np.ndarray], np.ndarray],
+    scorer: Scorer,
+) -> list[float]:
+    """Each setting's mean score. ``predict(fold, bins)`` gives one line per setting."""
+
+    def predictions(rows: np.ndarray) -> np.ndarray:
+        bins, fold = to_bins(rows[:, :-1], edges), rows[:, -1].astype(int)
+        by_fold = np.hstack([predict(own, bins[fold == own]) for own in np.unique(fold)]).T
+        return by_fold[fold.argsort(kind="stable").argsort()]
+
+    per_setting = matrix_function(predictions, [*folds.inputs, "fold"], "array<double>")
+    scored = folds.rows.select("fold", "label", per_setting.alias("predictions")).select(
+        "fold", "label", F.posexplode("predictions").alias("setting", "prediction")
+    )
+    return mean_fold_scores(scored, scorer)
+
+
+def _to_binary(matrix: np.ndarray) -> pa.Array:
+    row_type, data = pa.binary(matrix[0].nbytes), pa.py_buffer(matrix.tobytes())
+    return pa.Array.from_buffers(row_type, len(matrix), [None, data]).cast(pa.binary())
+
+
+def _from_binary(column: pa.Array, element_type: type) -> np.ndarray:
+    as_one_list = pa.ListArray.from_arrays([0, len(column)], column)
+    joined = pc.binary_join(as_one_list, pa.scalar(b"", column.type))[0].as_buffer()
+    return np.frombuffer(joined, element_type).reshape(len(column), -1)

@@ -13,7 +13,8 @@ from tabulab.runtime import stage
 from tabulab.sources.schemas import BIOPSY_MEASUREMENTS
 
 MEASUREMENTS = BIOPSY_MEASUREMENTS
-BENIGN, MALIGNANT = DIAGNOSES = ("B", "M")
+BENIGN, MALIGNANT = "B", "M"
+DIAGNOSES = (BENIGN, MALIGNANT)
 
 # Measurements that repeat another: radius and perimeter follow area, compactness and concave
 # points follow concavity, and two worst values follow their means.

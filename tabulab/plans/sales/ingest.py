@@ -30,11 +30,11 @@ def run(
     raw = read_csv(spark, sales_path, schema, columnNameOfCorruptRecord="raw_line")
     products = read_input(spark, products_path, "products")
     shops = read_input(spark, shops_path, "shops")
-    with cached(with_outcome(raw, products, shops)) as judged:
+    with cached(with_outcome(raw, products, shops)) as checked:
         is_accepted = F.col("outcome") == ACCEPTED
         dates = {"sale_date": F.col("sale_day"), "sale_month": F.trunc("sale_day", "month")}
-        good = judged.where(is_accepted).withColumns(dates).drop("sale_day", "outcome", "raw_line")
-        bad = judged.where(~is_accepted).select(*raw.columns, F.col("outcome").alias("reason"))
+        good = checked.where(is_accepted).withColumns(dates).drop("sale_day", "outcome", "raw_line")
+        bad = checked.where(~is_accepted).select(*raw.columns, F.col("outcome").alias("reason"))
         accepted = write_table(good, output, "sales", partition_by="sale_month")
         rejected = write_table(bad, output, "quarantine")
     written = stack([

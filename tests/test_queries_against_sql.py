@@ -1,14 +1,68 @@
-"""Every query that has SQL returns exactly what its SQL states."""
+"""Every query that has SQL returns exactly what its SQL states, by a plan that scales."""
+
+import re
 
 import pytest
 
 from tabulab.plans import checking_sql
-from tests.support import assert_same_table, query_beside_sql, run_sql
+from tests.support import assert_same_table, query_beside_sql, run_sql, settings
 
 STATEMENTS = checking_sql()
+UNSCALABLE = {
+    "a product of two tables": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "row-by-row Python": r"BatchEvalPython",
+    "a window over a whole table": r"Window .*\n.*Sort .*\n.*Exchange SinglePartition",
+}
+
+
+@pytest.fixture
+def explain_stages(spark, monkeypatch):
+    """Print the plan of everything that is staged, which the final plan no longer shows."""
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def explained(df):
+        df.explain()
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame_type, "checkpoint", explained)
+
+
+def check(spark, folder, name):
+    result = query_beside_sql(name)(spark, folder)
+    result.explain()
+    assert_same_table(result.toArrow(), run_sql(folder, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql_on_odd_tables(spark, odd, many_ranges, name):
-    result = query_beside_sql(name)(spark, odd)
-    assert_same_table(result.toArrow(), run_sql(odd, STATEMENTS[name]))
+def test_on_odd_tables(spark, odd, many_ranges, explain_stages, capsys, name):
+    check(spark, odd, name)
+    plans = capsys.readouterr().out
+    assert [fault for fault, pattern in UNSCALABLE.items() if re.search(pattern, plans)] == []
+
+
+def test_the_plan_check_notices_a_global_window(spark, capsys):
+    spark.range(9).selectExpr("rank() OVER (ORDER BY id)").explain()
+    assert re.search(UNSCALABLE["a window over a whole table"], capsys.readouterr().out)
+
+
+@pytest.mark.parametrize(
+    "name", ["sales_with_category", "sales_sequence_vectors", "passenger_features", "loan_box_statistics"]
+)
+def test_when_no_lookup_fits_a_broadcast(spark, odd, no_broadcast, name):
+    check(spark, odd, name)
+
+
+@pytest.mark.parametrize(
+    "name", ["rental_features", "loan_features", "monthly_sales_rollup", "biopsy_pair_regressions"]
+)
+def test_without_ansi_mode_in_another_time_zone(spark, odd, name):
+    with settings(spark, {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Europe/Berlin"}):
+        check(spark, odd, name)
+
+
+def test_scans_read_only_what_is_needed(spark, odd, capsys):
+    query_beside_sql("players_stopped_at_gates")(spark, odd).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<gate_version:string,sum_gamerounds:bigint>" in plan
+    assert "PushedFilters: [In(sum_gamerounds, [30,40])" in plan

@@ -6,16 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from tabulab.models.bagging import bagging_search
 from tabulab.models.binned_trees import Trees, grow_splits
 from tabulab.models.boosting import boosting_search
 from tabulab.models.evaluation import RMSE, Scorer, rmsle
 from tabulab.models.forests import Forest
 from tabulab.models.imputation import impute_by_forest
 from tabulab.models.least_squares import fit_least_squares, ridge_slopes
-from tabulab.models.tuning import Folds
+from tabulab.models.tuning import Folds, grid_search
 from tabulab.operators.sampling import with_consecutive_folds
 from tabulab.plans.rentals import models as rentals
-from tabulab.plans.rentals.features import INPUTS, windspeed_imputation
+from tabulab.plans.rentals.features import INPUTS, demand_folds, windspeed_imputation, with_inputs
+from tabulab.sources.files import load_table
 from tests import brute_force
 from tests.support import NAN, close, from_pandas, sorted_rows, stated_result, stored, table, to_pandas
 
@@ -149,7 +151,22 @@ def test_boosting_finds_the_depth_of_a_planted_interaction(spark):
     assert search.model.transform(incomplete).dropna(subset="prediction").isEmpty()
 
 
-def test_boosting_never_learns_from_the_held_out_fold(spark):
+def test_forest_leaves_are_the_means_of_all_rows(spark):
+    random = np.random.default_rng(10)
+    frame = pd.DataFrame({"x": random.integers(0, 4, 6000), "label": random.normal(size=6000)})
+    model = bagging_search(folds_of(spark, frame), [1, 5], depth=3).model
+    found = to_pandas(model.transform(table(spark, "x int", 0, 1, 2, 3)), "x")
+    np.testing.assert_allclose(found.prediction, frame.groupby("x").label.mean(), atol=1e-6)
+
+
+def test_splits_from_one_partition_validate_as_well_as_mllibs(spark, small):
+    folds = demand_folds(with_inputs(load_table(spark, small, "rentals_train")))
+    by_mllib = grid_search(folds, lambda rows, trees: Forest(trees, 8).regress(rows, INPUTS), [10], RMSE)
+    assert bagging_search(folds, [10], depth=8).cv_scores == approx(by_mllib.cv_scores, rel=0.05)
+
+
+def test_no_ensemble_learns_from_its_held_out_fold(spark):
     frame = pd.DataFrame({"x": range(5000), "label": [0.0] * 4000 + [10.0] * 1000})
     last_fold = Scorer(lambda actual, guess: 5 * F.max(F.when(actual > 0, F.abs(guess)).otherwise(0)))
-    assert boosting_search(folds_of(spark, frame), [2], [6], scorer=last_fold).cv_scores == [0]
+    assert boosting_search(folds_of(spark, frame), [2], [8], scorer=last_fold).cv_scores == [0]
+    assert bagging_search(folds_of(spark, frame), [8], 2, scorer=last_fold).cv_scores == [0]
