@@ -116,7 +116,8 @@ def _newton(problem: MarginProblem, width: int) -> Generator[_Trial, _Outcome, n
         balanced = here.curvature / np.outer(scale, scale)
         step = np.linalg.lstsq(balanced, here.gradient / scale)[0] / scale
         expected_gain = here.gradient @ step
-        if expected_gain <= tolerance * max(here.value, 1e-3):
+        # A smoothing need not be minimised much more closely than it fits the hinge.
+        if expected_gain <= max(tolerance * max(here.value, 1e-3), here.gap / 4):
             if here.gap <= _HINGE_GAP * max(here.value, 1e-3):
                 return point if problem.loss == HINGE else point - step
             softness /= _SHARPENING

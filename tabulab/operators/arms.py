@@ -15,13 +15,7 @@ from tabulab.functions.names import as_column
 from tabulab.functions.numbers import finite
 from tabulab.functions.probability import normal_tail, polynomial, reported, with_normal_quantile
 from tabulab.operators.ordering import expand_runs, running_total
-from tabulab.operators.quantiles import (
-    MEAN,
-    SUM_OF_SQUARES,
-    quantile,
-    rank_frequencies,
-    value_at,
-)
+from tabulab.operators.quantiles import MEAN, SUM_OF_SQUARES, quantile, value_at
 
 # Polynomials, constant term first, from Royston (1995), "Remark AS R94: a remark on algorithm
 # AS 181: the W-test for normality": corrections to the two outermost weights, and the normalising
@@ -53,22 +47,20 @@ def moments(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def shapes(counted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """From arm frequencies: the moments, the ``median``, and the moments of the distance from it."""
-    keys = [*by, "arm"]
-    return _with_distances(rank_frequencies(counted, keys).groupBy(*keys).agg(*_shape_sums()))
+def shapes(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From ranked values: the moments, the ``median``, and the moments of the distance from it."""
+    return _with_distances(ranked.groupBy(*by, "arm").agg(*_shape_sums()))
 
 
-def shapes_and_normality(counted: DataFrame, by: Sequence[str]) -> DataFrame:
+def shapes_and_normality(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     """``shapes``, plus Shapiro-Wilk's ``w`` and ``normality_p``.
 
     Both are null for a constant arm or one with under three values. Royston calibrated the p-value
     up to 5,000 values; it is extrapolated beyond.
     """
-    keys = [*by, "arm"]
-    positions = expand_runs(rank_frequencies(counted, keys), "below", "ties")
+    positions = expand_runs(ranked, "below", "ties")
     scored = with_normal_quantile(positions, F.expr("(below + 0.625D) / (size + 0.25D)"), "z")
-    sums = scored.groupBy(*keys).agg(
+    sums = scored.groupBy(*by, "arm").agg(
         *_shape_sums(),
         F.expr("sum(z * z) AS zz"),
         F.expr("sum(z * (value - centre)) AS zx"),

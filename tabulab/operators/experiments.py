@@ -1,12 +1,12 @@
 """Hypothesis tests for any number of experiments at once.
 
-``Experiment`` describes the data. Its tests share the per-arm statistics they need, so asking for
-several of them reads and ranks the table only once. All two-arm tests are two-sided.
+``Experiment`` describes the data. Its rank-based tests share one staged table of value counts, so
+asking for several of them costs little more than one. All two-arm tests are two-sided.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations
@@ -25,7 +25,7 @@ from tabulab.functions.probability import (
 from tabulab.functions.studentized_range import range_critical_value, range_tail
 from tabulab.operators import arms as arm_statistics
 from tabulab.operators.joins import lookup_join, side_by_side
-from tabulab.operators.quantiles import frequencies
+from tabulab.operators.quantiles import frequencies, rank_frequencies
 from tabulab.runtime import concurrently, stage
 
 REJECT, RETAIN = "Reject H0", "Fail to Reject H0"
@@ -50,7 +50,7 @@ class Experiment:
 
     def normality(self) -> DataFrame:
         """Per ``arm``: size, mean, exact median, and the Shapiro-Wilk test."""
-        return self._normality.select(
+        return self._normality().select(
             *self.by, "arm", "n", "mean", "median", "w", F.col("normality_p").alias("p_value")
         )
 
@@ -129,7 +129,7 @@ class Experiment:
         Welch's; otherwise it is Mann-Whitney. If an arm is constant or has under three values,
         only the sizes are given.
         """
-        pairs = self._two_arms(self._with_ranks(lambda: self._normality))
+        pairs = self._two_arms(self._with_ranks(self._normality))
         levene = F.expr(
             "try_divide(pow(a.distance_mean - b.distance_mean, 2) * (a.n + b.n - 2), "
             "(a.distance_ss + b.distance_ss) * (1 / a.n + 1 / b.n))"
@@ -167,16 +167,19 @@ class Experiment:
         return stage(frequencies(self._observations, "value", [*self.by, "arm"]))
 
     @cached_property
+    def _ranked(self) -> DataFrame:
+        return rank_frequencies(self._frequencies, [*self.by, "arm"])
+
     def _normality(self) -> DataFrame:
-        return arm_statistics.shapes_and_normality(self._frequencies, self.by)
+        return arm_statistics.shapes_and_normality(self._ranked, self.by)
 
     def _moments(self) -> DataFrame:
         return arm_statistics.moments(self._observations, self.by)
 
     def _shapes(self) -> DataFrame:
-        return arm_statistics.shapes(self._frequencies, self.by)
+        return arm_statistics.shapes(self._ranked, self.by)
 
-    def _with_ranks(self, per_arm) -> DataFrame:
+    def _with_ranks(self, per_arm: Callable[[], DataFrame]) -> DataFrame:
         counted = self._frequencies
         builders = [per_arm, lambda: arm_statistics.rank_sums(counted, self.arms, self.by)]
         return side_by_side([*self.by, "arm"], *concurrently(self.df.sparkSession, builders))

@@ -70,9 +70,10 @@ def running_total(
     keys = list(by) or ["_whole"]
     cut = df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     ranged = stage(cut if by else cut.withColumn("_whole", F.lit(0)))
+    ranges = max(partition_count(ranged), 1)
     piece = F.struct("_range", *keys).alias("_piece")
 
-    # Each range bound cuts at most one group, so this has under two rows per shuffle partition.
+    # Each range bound cuts at most one group, so this has under two rows per range.
     group = Window.partitionBy(*keys).orderBy("_range")
     cut_groups = (
         ranged.groupBy("_range", *keys)
@@ -83,12 +84,12 @@ def running_total(
             F.sum(weight).over(_earlier_rows(group)).alias("_earlier"),
             *(F.sum(name).over(_all_rows(group)).alias(f"_all_{name}") for name in summed),
         )
-        .where("_pieces > 1")
+        .where(f"{ranges} > 1 AND _pieces > 1")
     )
 
     local = Window.partitionBy("_range", *keys).orderBy(*order)
     # Hashing the few range numbers would put several ranges into one task and none into others.
-    in_ranges = ranged.repartitionById(max(partition_count(ranged), 1), "_range")
+    in_ranges = ranged.repartitionById(ranges, "_range")
     within_ranges = in_ranges.select(
         *df.columns,
         piece,

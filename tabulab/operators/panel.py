@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulab.functions.names import quoted
+from tabulab.operators.joins import lookup_join
+from tabulab.runtime import stage
 
 _ELIGIBLE = {"nearest": "true", "backward": "{period} <= {probe}", "forward": "{period} >= {probe}"}
 
@@ -40,7 +42,7 @@ def nearest_values(
     )
     found = panel.groupBy(*keys).agg(F.expr(f"array({matches}) AS _found"))
     return (
-        requests.join(found, list(keys), "left")
+        lookup_join(requests, stage(found), keys)
         .select("*", F.posexplode(F.lit(list(probes))).alias("_slot", "probe"))
         .select(
             *requests.columns,

@@ -2,33 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulab.functions.numbers import clip_lower, finite_sum
-from tabulab.models.least_squares import fit_least_squares
 from tabulab.models.linear import coefficient_table
-from tabulab.operators.joins import keep_known, lookup_join
-from tabulab.operators.scaling import Scale, fit_scales
-from tabulab.plans.sales.panel import FORECAST_ANCHOR, SERIES, STEPS, monthly_panel, sales_sequences
+from tabulab.operators.joins import lookup_join
+from tabulab.plans.sales.forecast import SalesHistory, merge_onto_pairs, write_submission
 from tabulab.plans.sales.reports import category_daily_units, sale_day, shop_month_units
-from tabulab.runtime import scratch_folder, stage
-from tabulab.sources.files import (
-    literal_table,
-    load_table,
-    read_for_reuse,
-    table_path,
-    write_csv,
-    write_reports,
-)
-
-INPUTS = [
-    *(f"{name}_{step}" for name in ("price", "units", "volume") for step in range(STEPS)),
-    "shop_id_level",
-    "item_id_level",
-]
+from tabulab.runtime import scratch_folder
+from tabulab.sources.files import literal_table, read_for_reuse, table_path, write_reports
 
 
 def run(
@@ -43,7 +25,7 @@ def run(
     products = read_for_reuse(spark, products_path, "products")
     pairs = read_for_reuse(spark, pairs_path, "forecast_pairs")
     written = write_reports(spark, output, {
-        "forecast": lambda: merge_onto_pairs(pairs, _learn_and_predict(sales, pairs, output)),
+        "forecast": lambda: _forecast(spark, sales, pairs, output),
         "faults": lambda: fault_counts(sales, products),
         "shop_month_units": lambda: shop_month_units(sales),
         "category_daily_units": lambda: category_daily_units(sales, products),
@@ -62,71 +44,18 @@ def fault_counts(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def sequence_inputs(sequences: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
-    """Flatten each sequence into the model's ``INPUTS``, and scale its label.
-
-    Every month has its own price and units, and a logarithmic volume that a bulk order cannot
-    dominate. Shop and item enter as the mean volume of all their sequences at the anchor, so the
-    model keeps one size however large the catalogue grows.
-    """
-    inputs = []
-    for step in range(STEPS):
-        price, units = F.col("steps")[step]["price"], F.col("steps")[step]["units"]
-        inputs += [
-            scales["price"].apply(F.coalesce(price, F.lit(scales["price"].mean)), f"price_{step}"),
-            scales["units"].apply(units, f"units_{step}"),
-            (F.signum(units) * F.log1p(F.abs(units))).alias(f"volume_{step}"),
-        ]
-    label = scales["units"].apply("label", "label")
-    rows = flat = stage(sequences.select(*SERIES, "anchor", *inputs, label))
-    volume = sum(F.col(f"volume_{step}") for step in range(STEPS))
-    for key in SERIES:
-        levels = flat.groupBy(key, "anchor").agg(F.avg(volume).alias(f"{key}_level"))
-        rows = lookup_join(rows, stage(levels), [key, "anchor"])
-    return rows
-
-
-def merge_onto_pairs(pairs: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Give every requested pair its series' ``prediction``, at least 0, or 0 if it has none."""
-    return pairs.join(predictions, SERIES, "left").select(
-        "pair_id",
-        *SERIES,
-        F.col("prediction").isNotNull().alias("has_history"),
-        F.coalesce(clip_lower("prediction"), F.lit(0.0)).alias("item_cnt_month"),
-    )
-
-
-def write_submission(forecast: DataFrame, output: str) -> DataFrame:
-    """Write ``pair_id`` and ``item_cnt_month`` as headed CSV, and return what was written."""
-    return write_csv(forecast.select("pair_id", "item_cnt_month"), output, "submission")
-
-
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole job on a folder's tables and return the forecast."""
     paths = (table_path(folder, name) for name in ("daily_sales", "products", "forecast_pairs"))
     return run(spark, *paths, scratch_folder(spark, "sales-forecast"))
 
 
-def forecast_submission_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The submission file of the naive forecast: each pair sells what it sold in the last month."""
-    sales = load_table(spark, folder, "daily_sales")
-    newest = sales.where(F.col("date_block_num") == sales.select(F.max("date_block_num")).scalar())
-    predictions = newest.groupBy(*SERIES).agg(finite_sum("item_cnt_day").alias("prediction"))
-    forecast = merge_onto_pairs(load_table(spark, folder, "forecast_pairs"), predictions)
-    return write_submission(forecast, scratch_folder(spark, "naive-forecast"))
-
-
-def _learn_and_predict(sales: DataFrame, pairs: DataFrame, output: str) -> DataFrame:
-    spark = sales.sparkSession
-    panel = stage(monthly_panel(sales))
-    scales = fit_scales(panel, ["price", "units"])
-    rows = sequence_inputs(sales_sequences(keep_known(panel, pairs, "shop_id")), scales)
-    model = fit_least_squares(rows, INPUTS)
-    kept = [(name, scale.mean, scale.deviation) for name, scale in scales.items()]
+def _forecast(spark: SparkSession, sales: DataFrame, pairs: DataFrame, output: str) -> DataFrame:
+    history = SalesHistory.of(sales, pairs)
+    model = history.fit()
+    scales = [(name, scale.mean, scale.deviation) for name, scale in history.scales.items()]
     write_reports(spark, output, {
-        "scales": lambda: literal_table(spark, kept, "name string, mean double, deviation double"),
+        "scales": lambda: literal_table(spark, scales, "name string, mean double, deviation double"),
         "coefficients": lambda: coefficient_table(spark, model),
     })
-    prediction = scales["units"].undo(model.score() if model else F.lit(0.0))
-    upcoming = rows.where(F.col("anchor") == FORECAST_ANCHOR)
-    return upcoming.select(*SERIES, prediction.alias("prediction"))
+    return merge_onto_pairs(pairs, history.predict(model))

@@ -26,6 +26,11 @@ FORECAST_ANCHOR = ANCHORS[-1]
 FORECAST_BLOCK = FORECAST_ANCHOR + STEPS
 
 
+def load_sales_and_pairs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The daily sales, and the shop-item pairs to forecast."""
+    return load_table(spark, folder, "daily_sales"), load_table(spark, folder, "forecast_pairs")
+
+
 def monthly_panel(sales: DataFrame) -> DataFrame:
     """Per shop, item and block with a sale: the ``units`` sold and the mean known ``price``."""
     return sales.groupBy(*SERIES, "date_block_num").agg(
@@ -67,7 +72,7 @@ def latest_known_price(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_sequence_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Gap-free four-month sequences per open shop and item, with carried prices and a label."""
-    sales, pairs = _sales_and_pairs(spark, folder)
+    sales, pairs = load_sales_and_pairs(spark, folder)
     return sequence_steps(monthly_panel(keep_known(sales, pairs, "shop_id")))
 
 
@@ -83,7 +88,7 @@ def sales_sequence_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
     The slots are one-hot shop, item and month, one that is reserved, then scaled price and units.
     """
-    sales, pairs = _sales_and_pairs(spark, folder)
+    sales, pairs = load_sales_and_pairs(spark, folder)
     panel, (shop_codes, shops), (item_codes, items) = concurrently(spark, [
         lambda: stage(monthly_panel(sales)),
         lambda: label_codes(pairs, "shop_id", "shop_code"),
@@ -109,14 +114,10 @@ def sales_sequence_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _requested_prices(spark: SparkSession, folder: str, direction: str) -> DataFrame:
-    sales, pairs = _sales_and_pairs(spark, folder)
+    sales, pairs = load_sales_and_pairs(spark, folder)
     probes = [*ANCHORS, FORECAST_BLOCK]
     panel = monthly_panel(keep_known(sales, pairs, "item_id"))
     found = nearest_values(pairs, panel, SERIES, "date_block_num", "price", probes, direction)
     return found.selectExpr(
         "pair_id", "probe AS probe_block", *SERIES, "nearest_period AS nearest_block", "price"
     )
-
-
-def _sales_and_pairs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return load_table(spark, folder, "daily_sales"), load_table(spark, folder, "forecast_pairs")

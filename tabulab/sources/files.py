@@ -17,6 +17,8 @@ from tabulab.sources.schemas import SCHEMAS
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is the NUL character, which the parser would then drop from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -82,7 +84,7 @@ def csv_read_options(spark: SparkSession) -> dict[str, str]:
 
 def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write headed CSV files as ``folder/name``, replacing an earlier run's, and read them back."""
-    path = f"{folder}/{name}"
+    path = _claim(df.sparkSession, folder, name)
     writer = df.write.options(**CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
     writer.mode("overwrite").csv(path)
     return read_csv(df.sparkSession, path, df.schema.toNullable())
@@ -92,7 +94,7 @@ def write_table(
     df: DataFrame, folder: str, name: str, partition_by: str | None = None
 ) -> DataFrame:
     """Write a Parquet table as ``folder/name``, replacing an earlier run's, and read it back."""
-    path, writer = f"{folder}/{name}", df.write
+    path, writer = _claim(df.sparkSession, folder, name), df.write
     if partition_by:
         # Rebalancing gives each partition few files, and still splits one that is very large.
         writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
@@ -116,3 +118,18 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def _claim(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a table that may be replaced: a new one, or one that this library wrote before.
+
+    The marker is set before writing and lies outside the table, so a stopped run can be repeated.
+    """
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    path, marker = f"{folder}/{name}", hadoop_path(f"{folder}/_tabulab/{name}")
+    files = marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(marker):
+        if files.exists(hadoop_path(path)):
+            raise FileExistsError(f"{path} exists and was not written by this library.")
+        files.createNewFile(marker)
+    return path

@@ -10,6 +10,7 @@ from pytest import approx
 from tabulab import cli
 from tabulab.plans.passengers.features import INPUTS as PASSENGER_INPUTS
 from tabulab.plans.rentals.features import INPUTS as RENTAL_INPUTS
+from tabulab.plans.sales.forecast import sales_forecast_backtest
 from tests import brute_force
 from tests.support import close, exported, sorted_rows, stated_result, stored, to_pandas
 
@@ -26,7 +27,8 @@ def run(spark, tmp_path, output):
     def run_job(name, folder, *tables):
         job = cli.JOBS[name]
         result = job(spark, *(exported(spark, folder, table, tmp_path) for table in tables), str(output))
-        assert {path.name for path in output.iterdir()} == set(re.findall(r"``(\w+)``", job.__doc__))
+        written = {path.name for path in output.glob("[a-z]*")}
+        assert written == set(re.findall(r"``(\w+)``", job.__doc__))
         return result
 
     return run_job
@@ -85,6 +87,15 @@ def test_sales_forecast(run, small, output):
     pd.testing.assert_frame_equal(written, found[["pair_id", "item_cnt_month"]])
 
 
+def test_sales_forecast_beats_the_naive_ones_on_a_year_it_never_saw(spark, small):
+    found = to_pandas(sales_forecast_backtest(spark, small), "rmse").set_index("method")
+    last_months = stated_result(small, "sales_sequence_windows").query("anchor == 18 and step == 3")
+    assert set(found.n) == {len(last_months)}
+    misses = last_months.label - last_months.units.clip(lower=0)
+    assert found.rmse["last_month"] == approx(np.sqrt(np.mean(misses**2)))
+    assert found.index[0] == "model"
+
+
 def test_survival_prediction(run, small, output):
     result = run("survival", small, "passengers_train", "passengers_test")
     found = to_pandas(result, "passenger_id").merge(stated_result(small, "passenger_features"), "right")

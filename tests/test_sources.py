@@ -1,5 +1,6 @@
 """CSV files, the validating load and the incremental monthly table."""
 
+import random
 from datetime import date
 
 import pytest
@@ -8,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from tabulab.plans.sales import ingest
 from tabulab.plans.sales.upsert import merge_delivery, monthly_totals_table
 from tabulab.sources import versioned
-from tabulab.sources.files import read_csv, write_csv
+from tabulab.sources.files import read_csv, write_csv, write_table
 from tabulab.sources.schemas import SCHEMAS
 from tests.support import INF, sorted_rows, table
 
@@ -25,6 +26,23 @@ def test_many_csv_files_give_back_every_value_and_a_rerun_replaces_them(spark, t
     assert sorted_rows(write_csv(rows.repartition(3), str(tmp_path), "out")) == sorted_rows(rows)
 
 
+def test_a_folder_that_someone_else_wrote_is_never_replaced(spark, tmp_path):
+    (tmp_path / "sales").mkdir()
+    (tmp_path / "sales/raw.csv").write_text("id\n1\n")
+    for write in (write_csv, write_table):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(tmp_path), "sales")
+    assert (tmp_path / "sales/raw.csv").exists()
+
+
+def test_random_text_survives_csv(spark, tmp_path):
+    # Made-up strings over the characters that CSV treats specially.
+    alphabet, draw = 'a ,"\'\\\n\r\t#\0\ufeff\u2028é😀', random.Random(0)
+    texts = ["".join(draw.choices(alphabet, k=draw.randint(1, 5))) for _ in range(8000)]
+    rows = table(spark, "id int, a string, b string", *zip(range(4000), texts[::2], texts[1::2]))
+    assert set(write_csv(rows, str(tmp_path), "out").collect()) ^ set(rows.collect()) == set()
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes(b"a,b,c,d\r\n1,1.5,x,True\r\n,,,\r\n")
     found = read_csv(spark, str(tmp_path))
