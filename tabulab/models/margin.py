@@ -2,7 +2,7 @@
 
 Each minimises half the sum of squared weights plus C times the summed loss, with a free
 intercept. In a pass the tasks add up loss, gradient and curvature of their rows. That takes
-some ten to thirty passes where a first-order method needs hundreds, needs no scaling of the
+some ten to forty passes where a first-order method needs hundreds, needs no scaling of the
 inputs, and lets any number of settings share the same passes.
 """
 
@@ -28,7 +28,7 @@ _MAX_STEPS = 300
 _SMOOTH_TOLERANCE = 1e-11
 _HINGE_TOLERANCE = 1e-4
 _HINGE_GAP = 1e-3
-_SHARPENING = 3
+_SHARPENING = 6
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,10 @@ def assess(
 def minimise(examples: Examples, problems: Sequence[MarginProblem]) -> list[np.ndarray]:
     """The weights and intercept at each problem's minimum; all advance one step per pass."""
     blank = np.zeros((1, len(examples.inputs)))
-    solvers = [_newton(problem, problem.design(blank).shape[1]) for problem in problems]
+    widths = [problem.design(blank).shape[1] for problem in problems]
+    if not examples.has_both_labels:
+        return [np.append(np.zeros(width - 1), 1 if examples.positives else -1) for width in widths]
+    solvers = list(map(_newton, problems, widths))
     trials = {index: next(solver) for index, solver in enumerate(solvers)}
     solutions = {}
     while trials:
@@ -117,7 +120,7 @@ def _newton(problem: MarginProblem, width: int) -> Generator[_Trial, _Outcome, n
         step = np.linalg.lstsq(balanced, here.gradient / scale)[0] / scale
         expected_gain = here.gradient @ step
         # A smoothing need not be minimised much more closely than it fits the hinge.
-        if expected_gain <= max(tolerance * max(here.value, 1e-3), here.gap / 4):
+        if expected_gain <= max(tolerance * max(here.value, 1e-3), here.gap / 10):
             if here.gap <= _HINGE_GAP * max(here.value, 1e-3):
                 return point if problem.loss == HINGE else point - step
             softness /= _SHARPENING
@@ -155,16 +158,28 @@ def _evaluate(examples: Examples, trials: list[_Trial]) -> Iterator[_Outcome]:
 def _loss_sums(trial: _Trial, rows: np.ndarray) -> np.ndarray:
     """The rows' loss, duality gap, gradient and curvature, as one vector."""
     design, sign, weight = trial.problem.design(rows[:, :-2]), 2 * rows[:, -2] - 1, rows[:, -1]
-    kind = trial.problem.loss
-    shortfall = (0 if kind == LOGISTIC else 1) - sign * (design @ trial.point)
-    hinge = np.maximum(shortfall, 0)
-    if kind == SQUARED_HINGE:
-        loss, slope, bend = hinge * hinge, 2 * hinge, 2.0 * (hinge > 0)
-    else:
-        loss = trial.softness * np.logaddexp(0, shortfall / trial.softness)
-        slope = np.exp((shortfall - loss) / trial.softness)
-        bend = slope * (1 - slope) / trial.softness
-    gap = weight @ (hinge - slope * shortfall) if kind == HINGE else 0.0
+    margin = sign * (design @ trial.point)
+    loss, slope, bend = _loss_terms(trial.problem.loss, margin, trial.softness)
+    gap = np.maximum(1 - margin, 0) - slope * (1 - margin)
+    totals = [weight @ loss, weight @ gap if trial.problem.loss == HINGE else 0.0]
     gradient = -(weight * slope * sign) @ design
-    curvature = (design.T * (weight * bend)) @ design
-    return np.concatenate([[weight @ loss, gap], gradient, curvature.ravel()])
+    scaled = design * np.sqrt(weight * bend)[:, None]
+    return np.concatenate([totals, gradient, (scaled.T @ scaled).ravel()])
+
+
+def _loss_terms(loss: str, margin: np.ndarray, softness: float) -> tuple[np.ndarray, ...]:
+    """Each row's loss, how fast it falls as the margin grows, and its second derivative."""
+    if loss == LOGISTIC:
+        value = np.logaddexp(0, -margin)
+        slope = np.exp(-margin - value)
+        return value, slope, slope * (1 - slope)
+    shortfall = 1 - margin
+    if loss == SQUARED_HINGE:
+        hinge = np.maximum(shortfall, 0)
+        return hinge * hinge, 2 * hinge, 2.0 * (hinge > 0)
+    # The hinge is the least slack that is at least 0 and at least the shortfall. As in an interior
+    # point method, logarithmic barriers keep the slack above both.
+    root = np.hypot(shortfall, 2 * softness)
+    slack, surplus = softness + (root + shortfall) / 2, softness + (root - shortfall) / 2
+    value = slack - softness * np.log(slack + surplus)
+    return value, softness / surplus, softness / (slack * slack + surplus * surplus)
