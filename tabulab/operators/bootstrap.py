@@ -15,7 +15,7 @@ from tabulab.functions.custom import map_row
 from tabulab.functions.names import as_column
 from tabulab.operators.joins import lookup_join
 from tabulab.operators.quantiles import frequencies
-from tabulab.runtime import shuffle_partitions, stage
+from tabulab.runtime import busy_partitions, stage
 
 VALUES_PER_SHARD = 1024
 
@@ -51,7 +51,7 @@ def mean_intervals(
     shards = (
         lookup_join(counted, groups, by)
         .withColumn("shard", F.expr("pmod(xxhash64(value), shards)"))
-        .repartition(shuffle_partitions(df.sparkSession), *by, "shard")
+        .repartition(busy_partitions(df.sparkSession), *by, "shard")
         .groupBy(*groups.columns, "shard")
         .agg(F.expr("sort_array(collect_list(struct(value, ties))) AS cells"))
     )

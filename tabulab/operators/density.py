@@ -16,7 +16,7 @@ from tabulab.functions.names import array_literal
 from tabulab.functions.numbers import finite
 from tabulab.operators.joins import lookup_join
 from tabulab.operators.quantiles import QUARTILES, frequencies, rank_frequencies, summarize_ranked
-from tabulab.runtime import shuffle_partitions, stage
+from tabulab.runtime import busy_partitions, stage
 
 _CELLS_PER_BANDWIDTH = 32
 _PLANE_CELLS_PER_BANDWIDTH = 16
@@ -87,7 +87,7 @@ def density_surfaces(
         .selectExpr("pair", "(x - x0) / hx AS u", "(y - y0 - slope * (x - x0)) / hv AS v")
         .groupBy("pair", *(F.floor(F.col(axis) * _PLANE_CELLS_PER_BANDWIDTH) for axis in "uv"))
         .agg(F.count("*").alias("mass"), F.avg("u").alias("u"), F.avg("v").alias("v"))
-        .repartition(shuffle_partitions(df.sparkSession))
+        .repartition(busy_partitions(df.sparkSession))
     )
     steps = grids.selectExpr("pair", "dx / hx AS du", "dy / hv AS dv", "slope * dx / hv AS shear")
     height = "sum(mass * exp(-0.5D * (pow(x_index * du - u, 2) + pow(y_index * dv - w, 2))))"

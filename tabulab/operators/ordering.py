@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabulab.functions.names import array_literal, quoted
 from tabulab.operators.reshape import stack_labelled
-from tabulab.runtime import partition_count, shuffle_partitions, stage
+from tabulab.runtime import busy_partitions, partition_count, stage
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -112,7 +112,7 @@ def expand_runs(df: DataFrame, start: str, length: str) -> DataFrame:
     pieces = df.where(f"{count} > 0").withColumn(
         "_from", F.expr(f"explode(sequence({first}, {first} + {count} - 1, {_RUN_PIECE}))")
     )
-    dealt = pieces.repartition(shuffle_partitions(df.sparkSession))
+    dealt = pieces.repartition(busy_partitions(df.sparkSession))
     members = f"explode(sequence(_from, least(_from + {_RUN_PIECE}, {first} + {count}) - 1))"
     return (
         dealt.withColumn("_member", F.expr(members))

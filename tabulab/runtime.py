@@ -73,9 +73,13 @@ def partition_count(staged: DataFrame) -> int:
     return staged.rdd.getNumPartitions()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of shuffle partitions that the session is sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def busy_partitions(spark: SparkSession) -> int:
+    """How many partitions keep the cluster busy with rows that are small but costly to process.
+
+    Spark sizes a shuffle by its bytes, and would hand all such rows to a few tasks.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, 2 * spark.sparkContext.defaultParallelism)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
