@@ -99,7 +99,7 @@ def _attach_single_row(facts: DataFrame, lookup: DataFrame, how: str) -> DataFra
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """A stream's hot keys are not known in advance, so every key is spread over several tasks."""
-    salt = F.pmod(F.hash(*facts.columns), F.lit(_STREAM_SALTS))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(_STREAM_SALTS))
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1)))
     salted = facts.withColumn("_salt", salt)
     return salted.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tabulab.functions.numbers import finite_sum
 from tabulab.operators.reshape import evaluate_once
 from tabulab.plans.sales.reports import sale_month
-from tabulab.runtime import scratch_folder
-from tabulab.sources.files import load_table, read_input
+from tabulab.sources.files import read_input
 from tabulab.sources.versioned import VersionedTable
 
 _KEY = ["shop_id", "item_id", "sale_month"]
@@ -46,18 +45,6 @@ def merge_delivery(totals: VersionedTable, delivery: str, sales: DataFrame) -> b
     return totals.merge(delivery, increments, _add_up)
 
 
-def monthly_sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the history's totals, merge the newest block in, and offer that block once more."""
-    sales = load_table(spark, folder, "daily_sales")
-    newest = sales.select(F.max("date_block_num")).first()[0]
-    is_new = F.col("date_block_num") == newest
-    totals = monthly_totals_table(spark, scratch_folder(spark, "sales-totals"))
-    merge_delivery(totals, "history", sales.where(~is_new))
-    for _ in range(2):
-        merge_delivery(totals, f"block-{newest}", sales.where(is_new))
-    return totals.read()
-
-
 def _add_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_KEY).agg(
         F.sum("row_count").alias("row_count"),

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder shared by the cluster.")
             folder = tempfile.mkdtemp(prefix="tabulab-")
-        if context.getCheckpointDir() is None:
+        if urlparse(folder).path.rstrip("/") + "/" not in (context.getCheckpointDir() or ""):
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -5,6 +5,9 @@ Neither monitor has a watermark, because a row must count however late it arrive
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,20 @@ from tabulab.sources.files import read_input, table_path
 from tabulab.streaming.files import keep_current, read_stream
 
 
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    Spark shuffles every copy of a streamed row to one task, so tasks first thin out their own.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_per_batch, stream.schema).dropDuplicates()
+
+
 def monitor_arms(
     spark: SparkSession, players_path: str, output: str, every: str | None = None
 ) -> DataFrame:
@@ -25,7 +42,7 @@ def monitor_arms(
     per distinct record, so large experiments should use Spark's RocksDB state store.
     """
     records = read_stream(spark, players_path, "players").where("gate_version IS NOT NULL")
-    totals = records.dropDuplicates().groupBy("gate_version").agg(
+    totals = first_copies(records).groupBy("gate_version").agg(
         F.count("*").alias("n"),
         F.avg("sum_gamerounds").alias("mean_rounds"),
         F.max("sum_gamerounds").alias("max_rounds"),

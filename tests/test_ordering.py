@@ -37,6 +37,12 @@ def test_running_totals_with_a_hot_group_and_a_null_group(spark):
     assert found.total_w.tolist() == weights.transform("sum").tolist()
 
 
+def test_a_single_group_is_ranked_in_even_shares(spark):
+    ranked = running_total(spark.range(80_000).withColumn("w", F.lit(1)), "w", ["id"]).checkpoint()
+    per_task = ranked.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 15_000
+
+
 def test_equal_rows_take_consecutive_positions_and_nulls_come_last(spark):
     found = number_repeats(table(spark, "x int", 5, None, 1, 5, 5), ["x"])
     assert sorted_rows(found) == [(1, 0), (5, 1), (5, 2), (5, 3), (None, 4)]
@@ -47,7 +53,8 @@ def test_one_long_run_is_expanded_by_many_tasks(spark):
     members = expand_runs(runs, "start", "length")
     assert members.selectExpr("count(DISTINCT start)", "max(start)").first() == (10**6, 10**6 - 1)
     per_task = members.groupBy(F.spark_partition_id()).count()
-    assert per_task.agg(F.max("count"), F.sum("count")).first() <= (250_000, 10**6)
+    largest, total = per_task.agg(F.max("count"), F.sum("count")).first()
+    assert largest <= 250_000 and total == 10**6
 
 
 def test_a_short_table_appears_in_both_head_and_tail(spark):

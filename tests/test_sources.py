@@ -7,6 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tabulab.plans.sales import ingest
+from tabulab.plans.sales.forecast import merge_onto_pairs
 from tabulab.plans.sales.upsert import merge_delivery, monthly_totals_table
 from tabulab.sources import versioned
 from tabulab.sources.files import read_csv, write_csv, write_table
@@ -83,6 +84,13 @@ def test_ingest_sets_each_bad_row_aside_with_its_first_fault(spark, tmp_path):
     assert sorted_rows(quarantine.select("raw_line").dropna()) == [("02.01.2013,0,1,1,five,2",)]
 
 
+def test_requested_pairs_default_to_zero_and_are_never_negative(spark):
+    pairs = table(spark, SCHEMAS["forecast_pairs"], (0, 1, 1), (1, 1, 2), (2, 1, 3))
+    schema = "shop_id bigint, item_id bigint, prediction double"
+    merged = merge_onto_pairs(pairs, table(spark, schema, (1, 1, 2.5), (1, 2, -1.0), (9, 9, 7.0)))
+    assert sorted_rows(merged) == [(0, 1, 1, True, 2.5), (1, 1, 2, True, 0), (2, 1, 3, False, 0)]
+
+
 def test_a_delivery_rewrites_only_its_months_and_counts_once(spark, tmp_path):
     totals = monthly_totals_table(spark, str(tmp_path))
     assert totals.read().isEmpty()
