@@ -28,6 +28,7 @@ from tabulab.operators.joins import lookup_join, side_by_side
 from tabulab.operators.quantiles import frequencies, rank_frequencies
 from tabulab.runtime import concurrently, stage
 
+# The wording of a decision and of its remark.
 REJECT, RETAIN = "Reject H0", "Fail to Reject H0"
 DIFFERENT, SIMILAR = "A/B groups are not similar!", "A/B groups are similar!"
 

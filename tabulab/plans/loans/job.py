@@ -21,8 +21,10 @@ from tabulab.plans.loans.reports import status_by_borrower
 from tabulab.runtime import concurrently, scratch_folder
 from tabulab.sources.files import literal_table, read_for_reuse, table_path, write_reports, write_table
 
+# The numbers of trees that are tried, each with this many different seeds.
 FOREST_SIZES = (1, 5, 10, 50, 100, 200, 500)
 FOREST_RUNS = 5
+# Deep enough to combine the few coarse inputs; every further level doubles the size of the trees.
 FOREST_DEPTH = 6
 
 

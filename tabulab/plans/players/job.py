@@ -25,13 +25,15 @@ def run(
     group: str = VERSION,
     metric: str = ROUNDS,
     control: str = CONTROL,
+    schema: str | None = None,
 ) -> DataFrame:
     """Check and trim the players, summarise each arm, and decide the two-arm experiment.
 
     Writes ``columns``, ``userid_uniqueness``, ``arm_summaries``, ``retention`` and ``decision``
-    to the output folder, and returns the decision.
+    to the output folder, and returns the decision. The group and metric may be any columns; give
+    the file's schema if they are not among the usual ones.
     """
-    players = read_for_reuse(spark, players_path, "players")
+    players = read_for_reuse(spark, players_path, "players", schema)
     experiment = control_against_rest(players, group, metric, control)
     stages = before_and_after_trim(players, metric)
     written = write_reports(spark, output, {

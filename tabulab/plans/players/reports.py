@@ -20,6 +20,7 @@ from tabulab.operators.reshape import by_label, stack_labelled
 from tabulab.sources.files import load_table
 
 VERSION, ROUNDS = "gate_version", "sum_gamerounds"
+# The two arms, the levels at which they put the first gate, and the percentiles that are reported.
 CONTROL, TREATMENT = "gate_30", "gate_40"
 GATES = (30, 40)
 PROFILE_PERCENTS = (1, 5, 10, 20, 50, 80, 90, 95, 99)

@@ -28,6 +28,10 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Stream state that grows with the input must not live on the executors' heaps.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(name).config(map=recommended | (settings or {}))

@@ -44,20 +44,19 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A table with its declared schema: Parquet if the path ends in .parquet, else headed CSV."""
-    if is_parquet(path):
-        return spark.read.schema(SCHEMAS[table]).parquet(path)
-    return read_csv(spark, path, SCHEMAS[table])
+def read_input(spark: SparkSession, path: str, table: str, schema: str | None = None) -> DataFrame:
+    """A table in its declared or the given schema: Parquet if the path says so, else headed CSV."""
+    schema = schema or SCHEMAS[table]
+    return spark.read.schema(schema).parquet(path) if is_parquet(path) else read_csv(spark, path, schema)
 
 
-def read_for_reuse(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_for_reuse(spark: SparkSession, path: str, table: str, schema: str | None = None) -> DataFrame:
     """Like ``read_input``, for a job that scans the table many times.
 
     CSV is parsed only once, into Parquet in the shared folder, from which every later scan reads
     just the columns it needs.
     """
-    rows = read_input(spark, path, table)
+    rows = read_input(spark, path, table, schema)
     return rows if is_parquet(path) else write_table(rows, scratch_folder(spark, "parsed"), table)
 
 

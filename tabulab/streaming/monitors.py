@@ -39,7 +39,7 @@ def monitor_arms(
     """Keep players, rounds and retention per arm current as the table ``arms``.
 
     A record that is delivered twice counts once, however far apart. That takes one state entry
-    per distinct record, so large experiments should use Spark's RocksDB state store.
+    per distinct record, which is why ``build_session`` selects the RocksDB state store.
     """
     records = read_stream(spark, players_path, "players").where("gate_version IS NOT NULL")
     totals = first_copies(records).groupBy("gate_version").agg(

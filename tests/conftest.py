@@ -11,7 +11,7 @@ from tests.support import settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("tabulab-tests", {
-        "spark.master": "local[*]",
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "2g",
         # The tables are so small that the JVM's optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -1,6 +1,7 @@
 """The whole jobs, from CSV files to their output folders."""
 
 import re
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -50,12 +51,21 @@ def test_gate_experiment(run, odd, output):
     assert set(pd.read_parquet(output / "arm_summaries").stage) == {"before", "after"}
 
 
-def test_the_command_line_passes_the_callers_columns(spark, tiny, tmp_path, output, monkeypatch):
+def test_the_command_line_passes_the_callers_columns(spark, tmp_path, output, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    paths = ["--players", exported(spark, tiny, "players", tmp_path), "--output", str(output)]
-    cli.main(["gate-experiment", *paths, "--group=retention_1", "--control=true", "--metric=userid"])
-    players = stored(tiny, "players").query("userid < userid.max()")
-    assert pd.read_parquet(output / "decision").n_a[0] == players.retention_1.eq(True).sum()
+    bell = np.array([NormalDist().inv_cdf((place + 0.5) / 30) for place in range(30)])
+    spend, layouts = [*bell, *(2 + 3 * bell), 99.0], ["old"] * 30 + ["new"] * 31
+    players = pd.DataFrame({"userid": range(61), "layout": layouts, "spend": spend})
+    players.assign(retention_1=True, retention_7=False).to_csv(tmp_path / "in.csv", index=False)
+    cli.main([
+        "gate-experiment", f"--players={tmp_path}/in.csv", f"--output={output}",
+        "--group=layout", "--control=old", "--metric=spend",
+        "--schema=userid int, layout string, spend double, retention_1 boolean, retention_7 boolean",
+    ])
+    assert tuple(pd.read_parquet(output / "decision").iloc[0]) == close(
+        30, 30, "Parametric", "No", "welch", *brute_force.welch(bell, 2 + 3 * bell),
+        "Reject H0", "A/B groups are not similar!",
+    )
 
 
 def test_promotion_trial(run, tiny, output):

@@ -2,7 +2,10 @@ import threading
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
+from tabulab.models.training import sum_over_tasks
+from tabulab.operators.quantiles import summarize
 from tabulab.runtime import CHECKPOINT_SETTING, concurrently, scratch_folder, shared_folder, stage
 
 
@@ -21,6 +24,18 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_results_survive_tasks_that_fail_after_emitting_rows(spark, many_ranges):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    flaky = spark.range(1001, numPartitions=2).mapInArrow(fail_at_first, "id bigint")
+    summary = summarize(flaky, "id").first()
+    assert (summary.n, summary["median"]) == (1001, 500)
+    assert sum_over_tasks(flaky, lambda batches: [sum(map(len, batches))]).tolist() == [1001]
+
+
 def test_actions_overlap_and_keep_the_callers_job_properties(spark):
     context, meeting = spark.sparkContext, threading.Barrier(2, timeout=30)
 
