@@ -27,7 +27,7 @@ def run(
     rows and units that were written, per block and outcome.
     """
     schema = f"{SCHEMAS['daily_sales']}, raw_line string"
-    raw = read_csv(spark, sales_path, schema, columnNameOfCorruptRecord="raw_line")
+    raw = read_csv(spark, sales_path, schema, mode="PERMISSIVE", columnNameOfCorruptRecord="raw_line")
     products = read_input(spark, products_path, "products")
     shops = read_input(spark, shops_path, "shops")
     with cached(with_outcome(raw, products, shops)) as checked:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
@@ -23,8 +24,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file whose values may span lines is read by one task. Written files therefore stay moderate in
-# size, and turning this setting off lets Spark split huge files that have no such values.
+# A file whose values span lines must be read by one task, so written files stay moderate in size.
+# Set to true or false, this saves the scan that finds out whether an input has such values.
 MULTILINE_SETTING = "spark.tabulab.csvMultiLine"
 _CSV_ROWS_PER_FILE = 2_000_000
 
@@ -53,11 +54,10 @@ def read_input(spark: SparkSession, path: str, table: str, schema: str | None =
 def read_for_reuse(spark: SparkSession, path: str, table: str, schema: str | None = None) -> DataFrame:
     """Like ``read_input``, for a job that scans the table many times.
 
-    CSV is parsed only once, into Parquet in the shared folder, from which every later scan reads
-    just the columns it needs.
+    CSV is parsed only once, and every later scan reads just the columns it needs.
     """
     rows = read_input(spark, path, table, schema)
-    return rows if is_parquet(path) else write_table(rows, scratch_folder(spark, "parsed"), table)
+    return rows if is_parquet(path) else stage_columns(rows)
 
 
 def read_csv(
@@ -65,16 +65,19 @@ def read_csv(
 ) -> DataFrame:
     """A headed CSV file or folder. Blank fields are null; types are inferred without a schema.
 
-    A header that disagrees with the schema is an error.
+    A header that disagrees with the schema is an error, and so is a line with a wrong number of
+    fields or a value that does not parse. Files are split between tasks unless a value spans lines.
     """
-    reader = spark.read.options(**csv_read_options(spark) | options)
+    multi_line = spark.conf.get(MULTILINE_SETTING, None) or _has_line_breaks(spark, path)
+    reader = spark.read.options(**csv_read_options(multi_line) | options)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
-def csv_read_options(spark: SparkSession) -> dict[str, str]:
+def csv_read_options(multi_line: bool | str) -> dict[str, str]:
     """The options under which batch and stream readers understand what ``write_csv`` wrote."""
     return CSV_DIALECT | {
-        "multiLine": spark.conf.get(MULTILINE_SETTING, "true"),
+        "multiLine": str(multi_line),
+        "mode": "FAILFAST",
         "enforceSchema": "false",
         "positiveInf": "Infinity",
         "negativeInf": "-Infinity",
@@ -101,6 +104,33 @@ def write_table(
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_columns(df: DataFrame) -> DataFrame:
+    """Like ``stage``, but as compressed columns that can be read singly. They go when Spark exits."""
+    folder = scratch_folder(df.sparkSession, "staged")
+    df.write.parquet(folder)
+    files, path = _file_system(df.sparkSession, folder)
+    files.deleteOnExit(path)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def write_version(df: DataFrame, folder: str, name: str, version: int) -> None:
+    """Add a whole new version of a table. Until it is complete, readers get the one before."""
+    df.write.parquet(f"{folder}/{name}/{version:012d}-{uuid.uuid4().hex}")
+
+
+def read_latest(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """The newest complete version of a table, if there is any."""
+    files, pattern = _file_system(spark, f"{folder}/{name}/*/_SUCCESS")
+    in_order = files.globStatus(pattern)
+    return spark.read.parquet(in_order[-1].getPath().getParent().toString()) if in_order else None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, rather than a file or a pattern."""
+    files, location = _file_system(spark, path)
+    return files.isDirectory(location)
+
+
 def write_reports(
     spark: SparkSession, folder: str, reports: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
@@ -119,16 +149,27 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def _has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """A value that spans lines leaves its first line with an odd number of quotes."""
+    quotes = "octet_length(value) - octet_length(replace(value, '\"'))"
+    return not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
+
+
 def _claim(spark: SparkSession, folder: str, name: str) -> str:
     """The path of a table that may be replaced: a new one, or one that this library wrote before.
 
     The marker is set before writing and lies outside the table, so a stopped run can be repeated.
     """
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    path, marker = f"{folder}/{name}", hadoop_path(f"{folder}/_tabulab/{name}")
-    files = marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    path = f"{folder}/{name}"
+    files, marker = _file_system(spark, f"{folder}/_tabulab/{name}")
     if not files.exists(marker):
-        if files.exists(hadoop_path(path)):
+        if files.exists(_file_system(spark, path)[1]):
             raise FileExistsError(f"{path} exists and was not written by this library.")
         files.createNewFile(marker)
     return path
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects. PySpark has no public way to them, so its version is pinned."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

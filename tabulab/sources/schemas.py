@@ -18,6 +18,9 @@ _PASSENGER = (
     "ticket string, fare double, cabin string, embarked string"
 )
 
+# The tables with names, which may hold line breaks.
+FREE_TEXT_TABLES = ("products", "shops", "passengers_train", "passengers_test")
+
 SCHEMAS = {
     "daily_sales": (
         "sale_date string, date_block_num int, shop_id bigint, item_id bigint, "

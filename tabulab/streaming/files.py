@@ -7,8 +7,15 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tabulab.sources.files import csv_read_options, is_parquet, write_table
-from tabulab.sources.schemas import SCHEMAS
+from tabulab.sources.files import (
+    MULTILINE_SETTING,
+    csv_read_options,
+    is_folder,
+    is_parquet,
+    read_latest,
+    write_version,
+)
+from tabulab.sources.schemas import FREE_TEXT_TABLES, SCHEMAS
 
 FILES_PER_BATCH = 1000
 
@@ -20,37 +27,39 @@ def read_stream(
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # Spark otherwise ignores a file whose timestamp is a week older than the newest it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    # A plain path must be a folder; as a pattern it may also be a single file.
-    pattern = re.sub(r"([^/]+)/*\Z", r"{\1}", path)
+    # A plain path must be a folder, and only then are its partitions found. A file becomes a pattern.
+    source = path if is_folder(spark, path) else re.sub(r"([^/]+)/*\Z", r"{\1}", path)
     if is_parquet(path):
-        return reader.parquet(pattern)
-    return reader.options(**csv_read_options(spark)).csv(pattern)
+        return reader.parquet(source)
+    # Files yet to come cannot be searched for line breaks, so the kind of table decides.
+    multi_line = spark.conf.get(MULTILINE_SETTING, None) or table in FREE_TEXT_TABLES
+    return reader.options(**csv_read_options(multi_line)).csv(source)
 
 
 def keep_current(totals: DataFrame, output: str, name: str, every: str | None = None) -> DataFrame:
-    """Rewrite the table ``output/name`` from a streaming aggregate after each batch.
+    """Write a streaming aggregate after each batch as a new version of ``output/name``.
 
-    The totals live in Spark's checkpointed state, so a repeated batch writes the same table again.
-    Runs at the interval ``every`` until stopped; without one, until the waiting files are done.
+    ``read_latest`` gives the newest complete one at any moment. The totals live in Spark's
+    checkpointed state, so a repeated batch writes the same rows again. Runs at the interval
+    ``every`` until stopped; without one, until the waiting files are done.
     """
 
     def publish(current: DataFrame, batch: int) -> None:
-        write_table(current, output, name)
+        write_version(current, output, name, batch)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    return _run(totals, writer, output, name, every)
+    _run(totals.writeStream.outputMode("complete").foreachBatch(publish), output, name, every)
+    latest = read_latest(totals.sparkSession, output, name)
+    return totals.sparkSession.createDataFrame([], totals.schema) if latest is None else latest
 
 
 def append_rows(rows: DataFrame, output: str, name: str, every: str | None = None) -> DataFrame:
     """Like ``keep_current``, but each row is appended to the table exactly once."""
     writer = rows.writeStream.format("parquet").option("path", f"{output}/{name}")
-    return _run(rows, writer, output, name, every)
+    _run(writer, output, name, every)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")
 
 
-def _run(
-    stream: DataFrame, writer: DataStreamWriter, output: str, name: str, every: str | None
-) -> DataFrame:
+def _run(writer: DataStreamWriter, output: str, name: str, every: str | None) -> None:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{output}/{name}_checkpoint")
     writer.start().awaitTermination()
-    return stream.sparkSession.read.schema(stream.schema).parquet(f"{output}/{name}")

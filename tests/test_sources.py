@@ -10,9 +10,9 @@ from tabulab.plans.sales import ingest
 from tabulab.plans.sales.forecast import merge_onto_pairs
 from tabulab.plans.sales.upsert import merge_delivery, monthly_totals_table
 from tabulab.sources import versioned
-from tabulab.sources.files import read_csv, write_csv, write_table
+from tabulab.sources.files import read_csv, read_for_reuse, write_csv, write_table
 from tabulab.sources.schemas import SCHEMAS
-from tests.support import INF, sorted_rows, table
+from tests.support import INF, settings, sorted_rows, table
 
 
 def sales(spark, *days):
@@ -57,6 +57,23 @@ def test_swapped_columns_are_an_error(spark, tmp_path):
         read_csv(spark, str(tmp_path), "a int, b int").collect()
 
 
+@pytest.mark.parametrize("line", ["2,gate_30,14.0,True,False", "2,gate_30,14,True"])
+def test_a_malformed_line_is_an_error_and_not_a_missing_value(spark, tmp_path, line):
+    header = "userid,gate_version,sum_gamerounds,retention_1,retention_7"
+    (tmp_path / "in.csv").write_text(f"{header}\n1,gate_30,,True,False\n{line}\n")
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD_IN_PARSING"):
+        read_for_reuse(spark, str(tmp_path), "players")
+
+
+@pytest.mark.parametrize(("last", "splits"), [('say ""hi"", then go', True), ("two\nlines", False)])
+def test_a_file_is_split_between_tasks_unless_a_value_spans_lines(spark, tmp_path, last, splits):
+    (tmp_path / "in.csv").write_text("a,b\n" + "1,x\n" * 5000 + f'2,"{last}"\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = read_csv(spark, str(tmp_path), "a int, b string")
+        assert (rows.rdd.getNumPartitions() > 1) == splits
+        assert sorted_rows(rows) == [(1, "x")] * 5000 + [(2, last.replace('""', '"'))]
+
+
 def test_ingest_sets_each_bad_row_aside_with_its_first_fault(spark, tmp_path):
     # Made-up sales, most of them deliberately broken.
     files = {

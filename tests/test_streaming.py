@@ -8,9 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabulab.plans import checking_sql
-from tabulab.sources.files import table_path
+from tabulab.sources.files import load_table, read_latest, table_path
 from tabulab.streaming import files
-from tabulab.streaming.monitors import monitor_arms, monitor_categories
+from tabulab.streaming.monitors import (
+    monitor_arms,
+    monitor_categories,
+    stream_arm_retention,
+    stream_category_month_units,
+)
 from tabulab.streaming.scoring import score_arrivals, stream_survival_scoring, train_scorer
 from tests.support import assert_same_table, exported, run_sql, stated_result, to_pandas
 
@@ -38,21 +43,58 @@ def test_repeats_across_restarts_count_once(spark, odd, tmp_path):
 def test_a_batch_that_fails_after_writing_is_not_counted_twice(
     spark, odd, tmp_path, monkeypatch, no_broadcast
 ):
-    write_table = files.write_table
+    write_version = files.write_version
 
     def write_and_fail(*arguments):
-        write_table(*arguments)
+        write_version(*arguments)
         raise InterruptedError
 
     for inbox in deliveries(odd, "daily_sales", tmp_path, parts=2):
         paths = inbox, table_path(odd, "products"), str(tmp_path / "out")
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(files, "write_table", write_and_fail)
+            patch.setattr(files, "write_version", write_and_fail)
             monitor_categories(spark, *paths)
         result = monitor_categories(spark, *paths).toArrow()
     assert_same_table(result, run_sql(odd, checking_sql()["stream_category_month_units"]))
 
 
+def test_a_failure_in_mid_write_leaves_the_previous_result_readable(spark, tiny, tmp_path, monkeypatch):
+    write_version, output = files.write_version, str(tmp_path / "out")
+
+    def fail_in_a_task(totals, *arguments):
+        write_version(totals.selectExpr("*", "int(assert_true(n < 9)) AS fault"), *arguments)
+
+    inboxes = deliveries(tiny, "players", tmp_path, parts=2)
+    before = monitor_arms(spark, next(inboxes), output).toArrow()
+    monkeypatch.setattr(files, "write_version", fail_in_a_task)
+    with pytest.raises(StreamingQueryException):
+        monitor_arms(spark, next(inboxes), output)
+    assert len(list((tmp_path / "out/arms").iterdir())) == 2
+    assert_same_table(read_latest(spark, output, "arms").toArrow(), before)
+
+
+@pytest.mark.parametrize(
+    ("query", "name", "column"),
+    [
+        (stream_arm_retention, "players", "gate_version"),
+        (stream_category_month_units, "daily_sales", "date_block_num"),
+        (stream_survival_scoring, "passengers_test", "pclass"),
+    ],
+)
+def test_a_partitioned_folder_streams_like_one_file(spark, tiny, tmp_path, query, name, column):
+    load_table(spark, tiny, name).write.partitionBy(column).parquet(table_path(tmp_path, name))
+    for other in ("products", "passengers_train"):
+        os.symlink(table_path(tiny, other), table_path(tmp_path, other))
+    assert_same_table(query(spark, str(tmp_path)).toArrow(), query(spark, tiny).toArrow())
+
+
+def test_a_malformed_line_stops_a_stream(spark, tmp_path):
+    header = "userid,gate_version,sum_gamerounds,retention_1,retention_7"
+    (tmp_path / "in.csv").write_text(f"{header}\n2,gate_30,14.0,True,False\n")
+    with pytest.raises(StreamingQueryException, match="in.csv"):
+        monitor_arms(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
+
+
 def test_csv_files_stream_too(spark, tiny, tmp_path):
     result = monitor_arms(spark, exported(spark, tiny, "players", tmp_path), str(tmp_path / "out"))
     assert_same_table(result.toArrow(), run_sql(tiny, checking_sql()["stream_arm_retention"]))
