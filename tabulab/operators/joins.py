@@ -16,7 +16,6 @@ from tabulab.runtime import stage
 BROADCAST_SETTING = "spark.tabulab.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-_HOT_KEYS = 10_000
 _STREAM_SALTS = 16
 _LEVELS_PER_PAGE = 1024
 
@@ -37,10 +36,10 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts to a table with one row per key; ``how`` is left, inner, semi or anti.
 
-    A lookup that is measured to be small is broadcast. Otherwise only its rows for the most
-    frequent keys are, and the remaining facts, now free of hot keys, are shuffled. The lookup is
-    read more than once, so stage it first if it is costly. Without keys it must have at most one
-    row, whose columns every fact receives.
+    A lookup that is measured to be small is broadcast. Otherwise both sides are shuffled once, and
+    adaptive execution spreads a hot key's facts over several tasks. The facts are computed once.
+    The lookup is read twice, so stage it first if it is costly. Without keys it must have at most
+    one row, whose columns every fact receives.
     """
     keys = list(keys)
     if not keys:
@@ -49,13 +48,13 @@ def lookup_join(
         return facts.join(F.broadcast(lookup), keys, how)
     if facts.isStreaming:
         return _salted_join(facts, lookup, keys, how)
-    facts = facts.withColumn("_key", F.struct(*keys))
-    frequent = facts.groupBy("_key").count().orderBy(F.desc("count")).limit(_HOT_KEYS)
-    hot = F.broadcast(stage(frequent.select("_key")))
-    hot_lookup = lookup.join(hot.select("_key.*"), keys, "semi")
-    hot_facts = facts.join(hot, "_key", "semi").join(F.broadcast(hot_lookup), keys, how)
-    other_facts = facts.join(hot, "_key", "anti").join(lookup, keys, how)
-    return hot_facts.unionByName(other_facts).drop("_key")
+    # Spark splits a hot key only if no neighbouring step shares the join's partitioning. None can
+    # share that of a key which exists for this join alone.
+    key = F.struct(*keys).alias("_key")
+    known = lookup.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in keys))
+    others = [quoted(name) for name in facts.columns if name not in keys]
+    keyed = known.select(key, "*").drop(*keys).hint("merge")
+    return facts.select(key, *keys, *others).join(keyed, "_key", how).drop("_key")
 
 
 def keep_known(facts: DataFrame, known: DataFrame, key: str) -> DataFrame:

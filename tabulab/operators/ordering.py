@@ -40,11 +40,12 @@ def with_position(df: DataFrame, order: Sequence[Column | str]) -> tuple[DataFra
 def number_repeats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns with a ``position`` from 0 in their ascending order, nulls last.
 
-    Equal rows take consecutive positions. They are counted before sorting, however many they are.
+    Equal rows take consecutive positions. Their places in the stored table break the tie, so that
+    any number of them can be divided between ranges, and one shuffle is enough.
     """
-    counted = df.groupBy(*columns).agg(F.count("*").alias("copies"))
-    ranked = running_total(counted, "copies", [F.asc_nulls_last(name) for name in columns])
-    return expand_runs(ranked, "below", "copies").select(*columns, F.col("below").alias("position"))
+    placed = df.select(*columns, F.monotonically_increasing_id().alias("_place"))
+    numbered, _ = with_position(placed, [*map(F.asc_nulls_last, columns), "_place"])
+    return numbered.drop("_place")
 
 
 def with_index(

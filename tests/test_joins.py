@@ -31,12 +31,33 @@ def test_a_large_lookup_gives_the_rows_of_a_plain_join(facts, lookup, no_broadca
     assert sorted_rows(joined) == sorted_rows(plain)
 
 
-def test_a_hot_key_is_not_gathered_in_one_task(facts, lookup, no_broadcast):
-    joined = lookup_join(facts, lookup, ["key"]).checkpoint()
+def test_a_hot_key_is_not_gathered_in_one_task(spark, facts, lookup, no_broadcast):
+    # Spark's sizes for a skewed partition, scaled down to this table.
+    sizes = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    already_partitioned = lookup.groupBy("key").max("found")
+    with settings(spark, sizes):
+        joined = lookup_join(facts, already_partitioned, ["key"]).checkpoint()
     per_task = joined.where("key = 1").groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < 2_000
 
 
+def test_chained_large_lookups_compute_the_facts_once(spark, facts, lookup, no_broadcast):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    once = lookup_join(facts.mapInArrow(counted, facts.schema), lookup, ["key"])
+    twice = lookup_join(once, lookup.toDF("id", "also_found"), ["id"])
+    assert len(twice.toArrow()) == computed.value == 30_000
+
+
 def test_the_broadcast_check_counts_the_bytes_of_text(spark):
     with settings(spark, {BROADCAST_SETTING: "1000"}):
         assert fits_broadcast(table(spark, "x string", "short", None))

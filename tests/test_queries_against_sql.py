@@ -53,6 +53,24 @@ def test_when_no_lookup_fits_a_broadcast(spark, odd, no_broadcast, name):
     check(spark, odd, name)
 
 
+@pytest.mark.parametrize(
+    ("name", "step", "times"),
+    [
+        ("sales_with_category", r"FileScan parquet \[sale_date", 1),
+        ("sales_sequence_vectors", r"Scan ExistingRDD\[shop_id#\w+,item_id#\w+,date_block_num", 1),
+        ("sales_sequence_vectors", "BroadcastExchange", 0),
+    ],
+)
+def test_final_plans_repeat_no_work_when_lookups_are_large(spark, tiny, no_broadcast, capsys, name, step, times):
+    query_beside_sql(name)(spark, tiny).explain()
+    assert len(re.findall(step, capsys.readouterr().out)) == times
+
+
+def test_positions_take_one_shuffle(spark, tiny, explain_stages, capsys):
+    query_beside_sql("rounds_by_position")(spark, tiny).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 @pytest.mark.parametrize(
     "name", ["rental_features", "loan_features", "monthly_sales_rollup", "biopsy_pair_regressions"]
 )
