@@ -56,9 +56,12 @@ def _parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             required = parameter.default is parameter.empty
+            is_list = isinstance(parameter.default, tuple)
             command.add_argument(
                 "--" + parameter.name.removesuffix("_path"),
                 dest=parameter.name,
+                type=int if is_list or isinstance(parameter.default, int) else str,
+                nargs="+" if is_list else None,
                 required=required,
                 default=argparse.SUPPRESS,
                 help=None if required else f"default: {parameter.default}",

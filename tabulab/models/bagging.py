@@ -1,74 +1,243 @@
-"""Choosing the size of a random regression forest, in two passes per fold.
+"""Unpruned random forests that are too large for one machine, after PLANET (Panda et al. 2009).
 
-A smaller forest is the first trees of a larger one, so only the largest is grown.
+A full tree on a noisy target has about one leaf per row, and MLlib would gather all of them in one
+place. Here only the tops of the trees are gathered; they grow from histograms summed over all
+tasks. Below them, Spark groups the rows by node, each small node is finished where its rows meet,
+and those branches stay in a table. Either way, a split is chosen from all of its node's rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from tabulab.models.binned_trees import Trees, bin_edges, grow_splits
-from tabulab.models.ensembles import TreeEnsemble, binned_rows, blocks, held_out_scores, own_trees
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from tabulab.models.binned_trees import (
+    Binning,
+    Visits,
+    descend,
+    histograms,
+    matrices,
+    on_grid,
+    roots,
+    split,
+    summed_histograms,
+)
 from tabulab.models.evaluation import RMSE, Scorer
-from tabulab.models.training import sum_over_tasks
+from tabulab.models.forests import UNPRUNED
+from tabulab.models.training import EXAMPLES_PER_TASK, Examples, row_blocks, score_distinct, spread
 from tabulab.models.tuning import Folds, Search
-from tabulab.runtime import concurrently, stage
+from tabulab.runtime import busy_partitions, concurrently, stage
+
+_VISITS_PER_BLOCK = 2**19
+_NODES_PER_PASS = 4096
+# No task ever has a whole tree's rows: at least this many levels come from summed histograms.
+_SHARED_LEVELS = 2
+_PARCELS = "bundle long, visits binary"
+_BRANCH_NODE = np.dtype([("depth", "i2"), ("feature", "i2"), ("cut", "u1"), ("child", "i4"), ("value", "f4")])
+
+
+@dataclass(frozen=True)
+class Bagging:
+    """How to grow a forest. A task finishes nodes of ``task_rows`` at most; trees do not depend on it."""
+
+    trees: int
+    max_depth: int = UNPRUNED
+    max_bins: int = 64
+    seed: int = 0
+    task_rows: int = 2**15
+
+    def regress(self, rows: DataFrame, inputs: Sequence[str]) -> BaggedForest:
+        """Fit regression trees to the ``label`` of complete rows; every split may use any input."""
+        merged = stage(rows.groupBy(*inputs, "label").agg(F.count("*").alias("weight")))
+        return self._grow(merged, tuple(inputs), len(inputs), is_classifier=False)
+
+    def classify(self, examples: Examples) -> BaggedForest:
+        """Fit Gini trees to merged rows; a split sees the square root of the inputs."""
+        return self._grow(examples.rows, examples.inputs, math.isqrt(len(examples.inputs)), is_classifier=True)
+
+    def _grow(self, merged: DataFrame, inputs: tuple, inputs_per_split: int, is_classifier: bool) -> BaggedForest:
+        distinct, mean, largest = merged.selectExpr(
+            "count(*)", "sum(label * weight) / sum(weight)", "max(abs(label))"
+        ).first()
+        if not distinct:
+            raise ValueError("A forest needs at least one row.")
+        recipe = _Recipe(
+            Binning.of(merged, inputs, self.max_bins), self.trees, self.seed, self.max_depth, inputs_per_split, largest
+        )
+        # A row's draws follow from its values, so they are the same in every pass and partitioning.
+        identity = F.shiftrightunsigned(F.xxhash64(*inputs, "label"), 12)
+        rows = spread(merged, distinct, EXAMPLES_PER_TASK).select(*inputs, "label", "weight", identity)
+        tops = _grow_tops(recipe, rows, roots(self.trees, self.seed, mean), distinct, self.task_rows)
+        parcels = rows.mapInArrow(partial(_send_samples, recipe, tops), _PARCELS)
+        branches = _by_bundle(parcels).applyInArrow(
+            lambda own: _grow_branches(recipe, tops.nodes, own), "bundle long, tops binary, nodes binary"
+        )
+        return BaggedForest(inputs, recipe.binning, tops, stage(branches), self.trees, is_classifier)
+
+
+@dataclass(frozen=True)
+class BaggedForest:
+    """A fitted forest, of which the first ``trees`` are used."""
+
+    inputs: tuple[str, ...]
+    binning: Binning
+    tops: _Tops
+    branches: DataFrame
+    trees: int
+    is_classifier: bool
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add the ``prediction``: the trees' mean, or whether it exceeds one half."""
+        mean = F.col("means")[0]
+        prediction = (mean > 0.5).cast("int") if self.is_classifier else mean
+        scored = self.with_means(df, [self.trees]).withColumn("prediction", prediction)
+        return scored.select(*dict.fromkeys([*df.columns, "prediction"]))
+
+    def with_means(self, df: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        """Add ``means``: for each size, the mean of so many trees. It is null where an input is missing."""
+
+        def score(distinct: DataFrame) -> DataFrame:
+            probes = stage(distinct.withColumn("_row", F.monotonically_increasing_id()))
+            send = partial(_send_probes, self.binning, self.tops, max(sizes))
+            visits = _by_bundle(probes.mapInArrow(send, _PARCELS)).cogroup(_by_bundle(self.branches))
+            read = partial(_read_leaves, len(self.inputs), self.tops.nodes)
+            leaves = visits.applyInArrow(read, "_row long, tree int, value float")
+            means = F.array(*(F.avg(F.when(F.col("tree") < size, F.col("value"))) for size in sizes))
+            return probes.join(leaves.groupBy("_row").agg(means.alias("means")), "_row").drop("_row")
+
+        return score_distinct(df, self.inputs, score)
 
 
 def bagging_search(
-    folds: Folds, sizes: Sequence[int], depth: int, scorer: Scorer = RMSE, seed: int = 0
+    folds: Folds, sizes: Sequence[int], depth: int = UNPRUNED, scorer: Scorer = RMSE, seed: int = 0
 ) -> Search:
-    """Cross-validate each number of trees, and refit the best. Any input may serve any split."""
-    edges = bin_edges(folds.rows, folds.inputs)
-    rows, partitions = binned_rows(folds, edges)
-    grow = partial(_forest, stage(rows), partitions, np.full(max(sizes), depth), seed)
-    # No row is in fold ``count``: that forest is the refit.
-    growing = (partial(grow, fold) for fold in range(folds.count + 1))
-    *validated, complete = concurrently(rows.sparkSession, growing)
-    counts = np.array(sizes)
-
-    def predict(fold: int, bins: np.ndarray) -> np.ndarray:
-        return validated[fold].running_sums(bins)[counts - 1] / counts[:, None]
-
-    scores = held_out_scores(folds, edges, predict, scorer)
-    best = scorer.best(scores)
-    chosen = complete.first(sizes[best])
-    averaging = replace(chosen, values=chosen.values / sizes[best])
-    return Search(sizes, scores, best, TreeEnsemble(folds.inputs, edges, averaging))
-
-
-def _forest(rows: DataFrame, partitions: int, depths: np.ndarray, seed: int, held_out: int) -> Trees:
-    blank = Trees.unsplit(depths)
-
-    def choose_splits(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        splits, pieces = np.zeros((2, blank.slots)), list(_training_rows(batches, held_out))
-        if pieces:
-            bins, labels = map(np.concatenate, zip(*pieces))
-            for tree in own_trees(len(depths), partitions, held_out):
-                drawn = np.random.default_rng([seed, tree]).choice(len(bins), len(bins))
-                splits[:, blank.slots_of(tree)] = grow_splits(bins[drawn], labels[drawn], depths[0])
-        return splits.ravel()
+    """Cross-validate each number of trees, and refit the best. A smaller forest begins a larger one."""
+    largest = Bagging(max(sizes), depth, seed=seed)
 
-    trees = Trees.of_splits(depths, *np.split(sum_over_tasks(rows, choose_splits), 2))
+    def validate(fold: int) -> Sequence[float]:
+        learning, held_out = folds.split(fold)
+        scored = largest.regress(learning, folds.inputs).with_means(held_out, sizes)
+        return scored.select(*(scorer.column(F.col("means")[i]) for i in range(len(sizes)))).first()
 
-    def fill_leaves(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        sums, counts = totals = np.zeros((2, trees.slots))
-        for bins, labels in _training_rows(batches, held_out):
-            leaves = trees.leaves(bins).ravel()
-            np.add.at(sums, leaves, np.tile(labels, len(depths)))
-            np.add.at(counts, leaves, 1.0)
-        return totals.ravel()
-
-    sums, counts = np.split(sum_over_tasks(rows, fill_leaves), 2)
-    return replace(trees, values=sums / np.maximum(counts, 1))
-
-
-def _training_rows(batches: Iterator[pa.RecordBatch], held_out: int) -> Iterator[tuple]:
-    for bins, fold, (labels,) in blocks(batches):
-        yield bins[fold != held_out], labels[fold != held_out]
+    by_fold = concurrently(folds.rows.sparkSession, (partial(validate, fold) for fold in range(folds.count)))
+    scores = list(map(fmean, zip(*by_fold)))
+    best = scorer.best(scores)
+    return Search(sizes, scores, best, replace(largest, trees=sizes[best]).regress(folds.rows, folds.inputs))
+
+
+@dataclass(frozen=True)
+class _Recipe:
+    binning: Binning
+    trees: int
+    seed: int
+    max_depth: int
+    inputs_per_split: int
+    largest_label: float
+
+    def sample(self, nodes: np.ndarray, block: np.ndarray) -> Visits:
+        """Each tree's bootstrap of a block. A row that stands for w rows is drawn Poisson(w) times."""
+        labels, weights, identities = block.T[-3:]
+        draws = np.transpose([
+            np.random.default_rng([self.seed, int(identity)]).poisson(weight, self.trees)
+            for weight, identity in zip(weights, identities)
+        ])
+        trees, rows = np.nonzero(draws)
+        bins, targets = self.binning.apply(block), on_grid(labels, self.largest_label)
+        return Visits(bins, rows, descend(nodes, bins, rows, trees), draws[trees, rows] * 1.0, targets[rows])
+
+
+@dataclass(frozen=True)
+class _Tops:
+    """The gathered ``nodes``, the leaves among them that tasks go on with, and each one's bundle."""
+
+    nodes: np.ndarray
+    unfinished: np.ndarray
+    bundles: np.ndarray
+
+    def parcels(self, records: np.ndarray) -> pa.RecordBatch:
+        """Records of visits, packed into one row per bundle."""
+        records = records.take(records["node"].argsort(kind="stable"))
+        bundles, starts = np.unique(self.bundles[records["node"]], return_index=True)
+        packed = [part.tobytes() for part in np.split(records, starts)[1:]]
+        return pa.record_batch({"bundle": bundles, "visits": pa.array(packed, pa.binary())})
+
+
+def _grow_tops(recipe: _Recipe, rows: DataFrame, nodes: np.ndarray, distinct: int, task_rows: int) -> _Tops:
+    stored, widths = matrices(rows, _block_rows(recipe.trees)), recipe.binning.widths
+    unfinished = np.ones(len(nodes), bool)
+    while True:
+        unfinished &= nodes["depth"] < recipe.max_depth
+        most_rows = np.minimum(nodes["weight"], distinct)
+        is_open = unfinished & ((most_rows > task_rows) | (nodes["depth"] < _SHARED_LEVELS))
+        is_open &= is_open.cumsum() <= _NODES_PER_PASS
+        if not is_open.any():
+            is_leaf = nodes["child"] == np.arange(len(nodes))
+            return _Tops(nodes, unfinished, ((most_rows * is_leaf).cumsum() // task_rows).astype(np.int64))
+        sums = summed_histograms(stored, partial(recipe.sample, nodes), is_open, widths)
+        nodes = split(nodes, is_open, sums, widths, recipe.inputs_per_split)
+        unfinished = np.append(unfinished & ~is_open, np.ones(len(nodes) - len(is_open), bool))
+
+
+def _send_samples(recipe: _Recipe, tops: _Tops, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in row_blocks(batches, _block_rows(recipe.trees)):
+        visits = recipe.sample(tops.nodes, block)
+        bins, rows, at, weights, targets = visits.where(tops.unfinished[visits.at])
+        fields = [at, bins.T[rows], weights, targets]
+        yield tops.parcels(np.rec.fromarrays(fields, _record(len(bins), "weight", "target")))
+
+
+def _grow_branches(recipe: _Recipe, top_nodes: np.ndarray, parcels: pa.Table) -> pa.Table:
+    widths = recipe.binning.widths
+    records = np.frombuffer(b"".join(parcels["visits"].to_numpy()), _record(len(widths), "weight", "target"))
+    tops, at = np.unique(records["node"], return_inverse=True)
+    nodes = top_nodes[tops]
+    nodes["child"] = np.arange(len(nodes))
+    visits = Visits(records["bins"].T.copy(), np.arange(len(at)), at, records["weight"], records["target"])
+    while len(visits.at):
+        is_open = (np.bincount(visits.at, minlength=len(nodes)) > 1) & (nodes["depth"] < recipe.max_depth)
+        nodes = split(nodes, is_open, histograms([visits], is_open, widths), widths, recipe.inputs_per_split)
+        below = descend(nodes, *visits[:3])
+        visits = visits._replace(at=below).where(below != visits.at)
+    kept = nodes[list(_BRANCH_NODE.names)].astype(_BRANCH_NODE)
+    return pa.table({"bundle": parcels["bundle"][:1], "tops": [tops.tobytes()], "nodes": [kept.tobytes()]})
+
+
+def _send_probes(
+    binning: Binning, tops: _Tops, trees: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in row_blocks(batches, _block_rows(trees)):
+        bins, (tree, rows) = binning.apply(block), np.divmod(np.arange(trees * len(block)), len(block))
+        fields = [descend(tops.nodes, bins, rows, tree), bins.T[rows], block[rows, -1]]
+        yield tops.parcels(np.rec.fromarrays(fields, _record(len(bins), "row")))
+
+
+def _read_leaves(inputs: int, top_nodes: np.ndarray, parcels: pa.Table, branches: pa.Table) -> pa.Table:
+    records = np.frombuffer(b"".join(parcels["visits"].to_numpy()), _record(inputs, "row"))
+    values = top_nodes["value"][records["node"]].astype(np.float32)
+    for branch in branches.to_pylist():
+        tops, nodes = np.frombuffer(branch["tops"], "i4"), np.frombuffer(branch["nodes"], _BRANCH_NODE)
+        rows = np.flatnonzero(np.isin(records["node"], tops))
+        at = np.searchsorted(tops, records["node"][rows])
+        values[rows] = nodes["value"][descend(nodes, records["bins"].T.copy(), rows, at)]
+    trees = top_nodes["tree"][records["node"]]
+    return pa.table({"_row": records["row"].astype(np.int64), "tree": trees, "value": values})
+
+
+def _record(inputs: int, *numbers: str) -> np.dtype:
+    return np.dtype([("node", "i4"), ("bins", "u1", (inputs,)), *((name, "f8") for name in numbers)])
+
+
+def _block_rows(trees: int) -> int:
+    return math.ceil(_VISITS_PER_BLOCK / trees)
+
+
+def _by_bundle(df: DataFrame) -> GroupedData:
+    return df.repartition(busy_partitions(df.sparkSession), "bundle").groupBy("bundle")

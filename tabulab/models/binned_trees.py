@@ -1,124 +1,190 @@
-"""Regression trees over binned inputs, as flat arrays that a task applies to a batch at once."""
+"""Least-squares trees over binned inputs, grown a level at a time from summed histograms.
+
+A node's split depends only on the weight and the target sum of its rows in every bin of every
+input. Tasks add up those histograms for their own rows, so each split is chosen from all rows
+however they are partitioned. For a 0/1 target, least squares and Gini choose the same splits.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 
-MAX_BINS = 64
+from tabulab.models.training import row_blocks
 
+# Many trees are one array of nodes, the roots first. A row whose bin of ``feature`` exceeds ``cut``
+# goes on to ``child`` + 1, any other to ``child``. A leaf is its own child, and no bin exceeds its cut.
+NODE = np.dtype([
+    ("tree", "i4"), ("seed", "u8"), ("weight", "f8"),
+    ("depth", "i2"), ("feature", "i2"), ("cut", "u1"), ("child", "i4"), ("value", "f8"),
+])
+_MOST_BINS = 256
+_TARGET_BITS = 22
 
-def bin_edges(rows: DataFrame, inputs: Sequence[str]) -> list[np.ndarray]:
-    """Each input's candidate split points: its distinct approximate quantiles."""
-    shares = [index / MAX_BINS for index in range(MAX_BINS)]
-    return [np.unique(edges) for edges in rows.approxQuantile(list(inputs), shares, 0.001)]
 
+@dataclass(frozen=True)
+class Binning:
+    """Each input's candidate split points."""
 
-def to_bins(rows: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
-    """Replace each value by the number of its input's edges that lie below it."""
-    bins = [np.searchsorted(own_edges, values) for own_edges, values in zip(edges, rows.T)]
-    return np.column_stack(bins).astype(np.uint8)
+    edges: list[np.ndarray]
 
+    @classmethod
+    def of(cls, rows: DataFrame, inputs: Sequence[str], max_bins: int) -> Binning:
+        """The distinct approximate quantiles of all rows."""
+        if not 2 <= max_bins < _MOST_BINS:
+            raise ValueError(f"There must be between 2 and {_MOST_BINS - 1} bins.")
+        shares = [index / max_bins for index in range(max_bins)]
+        return cls([np.unique(edges) for edges in rows.approxQuantile(list(inputs), shares, 1e-4)])
 
-@dataclass(frozen=True)
-class Trees:
-    """Complete binary trees, deepest first, laid end to end with 2 ** depth slots each.
+    @property
+    def widths(self) -> np.ndarray:
+        """Each input's number of bins."""
+        return np.array([len(edges) + 1 for edges in self.edges])
 
-    Within a tree, node 1 is the root and node i has the children 2i and 2i + 1. A row goes to the
-    second if its bin of ``features[i]`` is below ``cuts[i]``, so a cut of 0 splits nothing.
-    ``values`` lists the leaves in order.
-    """
+    def apply(self, rows: np.ndarray) -> np.ndarray:
+        """One line per input, with the number of its edges that lie below each row's value."""
+        return np.array([np.searchsorted(*pair) for pair in zip(self.edges, rows.T)], np.uint8)
 
-    depths: np.ndarray
-    features: np.ndarray
-    cuts: np.ndarray
-    values: np.ndarray | None = None
 
-    @classmethod
-    def of_splits(cls, depths: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> Trees:
-        """Trees whose leaves have no values yet."""
-        return cls(depths, features.astype(np.int16), cuts.astype(np.uint8))
+class Visits(NamedTuple):
+    """Which of some binned ``rows`` stand ``at`` which nodes, with what weight and target."""
 
-    @classmethod
-    def unsplit(cls, depths: np.ndarray) -> Trees:
-        """Trees that send all rows to one leaf."""
-        return cls.of_splits(depths, *np.zeros((2, np.sum(2**depths))))
+    bins: np.ndarray
+    rows: np.ndarray
+    at: np.ndarray
+    weights: np.ndarray
+    targets: np.ndarray
 
-    @classmethod
-    def gather(cls, stages: Sequence[Trees], index: int) -> Trees:
-        """The tree at one index of every stage."""
-        place = stages[0].slots_of(index)
-        parts = [(trees.features[place], trees.cuts[place], trees.values[place]) for trees in stages]
-        return cls(np.full(len(stages), stages[0].depths[index]), *map(np.concatenate, zip(*parts)))
+    def where(self, kept: np.ndarray) -> Visits:
+        """Only some of the visits."""
+        return Visits(self.bins, *(column[kept] for column in self[1:]))
 
-    @property
-    def slots(self) -> int:
-        """The length of the flat arrays."""
-        return len(self.cuts)
-
-    def slots_of(self, index: int) -> slice:
-        """Where one tree lies in the flat arrays."""
-        start = np.sum(2 ** self.depths[:index])
-        return slice(start, start + 2 ** self.depths[index])
-
-    def first(self, count: int) -> Trees:
-        """Only the first trees."""
-        kept = slice(self.slots_of(count - 1).stop)
-        return Trees(self.depths[:count], self.features[kept], self.cuts[kept], self.values[kept])
-
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The slot of the leaf that each row reaches, with one row of the result per tree."""
-        sizes = (2**self.depths)[:, None]
-        starts = np.cumsum(sizes, axis=0) - sizes
-        row_starts, bins = np.arange(len(bins)) * bins.shape[1], bins.ravel()
-        nodes = np.ones((len(sizes), len(row_starts)), np.intp)
-        for level in range(self.depths[0]):
-            descending = nodes[: np.count_nonzero(self.depths > level)]
-            slots = descending + starts[: len(descending)]
-            descending *= 2
-            descending += bins.take(self.features.take(slots) + row_starts) < self.cuts.take(slots)
-        return nodes + (starts - sizes)
-
-    def outputs(self, bins: np.ndarray) -> np.ndarray:
-        """Each tree's value for each row."""
-        return self.values.take(self.leaves(bins))
-
-    def running_sums(self, bins: np.ndarray) -> np.ndarray:
-        """For each row, the sum of the first tree, of the first two, and so on."""
-        return self.outputs(bins).cumsum(axis=0)
-
-
-def grow_splits(bins: np.ndarray, target: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features and cuts of one tree; every node takes the split of least squared error."""
-    features, cuts = np.zeros((2, 2**depth), np.intp)
-    widths = bins.max(axis=0, initial=0).astype(np.intp) + 1
-    firsts, owner = np.cumsum(widths) - widths, np.repeat(np.arange(len(widths)), widths)
-    cells, amounts = bins + firsts, np.repeat(target, len(widths))
-    rows, node = np.arange(len(bins)), np.ones(len(bins), np.intp)
-    for _ in range(depth):
-        occupied = np.bincount(node) > 0
-        nodes, line = np.flatnonzero(occupied), np.cumsum(occupied) - 1
-        index = (cells + (line[node] * len(owner))[:, None]).ravel()
-        left_count, count = _left_and_total(index, None, len(nodes), owner)
-        left_sum, total = _left_and_total(index, amounts, len(nodes), owner)
-        balance = left_count * (count - left_count)
-        gain = (left_sum - left_count * (total / count)) ** 2 / np.where(balance, balance, np.inf)
-        best = gain.argmax(axis=1)
-        features[nodes] = owner[best]
-        cuts[nodes] = np.where(gain.max(axis=1) > 0, best - firsts[owner[best]] + 1, 0)
-        node = 2 * node + (bins[rows, features[node]] < cuts[node])
-    return features, cuts
-
-
-def _left_and_total(
-    index: np.ndarray, weights: np.ndarray | None, nodes: int, owner: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node: the weight up to each bin of each input, and the whole weight."""
-    histogram = np.bincount(index, weights, nodes * len(owner)).reshape(nodes, len(owner))
-    running = histogram.cumsum(axis=1)
-    # The histograms of all inputs lie side by side, and each of them counts every row once.
-    total = running[:, -1:] / (owner[-1] + 1)
-    return running - owner * total, total
+
+def matrices(df: DataFrame, max_rows: int) -> RDD:
+    """A numeric table as blocks of rows, for fits whose many passes should not be planned anew."""
+    width = len(df.columns)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"rows": [rows.tobytes()]}) for rows in row_blocks(batches, max_rows))
+
+    return df.mapInArrow(packed, "rows binary").rdd.map(lambda row: np.frombuffer(row[0]).reshape(-1, width))
+
+
+def on_grid(targets: np.ndarray, largest: float) -> np.ndarray:
+    """Round to about seven digits, so that sums are exact and ties do not depend on their order."""
+    step = 2.0 ** (math.frexp(largest)[1] - _TARGET_BITS)
+    return np.rint(targets / step) * step
+
+
+def roots(trees: int, seed: int = 0, value: float = 0.0) -> np.ndarray:
+    """Trees that have seen no row yet."""
+    nodes = _leaves(0, trees)
+    nodes["tree"], nodes["weight"], nodes["value"] = np.arange(trees), np.inf, value
+    nodes["seed"] = np.random.default_rng(seed).integers(2**63, size=trees)
+    return nodes
+
+
+def descend(nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The leaves that rows reach from the nodes at which they stand."""
+    line, child = nodes["feature"].astype(np.intp) * bins.shape[1], nodes["child"].astype(np.intp)
+    cut, deepest = nodes["cut"].copy(), nodes["depth"].max()
+    for _ in range(nodes["depth"][at].min(initial=deepest), deepest):
+        at = child.take(at) + (bins.take(line.take(at) + rows) > cut.take(at))
+    return at
+
+
+def histograms(visits: Iterable[Visits], is_open: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """Three lines for the open nodes' non-empty bins: their number, their weight and their sum."""
+    count, slot_of = is_open.sum(), is_open.cumsum() - 1
+    sums = np.zeros((2, count, widths.sum()))
+    for own in visits:
+        bins, rows, at, weights, targets = own.where(is_open[own.at])
+        slots, amounts = slot_of[at], (weights, weights * targets)
+        for column, width, stop in zip(bins, widths, widths.cumsum()):
+            cells = slots * width + column.take(rows)
+            for line, amount in zip(sums, amounts):
+                line[:, stop - width : stop] += np.bincount(cells, amount, count * width).reshape(-1, width)
+    filled = np.flatnonzero(sums[0] > 0)
+    return np.vstack([filled, sums.reshape(2, -1).take(filled, axis=1)])
+
+
+def summed_histograms(
+    stored: RDD, visit: Callable[[object], Visits], is_open: np.ndarray, widths: np.ndarray
+) -> np.ndarray:
+    """One pass: the ``histograms`` of all blocks, merged on the executors where tasks are many."""
+    per_task = stored.mapPartitions(lambda own: [histograms(map(visit, own), is_open, widths)])
+    return per_task.treeReduce(_merged, max(math.ceil(math.log(stored.getNumPartitions(), 32)), 1))
+
+
+def split(
+    nodes: np.ndarray, is_open: np.ndarray, sums: np.ndarray, widths: np.ndarray, inputs_per_split: int
+) -> np.ndarray:
+    """The trees with two new leaves under every open node that some split improves.
+
+    A node takes the best split of its first ``inputs_per_split`` useful inputs, in an order drawn
+    from its own seed.
+    """
+    if not sums.size:
+        return nodes
+    slot, cell = np.divmod(sums[0].astype(np.intp), widths.sum())
+    feature = np.repeat(np.arange(len(widths)), widths)[cell]
+    starts = np.flatnonzero(np.diff(slot * len(widths) + feature, prepend=-1))
+    lengths = np.diff(starts, append=len(cell))
+    running = sums[1:].cumsum(axis=1)
+    left = running - np.repeat((running - sums[1:])[:, starts], lengths, axis=1)
+    right = np.repeat(left[:, starts + lengths - 1], lengths, axis=1) - left
+    gain = (left[1] * right[0] - right[1] * left[0]) ** 2 / np.maximum(left[0] * right[0], 1)
+
+    best_gain = np.maximum.reduceat(gain, starts)
+    is_best = gain == np.repeat(best_gain, lengths)
+    best_cell = np.minimum.reduceat(np.where(is_best, np.arange(len(gain)), len(gain)), starts)
+    firsts = starts[:: len(widths)]
+    reached = np.flatnonzero(is_open)[slot[firsts]]
+    order = _mixed(nodes["seed"][reached], range(2, 2 + len(widths))).argsort(axis=1)
+    runs = order + np.arange(0, len(starts), len(widths))[:, None]
+    gains = np.where((best_gain[runs] > 0).cumsum(axis=1) <= inputs_per_split, best_gain[runs], 0)
+    improves = np.flatnonzero(gains.any(axis=1))
+    parents, chosen = reached[improves], best_cell[runs[improves, gains[improves].argmax(axis=1)]]
+
+    children = _leaves(len(nodes), 2 * len(parents))
+    weights, totals = np.stack([left[:, chosen], right[:, chosen]], axis=2).reshape(2, -1)
+    children["weight"], children["value"] = weights, totals / weights
+    children["tree"] = nodes["tree"][parents].repeat(2)
+    children["depth"] = nodes["depth"][parents].repeat(2) + 1
+    children["seed"] = _mixed(nodes["seed"][parents], range(2)).ravel()
+    grown = np.concatenate([nodes, children])
+    weights, totals = left[:, firsts] + right[:, firsts]
+    grown["weight"][reached], grown["value"][reached] = weights, totals / weights
+    grown["child"][parents], grown["feature"][parents] = children["child"][::2], feature[chosen]
+    # The cut lies halfway to the next bin that has rows.
+    first_cells = widths.cumsum() - widths
+    grown["cut"][parents] = (cell[chosen] + cell[chosen + 1]) // 2 - first_cells[feature[chosen]]
+    return grown
+
+
+def _leaves(first: int, count: int) -> np.ndarray:
+    nodes = np.zeros(count, NODE)
+    nodes["child"], nodes["cut"] = first + np.arange(count), _MOST_BINS - 1
+    return nodes
+
+
+def _merged(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    both = np.hstack([some, others])
+    both = both.take(both[0].argsort(kind="stable"), axis=1)
+    starts = np.flatnonzero(np.diff(both[0], prepend=-1))
+    return np.vstack([both[0, starts], np.add.reduceat(both[1:], starts, axis=1)])
+
+
+def _mixed(seeds: np.ndarray, purposes: range) -> np.ndarray:
+    """A random number per seed and purpose, by SplitMix64 (Steele et al. 2014)."""
+    mixed = seeds[:, None] + (np.array(purposes, np.uint64) + 1) * 0x9E3779B97F4A7C15
+    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
+    return mixed ^ mixed >> 31

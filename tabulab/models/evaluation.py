@@ -42,9 +42,9 @@ class Scorer:
     metric: Callable[[Column, Column], Column]
     lower_is_better: bool = True
 
-    def column(self) -> Column:
-        """The aggregate over ``label`` and ``prediction``."""
-        return self.metric(F.col("label"), F.col("prediction")).cast("double")
+    def column(self, predicted: Column | str = "prediction") -> Column:
+        """The aggregate over ``label`` and what was predicted."""
+        return self.metric(F.col("label"), as_column(predicted)).cast("double")
 
     def of(self, model: Model, rows: DataFrame) -> float | None:
         """A model's score on labelled rows."""

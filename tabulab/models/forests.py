@@ -1,4 +1,7 @@
-"""MLlib's decision trees and random forests, over named input columns."""
+"""MLlib's classification trees and forests, over named input columns.
+
+Forests of merged rows or of a numeric target are in ``bagging``.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,6 @@ import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,6 @@ from tabulab.models.training import Examples
 UNPRUNED = 30
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_BOOTSTRAP_SHARES = 8
 
 
 @dataclass(frozen=True)
@@ -29,12 +30,11 @@ class ForestModel:
 
     inputs: tuple[str, ...]
     fitted: Transformer
-    prediction_type: str
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the ``prediction``."""
         scored = self.fitted.transform(_assembled(df, self.inputs))
-        prediction = F.when(all_finite(self.inputs), F.col("prediction").cast(self.prediction_type))
+        prediction = F.when(all_finite(self.inputs), F.col("prediction").cast("int"))
         return scored.withColumn("prediction", prediction).drop("features")
 
     def importances(self) -> dict[str, float]:
@@ -52,46 +52,28 @@ class Forest:
     """How to grow a forest. Spark grows all trees together, with one pass per level."""
 
     trees: int
-    max_depth: int
+    max_depth: int = UNPRUNED
     max_bins: int = 32
     seed: int = 0
 
     def classify(self, rows: DataFrame, inputs: Sequence[str], **options) -> ForestModel:
         """Fit Gini trees to the 0/1 ``label``; a split sees the square root of the inputs."""
-        outputs = {"featureSubsetStrategy": "sqrt", "probabilityCol": "", "rawPredictionCol": ""}
-        learner = _Classifier(**self._settings() | outputs | options)
-        labelled = _assembled(rows, inputs).withMetadata("label", _TWO_CLASSES)
-        return ForestModel(tuple(inputs), learner.fit(labelled), "int")
-
-    def classify_examples(self, examples: Examples) -> ForestModel:
-        """``classify`` for merged rows.
-
-        The bootstrap draws or omits a weighted row as a whole. A heavy row is therefore split into
-        several shares, so that a tree is as good as certain to see it, as it would the originals.
-        """
-        shares = f"least(weight, {_BOOTSTRAP_SHARES})"
-        split = examples.rows.withColumn(
-            "weight", F.expr(f"explode(array_repeat(weight / {shares}, int({shares})))")
-        )
-        return self.classify(split, examples.inputs, weightCol="weight")
-
-    def regress(self, rows: DataFrame, inputs: Sequence[str]) -> ForestModel:
-        """Fit regression trees to ``label``; every split may use any input."""
-        learner = _Regressor(**self._settings(), featureSubsetStrategy="all")
-        return ForestModel(tuple(inputs), learner.fit(_assembled(rows, inputs)), "double")
-
-    def _settings(self) -> dict:
-        return {
+        settings = {
             "numTrees": self.trees,
             "maxDepth": self.max_depth,
             "maxBins": self.max_bins,
             "seed": self.seed,
+            "featureSubsetStrategy": "sqrt",
+            "probabilityCol": "",
+            "rawPredictionCol": "",
         }
+        labelled = _assembled(rows, inputs).withMetadata("label", _TWO_CLASSES)
+        return ForestModel(tuple(inputs), _Classifier(**settings | options).fit(labelled))
 
 
 def fit_full_tree(examples: Examples, max_bins: int = 256) -> ForestModel:
     """One unpruned Gini tree on all rows and inputs; a tied leaf predicts 0."""
-    single = Forest(trees=1, max_depth=UNPRUNED, max_bins=max_bins)
+    single = Forest(trees=1, max_bins=max_bins)
     return single.classify(
         examples.rows, examples.inputs, weightCol="weight", bootstrap=False,
         featureSubsetStrategy="all",
@@ -100,24 +82,16 @@ def fit_full_tree(examples: Examples, max_bins: int = 256) -> ForestModel:
 
 # PySpark wraps every tree of a new forest in a Python object, which takes several times as long
 # as fitting a small table. These subclasses differ only in wrapping the trees when asked for them.
+# They rely on a private hook, which is one reason why the version of PySpark is pinned.
 class _ClassifierModel(RandomForestClassificationModel):
     trees = property(RandomForestClassificationModel.trees.func)
 
 
-class _RegressorModel(RandomForestRegressionModel):
-    trees = property(RandomForestRegressionModel.trees.func)
-
-
 class _Classifier(RandomForestClassifier):
     def _create_model(self, java_model) -> _ClassifierModel:
         return _ClassifierModel(java_model)
 
 
-class _Regressor(RandomForestRegressor):
-    def _create_model(self, java_model) -> _RegressorModel:
-        return _RegressorModel(java_model)
-
-
 def _assembled(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features", handleInvalid="keep")
     return assembler.transform(df)

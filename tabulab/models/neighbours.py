@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tabulab.functions.names import array_literal, quoted, sql_double
 from tabulab.models.training import score_distinct
 from tabulab.operators.filters import complete_rows
+from tabulab.operators.joins import fits_broadcast
 from tabulab.operators.reshape import stack
 from tabulab.operators.scaling import column_statistics
 from tabulab.runtime import stage
@@ -100,6 +101,8 @@ def fit_neighbours(
     spans = [row.span for row in spreads if row.span > 0] or [1.0]
     width = 2 * math.exp((sum(map(math.log, spans)) + math.log(k / count)) / len(spans))
     points = kept.select(F.struct("*").alias("_point"))
+    # Beyond that size the cells are shuffled, and adaptive execution splits the crowded ones.
+    points = F.broadcast(points) if fits_broadcast(kept) else points.hint("merge")
     return NearestNeighbours(tuple(inputs), k, points, axes, width)
 
 

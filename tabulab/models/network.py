@@ -19,8 +19,6 @@ from tabulab.models.training import Examples, matrix_function, row_blocks, sum_o
 
 # Step size and decay rates of Adam (Kingma and Ba 2015).
 _RATE, _MOMENTUM, _SCALE_MEMORY = 0.01, 0.8, 0.99
-# Training ends once this many epochs have lowered the loss by less than this share.
-_PATIENCE, _MIN_PROGRESS = 10, 0.005
 
 
 @dataclass(frozen=True)
@@ -73,9 +71,18 @@ class Network:
 
 
 def fit_network(
-    examples: Examples, hidden: Sequence[int] = (64, 64), max_epochs: int = 150, seed: int = 1234
+    examples: Examples,
+    hidden: Sequence[int] = (64, 64),
+    max_epochs: int = 150,
+    seed: int = 1234,
+    patience: int | None = None,
+    min_progress: float = 0.005,
 ) -> Network:
-    """Train on standardised inputs, and return the network of the epoch with the lowest loss."""
+    """Train on standardised inputs, and return the network of the epoch with the lowest loss.
+
+    All epochs run unless ``patience`` is given. Training then ends once that many epochs have
+    lowered the loss by less than the share ``min_progress``.
+    """
     widths = (len(examples.inputs), *hidden, 1)
     means, variances = examples.means_and_variances()
     deviations = np.sqrt(np.where(variances > 0, variances, 1))
@@ -87,7 +94,7 @@ def fit_network(
         if loss[0] < lowest_so_far[-1]:
             best = network
         lowest_so_far.append(min(loss[0], lowest_so_far[-1]))
-        if lowest_so_far[-1] > (1 - _MIN_PROGRESS) * lowest_so_far[max(epoch - _PATIENCE, 0)]:
+        if patience and lowest_so_far[-1] > (1 - min_progress) * lowest_so_far[max(epoch - patience, 0)]:
             break
         direction = _MOMENTUM * direction + (1 - _MOMENTUM) * gradient / examples.n
         scale = _SCALE_MEMORY * scale + (1 - _SCALE_MEMORY) * (gradient / examples.n) ** 2

@@ -122,15 +122,18 @@ def sum_over_tasks(
     return _add([row.vector for row in vectors.collect()])
 
 
-def row_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def row_blocks(batches: Iterable[pa.RecordBatch], block_rows: int = BLOCK_ROWS) -> Iterator[np.ndarray]:
     """A task's numeric rows as small matrices."""
     for matrix in map(as_matrix, batches):
-        for start in range(0, len(matrix), BLOCK_ROWS):
-            yield matrix[start : start + BLOCK_ROWS]
+        for start in range(0, len(matrix), block_rows):
+            yield matrix[start : start + block_rows]
 
 
 def matrix_function(
-    function: Callable[[np.ndarray], np.ndarray], inputs: Sequence[str], result_type: str = "double"
+    function: Callable[[np.ndarray], np.ndarray],
+    inputs: Sequence[str],
+    result_type: str = "double",
+    block_rows: int = BLOCK_ROWS,
 ) -> Column:
     """Apply a function of an input matrix to all rows; null where an input is missing.
 
@@ -138,7 +141,7 @@ def matrix_function(
     """
 
     def apply(*columns: pa.Array) -> pa.Array:
-        blocks = row_blocks([pa.record_batch(list(columns), list(inputs))])
+        blocks = row_blocks([pa.record_batch(list(columns), list(inputs))], block_rows)
         result = np.concatenate([function(np.where(np.isfinite(x), x, 0)) for x in blocks])
         return pa.array(result if result.ndim == 1 else list(result))
 

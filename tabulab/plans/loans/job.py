@@ -8,15 +8,16 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulab.models.bagging import Bagging
 from tabulab.models.evaluation import accuracy_on
-from tabulab.models.forests import Forest
+from tabulab.models.forests import UNPRUNED
 from tabulab.models.kernel import fit_kernel_svms
 from tabulab.models.margin import fit_linear
 from tabulab.models.network import fit_network
 from tabulab.models.training import Examples, Model
 from tabulab.operators.profile import column_report, missing_report
 from tabulab.plans.loans.features import contradictory_loans
-from tabulab.plans.loans.models import GAMMAS, LINEAR_SVMS, PENALTIES, examples_of, usable_loans
+from tabulab.plans.loans.models import GAMMAS, LANDMARKS, LINEAR_SVMS, PENALTIES, examples_of, usable_loans
 from tabulab.plans.loans.reports import status_by_borrower
 from tabulab.runtime import concurrently, scratch_folder
 from tabulab.sources.files import literal_table, read_for_reuse, table_path, write_reports, write_table
@@ -24,11 +25,16 @@ from tabulab.sources.files import literal_table, read_for_reuse, table_path, wri
 # The numbers of trees that are tried, each with this many different seeds.
 FOREST_SIZES = (1, 5, 10, 50, 100, 200, 500)
 FOREST_RUNS = 5
-# Deep enough to combine the few coarse inputs; every further level doubles the size of the trees.
-FOREST_DEPTH = 6
 
 
-def run(spark: SparkSession, loans_path: str, output: str) -> DataFrame:
+def run(
+    spark: SparkSession,
+    loans_path: str,
+    output: str,
+    forest_sizes: tuple[int, ...] = FOREST_SIZES,
+    forest_depth: int = UNPRUNED,
+    landmarks: int = LANDMARKS,
+) -> DataFrame:
     """Audit and correct the statuses, then compare forests, support vector machines and a network.
 
     Writes ``columns``, ``missing_values``, ``contradictory_loans``, ``status_by_borrower``,
@@ -36,7 +42,7 @@ def run(spark: SparkSession, loans_path: str, output: str) -> DataFrame:
     """
     loans = read_for_reuse(spark, loans_path, "loans")
     runs = write_reports(spark, output, {
-        "runs": lambda: model_runs(usable_loans(loans)),
+        "runs": lambda: model_runs(usable_loans(loans), forest_sizes, forest_depth, landmarks),
         "columns": lambda: column_report(loans),
         "missing_values": lambda: missing_report(loans),
         "contradictory_loans": lambda: contradictory_loans(loans),
@@ -52,7 +58,7 @@ def run(spark: SparkSession, loans_path: str, output: str) -> DataFrame:
     return write_table(comparison, output, "comparison")
 
 
-def model_runs(usable: DataFrame) -> DataFrame:
+def model_runs(usable: DataFrame, forest_sizes: tuple, forest_depth: int, landmarks: int) -> DataFrame:
     """The accuracy of every single fit. All but the network are scored on the same hold-out."""
     spark = usable.sparkSession
     sides = (partial(examples_of, usable, split) for split in ("train", "test"))
@@ -68,17 +74,18 @@ def model_runs(usable: DataFrame) -> DataFrame:
         return [score("network", "64-64", fit_network(everything, hidden=(64, 64)))]
 
     def kernel_svms() -> list[tuple]:
-        return list(map(partial(score, "rbf_svm"), GAMMAS, fit_kernel_svms(training, GAMMAS)))
+        models = fit_kernel_svms(training, GAMMAS, landmarks=landmarks)
+        return list(map(partial(score, "rbf_svm"), GAMMAS, models))
 
     def linear_svms() -> list[tuple]:
         return list(map(partial(score, "linear_svm"), PENALTIES, fit_linear(training, LINEAR_SVMS)))
 
     def forest(trees: int, attempt: int) -> list[tuple]:
-        model = Forest(trees, FOREST_DEPTH, seed=attempt).classify_examples(training)
+        model = Bagging(trees, forest_depth, seed=attempt).classify(training)
         return [score("forest", trees, model, attempt)]
 
     attempts = range(1, FOREST_RUNS + 1)
-    forests = [partial(forest, trees, n) for trees in reversed(FOREST_SIZES) for n in attempts]
+    forests = [partial(forest, trees, n) for trees in reversed(forest_sizes) for n in attempts]
     rows = chain.from_iterable(concurrently(spark, [network, kernel_svms, linear_svms, *forests]))
     schema = (
         "model string, setting string, scored_on string, run int, usable_rows bigint, "

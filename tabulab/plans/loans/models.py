@@ -19,6 +19,7 @@ from tabulab.sources.files import literal_table, load_table
 PENALTIES = (0.1, 0.5, 1, 5, 10)
 GAMMAS = (0.001, 0.01, 0.1, 1, 10)
 
+LANDMARKS = 256
 LINEAR_SVMS = [MarginProblem(HINGE, penalty) for penalty in PENALTIES]
 TEST_SHARE, SPLIT_SEED = 0.2, 0
 
@@ -52,10 +53,13 @@ def loan_linear_svm(spark: SparkSession, folder: str) -> DataFrame:
     return literal_table(spark, rows, schema)
 
 
-def loan_kernel_svm(spark: SparkSession, folder: str) -> DataFrame:
-    """Every loan classified at five kernel widths; the held-out loans show any overfitting."""
+def loan_kernel_svm(spark: SparkSession, folder: str, landmarks: int = LANDMARKS) -> DataFrame:
+    """Every loan classified at five kernel widths; the held-out loans show any overfitting.
+
+    The narrower a kernel, the more ``landmarks`` it needs. With one per distinct input it is exact.
+    """
     usable = _usable(spark, folder)
-    models = fit_kernel_svms(examples_of(usable, "train"), GAMMAS)
+    models = fit_kernel_svms(examples_of(usable, "train"), GAMMAS, landmarks=landmarks)
     margins = F.array(*(model.score() for model in models))
     scored = score_distinct(usable, INPUTS, lambda inputs: inputs.withColumn("margins", margins))
     return scored.select("*", F.posexplode("margins").alias("setting", "margin")).select(

@@ -6,43 +6,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulab.functions.numbers import all_finite
+from tabulab.models.bagging import Bagging
 from tabulab.models.linear import coefficient_table
 from tabulab.models.margin import fit_logistic
-from tabulab.models.training import score_distinct
 from tabulab.operators.profile import column_report
 from tabulab.operators.reshape import stack_labelled
 from tabulab.plans.passengers.features import INPUTS, encode_both
 from tabulab.plans.passengers.models import FOREST, percent_correct, survival_examples
 from tabulab.plans.passengers.reports import rates_by_factor
-from tabulab.runtime import concurrently, scratch_folder
+from tabulab.runtime import concurrently, scratch_folder, stage
 from tabulab.sources.files import literal_table, read_for_reuse, table_path, write_csv, write_reports
 
 
-def run(spark: SparkSession, train_path: str, test_path: str, output: str) -> DataFrame:
+def run(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    output: str,
+    trees: int = FOREST.trees,
+    forest_depth: int = FOREST.max_depth,
+) -> DataFrame:
     """Fill and encode both files, train a random forest, and predict every passenger's survival.
 
     Writes ``columns``, ``unencodable``, ``survival_rates``, ``logistic_coefficients``,
-    ``accuracies``, ``predictions`` and the CSV ``submission`` to the output folder, and returns the
-    predictions for both tables.
+    ``logistic_predictions``, ``accuracies``, ``predictions`` and the CSV ``submission`` to the
+    output folder, and returns the forest's predictions for both tables.
     """
     train = read_for_reuse(spark, train_path, "passengers_train")
     test = read_for_reuse(spark, test_path, "passengers_test")
-    encoded = encode_both(train, test)
+    encoded = stage(encode_both(train, test))
     examples = survival_examples(encoded.where("source = 'train'")).required()
     forest, logistic = concurrently(
-        spark, [lambda: FOREST.classify_examples(examples), lambda: fit_logistic(examples)]
+        spark, [lambda: Bagging(trees, forest_depth).classify(examples), lambda: fit_logistic(examples)]
     )
     models = {"random_forest": forest, "logistic": logistic}
     scores = {name: percent_correct(model, examples) for name, model in models.items() if model}
 
     def predict() -> DataFrame:
-        return score_distinct(encoded, INPUTS, forest.transform).select(
+        return forest.transform(encoded).select(
             "source",
             "passenger_id",
             F.col("prediction").alias("predicted"),
             F.lit(scores["random_forest"]).alias("train_accuracy"),
         )
 
+    by_logistic = (logistic.score() > 0 if logistic else F.lit(None)).cast("int").alias("predicted")
     columns = {"train": column_report(train), "test": column_report(test)}
     predictions = write_reports(spark, output, {
         "predictions": predict,
@@ -50,6 +58,7 @@ def run(spark: SparkSession, train_path: str, test_path: str, output: str) -> Da
         "unencodable": lambda: encoded.where(~all_finite(INPUTS)),
         "survival_rates": lambda: rates_by_factor(train),
         "logistic_coefficients": lambda: coefficient_table(spark, logistic),
+        "logistic_predictions": lambda: encoded.where("source = 'test'").select("passenger_id", by_logistic),
         "accuracies": lambda: literal_table(spark, scores.items(), "model string, percent double"),
     })["predictions"]
     fates = predictions.where("source = 'test'").selectExpr("passenger_id", "predicted AS survived")

@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulab.models.bagging import Bagging
 from tabulab.models.evaluation import accuracy_ceiling, accuracy_on
-from tabulab.models.forests import UNPRUNED, Forest, fit_full_tree
+from tabulab.models.forests import fit_full_tree
 from tabulab.models.kernel import fit_kernel_svms, natural_gamma
 from tabulab.models.linear import coefficient_table
 from tabulab.models.margin import (
@@ -27,10 +28,10 @@ from tabulab.models.perceptron import fit_perceptron
 from tabulab.models.training import Examples, Model
 from tabulab.operators.joins import lookup_join
 from tabulab.plans.passengers.features import INPUTS, FillValues, passenger_features, with_inputs
-from tabulab.runtime import concurrently
+from tabulab.runtime import concurrently, stage
 from tabulab.sources.files import literal_table, load_table
 
-FOREST = Forest(trees=100, max_depth=UNPRUNED)
+FOREST = Bagging(trees=100)
 NEIGHBOURS = 3
 # The weight of half the squared weights against the mean hinge loss.
 HINGE_L2 = 0.0001
@@ -114,7 +115,7 @@ def survival_model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     train = _training(spark, folder)
     examples = survival_examples(train).required()
     learners = {
-        "random_forest": lambda: FOREST.classify_examples(examples),
+        "random_forest": lambda: FOREST.classify(examples),
         "kernel_svm": lambda: fit_kernel_svms(examples, [natural_gamma(examples)])[0],
         "nearest_neighbours": lambda: _neighbours(train),
         "perceptron": lambda: fit_perceptron(examples),
@@ -154,5 +155,5 @@ def _training(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _training_and_test(spark: SparkSession, folder: str) -> list[DataFrame]:
-    encoded = passenger_features(spark, folder)
+    encoded = stage(passenger_features(spark, folder))
     return [encoded.where(F.col("source") == source) for source in ("train", "test")]

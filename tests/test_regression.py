@@ -3,20 +3,23 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tabulab.models.bagging import bagging_search
-from tabulab.models.binned_trees import Trees, grow_splits
+from tabulab.models import bagging, boosting
+from tabulab.models.bagging import Bagging, bagging_search
 from tabulab.models.boosting import boosting_search
 from tabulab.models.evaluation import RMSE, Scorer, rmsle
-from tabulab.models.forests import Forest
 from tabulab.models.imputation import impute_by_forest
 from tabulab.models.least_squares import fit_least_squares, ridge_slopes
 from tabulab.models.tuning import Folds, grid_search
 from tabulab.operators.sampling import with_consecutive_folds
 from tabulab.plans.rentals import models as rentals
 from tabulab.plans.rentals.features import INPUTS, demand_folds, windspeed_imputation, with_inputs
+from tabulab.runtime import stage
 from tabulab.sources.files import load_table
 from tests import brute_force
 from tests.support import NAN, close, from_pandas, sorted_rows, stated_result, stored, table, to_pandas
@@ -114,13 +117,13 @@ def test_imputed_wind_follows_the_season(spark, small):
 
 def test_imputation_with_nothing_to_learn_from(spark):
     gaps = table(spark, "x int, y double", (1, 0.0), (2, None))
-    filled = impute_by_forest(gaps, "y", F.col("y") != 0, ["x"], Forest(2, 2))
+    filled = impute_by_forest(gaps, "y", F.col("y") != 0, ["x"], Bagging(2))
     assert sorted_rows(filled) == [(1, None, "missing"), (2, None, "missing")]
 
 
-def test_a_grown_tree_is_as_good_as_exhaustive_greedy_search():
+def test_a_tree_from_many_partitions_equals_exhaustive_greedy_search(spark, many_ranges):
     random = np.random.default_rng(7)
-    bins, target = random.integers(0, [2, 9, 1, 5], (300, 4), np.uint8), random.normal(size=300)
+    bins, target = random.integers(0, [2, 9, 1, 5], (300, 4)), random.normal(size=300)
 
     def squared_error(rows, depth):
         sides = [rows & (column < cut) for column in bins.T for cut in np.unique(column[rows])[1:]]
@@ -129,15 +132,15 @@ def test_a_grown_tree_is_as_good_as_exhaustive_greedy_search():
         left = min(sides, key=lambda side: squared_error(side, 0) + squared_error(rows & ~side, 0))
         return squared_error(left, depth - 1) + squared_error(rows & ~left, depth - 1)
 
-    (leaves,) = Trees(np.array([4]), *grow_splits(bins, target, 4)).leaves(bins)
-    found = sum(squared_error(leaves == leaf, 0) for leaf in np.unique(leaves))
-    assert found == approx(squared_error(np.ones(300, bool), 4))
+    folds = folds_of(spark, pd.DataFrame(bins, columns=[*"abcd"]).assign(label=target))
+    tree = boosting_search(folds, [4], [1], rate=1).model
+    assert 300 * RMSE.of(tree, folds.rows) ** 2 == approx(squared_error(np.ones(300, bool), 4))
 
 
 def test_boosting_a_step_shrinks_the_error_by_the_rate_at_every_stage(spark):
     frame = pd.DataFrame({"x": [0, 1] * 2500, "label": [3.0, 5.0] * 2500})
-    search = boosting_search(folds_of(spark, frame), [1], [1, 12], rate=0.1)
-    assert search.cv_scores == approx([0.9, 0.9**12], rel=1e-5)
+    search = boosting_search(folds_of(spark, frame), [1], [1, 22], rate=0.1)
+    assert search.cv_scores == approx([0.9, 0.9**22], rel=1e-5)
 
 
 def test_boosting_finds_the_depth_of_a_planted_interaction(spark):
@@ -151,18 +154,38 @@ def test_boosting_finds_the_depth_of_a_planted_interaction(spark):
     assert search.model.transform(incomplete).dropna(subset="prediction").isEmpty()
 
 
-def test_forest_leaves_are_the_means_of_all_rows(spark):
+def test_forest_leaves_scatter_like_bootstrap_means_of_all_rows(spark):
     random = np.random.default_rng(10)
-    frame = pd.DataFrame({"x": random.integers(0, 4, 6000), "label": random.normal(size=6000)})
-    model = bagging_search(folds_of(spark, frame), [1, 5], depth=3).model
-    found = to_pandas(model.transform(table(spark, "x int", 0, 1, 2, 3)), "x")
-    np.testing.assert_allclose(found.prediction, frame.groupby("x").label.mean(), atol=1e-6)
+    frame = pd.DataFrame({"x": random.integers(0, 40, 6000), "label": random.normal(size=6000)})
+    forest = Bagging(100).regress(from_pandas(spark, frame), ["x"])
+    means = np.stack(to_pandas(forest.with_means(spark.range(40).toDF("x"), [1, 100]), "x").means)
+    groups = frame.groupby("x").label
+    errors = (means.T - groups.mean().to_numpy()) / groups.sem().to_numpy()
+    assert np.sqrt(np.mean(errors**2, axis=1)) == approx([1, 0.1], rel=0.3)
 
 
-def test_splits_from_one_partition_validate_as_well_as_mllibs(spark, small):
+def test_forests_validate_as_well_as_mllibs(spark, small):
+    def by_mllib(rows, trees):
+        vectors = VectorAssembler(inputCols=list(INPUTS), outputCol="features")
+        forest = RandomForestRegressor(numTrees=trees, maxDepth=8, featureSubsetStrategy="all", seed=0)
+        return Pipeline(stages=[vectors, forest]).fit(rows)
+
     folds = demand_folds(with_inputs(load_table(spark, small, "rentals_train")))
-    by_mllib = grid_search(folds, lambda rows, trees: Forest(trees, 8).regress(rows, INPUTS), [10], RMSE)
-    assert bagging_search(folds, [10], depth=8).cv_scores == approx(by_mllib.cv_scores, rel=0.05)
+    expected = grid_search(folds, by_mllib, [10], RMSE).cv_scores
+    assert bagging_search(folds, [10], depth=8).cv_scores == approx(expected, rel=0.05)
+
+
+def test_scores_do_not_depend_on_the_number_of_tasks(spark, tiny, monkeypatch):
+    folds = demand_folds(with_inputs(load_table(spark, tiny, "rentals_train")))
+    learning, held_out = folds.split(0)
+
+    def scores(tasks, forest):
+        for module in (bagging, boosting):
+            monkeypatch.setattr(module, "spread", lambda rows, *_: stage(rows.repartition(tasks)))
+        return [RMSE.of(forest.regress(learning, INPUTS), held_out), *boosting_search(folds, [10], [2]).cv_scores]
+
+    # With smaller tasks, more levels of the same trees come from summed histograms.
+    assert scores(16, Bagging(10, task_rows=100)) == approx(scores(1, Bagging(10)), rel=1e-9)
 
 
 def test_no_ensemble_learns_from_its_held_out_fold(spark):
