@@ -6,7 +6,8 @@ pass, and a query retires as soon as its k-th verified distance lies below that
 
 The index is divided into cells by segment and by that segment's leading bits. A query visits only
 the cells within its radius, and probes the remaining bits there. A cell with many rows or many
-visitors is cut into tiles of bounded size.
+visitors is cut into tiles of bounded size. A query carries its k-th distance so far, and a tile
+reports nothing beyond it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tabulab.functions.names import array_literal, as_column
@@ -26,8 +27,7 @@ from tabulab.llm.arrays import bounds_of, owners, ranges
 from tabulab.llm.bits import CODE_BITS, flips, mask, segments
 from tabulab.runtime import busy_partitions, stage
 
-# With at most 16 segments, and at most 4 long enough for this many, there are few enough cells to
-# broadcast their sizes.
+# This leaves at most 4 * 2 ** 16 cells, whose numbers of tiles can therefore be broadcast.
 _MAX_PREFIX_BITS = 16
 _MAX_SEGMENTS = 16
 _QUERIES_AT_ONCE = 64
@@ -109,10 +109,11 @@ def _search(entries: DataFrame, queries: DataFrame, k: int, tile_rows: int) -> D
     layout = _Layout.for_rows(total, tile_rows)
     index = layout.with_cells(entries, "code", 0)
     pages = stage(_tiles_needed(index, tile_rows, "pages"))
-    pending = queries.withColumn("best", F.array().cast("array<struct<distance: int, id: long>>"))
+    pending = stage(queries).withColumn("best", F.array().cast("array<struct<distance: int, id: long>>"))
+    reach = F.coalesce(F.get("best", k - 1)["distance"], F.lit(len(CODE_BITS))).alias("reach")
     retired = []
     for radius in count():
-        visits = layout.with_cells(pending.select("query"), "query", radius)
+        visits = layout.with_cells(pending.select("query", reach), "query", radius)
         tiles = F.broadcast(stage(pages.join(_tiles_needed(visits, tile_rows, "blocks"), "cell")))
         probe = partial(_probe_tile, layout, radius, k)
         found = (
@@ -133,11 +134,11 @@ def _tiles_needed(df: DataFrame, tile_rows: int, name: str) -> DataFrame:
     return df.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
 
-def _tiled(df: DataFrame, code: str, dealt: str, repeated: str):
+def _tiled(df: DataFrame, code: str, dealt: str, repeated: str) -> GroupedData:
     """Group rows by tile: dealt out along one side of a cell's grid, and repeated along the other."""
     placed = df.selectExpr(
         *(name for name in df.columns if name not in ("cell", "pages", "blocks")),
-        "cell + 0 AS cell",
+        "cell AS cell",
         f"pmod(xxhash64({code}), {dealt}s) AS {dealt}",
         f"explode(sequence(0L, {repeated}s - 1)) AS {repeated}",
     )
@@ -168,13 +169,15 @@ def _probe_tile(layout: _Layout, radius: int, k: int, entries: pa.Table, visits:
     spent = _ones((queries >> part.start + len(suffix) ^ prefix) & 2**layout.prefix_bits - 1)
     found = []
     for in_prefix in np.unique(spent).tolist():
-        moves, alike = np.array(flips(suffix, [radius - in_prefix]), np.int64), queries[spent == in_prefix]
-        for some in np.split(alike, range(_QUERIES_AT_ONCE, len(alike), _QUERIES_AT_ONCE)):
+        moves = np.array(flips(suffix, [radius - in_prefix]), np.int64)
+        for block in visits.filter(spent == in_prefix).to_batches(_QUERIES_AT_ONCE):
+            some, reach = block["query"].to_numpy(), block["reach"].to_numpy()
             probes = suffixes(some)[:, None] ^ moves
             hits = by_suffix[ranges(starts[probes].ravel(), sizes[probes].ravel())]
             asker = owners(sizes[probes].sum(axis=1))
             differing = some[asker] ^ codes[hits]
-            new = _first_met(layout, number, radius, differing)
+            near = np.flatnonzero(_ones(differing) <= reach[asker])
+            new = near[_first_met(layout, number, radius, differing[near])]
             asker, distance, hit_ids = _nearest(asker[new], _ones(differing[new]), ids[hits[new]], k)
             found.append(pa.table({"query": some[asker], "distance": distance, "id": hit_ids}))
     return pa.concat_tables(found).combine_chunks()
