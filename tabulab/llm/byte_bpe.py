@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tabulab.functions.names import as_column
-from tabulab.llm.arrays import bounds_of, cut_lists, slices
+from tabulab.llm.arrays import bounds_of, cut_lists, slices, struct_of
 from tabulab.llm.piece_models import BPE, serialize_model
 from tabulab.llm.pretokens import SPLIT_PATTERN, by_fragment
 from tabulab.llm.tasks import per_worker, text_function
@@ -64,6 +64,15 @@ class ByteBpe:
 
         return decoded(as_column(ids))
 
+    def round_trip(self, text: Column | str = "text") -> Column:
+        """A text's ``ids`` and the bytes ``decoded`` from them, in one visit to Python rather than two."""
+
+        def build() -> Callable[[pa.Array], pa.Array]:
+            encode, token_bytes = self._encoder(), self._token_bytes()
+            return lambda texts: struct_of(ids=(ids := encode(texts)), decoded=_joined(token_bytes, ids))
+
+        return text_function(build, "ids array<int>, decoded binary", text)
+
     def _encoder(self) -> Callable[[pa.Array], pa.ListArray]:
         processor = SentencePieceProcessor(model_proto=self.model)
         whole_tokens = {piece: [rank] for rank, piece in enumerate(_pieces(processor))}

@@ -102,9 +102,9 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
     tokenizer = ByteBpe.from_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return load_documents(spark, folder).select("doc_id", tokenizer.encode().alias("ids")).select(
+    return load_documents(spark, folder).select("doc_id", tokenizer.round_trip().alias("both")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("both.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
