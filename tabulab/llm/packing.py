@@ -24,8 +24,7 @@ from tabulab.llm.arrays import bounds_of, cut_bytes, cut_lists, ranges, struct_o
 from tabulab.llm.pretokens import by_fragment
 from tabulab.llm.tasks import text_function, unused_name
 from tabulab.operators.ordering import with_position
-from tabulab.runtime import scratch_folder
-from tabulab.sources.files import literal_table, write_table
+from tabulab.sources.files import literal_table, stage_columns
 
 ID_TYPE = np.dtype("<u4")
 
@@ -58,8 +57,8 @@ def pack(pieces: DataFrame, capacity: int, order: Sequence[str] = ("doc_id", "pi
     """
     spark, row = pieces.sparkSession, unused_name(pieces, "row")
     numbered = pieces.withColumn(row, F.monotonically_increasing_id())
-    # As a Parquet table, the ids are not read again until the places are known.
-    stored = write_table(numbered, scratch_folder(spark, "packing"), "pieces")
+    # Stored by column, the ids are not read again until the places are known.
+    stored = stage_columns(numbered)
     counts = dict(stored.groupBy("length").count().take(capacity + 1))
     plans = (best_two_fit(counts, capacity, int(capacity * share)) for share in _SWAP_FLOORS)
     shortest_plan = min(plans, key=lambda plan: sum(times for _, times in plan))

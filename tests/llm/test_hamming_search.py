@@ -10,20 +10,19 @@ from tests.support import NAN, evaluate, sorted_rows, stored, table
 
 
 def by_comparing_all(rows, queries, k):
-    rows = {row for row in rows if None not in row}
-    return sorted(
-        (query_id, rank, neighbour, distance)
-        for query_id, query in {row for row in queries if None not in row}
-        for rank, (distance, neighbour) in enumerate(
-            sorted((((query ^ code) % 2**64).bit_count(), key) for key, code in rows - {(query_id, query)})[:k], 1
-        )
-    )
+    rows, found = {row for row in rows if None not in row}, []
+    for query_id, query in {row for row in queries if None not in row}:
+        others = rows - {(query_id, query)}
+        ranked = sorted((((query ^ code) % 2**64).bit_count(), key) for key, code in others)
+        found += [(query_id, rank, key, distance) for rank, (distance, key) in enumerate(ranked[:k], 1)]
+    return sorted(found)
 
 
 def search(spark, rows, queries, k, **options):
-    # The extra columns have names that the search uses itself.
-    tables = (table(spark, "id long, code long", *own).selectExpr("*", "1 AS cell", "2 AS query") for own in (rows, queries))
-    return sorted_rows(nearest_codes(*tables, k, **options))
+    def with_clashing_columns(own):
+        return table(spark, "id long, code long", *own).selectExpr("*", "1 AS cell", "2 AS query")
+
+    return sorted_rows(nearest_codes(*map(with_clashing_columns, (rows, queries)), k, **options))
 
 
 def test_exact_with_copies_a_dense_cluster_and_small_tiles(spark):

@@ -73,10 +73,12 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 
 def test_without_a_labelled_text_nothing_is_determined(spark):
-    assert by_id(fitted(spark, [(None, "text")]).transform(documents(spark, ["text"])), "lang_pred") == ["und"]
+    model = fitted(spark, [(None, "text")])
+    assert by_id(model.transform(documents(spark, ["text"])), "lang_pred") == ["und"]
 
 
 def test_held_out_accuracy(spark, small):
-    judged = document_languages(spark, small).where("held_out").join(load(spark, small, "documents"), "doc_id")
+    held_out = document_languages(spark, small).where("held_out")
+    judged = held_out.join(load(spark, small, "documents"), "doc_id")
     rows, accuracy = judged.selectExpr("count(*)", "avg(int(lang = lang_pred))").first()
     assert rows > 200 and accuracy > 0.98

@@ -82,8 +82,9 @@ def test_joined_rare_words_score_like_broadcast_ones(spark):
 
 def test_the_chances_of_all_tokens_add_up_to_one(spark):
     model = LanguageModel.fit(documents(spark, ["a a a ba ba ca d"]), states=1, passes=1, symbols=257)
-    end, *known, unseen = 10 ** np.array(by_id(model.score(documents(spark, ["", "a", "ba", "ca", "d", "z"])), "score"))
-    # Each of the 256 last bytes has one unseen word. Only those ending in a, d or a space differ a little.
+    scored = model.score(documents(spark, ["", "a", "ba", "ca", "d", "z"]))
+    end, *known, unseen = 10 ** np.array(by_id(scored, "score"))
+    # Each of the 256 last bytes has one unseen word, and all of those are about equally likely.
     assert end + (sum(known) + 256 * unseen) / end == approx(1, abs=0.01)
 
 

@@ -80,7 +80,8 @@ def test_pieces_hold_the_tokenizers_ids(spark, name):
 
 
 def test_hot_lengths_and_repeated_rows_each_get_a_place(spark, many_ranges):
-    rows = [(None, 0, 3, b"abc", "kept")] * 500 + [(i, 0, i % 10 + 1, b"x" * (i % 10 + 1), "kept") for i in range(500)]
+    rows = [(None, 0, 3, b"abc", "kept")] * 500
+    rows += [(i, 0, i % 10 + 1, b"x" * (i % 10 + 1), "kept") for i in range(500)]
     packed = pack(table(spark, "doc_id long, piece int, length long, ids binary, row string", *rows), 10)
     placed = assert_gapless(packed, 10)
     assert Counter(sorted_rows(packed.drop("sequence_id", "offset"))) == Counter(rows)
@@ -94,4 +95,5 @@ def test_the_stored_documents_pack_nearly_without_waste(spark, small):
     rows = assert_gapless(packed, 1024)
     assert rows.sequence_id.nunique() < 1.005 * rows.length.sum() / 1024
     expected = expected_pieces("byte_bpe_50k.json", stored(small, "documents").text, 1024)
-    assert sorted_rows(packed.drop("sequence_id", "offset")) == [(*row, zlib.crc32(ids)) for *row, ids in expected]
+    with_checksums = [(*row, zlib.crc32(ids)) for *row, ids in expected]
+    assert sorted_rows(packed.drop("sequence_id", "offset")) == with_checksums

@@ -9,12 +9,14 @@ import corpus_pipeline
 from tabulab.llm import queries
 from tabulab.llm.tables import load
 from tabulab.runtime import stage
-from tests.llm.corpora import ODD_TEXTS, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, by_id, prose, words_of
 from tests.support import table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names of result columns and of working columns.
-CLASHING = ("score", "Digest", "hashes", "row", "root", "n_words", "fingerprint", "document", "held_out", "a.b")
+CLASHING = (
+    "score", "Digest", "hashes", "row", "root", "n_words", "fingerprint", "document", "held_out", "a.b",
+)
 QUERIES = [
     queries.document_languages,
     queries.document_likelihoods,
@@ -84,7 +86,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     docs, losses = load(spark, folder, "documents"), []
     for _, apply in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, stage(apply(spark, docs, folder))
-        losses.append(sorted(row.doc_id for row in before.select("doc_id").exceptAll(docs.select("doc_id")).collect()))
+        losses.append(by_id(before.select("doc_id").exceptAll(docs.select("doc_id")), "doc_id"))
     assert losses == [[200, 201], list(junk), [0, 300, 301], [401]]
     expected = clean | {400: f"{prose(400, 99)}\n{prose(401, 99)}"}
     assert {row.doc_id: (row.text, row.n_chars) for row in docs.collect()} == {

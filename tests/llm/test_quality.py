@@ -14,7 +14,9 @@ from tabulab.llm.text_signals import with_signals
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, noise, prose, words_of
 from tests.support import from_pandas, table, to_pandas
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_words", "n_echo_words")
+COUNTS = (
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_words", "n_echo_words",
+)
 
 
 def counts_of(text):
@@ -41,7 +43,8 @@ def junk(seed, words):
 
 def test_counts_by_their_definitions(spark):
     two_words = [" ".join(text) for text in noise(0, 300, "aaab")]
-    texts = [*ODD_TEXTS, *two_words, *noise(1, 300, "a \n\n\r#|é"), "a " * 8, "a " * 9, prose(0, 20), prose(0, 20)]
+    texts = [*ODD_TEXTS, *two_words, *noise(1, 300, "a \n\n\r#|é")]
+    texts += ["a " * 8, "a " * 9, prose(0, 20), prose(0, 20)]
     assert by_id(with_signals(documents(spark, texts)), *COUNTS) == list(map(counts_of, texts))
 
 
@@ -67,7 +70,8 @@ def test_a_corpus_without_junk_is_not_split_in_two(spark):
 
 
 def test_rule_verdicts_agree_with_labels_that_they_never_saw(spark, small):
-    rows = to_pandas(quality_rule_verdicts(spark, small).join(load(spark, small, "labels"), "doc_id"), "doc_id")
+    verdicts = quality_rule_verdicts(spark, small)
+    rows = to_pandas(verdicts.join(load(spark, small, "labels"), "doc_id"), "doc_id")
     assert rows.base_failed.equals((rows.n_words < 20) | (100 * rows.n_repeat_words > 30 * rows.n_words))
     voted = rows[~rows.base_failed]
     assert not rows.kept[rows.base_failed].any() and (voted.kept == voted.quality).mean() > 0.98
@@ -94,6 +98,7 @@ def test_a_long_text_is_judged_whole_from_a_bounded_sample(spark):
 @pytest.mark.parametrize(("quality", "score"), [(None, 0.5), (1, 0.95), (0, 0.05)])
 def test_with_one_class_or_none_all_texts_score_alike(spark, quality, score):
     docs = documents(spark, [prose(seed, 20 + seed) for seed in range(40)])
-    model = CompressionClassifier.fit(docs, table(spark, "doc_id long, quality int", *((i, quality) for i in range(40))))
+    labels = table(spark, "doc_id long, quality int", *((i, quality) for i in range(40)))
+    model = CompressionClassifier.fit(docs, labels)
     scores = by_id(model.transform(documents(spark, [None, prose(99, 500), junk(99, 500)])), "score")
     assert scores == approx([score] * 3, abs=0.03)

@@ -16,7 +16,8 @@ def removed_places(rows, doc_id, text, window):
         words = words_of(text)
         return [tuple(words[start : start + window]) for start in range(len(words) - window + 1)]
 
-    earlier = {own for other, text in rows if None not in (other, doc_id) and other < doc_id for own in windows(text)}
+    before = [own for other, own in rows if None not in (other, doc_id) and other < doc_id]
+    earlier = set().union(*map(windows, before))
     starts = [start for start, own in enumerate(windows(text)) if own in earlier]
     return sorted({start + step for start in starts for step in range(window)})
 

@@ -38,7 +38,8 @@ def unigram_counts(texts):
     ids = [piece for piece in range(len(model)) if not model.is_control(piece)]
     worst = min(map(model.get_score, ids))
     ordinary = [piece for piece in ids if not model.is_byte(piece) and not model.is_unknown(piece)]
-    search = Unigram([("\0unknown", worst), *((model.id_to_piece(i), model.get_score(i)) for i in ordinary)], 0)
+    scored = [(model.id_to_piece(piece), model.get_score(piece)) for piece in ordinary]
+    search = Unigram([("\0unknown", worst), *scored], 0)
     splits = (search.tokenize(model.normalize(text or "")) for text in texts)
     return [sum(1 if token.id else len(token.value.encode()) for token in split) for split in splits]
 
@@ -95,5 +96,6 @@ def test_ties_and_runs_of_unknown_characters_count_as_in_sentencepiece(spark):
 
 
 def test_two_tokenizers_in_one_projection(spark):
-    short, long = (UnigramCounter(serialize_model([("a", -1), (piece, -1)], UNIGRAM)) for piece in ("b", "aa"))
+    models = (serialize_model([("a", -1), (piece, -1)], UNIGRAM) for piece in ("b", "aa"))
+    short, long = map(UnigramCounter, models)
     assert tuple(documents(spark, ["aaaa"]).select(short.count(), long.count()).first()) == (4, 2)
