@@ -61,17 +61,17 @@ class Bagging:
 
     def classify(self, examples: Examples) -> BaggedForest:
         """Fit Gini trees to merged rows; a split sees the square root of the inputs."""
-        return self._grow(examples.rows, examples.inputs, math.isqrt(len(examples.inputs)), is_classifier=True)
+        per_split = math.isqrt(len(examples.inputs))
+        return self._grow(examples.rows, examples.inputs, per_split, is_classifier=True)
 
-    def _grow(self, merged: DataFrame, inputs: tuple, inputs_per_split: int, is_classifier: bool) -> BaggedForest:
+    def _grow(self, merged: DataFrame, inputs: tuple, per_split: int, is_classifier: bool) -> BaggedForest:
         distinct, mean, largest = merged.selectExpr(
             "count(*)", "sum(label * weight) / sum(weight)", "max(abs(label))"
         ).first()
         if not distinct:
             raise ValueError("A forest needs at least one row.")
-        recipe = _Recipe(
-            Binning.of(merged, inputs, self.max_bins), self.trees, self.seed, self.max_depth, inputs_per_split, largest
-        )
+        binning = Binning.of(merged, inputs, self.max_bins)
+        recipe = _Recipe(binning, self.trees, self.seed, self.max_depth, per_split, largest)
         # A row's draws follow from its values, so they are the same in every pass and partitioning.
         identity = F.shiftrightunsigned(F.xxhash64(*inputs, "label"), 12)
         rows = spread(merged, distinct, EXAMPLES_PER_TASK).select(*inputs, "label", "weight", identity)
@@ -186,7 +186,9 @@ def _grow_tops(recipe: _Recipe, rows: DataFrame, nodes: np.ndarray, distinct: in
         unfinished = np.append(unfinished & ~is_open, np.ones(len(nodes) - len(is_open), bool))
 
 
-def _send_samples(recipe: _Recipe, tops: _Tops, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_samples(
+    recipe: _Recipe, tops: _Tops, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for block in row_blocks(batches, _block_rows(recipe.trees)):
         visits = recipe.sample(tops.nodes, block)
         bins, rows, at, weights, targets = visits.where(tops.unfinished[visits.at])

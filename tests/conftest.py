@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     session = build_session("tabulab-tests", {
         "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -61,7 +61,7 @@ def test_when_no_lookup_fits_a_broadcast(spark, odd, no_broadcast, name):
         ("sales_sequence_vectors", "BroadcastExchange", 0),
     ],
 )
-def test_final_plans_repeat_no_work_when_lookups_are_large(spark, tiny, no_broadcast, capsys, name, step, times):
+def test_large_lookups_repeat_no_work(spark, tiny, no_broadcast, capsys, name, step, times):
     query_beside_sql(name)(spark, tiny).explain()
     assert len(re.findall(step, capsys.readouterr().out)) == times
 

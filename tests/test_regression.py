@@ -182,7 +182,8 @@ def test_scores_do_not_depend_on_the_number_of_tasks(spark, tiny, monkeypatch):
     def scores(tasks, forest):
         for module in (bagging, boosting):
             monkeypatch.setattr(module, "spread", lambda rows, *_: stage(rows.repartition(tasks)))
-        return [RMSE.of(forest.regress(learning, INPUTS), held_out), *boosting_search(folds, [10], [2]).cv_scores]
+        boosted = boosting_search(folds, [10], [2])
+        return [RMSE.of(forest.regress(learning, INPUTS), held_out), *boosted.cv_scores]
 
     # With smaller tasks, more levels of the same trees come from summed histograms.
     assert scores(16, Bagging(10, task_rows=100)) == approx(scores(1, Bagging(10)), rel=1e-9)

@@ -64,7 +64,8 @@ def test_payoff_timing(spark, store):
 
 def test_retention_summary(spark, store):
     players = [("a", 1, True, True), ("a", 3, True, None), ("a", 8, None, False), ("a", 9, True, True)]
-    folder = store("players", "gate_version sum_gamerounds retention_1 retention_7", *players, (None, 2, True, True))
+    players.append((None, 2, True, True))
+    folder = store("players", "gate_version sum_gamerounds retention_1 retention_7", *players)
     assert sorted_rows(arm_retention_summary(spark, folder)) == [
         close("all", "a", "all", 3, 3.0, 4.0, math.sqrt(13), 8),
         close("both_days", "a", "0", 2, 5.5, 5.5, math.sqrt(12.5), 8),
