@@ -27,7 +27,7 @@ from tabulab.llm.tasks import BLOCK_BYTES, text_blocks, unused_name, whole_text,
 # Odd, so that they have inverses modulo 2 ** 64.
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 _TEXT_BYTES_PER_BUCKET = 4 * 2**20
-_PARCELS = "bucket long, settled boolean, hashes binary, documents binary"
+_PARCELS = "bucket int, settled boolean, hashes binary, documents binary"
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start: long, stop: long>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 
@@ -65,7 +65,9 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = tasks * max(math.ceil(size / _TEXT_BYTES_PER_BUCKET / tasks), 1)
     parcels = texts.mapInArrow(partial(_send_windows, window, buckets), _PARCELS)
-    return parcels.groupBy("bucket").applyInArrow(_settle_bucket, "doc_id long, hash long")
+    # Hashing the bucket numbers would give some tasks twice their share.
+    dealt = parcels.repartitionById(tasks, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(_settle_bucket, "doc_id long, hash long")
 
 
 def window_hashes(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +127,7 @@ def _parcels(buckets: np.ndarray, settled: bool, hashes: np.ndarray, documents:
     as_bytes = steps.view(np.uint8).reshape(-1, 8)
     planes = [as_bytes[begin:end].tobytes("F") for begin, end in zip(bounds, bounds[1:])]
     return pa.record_batch({
-        "bucket": buckets[bounds[:-1]],
+        "bucket": buckets[bounds[:-1]].astype(np.int32),
         "settled": np.full(len(planes), settled),
         "hashes": cut_bytes(hashes[order], bounds, pa.binary()),
         "documents": pa.array(planes, pa.binary()),
