@@ -84,12 +84,15 @@ class LanguageIdentifier:
     trees: tuple[ContextTree, ...]
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 4, min_share: float = 1e-6) -> LanguageIdentifier:
+    def fit(
+        cls, docs: DataFrame, order: int = 4, min_share: float = 1e-6, max_grams: int = 20_000_000
+    ) -> LanguageIdentifier:
         """Count contexts of up to ``order`` bytes in every ``text`` that has a ``lang``.
 
         A tree keeps the n-grams that occur at ``min_share`` of its language's positions or more,
-        which are at most ``(order + 1) / min_share``; escapes code the rest. Repeated rows count
-        each time. Rows with a null ``lang`` or without text teach nothing.
+        which are at most ``(order + 1) / min_share``; escapes code the rest. With many languages
+        the share is raised so that all trees, which are broadcast, cannot exceed ``max_grams``.
+        Repeated rows count each time. Rows with a null ``lang`` or without text teach nothing.
         """
         if not 0 <= order <= 6:
             raise ValueError("The order must lie between 0 and 6.")
@@ -104,7 +107,8 @@ class LanguageIdentifier:
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"The column lang has over {MAX_LANGUAGES} distinct values.")
         by_language = literal_table(docs.sparkSession, sizes.items(), "lang string, size long")
-        frequent = grams.join(F.broadcast(by_language), "lang").where(f"n >= size * {min_share!r}")
+        share = max(min_share, len(sizes) * (order + 1) / max_grams)
+        frequent = grams.join(F.broadcast(by_language), "lang").where(f"n >= size * {share!r}")
         kept = frequent.select("lang", "gram", "n").toArrow().sort_by("gram")
         tables = (kept.filter(pc.field("lang") == language) for language in sizes)
         trees = (ContextTree.of(own["gram"].to_numpy(), own["n"].to_numpy()) for own in tables)
@@ -114,8 +118,10 @@ class LanguageIdentifier:
         """Add ``lang_pred``, its posterior probability ``score``, and the code length ``bits``.
 
         A language's prior is its share of the training bytes, and a tie goes to the first in the
-        alphabet. A text that is null or has no letter gets ``und``, score 0 and null bits, as does
-        every text if no language was learned.
+        alphabet. If even the winner's code is no shorter than the text's own bytes, the text is in
+        none of the languages: an unknown script or noise gets the nearest one, but score 0.
+        A text that is null or has no letter gets ``und``, score 0 and null bits, as does every text
+        if no language was learned.
         """
         predictor = partial(_Predictor, self.order, self.languages, self.sizes, self.trees)
         return with_fields(docs, text_function(predictor, _PREDICTION, "text", _BLOCK_BYTES), _PREDICTION)
@@ -144,11 +150,13 @@ class _Predictor:
         with_prior = bits + self._prior_bits[:, None]
         best = with_prior.argmin(axis=0)
         posterior = 1 / np.exp2(with_prior.min(axis=0) - with_prior).sum(axis=0)
+        best_bits = bits[best, np.arange(len(texts))]
+        posterior[best_bits >= 8 * np.diff(bounds)] = 0
         has_letter = pc.match_substring_regex(texts, r"\p{L}")
         return struct_of(
             lang_pred=pc.if_else(has_letter, pa.array(self._languages).take(best), UNDETERMINED),
             score=pc.if_else(has_letter, posterior, 0.0),
-            bits=pc.if_else(has_letter, bits[best, np.arange(len(texts))], None),
+            bits=pc.if_else(has_letter, best_bits, None),
         )
 
 

@@ -67,6 +67,18 @@ def test_texts_without_a_letter_are_undetermined(spark):
     assert by_id(predicted, "lang_pred", "score", "bits") == [("und", 0.0, None)] * 3
 
 
+def test_all_trees_together_are_bounded_however_many_languages_there_are(spark):
+    model = fitted(spark, [(f"l{seed}", prose(seed, 200)) for seed in range(30)], max_grams=9000)
+    assert len(model.trees) == 30 and 30 <= sum(len(tree.grams) for tree in model.trees) <= 9000
+
+
+def test_a_script_that_no_language_uses_scores_zero(spark):
+    foreign = prose(4, 60, ("да", "ло", "мир", "су"))
+    predicted = fitted(spark).transform(documents(spark, [foreign, prose(4, 60)]))
+    (nearest, score), known = by_id(predicted, "lang_pred", "score")
+    assert nearest in ("aa", "bb") and score == 0 and known == ("aa", 1)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     predicted = fitted(spark, [("bb", "same"), ("aa", "same")]).transform(documents(spark, ["same"]))
     assert by_id(predicted, "lang_pred", "score") == [("aa", 0.5)]

@@ -95,3 +95,10 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     pieces = corpus_pipeline.run(spark, folder).collect()
     assert {row.doc_id for row in pieces} == set(expected)
     assert all(len(row.ids) == 4 * row.length and row.offset + row.length <= 1024 for row in pieces)
+
+
+def test_an_unlabelled_text_stays_only_if_its_language_is_known(spark):
+    foreign = prose(3, 80, ("да", "ло", "мир", "су"))
+    rows = [(0, prose(1, 400), "aa"), (1, prose(2, 80), None), (2, foreign, None)]
+    docs = table(spark, "doc_id long, text string, lang string", *rows)
+    assert by_id(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [0, 1]
