@@ -5,12 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulab.functions.names import array_literal, quoted, sql_double
+from tabulab.functions.names import quoted, sql_double
 from tabulab.models.training import score_distinct
 from tabulab.operators.filters import complete_rows
 from tabulab.operators.joins import fits_broadcast
@@ -18,16 +17,23 @@ from tabulab.operators.reshape import stack
 from tabulab.operators.scaling import column_statistics
 from tabulab.runtime import stage
 
-_GRID_AXES = 3
+_GRID_AXES = 8
+# The search radius in cell widths. Being under a half, it crosses at most one wall on each axis.
+_REACH = 0.499
+# Such a ball touches about this many cells to the power of the number of axes.
+_CELLS_PER_AXIS = 1.8
+# Cells are halved until a typical row meets no more than this many points per neighbour.
+_POINTS_PER_NEIGHBOUR = 128
+_MAX_HALVINGS = 20
 
 
 @dataclass(frozen=True)
 class NearestNeighbours:
     """The training rows that can ever be a neighbour, and the grid on which they are sought.
 
-    A row looks only in its own and the adjoining cells, which hold everything within one cell
-    width. If that finds ``k`` neighbours they are the true ones. The few rows left over search
-    again with cells twice as wide, so no neighbour is missed.
+    A row looks only in the cells that a ball around it touches. If the ball holds ``k`` neighbours
+    they are the true ones. Rows in sparser regions search again with cells and a ball twice as
+    wide, so no neighbour is missed.
     """
 
     inputs: tuple[str, ...]
@@ -44,30 +50,35 @@ class NearestNeighbours:
             voted = score_distinct(df, self.inputs, self._search)
         return voted.withColumn("prediction", (F.col("votes") * 2 > self.k).cast("int"))
 
+    def candidates(self, probes: DataFrame, width: float) -> DataFrame:
+        """Each probe with every ``_point`` in the cells of that width that its ball touches."""
+        # Bit i of ``_crossed`` tells whether a cell lies beyond the nearer wall on axis i.
+        crossings = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(self.axes) - 1)))
+        gaps, cells = [], []
+        for i, place in enumerate(_places(self.axes, width)):
+            offset, crossed = f"{place} - rint({place})", f"getbit(_crossed, {i})"
+            gaps.append(f"if({crossed} = 1, pow(0.5 - abs({offset}), 2), 0)")
+            cells.append(f"rint({place}) + if({crossed} = 1, signum({offset}), 0) AS _cell{i}")
+        touched = probes.withColumn("_crossed", crossings).where(f"{' + '.join(gaps)} < 0.25")
+        placed = self.points.selectExpr("_point", *_cells(self.axes, width))
+        paired = touched.selectExpr("*", *cells).join(placed, placed.columns[1:])
+        return paired.drop("_crossed", *placed.columns[1:])
+
     def _search(self, probes: DataFrame) -> DataFrame:
         probes, width, found = stage(probes), self.cell_width, []
         while True:
-            found.append(stage(self._vote_within(probes, width)))
-            probes = stage(probes.join(found[-1], list(self.inputs), "anti"))
+            voted = stage(probes.join(self._vote_within(probes, width), list(self.inputs), "left"))
+            found.append(voted.where("votes IS NOT NULL"))
+            probes = voted.where("votes IS NULL").select(*self.inputs)
             if probes.isEmpty():
                 return stack(found)
             width *= 2
 
     def _vote_within(self, probes: DataFrame, width: float) -> DataFrame:
-        axes, size = [quoted(name) for name in self.axes], sql_double(width)
-        moves = array_literal(list(product((-1, 0, 1), repeat=len(axes))), "array<int>")
-        seeking = probes.withColumn("_move", F.explode(moves)).selectExpr(
-            "*", *(f"floor({x} / {size}) + _move[{i}] AS _cell{i}" for i, x in enumerate(axes))
-        )
-        placed = self.points.selectExpr(
-            "_point", *(f"floor(_point.{x} / {size}) AS _cell{i}" for i, x in enumerate(axes))
-        )
         distance = " + ".join(f"pow(double({x}) - _point.{x}, 2)" for x in map(quoted, self.inputs))
-        close = (
-            seeking.join(placed, placed.columns[1:])
-            .withColumn("_distance", F.expr(distance))
-            .where(F.col("_distance") < width * width)
-        )
+        measured = self.candidates(probes, width).withColumn("_distance", F.expr(distance))
+        radius = _REACH * width
+        close = measured.where(F.col("_distance") <= radius * radius)
         return (
             _first_per_input(close, self.inputs, ["_distance", "_point._id"], self.k)
             .groupBy(*self.inputs)
@@ -101,11 +112,32 @@ def fit_neighbours(
     spans = [row.span for row in spreads if row.span > 0] or [1.0]
     width = 2 * math.exp((sum(map(math.log, spans)) + math.log(k / count)) / len(spans))
     points = kept.select(F.struct("*").alias("_point"))
+    for _ in range(_MAX_HALVINGS):
+        # Up to k points of a cell are equal, and no halving would part them.
+        met = (_crowding(points, axes, width) - k) * _CELLS_PER_AXIS ** len(axes)
+        if met <= _POINTS_PER_NEIGHBOUR * k:
+            break
+        width /= 2
     # Beyond that size the cells are shuffled, and adaptive execution splits the crowded ones.
     points = F.broadcast(points) if fits_broadcast(kept) else points.hint("merge")
     return NearestNeighbours(tuple(inputs), k, points, axes, width)
 
 
+def _places(axes: Sequence[str], width: float, prefix: str = "") -> list[str]:
+    return [f"({prefix}{quoted(name)} / {sql_double(width)})" for name in axes]
+
+
+def _cells(axes: Sequence[str], width: float) -> list[str]:
+    return [f"rint({place}) AS _cell{i}" for i, place in enumerate(_places(axes, width, "_point."))]
+
+
+def _crowding(points: DataFrame, axes: Sequence[str], width: float) -> float:
+    """The size of a point's own cell, on average over the points."""
+    cells = points.selectExpr(*_cells(axes, width))
+    sizes = cells.groupBy(cells.columns).agg(F.count("*").alias("n"))
+    return sizes.selectExpr("sum(pow(n, 2)) / sum(n)").first()[0]
+
+
 def _first_per_input(df: DataFrame, inputs: Sequence[str], order: list[str], k: int) -> DataFrame:
     """Spark applies such a rank limit within each task first, so a hot input is never shuffled."""
     place = F.row_number().over(Window.partitionBy(*inputs).orderBy(*order))
