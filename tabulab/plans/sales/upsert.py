@@ -31,7 +31,7 @@ def run(spark: SparkSession, sales_path: str, output: str, delivery: str) -> Dat
 
 def monthly_totals_table(spark: SparkSession, output: str) -> VersionedTable:
     """The stored totals per shop, item and month of sale."""
-    return VersionedTable.open(spark, f"{output}/monthly_totals", _SCHEMA, "sale_month")
+    return VersionedTable(spark, f"{output}/monthly_totals", _SCHEMA, "sale_month")
 
 
 def merge_delivery(totals: VersionedTable, delivery: str, sales: DataFrame) -> bool:

@@ -6,21 +6,23 @@ import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulab.runtime import stage
-from tabulab.sources.files import literal_table
+from tabulab.sources.files import is_folder, literal_table, read_latest, write_version
 
 _LOG_SCHEMA = "version int, delivery string, folder string, partitions array<string>"
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Each merge writes the partitions it touches to a new folder, then one line to a log.
+    """Each merge writes the partitions it touches to a new folder, then a new manifest.
 
-    Readers follow the log, so a merge that stops midway is invisible and can simply be run again.
-    Nothing is overwritten or removed. There must be one writer at a time, and the partition
+    A manifest is one file with a line per delivery, naming the partitions that are still current
+    in that delivery's folder. Readers need only the newest, so a merge that stops midway is invisible
+    and can simply be run again, and older manifests may expire. Nothing is overwritten or removed.
+    A table without any merge is empty. There must be one writer at a time, and the partition
     column must be a non-null date or integer with few values, such as a month.
     """
 
@@ -29,18 +31,9 @@ class VersionedTable:
     schema: str
     partition_column: str
 
-    @classmethod
-    def open(
-        cls, spark: SparkSession, path: str, schema: str, partition_column: str
-    ) -> VersionedTable:
-        """The table at ``path``, which starts out empty if there is none yet."""
-        no_entries = literal_table(spark, [], _LOG_SCHEMA)
-        no_entries.write.mode("ignore").parquet(f"{path}/log")
-        return cls(spark, path, schema, partition_column)
-
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self._log())
+        return self._current(self._manifest())
 
     def merge(
         self, delivery: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -49,27 +42,35 @@ class VersionedTable:
 
         ``rows`` has one row per key. ``combine`` reduces stored and new rows to one row per key.
         """
-        log = self._log()
-        if any(entry.delivery == delivery for entry in log):
+        manifest = self._manifest()
+        version, offered = manifest.agg(F.count("*"), F.count_if(F.col("delivery") == delivery)).first()
+        if offered:
             return False
         partition = F.col(self.partition_column).cast("string").alias("part")
         rows = stage(rows)
         touched = [row.part for row in rows.select(partition).distinct().collect()]
-        if log:
-            rows = combine(self._current(log, touched).unionByName(rows))
-        folder = f"data/{len(log)}-{uuid.uuid4().hex}"
+        if version:
+            rows = combine(self._current(manifest, touched).unionByName(rows))
+        folder = f"data/{version}-{uuid.uuid4().hex}"
         writer = rows.select("*", partition).hint("rebalance", "part").write
         writer.partitionBy("part").parquet(f"{self.path}/{folder}")
-        entry = literal_table(self.spark, [(len(log), delivery, folder, touched)], _LOG_SCHEMA)
-        entry.write.mode("append").parquet(f"{self.path}/log")
+        untouched = F.filter("partitions", lambda part: ~part.isin(touched))
+        entry = literal_table(self.spark, [(version, delivery, folder, touched)], _LOG_SCHEMA)
+        lines = manifest.withColumn("partitions", untouched).unionByName(entry)
+        write_version(lines.coalesce(1), self.path, "manifest", version)
         return True
 
-    def _log(self) -> list[Row]:
-        entries = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/log").collect()
-        return sorted(entries, key=lambda entry: entry.version)
+    def _manifest(self) -> DataFrame:
+        if (newest := read_latest(self.spark, self.path, "manifest")) is not None:
+            return newest
+        # Tables from before there were manifests have the same lines in a log of one file each.
+        if is_folder(self.spark, f"{self.path}/log"):
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/log")
+        return literal_table(self.spark, [], _LOG_SCHEMA)
 
-    def _current(self, log: list[Row], only: Collection[str] | None = None) -> DataFrame:
-        newest = {part: entry.folder for entry in log for part in entry.partitions}
+    def _current(self, manifest: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+        live = sorted(manifest.where("size(partitions) > 0").collect(), key=lambda entry: entry.version)
+        newest = {part: entry.folder for entry in live for part in entry.partitions}
         paths = [
             f"{self.path}/{folder}/part={part}"
             for part, folder in newest.items()

@@ -123,7 +123,7 @@ def test_a_delivery_rewrites_only_its_months_and_counts_once(spark, tmp_path):
     assert "2013-01-01" in untouched
 
 
-def test_a_merge_that_stops_before_its_log_line_is_invisible(spark, tmp_path, monkeypatch):
+def test_a_merge_that_stops_before_its_manifest_is_invisible(spark, tmp_path, monkeypatch):
     totals, delivery = monthly_totals_table(spark, str(tmp_path)), sales(spark, ("1.1.2013", 0))
     merge_delivery(totals, "first", delivery)
 
@@ -131,8 +131,23 @@ def test_a_merge_that_stops_before_its_log_line_is_invisible(spark, tmp_path, mo
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(versioned, "literal_table", stop)
+        patch.setattr(versioned, "write_version", stop)
         merge_delivery(totals, "second", delivery)
     assert [row.row_count for row in totals.read().collect()] == [1]
     merge_delivery(totals, "second", delivery)
     assert [row.row_count for row in totals.read().collect()] == [2]
+
+
+def test_one_manifest_file_is_enough_and_an_old_log_is_carried_over(spark, tmp_path):
+    path = tmp_path / "monthly_totals"
+    totals, delivery = monthly_totals_table(spark, str(tmp_path)), sales(spark, ("1.1.2013", 0))
+    (shop, item), month = delivery.select("shop_id", "item_id").first(), date(2013, 1, 1)
+    table(spark, totals.schema, (shop, item, month, 5, 1.0, 0)).write.parquet(f"{path}/old/part={month}")
+    line = "version int, delivery string, folder string, partitions array<string>"
+    table(spark, line, (0, "logged", "old", [str(month)])).write.parquet(f"{path}/log")
+    merged = [merge_delivery(totals, name, delivery) for name in ("first", "second", "logged", "first")]
+    assert merged == [True, True, False, False]
+    assert [row.row_count for row in totals.read().collect()] == [7]
+    manifest = versioned.read_latest(spark, str(path), "manifest")
+    assert len(manifest.inputFiles()) == 1
+    assert sorted_rows(manifest.selectExpr("version", "size(partitions)")) == [(0, 0), (1, 0), (2, 1)]
