@@ -64,6 +64,8 @@ class Forest:
             "maxBins": self.max_bins,
             "seed": self.seed,
             "featureSubsetStrategy": "sqrt",
+            # Otherwise every pass sends the whole forest to every task, which is slow for deep trees.
+            "cacheNodeIds": True,
             "probabilityCol": "",
             "rawPredictionCol": "",
         }
