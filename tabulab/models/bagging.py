@@ -23,10 +23,11 @@ from tabulab.models.binned_trees import (
     Binning,
     Visits,
     descend,
-    histograms,
     matrices,
+    mixed,
     on_grid,
     roots,
+    small_node_histograms,
     split,
     summed_histograms,
 )
@@ -40,6 +41,8 @@ _VISITS_PER_BLOCK = 2**19
 _NODES_PER_PASS = 4096
 # No task ever has a whole tree's rows: at least this many levels come from summed histograms.
 _SHARED_LEVELS = 2
+# The distribution function of Poisson(1), as far as it differs from 1 in double precision.
+_POISSON_ONE = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(19)])
 _PARCELS = "bundle long, visits binary"
 _BRANCH_NODE = np.dtype([("depth", "i2"), ("feature", "i2"), ("cut", "u1"), ("child", "i4"), ("value", "f4")])
 
@@ -133,6 +136,18 @@ def bagging_search(
     return Search(sizes, scores, best, replace(largest, trees=sizes[best]).regress(folds.rows, folds.inputs))
 
 
+def poisson_draws(identities: np.ndarray, means: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """One line of ``count`` Poisson draws per row, which depends only on that row and the seed.
+
+    Most rows have a mean of 1. They are drawn all at once, and only the others need a generator each.
+    """
+    seeds = mixed(identities ^ mixed(np.array([seed], np.uint64), range(1))[0], range(1))[:, 0]
+    draws = np.searchsorted(_POISSON_ONE, (mixed(seeds, range(count)) >> 11) * 2.0**-53)
+    for row in np.flatnonzero(means != 1):
+        draws[row] = np.random.default_rng(seeds[row]).poisson(means[row], count)
+    return draws
+
+
 @dataclass(frozen=True)
 class _Recipe:
     binning: Binning
@@ -145,10 +160,7 @@ class _Recipe:
     def sample(self, nodes: np.ndarray, block: np.ndarray) -> Visits:
         """Each tree's bootstrap of a block. A row that stands for w rows is drawn Poisson(w) times."""
         labels, weights, identities = block.T[-3:]
-        draws = np.transpose([
-            np.random.default_rng([self.seed, int(identity)]).poisson(weight, self.trees)
-            for weight, identity in zip(weights, identities)
-        ])
+        draws = poisson_draws(identities.astype(np.uint64), weights, self.trees, self.seed).T
         trees, rows = np.nonzero(draws)
         bins, targets = self.binning.apply(block), on_grid(labels, self.largest_label)
         return Visits(bins, rows, descend(nodes, bins, rows, trees), draws[trees, rows] * 1.0, targets[rows])
@@ -205,7 +217,8 @@ def _grow_branches(recipe: _Recipe, top_nodes: np.ndarray, parcels: pa.Table) ->
     visits = Visits(records["bins"].T.copy(), np.arange(len(at)), at, records["weight"], records["target"])
     while len(visits.at):
         is_open = (np.bincount(visits.at, minlength=len(nodes)) > 1) & (nodes["depth"] < recipe.max_depth)
-        nodes = split(nodes, is_open, histograms([visits], is_open, widths), widths, recipe.inputs_per_split)
+        sums = small_node_histograms(visits, is_open, widths)
+        nodes = split(nodes, is_open, sums, widths, recipe.inputs_per_split)
         below = descend(nodes, *visits[:3])
         visits = visits._replace(at=below).where(below != visits.at)
     kept = nodes[list(_BRANCH_NODE.names)].astype(_BRANCH_NODE)

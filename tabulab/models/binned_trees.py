@@ -64,7 +64,8 @@ class Visits(NamedTuple):
 
     def where(self, kept: np.ndarray) -> Visits:
         """Only some of the visits."""
-        return Visits(self.bins, *(column[kept] for column in self[1:]))
+        places = np.flatnonzero(kept)
+        return Visits(self.bins, *(column.take(places) for column in self[1:]))
 
 
 def matrices(df: DataFrame, max_rows: int) -> RDD:
@@ -111,8 +112,21 @@ def histograms(visits: Iterable[Visits], is_open: np.ndarray, widths: np.ndarray
             cells = slots * width + column.take(rows)
             for line, amount in zip(sums, amounts):
                 line[:, stop - width : stop] += np.bincount(cells, amount, count * width).reshape(-1, width)
-    filled = np.flatnonzero(sums[0] > 0)
-    return np.vstack([filled, sums.reshape(2, -1).take(filled, axis=1)])
+    return _filled_bins(sums)
+
+
+def small_node_histograms(visits: Visits, is_open: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """The ``histograms`` of one block. Where most bins are empty, it pays to add up only the others."""
+    bins, rows, at, weights, targets = visits.where(is_open[visits.at])
+    cells = bins.take(rows, axis=1) + (widths.cumsum() - widths)[:, None]
+    cells += ((is_open.cumsum() - 1) * widths.sum()).take(at)
+    is_filled = np.zeros(is_open.sum() * widths.sum(), bool)
+    is_filled[cells.ravel()] = True
+    filled, place_of = np.flatnonzero(is_filled), np.empty(len(is_filled), np.int32)
+    place_of[filled] = np.arange(len(filled), dtype=np.int32)
+    places = place_of.take(cells.ravel()).astype(np.intp)
+    sums = (np.bincount(places, np.tile(amount, len(widths))) for amount in (weights, weights * targets))
+    return np.vstack([filled, *sums])
 
 
 def summed_histograms(
@@ -123,6 +137,29 @@ def summed_histograms(
     return per_task.treeReduce(_merged, max(math.ceil(math.log(stored.getNumPartitions(), 32)), 1))
 
 
+def child_histograms(
+    measure: Callable[[np.ndarray], np.ndarray],
+    nodes: np.ndarray,
+    is_open: np.ndarray,
+    parents: np.ndarray,
+    parent_sums: np.ndarray,
+    widths: np.ndarray,
+) -> np.ndarray:
+    """The ``histograms`` of open pairs of siblings, given those of the nodes one level up.
+
+    Only the lighter of each pair is handed to ``measure``. The other has what is left of the parent.
+    """
+    pairs = np.flatnonzero(is_open).reshape(-1, 2)
+    every_pair, lighter = np.arange(len(pairs)), nodes["weight"][pairs].argmin(axis=1)
+    is_measured = np.zeros_like(is_open)
+    is_measured[pairs[every_pair, lighter]] = True
+    measured = _all_bins(measure(is_measured), len(pairs), widths)
+    whole = _all_bins(parent_sums, len(parents), widths)[:, is_open[nodes["child"][parents]]]
+    sums = np.empty((2, len(pairs), 2, widths.sum()))
+    sums[:, every_pair, lighter], sums[:, every_pair, 1 - lighter] = measured, whole - measured
+    return _filled_bins(sums)
+
+
 def split(
     nodes: np.ndarray, is_open: np.ndarray, sums: np.ndarray, widths: np.ndarray, inputs_per_split: int
 ) -> np.ndarray:
@@ -133,32 +170,36 @@ def split(
     """
     if not sums.size:
         return nodes
-    slot, cell = np.divmod(sums[0].astype(np.intp), widths.sum())
-    feature = np.repeat(np.arange(len(widths)), widths)[cell]
-    starts = np.flatnonzero(np.diff(slot * len(widths) + feature, prepend=-1))
+    number = sums[0].astype(np.intp)
+    slot = number // widths.sum()
+    cell = number - slot * widths.sum()
+    feature = np.repeat(np.arange(len(widths)), widths).take(cell)
+    starts = np.flatnonzero(np.append(True, (feature[1:] != feature[:-1]) | (slot[1:] != slot[:-1])))
     lengths = np.diff(starts, append=len(cell))
-    running = sums[1:].cumsum(axis=1)
-    left = running - np.repeat((running - sums[1:])[:, starts], lengths, axis=1)
-    right = np.repeat(left[:, starts + lengths - 1], lengths, axis=1) - left
+    run = np.repeat(np.arange(len(starts)), lengths)
+    left = sums[1:].cumsum(axis=1)
+    left -= (left.take(starts, axis=1) - sums[1:].take(starts, axis=1)).take(run, axis=1)
+    right = left.take(starts + lengths - 1, axis=1).take(run, axis=1) - left
     gain = (left[1] * right[0] - right[1] * left[0]) ** 2 / np.maximum(left[0] * right[0], 1)
 
-    best_gain = np.maximum.reduceat(gain, starts)
-    is_best = gain == np.repeat(best_gain, lengths)
-    best_cell = np.minimum.reduceat(np.where(is_best, np.arange(len(gain)), len(gain)), starts)
+    best_gain = np.zeros(len(starts))
+    np.maximum.at(best_gain, run, gain)
+    best_cells = np.flatnonzero(gain == best_gain.take(run))
     firsts = starts[:: len(widths)]
     reached = np.flatnonzero(is_open)[slot[firsts]]
-    order = _mixed(nodes["seed"][reached], range(2, 2 + len(widths))).argsort(axis=1)
+    order = mixed(nodes["seed"][reached], range(2, 2 + len(widths))).argsort(axis=1)
     runs = order + np.arange(0, len(starts), len(widths))[:, None]
     gains = np.where((best_gain[runs] > 0).cumsum(axis=1) <= inputs_per_split, best_gain[runs], 0)
     improves = np.flatnonzero(gains.any(axis=1))
-    parents, chosen = reached[improves], best_cell[runs[improves, gains[improves].argmax(axis=1)]]
+    best_runs = runs[improves, gains[improves].argmax(axis=1)]
+    parents, chosen = reached[improves], best_cells[np.searchsorted(best_cells, starts[best_runs])]
 
     children = _leaves(len(nodes), 2 * len(parents))
     weights, totals = np.stack([left[:, chosen], right[:, chosen]], axis=2).reshape(2, -1)
     children["weight"], children["value"] = weights, totals / weights
     children["tree"] = nodes["tree"][parents].repeat(2)
     children["depth"] = nodes["depth"][parents].repeat(2) + 1
-    children["seed"] = _mixed(nodes["seed"][parents], range(2)).ravel()
+    children["seed"] = mixed(nodes["seed"][parents], range(2)).ravel()
     grown = np.concatenate([nodes, children])
     weights, totals = left[:, firsts] + right[:, firsts]
     grown["weight"][reached], grown["value"][reached] = weights, totals / weights
@@ -169,6 +210,14 @@ def split(
     return grown
 
 
+def mixed(seeds: np.ndarray, purposes: range) -> np.ndarray:
+    """A random 64-bit number per seed and purpose, by SplitMix64 (Steele et al. 2014)."""
+    bits = seeds[:, None] + (np.array(purposes, np.uint64) + 1) * 0x9E3779B97F4A7C15
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+    return bits ^ bits >> 31
+
+
 def _leaves(first: int, count: int) -> np.ndarray:
     nodes = np.zeros(count, NODE)
     nodes["child"], nodes["cut"] = first + np.arange(count), _MOST_BINS - 1
@@ -182,9 +231,12 @@ def _merged(some: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.vstack([both[0, starts], np.add.reduceat(both[1:], starts, axis=1)])
 
 
-def _mixed(seeds: np.ndarray, purposes: range) -> np.ndarray:
-    """A random number per seed and purpose, by SplitMix64 (Steele et al. 2014)."""
-    mixed = seeds[:, None] + (np.array(purposes, np.uint64) + 1) * 0x9E3779B97F4A7C15
-    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
-    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
-    return mixed ^ mixed >> 31
+def _filled_bins(table: np.ndarray) -> np.ndarray:
+    filled = np.flatnonzero(table[0] > 0)
+    return np.vstack([filled, table.reshape(2, -1).take(filled, axis=1)])
+
+
+def _all_bins(sums: np.ndarray, count: int, widths: np.ndarray) -> np.ndarray:
+    table, filled = np.zeros((2, count * widths.sum())), sums[0].astype(np.intp)
+    table[0][filled], table[1][filled] = sums[1:]
+    return table.reshape(2, count, -1)

@@ -1,0 +1,49 @@
+from functools import partial
+
+import numpy as np
+import pytest
+from pytest import approx
+
+from tabulab.models.bagging import poisson_draws
+from tabulab.models.binned_trees import (
+    Visits,
+    child_histograms,
+    descend,
+    histograms,
+    on_grid,
+    roots,
+    small_node_histograms,
+    split,
+)
+
+WIDTHS = np.array([2, 9, 1, 30])
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_the_shortcuts_give_exactly_the_plain_histograms_at_every_level(seed):
+    random = np.random.default_rng(seed)
+    bins = random.integers(0, WIDTHS, (200, len(WIDTHS))).astype(np.uint8).T.copy()
+    trees, rows = np.divmod(np.arange(600), 200)
+    visits = Visits(bins, rows, trees, random.integers(1, 4, 600) * 1.0, on_grid(random.normal(size=600), 5))
+    nodes, depths, parents, parent_sums = roots(3), np.array([9, 2, 6]), None, None
+    for level in range(depths.max()):
+        is_open = (nodes["depth"] == level) & (depths[nodes["tree"]] > level)
+        here = visits._replace(at=descend(nodes, bins, rows, trees))
+        measure = partial(histograms, [here], widths=WIDTHS)
+        sums = measure(is_open)
+        assert np.array_equal(small_node_histograms(here, is_open, WIDTHS), sums)
+        if level:
+            derived = child_histograms(measure, nodes, is_open, parents, parent_sums, WIDTHS)
+            assert np.array_equal(derived, sums)
+        nodes = split(nodes, is_open, sums, WIDTHS, len(WIDTHS))
+        parents, parent_sums = np.flatnonzero(is_open), sums
+
+
+@pytest.mark.parametrize("mean", [1, 3, 1000])
+def test_bootstrap_draws_are_poisson_and_independent(mean):
+    identities, means = np.arange(5000, dtype=np.uint64), np.full(5000, mean)
+    draws = np.hstack([poisson_draws(identities, means, 20, seed) for seed in (0, 1)])
+    assert (draws.mean(), draws.var()) == approx((mean, mean), rel=0.02)
+    assert (draws == 0).mean() == approx(np.exp(-mean), abs=0.005)
+    assert np.abs(np.corrcoef(draws.T) - np.eye(40)).max() < 0.07
+    assert np.array_equal(poisson_draws(identities[7:9], means[7:9], 20, 0), draws[7:9, :20])
