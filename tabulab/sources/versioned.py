@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabulab.runtime import stage
 from tabulab.sources.files import is_folder, literal_table, read_latest, write_version
 
-_LOG_SCHEMA = "version int, delivery string, folder string, partitions array<string>"
+_LINE_SCHEMA = "version int, delivery string, folder string, partitions array<string>"
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ class VersionedTable:
         writer = rows.select("*", partition).hint("rebalance", "part").write
         writer.partitionBy("part").parquet(f"{self.path}/{folder}")
         untouched = F.filter("partitions", lambda part: ~part.isin(touched))
-        entry = literal_table(self.spark, [(version, delivery, folder, touched)], _LOG_SCHEMA)
+        entry = literal_table(self.spark, [(version, delivery, folder, touched)], _LINE_SCHEMA)
         lines = manifest.withColumn("partitions", untouched).unionByName(entry)
         write_version(lines.coalesce(1), self.path, "manifest", version)
         return True
@@ -65,8 +65,8 @@ class VersionedTable:
             return newest
         # Tables from before there were manifests have the same lines in a log of one file each.
         if is_folder(self.spark, f"{self.path}/log"):
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/log")
-        return literal_table(self.spark, [], _LOG_SCHEMA)
+            return self.spark.read.schema(_LINE_SCHEMA).parquet(f"{self.path}/log")
+        return literal_table(self.spark, [], _LINE_SCHEMA)
 
     def _current(self, manifest: DataFrame, only: Collection[str] | None = None) -> DataFrame:
         live = sorted(manifest.where("size(partitions) > 0").collect(), key=lambda entry: entry.version)
