@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,3 +32,11 @@ def sql_double(number: float | None) -> str:
 def array_literal(values: Sequence, element_type: str) -> Column:
     """A constant array, possibly nested, built with one call however long it is."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that no column of the caller's tables has."""
+    taken = {column.lower() for df in tables for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name

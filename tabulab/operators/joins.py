@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
-from tabulab.functions.names import quoted
+from tabulab.functions.names import quoted, unused_name
 from tabulab.operators.reshape import stack
 from tabulab.runtime import stage
 
@@ -50,11 +50,12 @@ def lookup_join(
         return _salted_join(facts, lookup, keys, how)
     # Spark splits a hot key only if no neighbouring step shares the join's partitioning. None can
     # share that of a key which exists for this join alone.
-    key = F.struct(*keys).alias("_key")
+    key_name = unused_name("_key", facts, lookup)
+    key = F.struct(*keys).alias(key_name)
     known = lookup.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in keys))
     others = [quoted(name) for name in facts.columns if name not in keys]
     keyed = known.select(key, "*").drop(*keys).hint("merge")
-    return facts.select(key, *keys, *others).join(keyed, "_key", how).drop("_key")
+    return facts.select(key, *keys, *others).join(keyed, key_name, how).drop(key_name)
 
 
 def keep_known(facts: DataFrame, known: DataFrame, key: str) -> DataFrame:
