@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabulab.functions.names import quoted
+from tabulab.functions.names import quoted, unused_name
 from tabulab.llm.arrays import bounds_of, cut_bytes, cut_lists, ranges, struct_of
 from tabulab.llm.pretokens import by_fragment
-from tabulab.llm.tasks import text_function, unused_name
+from tabulab.llm.tasks import text_function
 from tabulab.operators.ordering import with_position
 from tabulab.sources.files import literal_table, stage_columns
 
@@ -55,7 +55,7 @@ def pack(pieces: DataFrame, capacity: int, order: Sequence[str] = ("doc_id", "pi
     Pieces of one length take their places in the given order, and repeated rows each get their
     own. A length that is null or not between 1 and ``capacity`` is an error.
     """
-    spark, row = pieces.sparkSession, unused_name(pieces, "row")
+    spark, row = pieces.sparkSession, unused_name("row", pieces)
     numbered = pieces.withColumn(row, F.monotonically_increasing_id())
     # Stored by column, the ids are not read again until the places are known.
     stored = stage_columns(numbered)

@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tabulab.functions.names import array_literal
+from tabulab.functions.names import array_literal, unused_name
 from tabulab.llm.arrays import Words, bounds_of, cut_lists, ranges, raw_bytes
 from tabulab.llm.bits import CODE_BITS, flips, mask, segments
 from tabulab.llm.components import connected_components
-from tabulab.llm.tasks import text_function, unused_name
+from tabulab.llm.tasks import text_function
 from tabulab.runtime import stage
 
 HASH_SEED = 42
@@ -62,7 +62,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     It is the one with the smallest id; null ids come last, and a tie is settled by the texts'
     digests. Of rows that agree in both id and text, any one stays.
     """
-    key = unused_name(docs, "digest")
+    key = unused_name("digest", docs)
     digest = F.unhex(F.md5(F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")))
     grouped = _grouped(docs.select("doc_id", "text", digest.alias("digest")), shingle_words, max_distance)
     best_first = Window.partitionBy("root").orderBy(F.asc_nulls_last("doc_id"), "digest")

@@ -2,10 +2,13 @@
 
 Every window of consecutive words gets two rolling 64-bit hashes. One picks a bucket and the other
 is compared within it. The buckets multiply with the corpus, so a window's chance of a false match
-stays below 1e-12 at any size. Windows cross the shuffle in packed arrays, about 10 bytes each.
+stays below 1e-12 at any size. Windows cross the shuffle in parcels, about 10 bytes each.
 
 A block of texts first settles its own repeats and sends on only the earliest document of each
-window. A passage that a third of the corpus shares thus reaches its bucket once per block.
+window. Where buckets are so many that a block would have only a few windows for each, they are laid
+out in a square. A block then sends one parcel per line, to a bucket that settles what it has got
+and passes the rest along the line. Parcels thus stay full, and a passage that a third of the corpus
+shares is thinned out twice before it reaches its bucket.
 """
 
 from __future__ import annotations
@@ -17,35 +20,68 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
-
-from tabulab.llm.arrays import Words, bounds_of, cut_bytes, factorize, ranges, raw_bytes, slices, struct_of
-from tabulab.llm.tasks import BLOCK_BYTES, text_blocks, unused_name, whole_text, with_fields
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
+
+from tabulab.functions.names import unused_name
+from tabulab.llm.arrays import (
+    Words,
+    bounds_of,
+    cut_bytes,
+    cut_lists,
+    factorize,
+    owners,
+    ranges,
+    raw_bytes,
+    slices,
+    struct_of,
+)
+from tabulab.llm.tasks import BLOCK_BYTES, text_blocks, text_function, whole_text, with_fields
+from tabulab.operators.joins import lookup_join
+from tabulab.runtime import stage
 
 # Odd, so that they have inverses modulo 2 ** 64.
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-_TEXT_BYTES_PER_BUCKET = 4 * 2**20
-_PARCELS = "bucket int, settled boolean, hashes binary, documents binary"
+# The rows of an id share one list of repeats. An id with more rows gets a list for each text.
+_ROWS_PER_LIST = 8
+# ``onward`` holds, for each window that is still to be passed along its line, where it goes.
+_PARCELS = "bucket int, settled boolean, hashes binary, documents binary, onward binary"
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start: long, stop: long>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 50, bucket_bytes: int = 4 * 2**20, max_fan_out: int = 2**15
+) -> DataFrame:
     """Cut from each ``text`` the words of every window that a smaller ``doc_id`` also has.
 
     Adds ``n_words`` of the input, ``n_removed``, and ``removed``: the maximal intervals of word
     numbers, from 0 and without ``stop``. Windows are judged on the input, with words unchanged.
     An interval goes with the white space after it, and all else stays as it was; a null text becomes
-    empty. Repeats within a text, or among rows of one id, are left alone. A row with a null id
-    loses nothing and takes nothing from others.
+    empty. Repeats within a text, or among rows of one id, are left alone, and any number of rows may
+    share an id. A row with a null id loses nothing and takes nothing from others.
+
+    There is a bucket per ``bucket_bytes`` of text, and with over ``max_fan_out`` of them the windows
+    take two shuffles. Neither setting changes the result.
     """
-    hashes = unused_name(docs, "hashes")
-    repeats = repeated_windows(docs, window).groupBy("doc_id").agg(F.collect_list("hash").alias(hashes))
+    if window < 1:
+        raise ValueError("A window needs at least one word.")
     # Null ids match nothing, but would all be shuffled to one task.
-    named = docs.where("doc_id IS NOT NULL").join(repeats.hint("shuffle_hash"), "doc_id", "left")
-    marked = docs.where("doc_id IS NULL").unionByName(named, allowMissingColumns=True)
+    named, marked = docs.where("doc_id IS NOT NULL"), docs.where("doc_id IS NULL")
+    ids = named.groupBy("doc_id").agg(F.expr("count(*) AS n"), F.expr("sum(octet_length(text)) AS size"))
+    most_rows, size = ids.agg(F.max("n"), F.sum("size")).fillna(0).first()
+    repeats = _repeated_windows(named, window, math.ceil(size / bucket_bytes), max_fan_out)
+
+    hashes = unused_name("hashes", docs)
+    if most_rows > _ROWS_PER_LIST:
+        crowded = stage(ids.where(F.col("n") > _ROWS_PER_LIST).select("doc_id"))
+        crowds, their_repeats = (lookup_join(df, crowded, ["doc_id"], "semi") for df in (named, repeats))
+        named, repeats = (lookup_join(df, crowded, ["doc_id"], "anti") for df in (named, repeats))
+        by_text = _with_own_repeats(crowds, their_repeats, window, hashes)
+        marked = marked.unionByName(by_text, allowMissingColumns=True)
+    lists = repeats.groupBy("doc_id").agg(F.collect_list("hash").alias(hashes)).hint("shuffle_hash")
+    marked = marked.unionByName(named.join(lists, "doc_id", "left"), allowMissingColumns=True)
 
     @F.arrow_udf(_RESULT)
     def cleaned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -56,20 +92,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     return with_fields(marked, cleaned(whole_text(), hashes), _RESULT).drop(hashes)
 
 
-def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """The ``doc_id`` and ``hash`` of every window that a document with a smaller id also has."""
-    if window < 1:
-        raise ValueError("A window needs at least one word.")
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = tasks * max(math.ceil(size / _TEXT_BYTES_PER_BUCKET / tasks), 1)
-    parcels = texts.mapInArrow(partial(_send_windows, window, buckets), _PARCELS)
-    # Hashing the bucket numbers would give some tasks twice their share.
-    dealt = parcels.repartitionById(tasks, "bucket")
-    return dealt.groupBy("bucket").applyInArrow(_settle_bucket, "doc_id long, hash long")
-
-
 def window_hashes(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Both hashes of all windows as two lines, and how many windows each text has.
 
@@ -93,58 +115,128 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
 
-def _earliest(hashes: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """For each window, the place of one with the same hash in the smallest document."""
+def _repeated_windows(docs: DataFrame, window: int, buckets: int, max_fan_out: int) -> DataFrame:
+    """The ``doc_id`` and ``hash`` of every window that a document with a smaller id also has."""
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = math.isqrt(buckets) if buckets > max_fan_out else 1
+    # Enough buckets for every task to get as many.
+    lines = math.ceil(tasks * max(math.ceil(buckets / tasks), 1) / width)
+
+    def delivered(parcels: DataFrame) -> GroupedData:
+        # Hashing the bucket numbers would give some tasks twice their share.
+        return parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    sent = texts.mapInArrow(partial(_send_windows, window, lines, width), _PARCELS)
+    if width > 1:
+        sent = delivered(sent).applyInArrow(lambda parcels: _pass_along(width, parcels), _PARCELS)
+    return delivered(sent).applyInArrow(_settle_bucket, "doc_id long, hash long")
+
+
+def _with_own_repeats(docs: DataFrame, repeats: DataFrame, window: int, name: str) -> DataFrame:
+    """Add a list of just those of its id's ``repeats`` that a row's own text has."""
+
+    def hash_lists(texts: pa.Array) -> pa.Array:
+        (hashes, _), counts = window_hashes(Words.of(texts), window)
+        return cut_lists(hashes, bounds_of(counts))
+
+    key = unused_name("digest", docs)
+    digest = F.sha2(F.concat_ws(" ", F.col("doc_id").cast("string"), whole_text()), 256)
+    keyed = docs.withColumn(key, F.unhex(digest))
+    each_hash = F.explode_outer(F.array_distinct(text_function(lambda: hash_lists, "array<long>")))
+    windows = keyed.dropDuplicates([key]).select(key, F.col("doc_id").cast("long"), each_hash.alias("hash"))
+    found = lookup_join(windows, stage(repeats.distinct()), ["doc_id", "hash"], "semi")
+    lists = stage(found.groupBy(key).agg(F.collect_list("hash").alias(name)))
+    return lookup_join(keyed, lists, [key]).drop(key)
+
+
+def _first_and_later(hashes: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mark one window per hash in its smallest document, and all windows in larger documents."""
     codes, distinct = factorize(hashes)
     smallest = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(smallest, codes, documents)
-    is_earliest = np.flatnonzero(documents == smallest[codes])
-    places = np.empty(len(distinct), np.int64)
-    places[codes[is_earliest]] = is_earliest
-    return places[codes]
+    later = documents > smallest[codes]
+    earliest, places = np.flatnonzero(~later), np.empty(len(distinct), np.int64)
+    places[codes[earliest]] = earliest
+    first = np.zeros(len(codes), bool)
+    first[places] = True
+    return first, later
 
 
-def _send_windows(window: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_windows(
+    window: int, lines: int, width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        block = block.sort_by("doc_id")
-        (hashes, routes), counts = window_hashes(Words.of(block["text"]), window)
-        documents = np.repeat(block["doc_id"].to_numpy(), counts)
-        earliest = _earliest(hashes, documents)
-        first, later = earliest == np.arange(len(hashes)), documents > documents[earliest]
-        yield _parcels((routes[first] >> 16) % buckets, False, hashes[first], documents[first])
-        # Known repeats only pass through the buckets, so they are spread by document.
-        by_document = (documents[later].view(np.uint64) * np.uint64(_BASES[0]) >> 16).view(np.int64)
-        yield _parcels(by_document % buckets, True, hashes[later], documents[later])
-
-
-def _parcels(buckets: np.ndarray, settled: bool, hashes: np.ndarray, documents: np.ndarray) -> pa.RecordBatch:
+        ids, texts = block.sort_by("doc_id").columns
+        (hashes, routes), counts = window_hashes(Words.of(texts), window)
+        documents = np.repeat(ids.to_numpy(), counts)
+        first, later = _first_and_later(hashes, documents)
+        home = (xxh3_64_intdigest(ids.to_numpy().tobytes()) + int(routes.sum())) % (lines * width)
+        line = (routes[first] >> 16) % lines
+        onward = routes[first].astype(np.uint16) if width > 1 else None
+        yield _parcels(line * width + home % width, False, hashes[first], documents[first], onward)
+        # Known repeats only pass through the buckets, so their rows are dealt out in turn.
+        in_turn = (home + owners(counts)[later]) % (lines * width)
+        yield _parcels(in_turn, True, hashes[later], documents[later])
+
+
+def _pass_along(width: int, parcels: pa.Table) -> pa.Table:
+    """Send the earliest of each window to its place in this bucket's line; known repeats stay."""
+    here, waiting = parcels["bucket"][0].as_py(), parcels.filter(pc.invert(parcels["settled"]))
+    if not len(waiting):
+        return parcels
+    hashes, documents, _ = _opened(waiting)
+    onward = raw_bytes(waiting["onward"].combine_chunks())[0].view(np.uint16).astype(np.int64)
+    order = documents.argsort(kind="stable")
+    hashes, documents, onward = hashes[order], documents[order], onward[order]
+    first, later = _first_and_later(hashes, documents)
+    passed = _parcels(here - here % width + onward[first] % width, False, hashes[first], documents[first])
+    found = _parcels(np.full(later.sum(), here), True, hashes[later], documents[later])
+    known = parcels.filter(parcels["settled"]).cast(passed.schema)
+    return pa.Table.from_batches([passed, found, *known.to_batches()])
+
+
+def _settle_bucket(parcels: pa.Table) -> pa.Table:
+    hashes, documents, settled = _opened(parcels)
+    repeated = settled | _first_and_later(hashes, documents)[1]
+    return pa.table({"doc_id": documents[repeated], "hash": hashes[repeated]})
+
+
+def _parcels(
+    buckets: np.ndarray,
+    settled: bool,
+    hashes: np.ndarray,
+    documents: np.ndarray,
+    onward: np.ndarray | None = None,
+) -> pa.RecordBatch:
     """One row per bucket. Ascending ids are sent as steps, byte plane by plane, which compress well."""
     order = pc.sort_indices(buckets).to_numpy().view(np.int64)
     buckets, documents = buckets[order], documents[order]
     bounds = np.append(np.flatnonzero(np.diff(buckets, prepend=-1)), len(buckets))
     steps = np.diff(documents, prepend=0)
     steps[bounds[:-1]] = documents[bounds[:-1]]
-    as_bytes = steps.view(np.uint8).reshape(-1, 8)
+    as_bytes, binary = steps.view(np.uint8).reshape(-1, 8), pa.binary()
     planes = [as_bytes[begin:end].tobytes("F") for begin, end in zip(bounds, bounds[1:])]
+    places = pa.nulls(len(planes), binary) if onward is None else cut_bytes(onward[order], bounds, binary)
     return pa.record_batch({
         "bucket": buckets[bounds[:-1]].astype(np.int32),
         "settled": np.full(len(planes), settled),
-        "hashes": cut_bytes(hashes[order], bounds, pa.binary()),
-        "documents": pa.array(planes, pa.binary()),
+        "hashes": cut_bytes(hashes[order], bounds, binary),
+        "documents": pa.array(planes, binary),
+        "onward": places,
     })
 
 
-def _unpacked(planes: bytes) -> np.ndarray:
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).ravel("F").view(np.int64).cumsum()
-
-
-def _settle_bucket(parcels: pa.Table) -> pa.Table:
+def _opened(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's hash, its document, and whether it is a known repeat."""
     data, bounds = raw_bytes(parcels["hashes"].combine_chunks())
     hashes = data.view(np.int64)
     documents = np.concatenate(list(map(_unpacked, parcels["documents"].to_numpy())))
-    repeated = np.repeat(parcels["settled"].to_numpy(), np.diff(bounds) // hashes.itemsize)
-    repeated |= documents > documents[_earliest(hashes, documents)]
-    return pa.table({"doc_id": documents[repeated], "hash": hashes[repeated]})
+    return hashes, documents, np.repeat(parcels["settled"].to_numpy(), np.diff(bounds) // hashes.itemsize)
+
+
+def _unpacked(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).ravel("F").view(np.int64).cumsum()
 
 
 def _cut_out(texts: pa.Array, repeated: pa.ListArray, window: int) -> pa.Array:

@@ -86,11 +86,3 @@ def summed(counts: Iterable[pa.Table], max_rows: int = 1_000_000) -> Iterator[pa
 def with_fields(df: DataFrame, result: Column, schema: str) -> DataFrame:
     """Add each field of a struct as a column. Spark still computes the struct only once."""
     return df.withColumns({name: result[name] for name in StructType.fromDDL(schema).names})
-
-
-def unused_name(df: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in df.columns}
-    while name in taken:
-        name += "_"
-    return name

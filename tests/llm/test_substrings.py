@@ -1,14 +1,17 @@
 import random
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tabulab.llm.queries import repeated_passage_removal
 from tabulab.llm.statements import WORDS_LEFT_BY_PASSAGE_REMOVAL
 from tabulab.llm.substrings import remove_repeated_passages
+from tabulab.operators.joins import BROADCAST_SETTING
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
-from tests.support import assert_same_table, stored, table
+from tests.support import assert_same_table, settings, sorted_rows, stored, table
 
 
 def removed_places(rows, doc_id, text, window):
@@ -22,24 +25,51 @@ def removed_places(rows, doc_id, text, window):
     return sorted({start + step for start in starts for step in range(window)})
 
 
-@pytest.mark.parametrize(("window", "partitions"), [(1, 3), (5, 1), (5, 16)])
-def test_against_comparing_all_windows_with_null_and_repeated_ids(spark, many_ranges, window, partitions):
-    chance = random.Random(window)
-    texts = [" ".join(chance.choices("abcA", k=chance.randint(0, 30))) for _ in range(120)] + ODD_TEXTS * 2
-    ids = [None, -(2**63), 2**63 - 1, *range(-30, 30)]
-    rows = [(chance.choice(ids), text) for text in texts]
-    rows += rows[:20]
-    docs = table(spark, "doc_id long, text string", *rows).selectExpr("*", "text AS before")
-    cleaned = remove_repeated_passages(docs.repartition(partitions), window).collect()
-    assert len(cleaned) == len(rows)
+def assert_as_by_comparing_all_windows(spark, rows, window, partitions, **options):
+    docs = table(spark, "doc_id long, text string", *rows).selectExpr("*", "text AS digest", "0 AS _key")
+    cleaned = remove_repeated_passages(docs.repartition(partitions), window, **options).collect()
+    assert Counter((row.doc_id, row.digest) for row in cleaned) == Counter(rows)
     for row in cleaned:
-        words, places = words_of(row.before), removed_places(rows, row.doc_id, row.before, window)
+        words, places = words_of(row.digest), removed_places(rows, row.doc_id, row.digest, window)
         assert [place for start, stop in row.removed for place in range(start, stop)] == places
         assert all(left.stop < right.start for left, right in zip(row.removed, row.removed[1:]))
         assert words_of(row.text) == [word for place, word in enumerate(words) if place not in places]
         assert (row.n_words, row.n_removed) == (len(words), len(places))
 
 
+def random_rows(seed, ids):
+    chance = random.Random(seed)
+    texts = [" ".join(chance.choices("abcA", k=chance.randint(0, 30))) for _ in range(120)] + ODD_TEXTS * 2
+    rows = [(chance.choice([None, -(2**63), 2**63 - 1, *ids]), text) for text in texts]
+    return rows + rows[:20]
+
+
+@pytest.mark.parametrize(("window", "partitions"), [(1, 3), (5, 1), (5, 16)])
+def test_against_comparing_all_windows_with_null_and_repeated_ids(spark, many_ranges, window, partitions):
+    assert_as_by_comparing_all_windows(spark, random_rows(window, range(-30, 30)), window, partitions)
+
+
+@pytest.mark.parametrize("bucket_bytes", [10, 1000])
+def test_windows_that_take_two_shuffles_all_meet(spark, many_ranges, bucket_bytes):
+    rows = random_rows(bucket_bytes, range(-500, 500))
+    assert_as_by_comparing_all_windows(spark, rows, 5, 8, bucket_bytes=bucket_bytes, max_fan_out=2)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1000000"])
+def test_one_id_on_a_third_of_the_rows(spark, broadcast_bytes):
+    rows = random_rows(0, [*range(60), *[30] * 30]) + [(1, "p q r s t u")] + [(30, "o p q r s t")] * 40
+    with settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        assert_as_by_comparing_all_windows(spark, rows, 5, 4)
+
+
+def test_the_rows_of_a_crowded_id_do_not_each_get_all_its_repeats(spark):
+    # With one list for the id, every one of its 20,000 rows would carry 400,000 hashes.
+    words = "transform(sequence(1, 21), place -> concat(id % 20000, '-', place))"
+    docs = spark.range(40_000).selectExpr("least(id, 20000) AS doc_id", f"array_join({words}, ' ') AS text")
+    losses = remove_repeated_passages(docs, window=2).groupBy(F.expr("doc_id = 20000"), "n_removed").count()
+    assert sorted_rows(losses) == [(False, 0, 20_000), (True, 21, 20_000)]
+
+
 def test_the_rest_keeps_its_layout(spark):
     texts = [" é b\tc  é b c\n", "Start:\n é  b\nc  end.\n", "é b c", "last é b c "]
     cleaned = remove_repeated_passages(documents(spark, texts), window=3)
