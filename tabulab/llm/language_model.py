@@ -6,7 +6,7 @@ share among all words that end alike, by its count in the corpus plus one half;
 left for unseen words.
 
 The vocabulary grows with the corpus and stays in Spark. Only its frequent words are broadcast.
-The rare ones are looked up by a join, which therefore has no hot key.
+The rare ones are looked up by a join, which no common word of the training texts enters.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ from tabulab.runtime import stage
 # The end is spelled as a space, which no word holds. It is thus alone among the tokens that end so.
 _END = " "
 _ENDINGS = 256
-_LONGEST_FREQUENT_WORD = 32
+_BYTES_PER_WORD = 32
 _PARTIAL_SCORES = "n_tokens long, n_known long, base_score double, score double, rare array<string>"
 
 
@@ -114,9 +114,9 @@ class LanguageModel:
     ) -> LanguageModel:
         """Count the tokens of every ``text``, and make ``passes`` of Baum-Welch over all of them.
 
-        A word is frequent if it makes up ``1 / max_broadcast_words`` of the tokens or more and has
-        at most 32 bytes. Repeated rows count each time, and a null text adds one end. Without any
-        row, the model knows no token.
+        A word is frequent if it makes up ``1 / max_broadcast_words`` of the tokens or more for every
+        32 bytes it has begun, which bounds both the number and the bytes of such words. Repeated rows
+        count each time, and a null text adds one end. Without any row, the model knows no token.
         """
         if not _ENDINGS <= symbols <= np.iinfo(SYMBOL_TYPE).max + 1:
             raise ValueError("There must be between 256 and 65,536 symbols.")
@@ -128,8 +128,8 @@ class LanguageModel:
             totals[:, ending] = sums
         train_tokens, distinct_tokens = totals.sum(axis=1).tolist()
 
-        frequent = vocabulary.where(F.col("n") >= math.ceil(train_tokens / max_broadcast_words))
-        frequent = frequent.where(F.octet_length("token") <= _LONGEST_FREQUENT_WORD)
+        shares = F.ceil(F.octet_length("token") / _BYTES_PER_WORD)
+        frequent = vocabulary.where(F.col("n") >= shares * math.ceil(train_tokens / max_broadcast_words))
         lexicon = Lexicon.of(frequent.toArrow(), totals[0] + 0.5 * totals[1], symbols)
         encoded = stage(docs.select(text_function(lambda: lexicon.encode, "binary").alias("symbols")))
         chain = HiddenMarkov.fit(encoded, lexicon.masses / lexicon.masses.sum(), states, passes)

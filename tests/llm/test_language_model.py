@@ -95,3 +95,11 @@ def test_the_model_beats_the_counts_on_held_out_texts(spark, small):
     assert_same_table(scored.drop_columns("score"), stated(docs))
     held_out = scored.to_pandas().query("held_out")
     assert (held_out.score > held_out.base_score).mean() > 0.9
+
+
+def test_a_long_word_is_broadcast_only_if_it_is_common_for_its_size(spark):
+    common, scarce = "c" * 200, "s" * 200
+    docs = documents(spark, [f"{common} ta"] * 40 + [f"{scarce} ro"] * 6)
+    model = LanguageModel.fit(docs, passes=1, max_broadcast_words=30)
+    assert set(model.lexicon.tokens.to_pylist()) == {" ", common, "ta", "ro"}
+    assert by_id(model.score(docs), "n_known") == [3] * 46
