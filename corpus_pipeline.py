@@ -22,6 +22,11 @@ from tabulab.runtime import build_session, scratch_folder
 from tabulab.sources.files import write_table
 
 MIN_LANGUAGE_SCORE = 0.65
+# Should a repeated task send other rows than its lost attempt did, Spark repeats all their readers too.
+CHECKED_RETRIES = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -88,7 +93,7 @@ def main() -> None:
     parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
     parser.add_argument("output", help="the folder to write to")
     options = parser.parse_args()
-    pieces = run(build_session("corpus-pipeline"), options.tables)
+    pieces = run(build_session("corpus-pipeline", CHECKED_RETRIES), options.tables)
     write_table(assemble(pieces), options.output, "sequences")
     write_table(pieces.drop("ids"), options.output, "pieces")
 

@@ -20,9 +20,16 @@ def load_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def for_every_core(stored: DataFrame) -> DataFrame:
-    """Deal out a stored table that has fewer partitions than there are cores; leave any other alone."""
+    """Deal out stored documents that have fewer partitions than there are cores; leave others alone.
+
+    Shuffled rows arrive in any order. They are sorted, so that a task that is repeated after the loss
+    of an executor forms the same blocks of texts as before.
+    """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if partition_count(stored) < cores else stored
+    if partition_count(stored) >= cores:
+        return stored
+    order = [name for name in ("doc_id", "text") if name in stored.columns]
+    return stored.repartition(cores).sortWithinPartitions(*order)
 
 
 def in_fold(fold: int, folds: int) -> Column:
