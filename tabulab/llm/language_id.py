@@ -4,13 +4,18 @@ Each language has a tree of byte contexts with the counts of the bytes that foll
 coded in its longest context; where that never saw it, an escape is coded and the next shorter
 context is tried, without the bytes already ruled out (method C with exclusion, Moffat 1990). The
 counts stay frozen while a text is coded, and the language with the shortest code wins.
+
+Every n-gram of the training texts counts. Trees that are small enough are broadcast whole. Of larger
+ones only the commonest contexts are; the others stay in Spark and are looked up by a join.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +23,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulab.llm.arrays import Memo, raw_bytes, run_sums, struct_of
+from tabulab.llm.arrays import Memo, bounds_of, cut_lists, factorize, owners, raw_bytes, run_sums, struct_of
 from tabulab.llm.tasks import summed, text_blocks, text_function, whole_text, with_fields
 from tabulab.runtime import stage
-from tabulab.sources.files import literal_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
 _PREDICTION = "lang_pred string, score double, bits double"
+_PARTIAL_CODE = (
+    "n_bytes long, has_letter boolean, bits array<double>, rare array<struct<window: long, n: long>>"
+)
 # Every byte becomes a 64-bit key, so these blocks are smaller than usual.
 _BLOCK_BYTES = 2**20
 # A byte string's key is a 1 followed by its bytes; this is the key of the empty one.
 _ROOT = 1
+# About how many n-grams and code lengths a task holds at once while it codes rare windows.
+_SHARD_ENTRIES = 2**20
 
 
 @dataclass(frozen=True)
@@ -76,12 +85,18 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The context trees of some languages, in alphabetical order, and their training bytes."""
+    """The context trees of some languages, in alphabetical order, and their training bytes.
+
+    ``grams`` has the count ``n`` of every ``gram`` of every ``lang``, with its ``context``. The
+    ``trees`` hold a context either with all its counts in all languages, or not at all.
+    """
 
     order: int
     languages: tuple[str, ...]
     sizes: tuple[int, ...]
     trees: tuple[ContextTree, ...]
+    grams: DataFrame
+    distinct_grams: int
 
     @classmethod
     def fit(
@@ -89,9 +104,9 @@ class LanguageIdentifier:
     ) -> LanguageIdentifier:
         """Count contexts of up to ``order`` bytes in every ``text`` that has a ``lang``.
 
-        A tree keeps the n-grams that occur at ``min_share`` of its language's positions or more,
-        which are at most ``(order + 1) / min_share``; escapes code the rest. With many languages
-        the share is raised so that all trees, which are broadcast, cannot exceed ``max_grams``.
+        The trees, which are broadcast, have room for ``1 / min_share`` n-grams per language. With
+        many languages the share is raised so that all trees stay within ``max_grams``. Both only
+        decide how much is left to a join, and neither changes a code length.
         Repeated rows count each time. Rows with a null ``lang`` or without text teach nothing.
         """
         if not 0 <= order <= 6:
@@ -100,19 +115,18 @@ class LanguageIdentifier:
         windows = labelled.mapInArrow(partial(_count_windows, order), "lang string, gram long, n long")
         suffixes = ", ".join(f"gram % {256**n}L + {256**n}L" for n in range(1, order + 2))
         shorter = _totals(windows).withColumn("gram", F.expr(f"explode(array({suffixes}))"))
-        grams = stage(_totals(shorter))
+        grams = stage(_totals(shorter)).withColumn("context", F.shiftright("gram", 8))
 
-        single_bytes = grams.where(F.shiftright("gram", 8) == _ROOT).groupBy("lang").sum("n")
+        single_bytes = grams.where(F.col("context") == _ROOT).groupBy("lang").sum("n")
         sizes = dict(sorted(single_bytes.take(MAX_LANGUAGES + 1)))
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"The column lang has over {MAX_LANGUAGES} distinct values.")
-        by_language = literal_table(docs.sparkSession, sizes.items(), "lang string, size long")
         share = max(min_share, len(sizes) * (order + 1) / max_grams)
-        frequent = grams.join(F.broadcast(by_language), "lang").where(f"n >= size * {share!r}")
-        kept = frequent.select("lang", "gram", "n").toArrow().sort_by("gram")
-        tables = (kept.filter(pc.field("lang") == language) for language in sizes)
-        trees = (ContextTree.of(own["gram"].to_numpy(), own["n"].to_numpy()) for own in tables)
-        return cls(order, tuple(sizes), tuple(sizes.values()), tuple(trees))
+        languages, distinct_grams = tuple(sizes), grams.count()
+        fits = distinct_grams * share <= len(sizes)
+        frequent = grams if fits else _in_commonest_contexts(grams, len(sizes) / share)
+        trees = _trees(languages, frequent.select("lang", "gram", "n").toArrow())
+        return cls(order, languages, tuple(sizes.values()), tuple(trees), grams, distinct_grams)
 
     def transform(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its posterior probability ``score``, and the code length ``bits``.
@@ -123,43 +137,155 @@ class LanguageIdentifier:
         A text that is null or has no letter gets ``und``, score 0 and null bits, as does every text
         if no language was learned.
         """
-        predictor = partial(_Predictor, self.order, self.languages, self.sizes, self.trees)
-        return with_fields(docs, text_function(predictor, _PREDICTION, "text", _BLOCK_BYTES), _PREDICTION)
+        if sum(len(tree.grams) for tree in self.trees) == self.distinct_grams:
+            predictor = partial(_Predictor, self.order, self.languages, self.sizes, self.trees)
+            return with_fields(docs, text_function(predictor, _PREDICTION, "text", _BLOCK_BYTES), _PREDICTION)
+        # A text finds its prediction by its digest, so no id is needed and no text is staged.
+        digest = F.unhex(F.sha2(whole_text(), 256))
+        predicted = stage(self._predictions(docs.select(digest.alias("digest"), "text")))
+        joined = docs.join(predicted, digest == predicted["digest"], "left")
+        added = with_fields(joined, predicted["prediction"], _PREDICTION)
+        return added.drop(predicted["digest"], predicted["prediction"])
+
+    def _predictions(self, texts: DataFrame) -> DataFrame:
+        """The ``prediction`` for each ``digest``: the trees code what they can, and a join the rest."""
+        order, languages, sizes, trees = self.order, self.languages, self.sizes, self.trees
+        code = text_function(lambda: _Coder(order, trees).partial_codes, _PARTIAL_CODE, "text", _BLOCK_BYTES)
+        coded = stage(with_fields(texts, code, _PARTIAL_CODE).drop("text").dropDuplicates(["digest"]))
+        rare = coded.select("digest", F.inline("rare"))
+        sums = (F.sum(F.col("n") * F.col("bits")[place]) for place in range(len(languages)))
+        looked_up = rare.join(self._window_bits(rare), "window")
+        rest = looked_up.groupBy("digest").agg(F.array(*sums).alias("rest"))
+
+        @F.arrow_udf(_PREDICTION)
+        def predict(bits: pa.Array, n_bytes: pa.Array, has_letter: pa.Array) -> pa.Array:
+            by_language = bits.flatten().to_numpy().reshape(-1, len(languages)).T
+            return _predict(languages, sizes, by_language, n_bytes.to_numpy(), has_letter)
+
+        bits = F.expr("if(rest IS NULL, bits, zip_with(bits, rest, (own, other) -> own + other))")
+        prediction = predict(bits, "n_bytes", "has_letter").alias("prediction")
+        return coded.drop("rare").join(rest, "digest", "left").select("digest", prediction)
+
+    def _window_bits(self, rare: DataFrame) -> DataFrame:
+        """Each distinct ``window`` with its ``bits`` in every language, from the counts in Spark.
+
+        Windows are dealt into shards, and each shard fetches the contexts that its windows pass through.
+        Those that differ only in their first and last byte, 65,536 at most, share most and stay together.
+        """
+        windows = stage(rare.select("window").distinct())
+        shards = math.ceil((self.distinct_grams + windows.count() * len(self.languages)) / _SHARD_ENTRIES)
+        contexts = [F.shiftright("window", 8) % 256**n + 256**n for n in range(self.order + 1)]
+        shard = F.pmod(F.xxhash64(contexts[max(self.order - 1, 0)]), F.lit(shards))
+        asked = windows.select(shard.alias("shard"), F.explode(F.array(*contexts)).alias("context"))
+        fetched = asked.distinct().join(self.grams, "context").select("shard", "lang", "gram", "n")
+        both = windows.withColumn("shard", shard).groupBy("shard").cogroup(fetched.groupBy("shard"))
+        order, languages = self.order, self.languages
 
+        def code(own: pa.Table, grams: pa.Table) -> pa.Table:
+            keys = own["window"].to_numpy()
+            bits = np.array([tree.code_lengths(keys, order) for tree in _trees(languages, grams)])
+            return pa.table({"window": keys, "bits": _columns_as_lists(bits)})
 
-class _Predictor:
+        return stage(both.applyInArrow(code, "window long, bits array<double>"))
+
+
+class _Coder:
     """Codes blocks of texts in every language, and remembers the cost of the windows it has met."""
 
-    def __init__(
-        self, order: int, languages: Sequence[str], sizes: Sequence[int], trees: Sequence[ContextTree]
-    ):
+    def __init__(self, order: int, trees: Sequence[ContextTree]):
         def window_bits(windows: pa.Array) -> pa.Array:
             bits = [tree.code_lengths(windows.to_numpy(), order) for tree in trees]
-            return pa.StructArray.from_arrays(bits, languages)
+            return pa.StructArray.from_arrays(bits, [str(place) for place in range(len(trees))])
 
-        self._order, self._languages, self._prior_bits = order, languages, -np.log2(sizes)
+        self._order, self._trees = order, trees
         self._window_bits = Memo(window_bits, max_bytes=16 * 2**20)
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        if not self._languages:
-            return pa.array([{"lang_pred": UNDETERMINED, "score": 0.0, "bits": None}] * len(texts))
-        windows, bounds = _windows(texts, self._order)
+    @cached_property
+    def _contexts(self) -> np.ndarray:
+        return np.unique(np.concatenate([tree.contexts for tree in self._trees]))
+
+    def bits(self, windows: pa.Array, bounds: np.ndarray) -> np.ndarray:
+        """The code length of each run of windows, in one row per language."""
         coded = self._window_bits(windows)
         codes = coded.indices.to_numpy().astype(np.intp)
-        bits = np.array([run_sums(own.to_numpy()[codes], bounds) for own in coded.dictionary.flatten()])
-        with_prior = bits + self._prior_bits[:, None]
-        best = with_prior.argmin(axis=0)
-        posterior = 1 / np.exp2(with_prior.min(axis=0) - with_prior).sum(axis=0)
-        best_bits = bits[best, np.arange(len(texts))]
-        posterior[best_bits >= 8 * np.diff(bounds)] = 0
-        has_letter = pc.match_substring_regex(texts, r"\p{L}")
+        return np.array([run_sums(own.to_numpy()[codes], bounds) for own in coded.dictionary.flatten()])
+
+    def partial_codes(self, texts: pa.Array) -> pa.Array:
+        """Each text's bits in the contexts that the trees hold, and its other windows with their counts."""
+        windows, bounds = _windows(texts, self._order)
+        codes, distinct = factorize(windows)
+        held = _find(self._contexts, _suffix(distinct.to_numpy() >> 8, self._order))[0][codes]
+        held_counts = run_sums(held, bounds)
+        pairs = owners(np.diff(bounds) - held_counts) << 32 | codes[~held]
+        pairs, counts = np.unique(pairs, return_counts=True)
+        rare = struct_of(window=distinct.take(pairs & 2**32 - 1), n=counts)
         return struct_of(
-            lang_pred=pc.if_else(has_letter, pa.array(self._languages).take(best), UNDETERMINED),
-            score=pc.if_else(has_letter, posterior, 0.0),
-            bits=pc.if_else(has_letter, best_bits, None),
+            n_bytes=np.diff(bounds),
+            has_letter=_has_letter(texts),
+            bits=_columns_as_lists(self.bits(windows.filter(held), bounds_of(held_counts))),
+            rare=cut_lists(rare, np.searchsorted(pairs >> 32, np.arange(len(bounds)))),
         )
 
 
+class _Predictor:
+    """Predicts the language of blocks of texts from whole trees."""
+
+    def __init__(
+        self, order: int, languages: Sequence[str], sizes: Sequence[int], trees: Sequence[ContextTree]
+    ):
+        self._order, self._languages, self._sizes = order, languages, sizes
+        self._coder = _Coder(order, trees)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        if not self._languages:
+            return pa.array([{"lang_pred": UNDETERMINED, "score": 0.0, "bits": None}] * len(texts))
+        windows, bounds = _windows(texts, self._order)
+        bits = self._coder.bits(windows, bounds)
+        return _predict(self._languages, self._sizes, bits, np.diff(bounds), _has_letter(texts))
+
+
+def _predict(
+    languages: Sequence[str],
+    sizes: Sequence[int],
+    bits: np.ndarray,
+    n_bytes: np.ndarray,
+    has_letter: pa.Array,
+) -> pa.Array:
+    with_prior = bits - np.log2(sizes)[:, None]
+    best = with_prior.argmin(axis=0)
+    posterior = 1 / np.exp2(with_prior.min(axis=0) - with_prior).sum(axis=0)
+    best_bits = bits[best, np.arange(len(n_bytes))]
+    posterior[best_bits >= 8 * n_bytes] = 0
+    return struct_of(
+        lang_pred=pc.if_else(has_letter, pa.array(languages).take(best), UNDETERMINED),
+        score=pc.if_else(has_letter, posterior, 0.0),
+        bits=pc.if_else(has_letter, best_bits, None),
+    )
+
+
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\p{L}")
+
+
+def _columns_as_lists(matrix: np.ndarray) -> pa.Array:
+    return cut_lists(matrix.T.ravel(), np.arange(matrix.shape[1] + 1) * len(matrix))
+
+
+def _trees(languages: Sequence[str], grams: pa.Table) -> Iterator[ContextTree]:
+    for language in languages:
+        own = grams.filter(pc.equal(grams["lang"], language)).sort_by("gram")
+        yield ContextTree.of(own["gram"].to_numpy(), own["n"].to_numpy())
+
+
+def _in_commonest_contexts(grams: DataFrame, room: float) -> DataFrame:
+    """All n-grams of the commonest contexts, ``room`` at most. A context's suffix is never the rarer."""
+    level = F.floor(16 * F.log2(F.sum("n"))).alias("level")
+    contexts = stage(grams.groupBy("context").agg(level, F.count("*").alias("width")))
+    widths = dict(sorted(contexts.groupBy("level").sum("width").collect(), reverse=True))
+    fitting = [level for level, total in zip(widths, accumulate(widths.values())) if total <= room]
+    return grams.join(contexts.where(F.col("level").isin(fitting)), "context", "semi")
+
+
 def _windows(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
     """Each byte with the ``order`` bytes before it, as one number, and the bounds of the texts.
 

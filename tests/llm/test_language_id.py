@@ -52,6 +52,27 @@ def test_code_lengths_are_exact(spark, order):
     assert by_id(predicted, "lang_pred")[:2] == ["aa", "bb"]
 
 
+@pytest.mark.parametrize(("order", "min_share"), [(0, 0.5), (2, 0.005), (4, 0.001), (6, 0.02)])
+def test_code_lengths_are_exact_however_little_is_broadcast(spark, monkeypatch, order, min_share):
+    monkeypatch.setattr("tabulab.llm.language_id._SHARD_ENTRIES", 500, raising=False)
+    texts = [prose(3, 40), "Züschta é", "T", *ODD_TEXTS[5:]]
+    predicted = fitted(spark, order=order, min_share=min_share).transform(documents(spark, texts))
+    rows = by_id(predicted, "lang_pred", "score", "bits")
+    for text, (language, _, bits) in zip(texts, rows, strict=True):
+        assert bits == approx(code_length([own for name, own in TRAINING if name == language], text, order))
+    whole = by_id(fitted(spark, order=order).transform(documents(spark, texts)), "lang_pred", "score", "bits")
+    assert rows == [approx(row) for row in whole]
+
+
+@pytest.mark.parametrize("texts", [[], [None], [None, "", "12 !?", "Züschta é", "Züschta é", "Taro"]])
+def test_the_join_keeps_every_row_and_column(spark, no_broadcast, texts):
+    rows = [(place, text, "own", "own", "replaced") for place, text in enumerate(texts)] * 2
+    docs = table(spark, "doc_id long, text string, digest string, prediction string, score string", *rows)
+    joined, whole = fitted(spark, max_grams=5000).transform(docs), fitted(spark).transform(docs)
+    assert joined.dtypes == whole.dtypes
+    assert by_id(joined, *whole.columns) == [approx(row) for row in by_id(whole, *whole.columns)]
+
+
 def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark):
     for tree in fitted(spark, order=2, min_share=0.02).trees:
         assert len(tree.grams) <= 3 / 0.02

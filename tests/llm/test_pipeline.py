@@ -102,3 +102,12 @@ def test_an_unlabelled_text_stays_only_if_its_language_is_known(spark):
     rows = [(0, prose(1, 400), "aa"), (1, prose(2, 80), None), (2, foreign, None)]
     docs = table(spark, "doc_id long, text string, lang string", *rows)
     assert by_id(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [0, 1]
+
+
+def test_a_text_of_rare_words_stays_as_its_language_grows(spark):
+    # The words are made up for the test. Among 500 copies, the first text's are under one in a million.
+    for copies in (1, 500):
+        rows = [(0, "Fjög wyx", "aa"), *((key + 1, prose(1, 400), "aa") for key in range(copies))]
+        docs = table(spark, "doc_id long, text string, lang string", *rows)
+        kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+        assert by_id(kept, "doc_id") == list(range(copies + 1))
