@@ -13,9 +13,9 @@ from pytest import approx
 import tabulab
 from tabulab.plans import checking_sql
 from tabulab.sources.files import literal_table, load_table, table_path, write_csv
-from tabulab.sources.schemas import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
+NO_SUCCESS_FILES = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @contextmanager
@@ -68,8 +68,8 @@ def to_pandas(df, *order):
 def run_sql(folder, sql):
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(folder, name)}'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(sql))
 
 
