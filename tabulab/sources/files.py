@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabulab.runtime import concurrently, scratch_folder
-from tabulab.sources.schemas import SCHEMAS
+from tabulab.sources.schemas import FREE_TEXT_TABLES, SCHEMAS
 
 # RFC 4180: a header, doubled quotes, and spaces that belong to the value.
 CSV_DIALECT = {
@@ -25,9 +27,11 @@ CSV_DIALECT = {
 }
 
 # A file whose values span lines must be read by one task, so written files stay moderate in size.
-# Set to true or false, this saves the scan that finds out whether an input has such values.
-MULTILINE_SETTING = "spark.tabulab.csvMultiLine"
 _CSV_ROWS_PER_FILE = 2_000_000
+# Set to true or false, this decides for every input whether its values may span lines.
+MULTILINE_SETTING = "spark.tabulab.csvMultiLine"
+# A version is complete once it has the first of these files. Older ones have only Hadoop's optional one.
+_COMMIT_MARKERS = ("_COMMITTED", "_SUCCESS")
 
 
 def table_path(folder: str, table: str) -> str:
@@ -48,7 +52,9 @@ def is_parquet(path: str) -> bool:
 def read_input(spark: SparkSession, path: str, table: str, schema: str | None = None) -> DataFrame:
     """A table in its declared or the given schema: Parquet if the path says so, else headed CSV."""
     schema = schema or SCHEMAS[table]
-    return spark.read.schema(schema).parquet(path) if is_parquet(path) else read_csv(spark, path, schema)
+    if is_parquet(path):
+        return spark.read.schema(schema).parquet(path)
+    return read_csv(spark, path, schema, free_text=table in FREE_TEXT_TABLES)
 
 
 def read_for_reuse(spark: SparkSession, path: str, table: str, schema: str | None = None) -> DataFrame:
@@ -61,14 +67,19 @@ def read_for_reuse(spark: SparkSession, path: str, table: str, schema: str | Non
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    free_text: bool = False,
+    **options: str,
 ) -> DataFrame:
     """A headed CSV file or folder. Blank fields are null; types are inferred without a schema.
 
     A header that disagrees with the schema is an error, and so is a line with a wrong number of
-    fields or a value that does not parse. Files are split between tasks unless a value spans lines.
+    fields or a value that does not parse. Every line is a row, so a stray quote spoils only its own
+    line, and files are split between tasks. Only ``free_text`` is searched for values that span lines.
     """
-    multi_line = spark.conf.get(MULTILINE_SETTING, None) or _has_line_breaks(spark, path)
+    multi_line = spark.conf.get(MULTILINE_SETTING, None) or (free_text and _has_line_breaks(spark, path))
     reader = spark.read.options(**csv_read_options(multi_line) | options)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
@@ -89,7 +100,8 @@ def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     path = _claim(df.sparkSession, folder, name)
     writer = df.write.options(**CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
     writer.mode("overwrite").csv(path)
-    return read_csv(df.sparkSession, path, df.schema.toNullable())
+    reader = df.sparkSession.read.options(**csv_read_options("string" in dict(df.dtypes).values()))
+    return reader.csv(literal_path(path), schema=df.schema.toNullable())
 
 
 def write_table(
@@ -101,7 +113,12 @@ def write_table(
         # Rebalancing gives each partition few files, and still splits one that is very large.
         writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that ``write_table`` wrote, in this session or an earlier one."""
+    return spark.read.parquet(literal_path(f"{folder}/{name}"))
 
 
 def stage_columns(df: DataFrame) -> DataFrame:
@@ -110,19 +127,31 @@ def stage_columns(df: DataFrame) -> DataFrame:
     df.write.parquet(folder)
     files, path = _file_system(df.sparkSession, folder)
     files.deleteOnExit(path)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(folder))
 
 
 def write_version(df: DataFrame, folder: str, name: str, version: int) -> None:
     """Add a whole new version of a table. Until it is complete, readers get the one before."""
-    df.write.parquet(f"{folder}/{name}/{version:012d}-{uuid.uuid4().hex}")
+    path = f"{folder}/{name}/{version:012d}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    files, marker = _file_system(df.sparkSession, f"{path}/{_COMMIT_MARKERS[0]}")
+    files.createNewFile(marker)
 
 
 def read_latest(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """The newest complete version of a table, if there is any."""
-    files, pattern = _file_system(spark, f"{folder}/{name}/*/_SUCCESS")
-    in_order = files.globStatus(pattern)
-    return spark.read.parquet(in_order[-1].getPath().getParent().toString()) if in_order else None
+    files, pattern = _file_system(spark, literal_path(f"{folder}/{name}") + "/*")
+    in_order = files.globStatus(pattern) or []
+    for place in reversed(range(len(in_order))):
+        path = in_order[place].getPath()
+        if any(files.exists(path.suffix(f"/{marker}")) for marker in _COMMIT_MARKERS):
+            return spark.read.parquet(literal_path(path.toString()))
+    return None
+
+
+def literal_path(path: str) -> str:
+    """Escape a path for Spark's readers, which would take a name such as ``run[1]`` for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -150,9 +179,13 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 
 def _has_line_breaks(spark: SparkSession, path: str) -> bool:
-    """A value that spans lines leaves its first line with an odd number of quotes."""
+    """A value that spans lines leaves its first and its last line with an odd number of quotes.
+
+    If such lines do not pair up in some file, a quote is never closed, and would swallow the rest.
+    """
     quotes = "octet_length(value) - octet_length(replace(value, '\"'))"
-    return not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
+    uneven = spark.read.text(path).where(f"({quotes}) % 2 = 1").groupBy("_metadata.file_path").count()
+    return bool(uneven.select(F.bool_and(F.col("count") % 2 == 0)).first()[0])
 
 
 def _claim(spark: SparkSession, folder: str, name: str) -> str:

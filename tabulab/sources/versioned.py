@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulab.runtime import stage
-from tabulab.sources.files import is_folder, literal_table, read_latest, write_version
+from tabulab.sources.files import is_folder, literal_path, literal_table, read_latest, write_version
 
 _LINE_SCHEMA = "version int, delivery string, folder string, partitions array<string>"
 
@@ -65,14 +65,14 @@ class VersionedTable:
             return newest
         # Tables from before there were manifests have the same lines in a log of one file each.
         if is_folder(self.spark, f"{self.path}/log"):
-            return self.spark.read.schema(_LINE_SCHEMA).parquet(f"{self.path}/log")
+            return self.spark.read.schema(_LINE_SCHEMA).parquet(literal_path(f"{self.path}/log"))
         return literal_table(self.spark, [], _LINE_SCHEMA)
 
     def _current(self, manifest: DataFrame, only: Collection[str] | None = None) -> DataFrame:
         live = sorted(manifest.where("size(partitions) > 0").collect(), key=lambda entry: entry.version)
         newest = {part: entry.folder for entry in live for part in entry.partitions}
         paths = [
-            f"{self.path}/{folder}/part={part}"
+            literal_path(f"{self.path}/{folder}/part={part}")
             for part, folder in newest.items()
             if only is None or part in only
         ]

@@ -12,6 +12,7 @@ from tabulab.sources.files import (
     csv_read_options,
     is_folder,
     is_parquet,
+    literal_path,
     read_latest,
     write_version,
 )
@@ -54,6 +55,9 @@ def keep_current(totals: DataFrame, output: str, name: str, every: str | None =
 
 def append_rows(rows: DataFrame, output: str, name: str, every: str | None = None) -> DataFrame:
     """Like ``keep_current``, but each row is appended to the table exactly once."""
+    # Spark would read such a folder without its log of committed files, and so count retried rows twice.
+    if literal_path(output) != output:
+        raise ValueError(f"The output folder {output} must not have any of the characters []{{}}*?\\.")
     writer = rows.writeStream.format("parquet").option("path", f"{output}/{name}")
     _run(writer, output, name, every)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")

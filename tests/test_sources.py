@@ -12,7 +12,7 @@ from tabulab.plans.sales.upsert import merge_delivery, monthly_totals_table
 from tabulab.sources import versioned
 from tabulab.sources.files import read_csv, read_for_reuse, write_csv, write_table
 from tabulab.sources.schemas import SCHEMAS
-from tests.support import INF, settings, sorted_rows, table
+from tests.support import INF, NO_SUCCESS_FILES, settings, sorted_rows, table
 
 
 def sales(spark, *days):
@@ -69,11 +69,35 @@ def test_a_malformed_line_is_an_error_and_not_a_missing_value(spark, tmp_path, l
 def test_a_file_is_split_between_tasks_unless_a_value_spans_lines(spark, tmp_path, last, splits):
     (tmp_path / "in.csv").write_text("a,b\n" + "1,x\n" * 5000 + f'2,"{last}"\n')
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        rows = read_csv(spark, str(tmp_path), "a int, b string")
+        rows = read_csv(spark, str(tmp_path), "a int, b string", free_text=True)
         assert (rows.rdd.getNumPartitions() > 1) == splits
         assert sorted_rows(rows) == [(1, "x")] * 5000 + [(2, last.replace('""', '"'))]
 
 
+@pytest.mark.parametrize("free_text", [False, True])
+def test_a_quote_that_is_never_closed_swallows_no_other_row(spark, tmp_path, free_text):
+    (tmp_path / "in.csv").write_text('a,b\n1,x\n2,"open\n3,y\n')
+    assert sorted_rows(read_csv(spark, str(tmp_path), "a int, b string", free_text)) == [
+        (1, "x"), (2, "open"), (3, "y"),
+    ]
+
+
+@pytest.mark.parametrize("spoiled", [{9}, {9, 700}])
+def test_each_stray_quote_costs_the_ingest_one_row(spark, tmp_path, spoiled):
+    # Made-up sales, with a quote deliberately put before some lines.
+    lines = ['"' * (place in spoiled) + "02.01.2013,0,1,1,5,1" for place in range(1000)]
+    files = {
+        "sales": ["sale_date,date_block_num,shop_id,item_id,item_price,item_cnt_day", *lines],
+        "products": ["item_id,item_name,item_category_id", '1,"two', 'lines",'],
+        "shops": ["shop_id,shop_name", "1,Corner"],
+    }
+    for name, own in files.items():
+        (tmp_path / name).write_text("\n".join(own))
+    summary = ingest.run(spark, *(str(tmp_path / name) for name in [*files, "out"]))
+    counts = {row.outcome: row.row_count for row in summary.collect()}
+    assert counts == {"accepted": 1000 - len(spoiled), "bad_date": len(spoiled)}
+
+
 def test_ingest_sets_each_bad_row_aside_with_its_first_fault(spark, tmp_path):
     # Made-up sales, most of them deliberately broken.
     files = {
@@ -123,6 +147,21 @@ def test_a_delivery_rewrites_only_its_months_and_counts_once(spark, tmp_path):
     assert "2013-01-01" in untouched
 
 
+@pytest.mark.parametrize("name", ["plain", "run[1]"])
+def test_merges_are_found_in_any_folder_and_without_hadoops_marker(spark, tmp_path, name):
+    totals, delivery = monthly_totals_table(spark, str(tmp_path / name)), sales(spark, ("1.1.2013", 0))
+    with settings(spark, NO_SUCCESS_FILES):
+        assert [merge_delivery(totals, key, delivery) for key in "aba"] == [True, True, False]
+    assert not list(tmp_path.rglob("_SUCCESS"))
+    assert [row.row_count for row in totals.read().collect()] == [2]
+
+
+def test_a_folder_name_is_not_a_pattern(spark, tmp_path):
+    for write in (write_csv, write_table):
+        write(spark.range(5), str(tmp_path / "run1"), "out")
+        assert sorted_rows(write(spark.range(1), str(tmp_path / "run[1]"), "out")) == [(0,)]
+
+
 def test_a_merge_that_stops_before_its_manifest_is_invisible(spark, tmp_path, monkeypatch):
     totals, delivery = monthly_totals_table(spark, str(tmp_path)), sales(spark, ("1.1.2013", 0))
     merge_delivery(totals, "first", delivery)

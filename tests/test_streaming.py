@@ -17,7 +17,15 @@ from tabulab.streaming.monitors import (
     stream_category_month_units,
 )
 from tabulab.streaming.scoring import score_arrivals, stream_survival_scoring, train_scorer
-from tests.support import assert_same_table, exported, run_sql, stated_result, to_pandas
+from tests.support import (
+    NO_SUCCESS_FILES,
+    assert_same_table,
+    exported,
+    run_sql,
+    settings,
+    stated_result,
+    to_pandas,
+)
 
 
 def deliveries(folder, name, tmp_path, parts=3):
@@ -40,6 +48,20 @@ def test_repeats_across_restarts_count_once(spark, odd, tmp_path):
     assert_same_table(result, run_sql(odd, checking_sql()["stream_arm_retention"]))
 
 
+@pytest.mark.parametrize("name", ["plain", "run[1]"])
+def test_a_monitor_finds_its_result_in_any_folder_and_without_hadoops_marker(spark, tiny, tmp_path, name):
+    with settings(spark, NO_SUCCESS_FILES):
+        result = monitor_arms(spark, table_path(tiny, "players"), str(tmp_path / name)).toArrow()
+    assert not list(tmp_path.rglob("_SUCCESS"))
+    assert_same_table(result, run_sql(tiny, checking_sql()["stream_arm_retention"]))
+
+
+def test_rows_are_not_appended_to_a_folder_that_reads_as_a_pattern(spark, tiny, tmp_path):
+    players = files.read_stream(spark, table_path(tiny, "players"), "players")
+    with pytest.raises(ValueError, match="must not have"):
+        files.append_rows(players, str(tmp_path / "run[1]"), "players")
+
+
 def test_a_batch_that_fails_after_writing_is_not_counted_twice(
     spark, odd, tmp_path, monkeypatch, no_broadcast
 ):
