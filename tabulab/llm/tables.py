@@ -1,4 +1,4 @@
-"""The corpus tables of a folder: ``documents``, their ``labels``, and ``embeddings``."""
+"""The corpus tables of a folder: ``documents``, their ``labels``, ``benchmark`` and ``embeddings``."""
 
 from __future__ import annotations
 

@@ -16,6 +16,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names of result columns and of working columns.
 CLASHING = (
     "score", "Digest", "hashes", "row", "root", "n_words", "fingerprint", "document", "held_out", "a.b",
+    "secrets", "span", "weight", "rank", "leaf", "address", "position",
 )
 QUERIES = [
     queries.document_languages,
@@ -27,6 +28,9 @@ QUERIES = [
     queries.repeated_passage_removal,
     queries.quality_scores,
     queries.byte_bpe_round_trip,
+    queries.secret_spans,
+    queries.importance_draw,
+    queries.inclusion_proofs,
 ]
 
 
@@ -34,6 +38,7 @@ def write_corpus(spark, folder, rows, labels):
     docs = table(spark, DOCUMENTS, *rows).select("*", *(F.lit("extra").alias(name) for name in CLASHING))
     docs.write.parquet(str(folder / "documents.parquet"))
     table(spark, "doc_id long, quality int", *labels).write.parquet(str(folder / "labels.parquet"))
+    docs.select("text").limit(3).write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 
@@ -52,7 +57,7 @@ def test_every_row_of_an_awkward_table_has_a_result(spark, awkward, query):
     result = query(spark, awkward).toArrow()
     ids = [row["doc_id"] for row in result.to_pylist() if not row.get("piece")]
     assert Counter(ids) == Counter(load(spark, awkward, "documents").toArrow()["doc_id"].to_pylist())
-    nullable = {"doc_id", "component_id", "bits"}
+    nullable = {"doc_id", "component_id", "bits", "rank"}
     assert [name for name in result.column_names if result[name].null_count and name not in nullable] == []
 
 
