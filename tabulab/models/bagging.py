@@ -1,9 +1,12 @@
-"""Unpruned random forests that are too large for one machine, after PLANET (Panda et al. 2009).
+"""Growing unpruned random forests that are too large for one machine, after PLANET (Panda et al. 2009).
 
-A full tree on a noisy target has about one leaf per row, and MLlib would gather all of them in one
-place. Here only the tops of the trees are gathered; they grow from histograms summed over all
-tasks. Below them, Spark groups the rows by node, each small node is finished where its rows meet,
-and those branches stay in a table. Either way, a split is chosen from all of its node's rows.
+A full tree on a noisy target has about one leaf per row, so its nodes must not be gathered. Here every
+split is the exact best over all of its node's rows, and each level of all trees takes one pass at most:
+
+1. The crown, a bounded number of top nodes, grows from tallies of the rows where they lie.
+2. The rows are then sent to the nodes that they have reached. A node that is still large is split
+   from the tallies of its parcels, which move on to its children.
+3. Any other node is finished by one task.
 """
 
 from __future__ import annotations
@@ -16,107 +19,157 @@ from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulab.models.binned_trees import (
-    Binning,
-    Visits,
-    descend,
-    matrices,
-    mixed,
-    on_grid,
-    roots,
-    small_node_histograms,
-    split,
-    summed_histograms,
+from tabulab.models.branches import (
+    BRANCHES,
+    PARCELS,
+    VISITS_PER_BLOCK,
+    Branch,
+    Packing,
+    at_branches,
+    branch_row,
+    inputs_of,
+    packed_blocks,
+    parcels,
 )
 from tabulab.models.evaluation import RMSE, Scorer
-from tabulab.models.forests import UNPRUNED
-from tabulab.models.training import EXAMPLES_PER_TASK, Examples, row_blocks, score_distinct, spread
+from tabulab.models.forests import Forest
+from tabulab.models.growth import BUD, Growth, Rules
+from tabulab.models.split_search import TALLIES, best_splits, splits_of, tallies
+from tabulab.models.training import Examples, spread
+from tabulab.models.trees import UNPRUNED, grid_step, mixed
 from tabulab.models.tuning import Folds, Search
-from tabulab.runtime import busy_partitions, concurrently, stage
+from tabulab.operators.parcels import dealt
+from tabulab.operators.reshape import stack_labelled
+from tabulab.runtime import concurrently, stage
+from tabulab.sources.files import literal_table
 
-_VISITS_PER_BLOCK = 2**19
-_NODES_PER_PASS = 4096
-# No task ever has a whole tree's rows: at least this many levels come from summed histograms.
-_SHARED_LEVELS = 2
 # The distribution function of Poisson(1), as far as it differs from 1 in double precision.
 _POISSON_ONE = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(19)])
-_PARCELS = "bundle long, visits binary"
-_BRANCH_NODE = np.dtype([("depth", "i2"), ("feature", "i2"), ("cut", "u1"), ("child", "i4"), ("value", "f4")])
+# A task sorts about this many of an input's distinct values at most.
+_VALUES_PER_PART = 2**22
+_FIGURES = (
+    "coalesce(sum(weight), 0)", "max(weight)",
+    "sum(label * weight) / sum(weight)", "min(label)", "max(label)",
+)
 
 
 @dataclass(frozen=True)
-class Bagging:
-    """How to grow a forest. A task finishes nodes of ``task_rows`` at most; trees do not depend on it."""
-
-    trees: int
-    max_depth: int = UNPRUNED
-    max_bins: int = 64
-    seed: int = 0
-    task_rows: int = 2**15
+class TrainingSet:
+    """``n`` rows with their repeats merged, measured once for all forests on any of their ``inputs``."""
 
-    def regress(self, rows: DataFrame, inputs: Sequence[str]) -> BaggedForest:
-        """Fit regression trees to the ``label`` of complete rows; every split may use any input."""
+    rows: DataFrame
+    inputs: tuple[str, ...]
+    is_classifier: bool
+    packing: Packing
+    edges: np.ndarray
+    n: int
+    heaviest: int | None
+    mean_label: float | None
+    lowest_label: float | None
+    highest_label: float | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, inputs: Sequence[str], is_classifier: bool = False) -> TrainingSet:
+        """From complete rows with a ``label``, which for a classifier is 0 or 1."""
         merged = stage(rows.groupBy(*inputs, "label").agg(F.count("*").alias("weight")))
-        return self._grow(merged, tuple(inputs), len(inputs), is_classifier=False)
-
-    def classify(self, examples: Examples) -> BaggedForest:
-        """Fit Gini trees to merged rows; a split sees the square root of the inputs."""
-        per_split = math.isqrt(len(examples.inputs))
-        return self._grow(examples.rows, examples.inputs, per_split, is_classifier=True)
-
-    def _grow(self, merged: DataFrame, inputs: tuple, per_split: int, is_classifier: bool) -> BaggedForest:
-        distinct, mean, largest = merged.selectExpr(
-            "count(*)", "sum(label * weight) / sum(weight)", "max(abs(label))"
-        ).first()
-        if not distinct:
-            raise ValueError("A forest needs at least one row.")
-        binning = Binning.of(merged, inputs, self.max_bins)
-        recipe = _Recipe(binning, self.trees, self.seed, self.max_depth, per_split, largest)
+        return cls.of_merged(merged, inputs, is_classifier)
+
+    @classmethod
+    def of_merged(cls, merged: DataFrame, inputs: Sequence[str], is_classifier: bool) -> TrainingSet:
+        """From staged distinct rows that also have a ``weight``."""
+        extents, *figures = merged.select(Packing.extents(inputs), *map(F.expr, _FIGURES)).first()
+        packing = Packing.of(inputs, extents)
+        parts = math.ceil(packing.n / _VALUES_PER_PART)
+        shares = [part / parts for part in range(1, parts)]
+        edges = np.unique(merged.approxQuantile(list(inputs), shares, 0.1 / parts) if shares else [])
         # A row's draws follow from its values, so they are the same in every pass and partitioning.
-        identity = F.shiftrightunsigned(F.xxhash64(*inputs, "label"), 12)
-        rows = spread(merged, distinct, EXAMPLES_PER_TASK).select(*inputs, "label", "weight", identity)
-        tops = _grow_tops(recipe, rows, roots(self.trees, self.seed, mean), distinct, self.task_rows)
-        parcels = rows.mapInArrow(partial(_send_samples, recipe, tops), _PARCELS)
-        branches = _by_bundle(parcels).applyInArrow(
-            lambda own: _grow_branches(recipe, tops.nodes, own), "bundle long, tops binary, nodes binary"
-        )
-        return BaggedForest(inputs, recipe.binning, tops, stage(branches), self.trees, is_classifier)
+        rows = merged.withColumn("_identity", F.xxhash64(*inputs, "label"))
+        return cls(rows, tuple(inputs), is_classifier, packing, edges, *figures)
 
 
 @dataclass(frozen=True)
-class BaggedForest:
-    """A fitted forest, of which the first ``trees`` are used."""
+class Bagging:
+    """How to grow a forest.
 
-    inputs: tuple[str, ...]
-    binning: Binning
-    tops: _Tops
-    branches: DataFrame
-    trees: int
-    is_classifier: bool
+    A task finishes nodes of up to ``task_rows``, and the crown has ``crown_nodes`` at most, or three
+    per tree if that is more. The trees depend on neither.
+    """
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Add the ``prediction``: the trees' mean, or whether it exceeds one half."""
-        mean = F.col("means")[0]
-        prediction = (mean > 0.5).cast("int") if self.is_classifier else mean
-        scored = self.with_means(df, [self.trees]).withColumn("prediction", prediction)
-        return scored.select(*dict.fromkeys([*df.columns, "prediction"]))
+    trees: int
+    max_depth: int = UNPRUNED
+    seed: int = 0
+    task_rows: int = 2**16
+    crown_nodes: int = 2**15
 
-    def with_means(self, df: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        """Add ``means``: for each size, the mean of so many trees. It is null where an input is missing."""
+    def regress(self, rows: DataFrame, inputs: Sequence[str]) -> Forest:
+        """Fit regression trees to the ``label`` of complete rows; every split may use any input."""
+        return self.fit(TrainingSet.of(rows, inputs))
 
-        def score(distinct: DataFrame) -> DataFrame:
-            probes = stage(distinct.withColumn("_row", F.monotonically_increasing_id()))
-            send = partial(_send_probes, self.binning, self.tops, max(sizes))
-            visits = _by_bundle(probes.mapInArrow(send, _PARCELS)).cogroup(_by_bundle(self.branches))
-            read = partial(_read_leaves, len(self.inputs), self.tops.nodes)
-            leaves = visits.applyInArrow(read, "_row long, tree int, value float")
-            means = F.array(*(F.avg(F.when(F.col("tree") < size, F.col("value"))) for size in sizes))
-            return probes.join(leaves.groupBy("_row").agg(means.alias("means")), "_row").drop("_row")
+    def classify(self, examples: Examples) -> Forest:
+        """Fit Gini trees to merged rows; a split sees the square root of the inputs."""
+        return self.fit(TrainingSet.of_merged(examples.rows, examples.inputs, is_classifier=True))
 
-        return score_distinct(df, self.inputs, score)
+    def fit(self, training: TrainingSet, is_random: bool = True) -> Forest:
+        """Grow the trees. Unless they are random, each sees all rows, and all inputs at every split."""
+        if not training.n:
+            raise ValueError("A forest needs at least one row.")
+        plan = _Plan.of(self, training, is_random)
+        step = grid_step(max(-training.lowest_label, training.highest_label))
+        on_grid = (F.rint(F.col("label") / step) * step).alias("label")
+        rows = training.rows.select(*training.inputs, "weight", on_grid, "_identity")
+        rows = spread(rows, training.packing.n * self.trees, VISITS_PER_BLOCK)
+        roots = np.zeros(self.trees, BUD)
+        roots["key"] = mixed(np.array([self.seed]), range(1, 1 + self.trees))
+        roots["tree"] = range(self.trees)
+        roots["rows"], roots["value"] = training.packing.n, training.mean_label
+        top = branch_row(roots[0], self._grow_crown(plan, rows, roots))
+        crown = Branch.of(top)
+        lower = self._grow_tiers(plan, rows.mapInArrow(partial(plan.send_rows, crown), PARCELS), crown.buds)
+        tiers = dict(enumerate([literal_table(rows.sparkSession, [top.values()], BRANCHES), *lower]))
+        sizes = self.trees, len(tiers) - 1, training.packing.n
+        return Forest(stack_labelled("tier", tiers), crown, training.inputs, *sizes, training.is_classifier)
+
+    def _grow_crown(self, plan: _Plan, rows: DataFrame, roots: np.ndarray) -> Growth:
+        crown = Growth(plan.rules, roots)
+        while True:
+            # A root counts as large, so that no task ever has a whole tree's rows.
+            large = np.flatnonzero((crown.buds["rows"] > self.task_rows) | (crown.buds["depth"] == 0))
+            if not len(large) or len(crown.nodes) + 2 * len(large) > max(self.crown_nodes, 3 * self.trees):
+                return crown
+            so_far = Branch(crown.nodes, crown.buds[large])
+            found = best_splits(rows.mapInArrow(partial(plan.tally_rows, so_far), TALLIES), plan.has_parts)
+            crown.apply(splits_of(so_far.buds, found.toArrow()), large)
+
+    def _grow_tiers(self, plan: _Plan, sent: DataFrame, buds: np.ndarray) -> Iterator[DataFrame]:
+        """The branches below the crown, tier by tier, from the parcels ``sent`` to its buds."""
+        visits, largest = int(buds["rows"].sum()), buds["rows"].max(initial=0)
+        is_large = F.col("rows") > self.task_rows
+
+        def finished(small: DataFrame) -> DataFrame:
+            by_node = dealt(small, visits, ["key"]).groupBy("key")
+            return stage(by_node.applyInArrow(lambda own: plan.finish(own), BRANCHES))
+
+        while largest > self.task_rows:
+            sent = stage(sent)
+            large = sent.where(is_large)
+            found = best_splits(large.mapInArrow(plan.tally_parcels, TALLIES), plan.has_parts)
+            forks = found.join(large.select("key", "bud").distinct(), "key").mapInArrow(plan.fork, BRANCHES)
+            forks = stage(forks)
+            yield forks.union(finished(sent.where(~is_large)))
+            visits, largest = forks.select(F.sum("rows"), F.max("largest")).first()
+            sent = at_branches(large, forks, visits, self.task_rows, plan.send_on, PARCELS)
+        if largest:
+            yield finished(sent)
+
+
+def fit_full_tree(examples: Examples) -> Forest:
+    """One unpruned Gini tree on all rows and inputs; a tied leaf predicts 0."""
+    training = TrainingSet.of_merged(examples.rows, examples.inputs, is_classifier=True)
+    return Bagging(1).fit(training, is_random=False)
 
 
 def bagging_search(
@@ -141,118 +194,92 @@ def poisson_draws(identities: np.ndarray, means: np.ndarray, count: int, seed: i
 
     Most rows have a mean of 1. They are drawn all at once, and only the others need a generator each.
     """
-    seeds = mixed(identities ^ mixed(np.array([seed], np.uint64), range(1))[0], range(1))[:, 0]
-    draws = np.searchsorted(_POISSON_ONE, (mixed(seeds, range(count)) >> 11) * 2.0**-53)
-    for row in np.flatnonzero(means != 1):
+    seeds = mixed(identities.astype(np.uint64) ^ mixed(np.array([seed]), range(1))[0], range(1))[:, 0]
+    draws, is_single = np.empty((len(seeds), count), np.int64), means == 1
+    draws[is_single] = np.searchsorted(_POISSON_ONE, (mixed(seeds[is_single], range(count)) >> 11) * 2.0**-53)
+    for row in np.flatnonzero(~is_single):
         draws[row] = np.random.default_rng(seeds[row]).poisson(means[row], count)
     return draws
 
 
 @dataclass(frozen=True)
-class _Recipe:
-    binning: Binning
-    trees: int
-    seed: int
-    max_depth: int
-    inputs_per_split: int
-    largest_label: float
-
-    def sample(self, nodes: np.ndarray, block: np.ndarray) -> Visits:
-        """Each tree's bootstrap of a block. A row that stands for w rows is drawn Poisson(w) times."""
-        labels, weights, identities = block.T[-3:]
-        draws = poisson_draws(identities.astype(np.uint64), weights, self.trees, self.seed).T
-        trees, rows = np.nonzero(draws)
-        bins, targets = self.binning.apply(block), on_grid(labels, self.largest_label)
-        return Visits(bins, rows, descend(nodes, bins, rows, trees), draws[trees, rows] * 1.0, targets[rows])
+class _Plan:
+    """What the tasks of one fit do. ``row`` and ``visit`` are the layouts before and after the bootstrap."""
 
+    rules: Rules
+    edges: np.ndarray
+    trees: int
+    bootstrap_seed: int | None
+    row: np.dtype
+    visit: np.dtype
+
+    @classmethod
+    def of(cls, bagging: Bagging, training: TrainingSet, is_random: bool) -> _Plan:
+        inputs, record = training.inputs, training.packing.record
+        per_split = math.isqrt(len(inputs)) if is_random and training.is_classifier else len(inputs)
+        most_draws = np.min_scalar_type(math.ceil(2 * training.heaviest) + 100)
+        return cls(
+            Rules(len(inputs), per_split, bagging.max_depth, training.is_classifier),
+            training.edges,
+            bagging.trees,
+            bagging.seed if is_random else None,
+            record(inputs, weight="f8", target="f4", identity="i8"),
+            record(inputs, weight=most_draws, target="f4"),
+        )
 
-@dataclass(frozen=True)
-class _Tops:
-    """The gathered ``nodes``, the leaves among them that tasks go on with, and each one's bundle."""
-
-    nodes: np.ndarray
-    unfinished: np.ndarray
-    bundles: np.ndarray
-
-    def parcels(self, records: np.ndarray) -> pa.RecordBatch:
-        """Records of visits, packed into one row per bundle."""
-        records = records.take(records["node"].argsort(kind="stable"))
-        bundles, starts = np.unique(self.bundles[records["node"]], return_index=True)
-        packed = [part.tobytes() for part in np.split(records, starts)[1:]]
-        return pa.record_batch({"bundle": bundles, "visits": pa.array(packed, pa.binary())})
-
-
-def _grow_tops(recipe: _Recipe, rows: DataFrame, nodes: np.ndarray, distinct: int, task_rows: int) -> _Tops:
-    stored, widths = matrices(rows, _block_rows(recipe.trees)), recipe.binning.widths
-    unfinished = np.ones(len(nodes), bool)
-    while True:
-        unfinished &= nodes["depth"] < recipe.max_depth
-        most_rows = np.minimum(nodes["weight"], distinct)
-        is_open = unfinished & ((most_rows > task_rows) | (nodes["depth"] < _SHARED_LEVELS))
-        is_open &= is_open.cumsum() <= _NODES_PER_PASS
-        if not is_open.any():
-            is_leaf = nodes["child"] == np.arange(len(nodes))
-            return _Tops(nodes, unfinished, ((most_rows * is_leaf).cumsum() // task_rows).astype(np.int64))
-        sums = summed_histograms(stored, partial(recipe.sample, nodes), is_open, widths)
-        nodes = split(nodes, is_open, sums, widths, recipe.inputs_per_split)
-        unfinished = np.append(unfinished & ~is_open, np.ones(len(nodes) - len(is_open), bool))
-
-
-def _send_samples(
-    recipe: _Recipe, tops: _Tops, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for block in row_blocks(batches, _block_rows(recipe.trees)):
-        visits = recipe.sample(tops.nodes, block)
-        bins, rows, at, weights, targets = visits.where(tops.unfinished[visits.at])
-        fields = [at, bins.T[rows], weights, targets]
-        yield tops.parcels(np.rec.fromarrays(fields, _record(len(bins), "weight", "target")))
-
-
-def _grow_branches(recipe: _Recipe, top_nodes: np.ndarray, parcels: pa.Table) -> pa.Table:
-    widths = recipe.binning.widths
-    records = np.frombuffer(b"".join(parcels["visits"].to_numpy()), _record(len(widths), "weight", "target"))
-    tops, at = np.unique(records["node"], return_inverse=True)
-    nodes = top_nodes[tops]
-    nodes["child"] = np.arange(len(nodes))
-    visits = Visits(records["bins"].T.copy(), np.arange(len(at)), at, records["weight"], records["target"])
-    while len(visits.at):
-        is_open = (np.bincount(visits.at, minlength=len(nodes)) > 1) & (nodes["depth"] < recipe.max_depth)
-        sums = small_node_histograms(visits, is_open, widths)
-        nodes = split(nodes, is_open, sums, widths, recipe.inputs_per_split)
-        below = descend(nodes, *visits[:3])
-        visits = visits._replace(at=below).where(below != visits.at)
-    kept = nodes[list(_BRANCH_NODE.names)].astype(_BRANCH_NODE)
-    return pa.table({"bundle": parcels["bundle"][:1], "tops": [tops.tobytes()], "nodes": [kept.tobytes()]})
-
-
-def _send_probes(
-    binning: Binning, tops: _Tops, trees: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for block in row_blocks(batches, _block_rows(trees)):
-        bins, (tree, rows) = binning.apply(block), np.divmod(np.arange(trees * len(block)), len(block))
-        fields = [descend(tops.nodes, bins, rows, tree), bins.T[rows], block[rows, -1]]
-        yield tops.parcels(np.rec.fromarrays(fields, _record(len(bins), "row")))
-
-
-def _read_leaves(inputs: int, top_nodes: np.ndarray, parcels: pa.Table, branches: pa.Table) -> pa.Table:
-    records = np.frombuffer(b"".join(parcels["visits"].to_numpy()), _record(inputs, "row"))
-    values = top_nodes["value"][records["node"]].astype(np.float32)
-    for branch in branches.to_pylist():
-        tops, nodes = np.frombuffer(branch["tops"], "i4"), np.frombuffer(branch["nodes"], _BRANCH_NODE)
-        rows = np.flatnonzero(np.isin(records["node"], tops))
-        at = np.searchsorted(tops, records["node"][rows])
-        values[rows] = nodes["value"][descend(nodes, records["bins"].T.copy(), rows, at)]
-    trees = top_nodes["tree"][records["node"]]
-    return pa.table({"_row": records["row"].astype(np.int64), "tree": trees, "value": values})
-
-
-def _record(inputs: int, *numbers: str) -> np.dtype:
-    return np.dtype([("node", "i4"), ("bins", "u1", (inputs,)), *((name, "f8") for name in numbers)])
-
-
-def _block_rows(trees: int) -> int:
-    return math.ceil(_VISITS_PER_BLOCK / trees)
-
-
-def _by_bundle(df: DataFrame) -> GroupedData:
-    return df.repartition(busy_partitions(df.sparkSession), "bundle").groupBy("bundle")
+    @property
+    def has_parts(self) -> bool:
+        return len(self.edges) > 0
+
+    def tally_rows(self, crown: Branch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in packed_blocks(batches, self.row, self.trees):
+            yield from self._tally(crown.buds, records, self._drawn(crown, records))
+
+    def send_rows(self, crown: Branch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in packed_blocks(batches, self.row, self.trees):
+            rows, at, weights = self._drawn(crown, records)
+            visits = records[list(self.visit.names)].astype(self.visit).take(rows)
+            visits["weight"] = weights
+            yield parcels(crown.buds, at, visits)
+
+    def tally_parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buds, visits = self._unpacked(batch)
+            _, firsts, own = np.unique(buds["key"], return_index=True, return_inverse=True)
+            at = own.repeat(pc.binary_length(batch["visits"]).to_numpy() // self.visit.itemsize)
+            yield from self._tally(buds[firsts], visits, (np.arange(len(at)), at, visits["weight"]))
+
+    def fork(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+            bud = np.frombuffer(found["bud"][0].as_py(), BUD)
+            growth = Growth(self.rules, bud)
+            growth.apply(splits_of(bud, found), np.arange(1))
+            yield pa.RecordBatch.from_pylist([branch_row(bud[0], growth)])
+
+    def send_on(self, stored: dict, chunk: bytes) -> Iterator[pa.RecordBatch]:
+        fork, visits = Branch.of(stored), np.frombuffer(chunk, self.visit)
+        _, at = fork.follow(visits, np.arange(len(visits)), np.zeros(len(visits), np.intp))
+        yield parcels(fork.buds, at[at >= 0], visits.compress(at >= 0))
+
+    def finish(self, own: pa.Table) -> pa.Table:
+        buds, visits = self._unpacked(own)
+        growth = Growth(self.rules, buds[:1])
+        growth.finish(inputs_of(visits), visits["weight"], visits["target"])
+        return pa.Table.from_pylist([branch_row(buds[0], growth)])
+
+    def _drawn(self, crown: Branch, records: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The row, bud and weight of a block's visits. A row that stands for w is drawn Poisson(w) times."""
+        if self.bootstrap_seed is None:
+            draws = np.tile(records["weight"], (self.trees, 1))
+        else:
+            draws = poisson_draws(records["identity"], records["weight"], self.trees, self.bootstrap_seed).T
+        roots, rows = np.nonzero(draws)
+        _, at = crown.follow(records, rows, roots)
+        return tuple(column.compress(at >= 0) for column in (rows, at, draws[roots, rows]))
+
+    def _tally(self, buds: np.ndarray, records: np.ndarray, visits: tuple) -> Iterator[pa.RecordBatch]:
+        return tallies(self.rules, self.edges, buds, inputs_of(records), records["target"], visits)
+
+    def _unpacked(self, sent: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
+        layouts = {"bud": BUD, "visits": self.visit}
+        return (np.frombuffer(b"".join(sent[name].to_pylist()), layouts[name]) for name in layouts)

@@ -1,99 +1,134 @@
-"""MLlib's classification trees and forests, over named input columns.
-
-Forests of merged rows or of a numeric target are in ``bagging``.
-"""
+"""A fitted random forest whose nodes stay in Spark: its predictions, importances and stored form."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
-from pyspark.ml import Transformer
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulab.functions.numbers import all_finite
-from tabulab.models.training import Examples
-
-# The deepest tree that MLlib grows.
-UNPRUNED = 30
+from tabulab.models.branches import PARCELS, Branch, Packing, at_branches, packed_blocks, parcels
+from tabulab.models.storage import load_model, save_model
+from tabulab.models.training import score_distinct
+from tabulab.operators.reshape import stack
+from tabulab.runtime import stage
 
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# A row is either a parcel that goes on, or the value that a probe has reached in a tree.
+_STEP = f"{PARCELS}, _probe long, tree long, value float"
+_PROBES_PER_COPY = 2**18
 
 
 @dataclass(frozen=True)
-class ForestModel:
-    """A fitted forest, or a single tree."""
+class Forest:
+    """The ``branches`` of some ``trees``, which learned from ``distinct_rows``.
 
-    inputs: tuple[str, ...]
-    fitted: Transformer
+    The one branch of ``tier`` 0 is the ``crown``: the tops of all trees, of bounded size. The branches
+    of each further tier, up to ``tiers``, go on from the buds of the one before.
+    """
+
+    branches: DataFrame
+    crown: Branch
+    inputs: Sequence[str]
+    trees: int
+    tiers: int
+    distinct_rows: int
+    is_classifier: bool
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, name: str) -> Forest:
+        """Read what ``save`` wrote. All but the crown stays in its files."""
+        branches, settings = load_model(spark, folder, name, "forest")
+        return cls(branches, Branch.of(branches.where("tier = 0").first()), **settings)
+
+    def save(self, folder: str, name: str) -> None:
+        """Store the forest for other sessions, as its table of branches."""
+        settings = ("inputs", "trees", "tiers", "distinct_rows", "is_classifier")
+        save_model(self.branches, folder, name, "forest", {key: getattr(self, key) for key in settings})
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add the ``prediction``."""
-        scored = self.fitted.transform(_assembled(df, self.inputs))
-        prediction = F.when(all_finite(self.inputs), F.col("prediction").cast("int"))
-        return scored.withColumn("prediction", prediction).drop("features")
+        """Add the ``prediction``: the trees' mean, or whether it exceeds one half."""
+        prediction = verdict() if self.is_classifier else F.col("means")[0]
+        scored = self.with_means(df, [self.trees]).withColumn("prediction", prediction)
+        return scored.select(*dict.fromkeys([*df.columns, "prediction"]))
+
+    def with_means(self, df: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        """Add ``means``: for each size, the mean of so many trees. It is null where an input is missing."""
+
+        def score(distinct: DataFrame) -> DataFrame:
+            probes, packing = numbered_probes(distinct, self.inputs)
+            return probes.join(self.means(probes, packing, sizes), "_probe").drop("_probe")
+
+        return score_distinct(df, self.inputs, score)
+
+    def means(self, probes: DataFrame, packing: Packing, sizes: Sequence[int]) -> DataFrame:
+        """The ``means`` by ``_probe`` of some ``numbered_probes``, which many forests may share."""
+        record, trees = packing.record(self.inputs, probe="i8"), min(max(sizes), self.trees)
+        enter = partial(_enter_crown, self.crown, record, trees)
+        steps = [probes.select(*self.inputs, "_probe").mapInArrow(enter, _STEP)]
+        rows_per_copy = _PROBES_PER_COPY * self.distinct_rows / max(packing.n, 1)
+        for tier in range(1, self.tiers + 1):
+            sent, branches = steps[-1].where("key IS NOT NULL"), self.branches.where(F.col("tier") == tier)
+            enter = partial(_enter_branch, record)
+            step = at_branches(sent, branches, trees * packing.n, rows_per_copy, enter, _STEP)
+            steps.append(stage(step) if tier < self.tiers else step)
+        crown_has_leaves = np.isinf(self.crown.nodes["cut"]).sum() > len(self.crown.buds)
+        values = stack(steps if crown_has_leaves else steps[1:]).where("key IS NULL")
+        means = F.array(*(F.avg(F.when(F.col("tree") < size, F.col("value"))) for size in sizes))
+        return values.groupBy("_probe").agg(means.alias("means"))
 
     def importances(self) -> dict[str, float]:
-        """Each input's mean share of a tree's impurity decrease."""
-        return dict(zip(self.inputs, self.fitted.featureImportances.toArray().tolist()))
+        """Each input's mean share of a tree's impurity decrease. They sum to 1 if any tree has a split."""
+        means = self._shares.mean(axis=0)
+        return dict(zip(self.inputs, (means / (means.sum() or 1)).tolist()))
 
     def importance_spreads(self) -> dict[str, float]:
         """The population standard deviation of that share over the trees."""
-        shares = [tree.featureImportances.toArray() for tree in self.fitted.trees]
-        return dict(zip(self.inputs, np.std(shares, axis=0).tolist()))
+        return dict(zip(self.inputs, self._shares.std(axis=0).tolist()))
 
+    @cached_property
+    def _shares(self) -> np.ndarray:
+        """By tree and input. Spark sums the branches' decreases, so only this small matrix is collected."""
+        cells = self.branches.select("tree", F.posexplode("gains").alias("place", "gain"))
+        sums = cells.groupBy(F.col("tree") * len(self.inputs) + F.col("place")).sum("gain").toArrow()
+        gains = np.bincount(*sums.columns, self.trees * len(self.inputs)).reshape(self.trees, -1)
+        totals = gains.sum(axis=1, keepdims=True)
+        return gains / np.where(totals > 0, totals, 1)
 
-@dataclass(frozen=True)
-class Forest:
-    """How to grow a forest. Spark grows all trees together, with one pass per level."""
 
-    trees: int
-    max_depth: int = UNPRUNED
-    max_bins: int = 32
-    seed: int = 0
-
-    def classify(self, rows: DataFrame, inputs: Sequence[str], **options) -> ForestModel:
-        """Fit Gini trees to the 0/1 ``label``; a split sees the square root of the inputs."""
-        settings = {
-            "numTrees": self.trees,
-            "maxDepth": self.max_depth,
-            "maxBins": self.max_bins,
-            "seed": self.seed,
-            "featureSubsetStrategy": "sqrt",
-            # Otherwise every pass sends the whole forest to every task, which is slow for deep trees.
-            "cacheNodeIds": True,
-            "probabilityCol": "",
-            "rawPredictionCol": "",
-        }
-        labelled = _assembled(rows, inputs).withMetadata("label", _TWO_CLASSES)
-        return ForestModel(tuple(inputs), _Classifier(**settings | options).fit(labelled))
-
-
-def fit_full_tree(examples: Examples, max_bins: int = 256) -> ForestModel:
-    """One unpruned Gini tree on all rows and inputs; a tied leaf predicts 0."""
-    single = Forest(trees=1, max_bins=max_bins)
-    return single.classify(
-        examples.rows, examples.inputs, weightCol="weight", bootstrap=False,
-        featureSubsetStrategy="all",
-    )
-
-
-# PySpark wraps every tree of a new forest in a Python object, which takes several times as long
-# as fitting a small table. These subclasses differ only in wrapping the trees when asked for them.
-# They rely on a private hook, which is one reason why the version of PySpark is pinned.
-class _ClassifierModel(RandomForestClassificationModel):
-    trees = property(RandomForestClassificationModel.trees.func)
-
-
-class _Classifier(RandomForestClassifier):
-    def _create_model(self, java_model) -> _ClassifierModel:
-        return _ClassifierModel(java_model)
-
-
-def _assembled(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features", handleInvalid="keep")
-    return assembler.transform(df)
+def verdict(place: int = 0) -> Column:
+    """The label that one of a classifier's ``means`` stands for."""
+    return (F.col("means")[place] > 0.5).cast("int")
+
+
+def numbered_probes(complete: DataFrame, inputs: Sequence[str]) -> tuple[DataFrame, Packing]:
+    """Stage rows that have every input with a number as ``_probe``, and measure them."""
+    probes = stage(complete.withColumn("_probe", F.monotonically_increasing_id()))
+    return probes, Packing.of(inputs, probes.select(Packing.extents(inputs)).first()[0])
+
+
+def _enter_crown(
+    crown: Branch, record: np.dtype, trees: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for records in packed_blocks(batches, record, trees):
+        roots, rows = np.divmod(np.arange(trees * len(records)), len(records))
+        yield from _step(crown, 0, records, rows, roots)
+
+
+def _enter_branch(record: np.dtype, stored: dict, visits: bytes) -> list[pa.RecordBatch]:
+    records = np.frombuffer(visits, record)
+    rows = np.arange(len(records))
+    return _step(Branch.of(stored), int(stored["tree"]), records, rows, np.zeros_like(rows))
+
+
+def _step(
+    branch: Branch, first_tree: int, records: np.ndarray, rows: np.ndarray, roots: np.ndarray
+) -> list[pa.RecordBatch]:
+    values, at = branch.follow(records, rows, roots)
+    ends = at < 0
+    onward = pa.table(parcels(branch.buds, at[~ends], records.take(rows[~ends])))
+    reached = pa.table({"_probe": records["probe"].take(rows), "tree": first_tree + roots, "value": values})
+    return pa.concat_tables([onward, reached.filter(ends)], promote_options="default").to_batches()

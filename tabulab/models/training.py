@@ -9,6 +9,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +20,8 @@ from tabulab.operators.joins import lookup_join
 from tabulab.operators.moments import as_matrix
 from tabulab.runtime import partition_count, stage
 
-# Fewer rows than this are not worth a task of their own in an iterative fit. Forests need more,
-# because each of their tasks sends a histogram per tree node however few rows it has.
+# Fewer rows than this are not worth a task of their own in an iterative fit.
 EXAMPLES_PER_TASK = 4_000
-FOREST_ROWS_PER_TASK = 40_000
 # Tasks work on this many rows at a time, so that their temporary arrays stay in the CPU's cache.
 BLOCK_ROWS = 256
 
@@ -64,7 +63,7 @@ class Examples:
         distinct, n, positives = merged.selectExpr(
             "count(*)", "coalesce(sum(weight), 0)", "coalesce(sum(weight * label), 0)"
         ).first()
-        return cls(spread(merged, distinct, EXAMPLES_PER_TASK), tuple(inputs), n, positives)
+        return cls(spread(merged, distinct), tuple(inputs), n, positives)
 
     @property
     def has_both_labels(self) -> bool:
@@ -92,7 +91,7 @@ class Examples:
         return means, weighted_means(squares)
 
 
-def spread(staged: DataFrame, rows: int, per_task: int = FOREST_ROWS_PER_TASK) -> DataFrame:
+def spread(staged: DataFrame, rows: int, per_task: int = EXAMPLES_PER_TASK) -> DataFrame:
     """Give a staged table more partitions if it has too few to keep the cluster busy."""
     cores = staged.sparkSession.sparkContext.defaultParallelism
     wanted = min(cores, math.ceil(rows / per_task))
@@ -129,6 +128,16 @@ def row_blocks(batches: Iterable[pa.RecordBatch], block_rows: int = BLOCK_ROWS)
             yield matrix[start : start + block_rows]
 
 
+def matrices(df: DataFrame, max_rows: int) -> RDD:
+    """A numeric table as blocks of rows, for fits whose many passes should not be planned anew."""
+    width = len(df.columns)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"rows": [rows.tobytes()]}) for rows in row_blocks(batches, max_rows))
+
+    return df.mapInArrow(packed, "rows binary").rdd.map(lambda row: np.frombuffer(row[0]).reshape(-1, width))
+
+
 def matrix_function(
     function: Callable[[np.ndarray], np.ndarray],
     inputs: Sequence[str],

@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulab.functions.numbers import flag, holds_for_all
-from tabulab.models.training import spread
 from tabulab.models.tuning import Folds
 from tabulab.operators.sampling import with_holdout, with_stratified_folds
-from tabulab.runtime import stage
 from tabulab.sources.schemas import BIOPSY_MEASUREMENTS
 
 MEASUREMENTS = BIOPSY_MEASUREMENTS
@@ -47,15 +45,8 @@ def usable_samples(biopsies: DataFrame) -> DataFrame:
     return with_holdout(labelled, "sample_id", TEST_SHARE, SPLIT_SEED)
 
 
-def training_rows(samples: DataFrame) -> tuple[DataFrame, int]:
-    """Candidates and label, staged for repeated fits; also returns the number of rows."""
-    rows = stage(samples.select(*CANDIDATES, "label"))
-    n = rows.count()
-    return spread(rows, n), n
-
-
 def training_folds(samples: DataFrame) -> Folds:
     """Candidates and label in five folds that each have the same share of diagnoses."""
     labelled = samples.select("sample_id", *CANDIDATES, "label")
     rows, n = with_stratified_folds(labelled, "label", "sample_id")
-    return Folds(spread(rows.drop("sample_id"), n), CANDIDATES, n)
+    return Folds(rows.drop("sample_id"), CANDIDATES, n)

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulab.models.bagging import Bagging
-from tabulab.models.evaluation import accuracy_on
-from tabulab.models.forests import UNPRUNED
+from tabulab.models.evaluation import accuracy, accuracy_on
+from tabulab.models.forests import verdict
 from tabulab.models.kernel import fit_kernel_svms
 from tabulab.models.margin import fit_linear
 from tabulab.models.network import fit_network
 from tabulab.models.training import Examples, Model
+from tabulab.models.trees import UNPRUNED
 from tabulab.operators.profile import column_report, missing_report
 from tabulab.plans.loans.features import contradictory_loans
 from tabulab.plans.loans.models import GAMMAS, LANDMARKS, LINEAR_SVMS, PENALTIES, examples_of, usable_loans
@@ -65,10 +66,9 @@ def model_runs(usable: DataFrame, forest_sizes: tuple, forest_depth: int, landma
     training, held_out = concurrently(spark, sides)
     everything = Examples.of(training.rows.union(held_out.rows), training.inputs, "label", "weight")
 
-    def score(kind: str, setting: object, model: Model, attempt: int = 1) -> tuple:
+    def score(kind: str, setting: object, model: Model) -> tuple:
         scored_on, examples = ("train", everything) if kind == "network" else ("holdout", held_out)
-        sizes = everything.n, examples.n
-        return kind, str(setting), scored_on, attempt, *sizes, accuracy_on(model, examples)
+        return kind, str(setting), scored_on, 1, everything.n, examples.n, accuracy_on(model, examples)
 
     def network() -> list[tuple]:
         return [score("network", "64-64", fit_network(everything, hidden=(64, 64)))]
@@ -80,13 +80,15 @@ def model_runs(usable: DataFrame, forest_sizes: tuple, forest_depth: int, landma
     def linear_svms() -> list[tuple]:
         return list(map(partial(score, "linear_svm"), PENALTIES, fit_linear(training, LINEAR_SVMS)))
 
-    def forest(trees: int, attempt: int) -> list[tuple]:
-        model = Bagging(trees, forest_depth, seed=attempt).classify(training)
-        return [score("forest", trees, model, attempt)]
+    def forests(attempt: int) -> list[tuple]:
+        # The first trees of the largest forest are the smaller forests of the same seed.
+        largest = Bagging(max(forest_sizes), forest_depth, seed=attempt).classify(training)
+        shares = (accuracy("label", verdict(place), "weight") for place in range(len(forest_sizes)))
+        scores = zip(forest_sizes, largest.with_means(held_out.rows, forest_sizes).select(*shares).first())
+        return [("forest", str(n), "holdout", attempt, everything.n, held_out.n, own) for n, own in scores]
 
-    attempts = range(1, FOREST_RUNS + 1)
-    forests = [partial(forest, trees, n) for trees in reversed(forest_sizes) for n in attempts]
-    rows = chain.from_iterable(concurrently(spark, [network, kernel_svms, linear_svms, *forests]))
+    attempts = (partial(forests, attempt) for attempt in range(1, FOREST_RUNS + 1))
+    rows = chain.from_iterable(concurrently(spark, [network, kernel_svms, linear_svms, *attempts]))
     schema = (
         "model string, setting string, scored_on string, run int, usable_rows bigint, "
         "scored_rows bigint, accuracy double"

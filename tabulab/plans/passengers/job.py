@@ -12,7 +12,7 @@ from tabulab.models.margin import fit_logistic
 from tabulab.operators.profile import column_report
 from tabulab.operators.reshape import stack_labelled
 from tabulab.plans.passengers.features import INPUTS, encode_both
-from tabulab.plans.passengers.models import FOREST, percent_correct, survival_examples
+from tabulab.plans.passengers.models import FOREST, logistic_predictions, percent_correct, survival_examples
 from tabulab.plans.passengers.reports import rates_by_factor
 from tabulab.runtime import concurrently, scratch_folder, stage
 from tabulab.sources.files import literal_table, read_for_reuse, table_path, write_csv, write_reports
@@ -50,7 +50,6 @@ def run(
             F.lit(scores["random_forest"]).alias("train_accuracy"),
         )
 
-    by_logistic = (logistic.score() > 0 if logistic else F.lit(None)).cast("int").alias("predicted")
     columns = {"train": column_report(train), "test": column_report(test)}
     predictions = write_reports(spark, output, {
         "predictions": predict,
@@ -58,7 +57,7 @@ def run(
         "unencodable": lambda: encoded.where(~all_finite(INPUTS)),
         "survival_rates": lambda: rates_by_factor(train),
         "logistic_coefficients": lambda: coefficient_table(spark, logistic),
-        "logistic_predictions": lambda: encoded.where("source = 'test'").select("passenger_id", by_logistic),
+        "logistic_predictions": lambda: logistic_predictions(logistic, encoded.where("source = 'test'")),
         "accuracies": lambda: literal_table(spark, scores.items(), "model string, percent double"),
     })["predictions"]
     fates = predictions.where("source = 'test'").selectExpr("passenger_id", "predicted AS survived")

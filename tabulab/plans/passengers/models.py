@@ -8,11 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulab.models.bagging import Bagging
+from tabulab.models.bagging import Bagging, fit_full_tree
 from tabulab.models.evaluation import accuracy_ceiling, accuracy_on
-from tabulab.models.forests import fit_full_tree
 from tabulab.models.kernel import fit_kernel_svms, natural_gamma
-from tabulab.models.linear import coefficient_table
+from tabulab.models.linear import LinearClassifier, coefficient_table
 from tabulab.models.margin import (
     HINGE,
     LOGISTIC,
@@ -47,6 +46,19 @@ def percent_correct(model: Model, examples: Examples) -> float:
     return round(100 * accuracy_on(model, examples), 2)
 
 
+def logistic_predictions(model: LinearClassifier | None, encoded: DataFrame) -> DataFrame:
+    """Each passenger's ``probability`` of survival and what is ``predicted``; both null without a model."""
+    probability = model.probability() if model else F.lit(None).cast("double")
+    predicted = (probability > 0.5).cast("int")
+    return encoded.select("passenger_id", probability.alias("probability"), predicted.alias("predicted"))
+
+
+def survival_logistic_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every test passenger's survival by logistic regression, with gaps filled from the test table."""
+    train, test = _training_and_test(spark, folder)
+    return logistic_predictions(fit_logistic(survival_examples(train)), test)
+
+
 def survival_logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """A regularised logistic regression's coefficients; positive ones favour survival."""
     examples = survival_examples(_training(spark, folder))

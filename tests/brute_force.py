@@ -148,3 +148,45 @@ def lasso(x, y, alpha):
         moved = ahead - step * (gram @ ahead - target)
         previous, point = point, np.sign(moved) * np.maximum(abs(moved) - step * alpha / scale, 0)
     return point / scale, y.mean() - x.mean(axis=0) @ (point / scale)
+
+
+def logistic(x, y):
+    """The weights and then the intercept that minimise the logistic loss plus half the squared weights."""
+    design, ridge = np.column_stack([x, np.ones(len(x))]), np.diag([1.0] * x.shape[1] + [0.0])
+    point = np.zeros(len(ridge))
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-design @ point))
+        curvature = ridge + (design.T * chance * (1 - chance)) @ design
+        point -= np.linalg.solve(curvature, ridge @ point + (chance - y) @ design)
+    return point
+
+
+def greedy_tree(x, y, depth):
+    """What a regression tree predicts for its own rows, when every possible split is tried at each node."""
+    sides = [column < cut for column in x.T for cut in np.unique(column)[1:]]
+    fitted = np.full(len(y), y.mean())
+    if depth and sides:
+        left = min(sides, key=lambda side: sum(len(part) * part.var() for part in (y[side], y[~side])))
+        for side in (left, ~left):
+            fitted[side] = greedy_tree(x[side], y[side], depth - 1)
+    return fitted
+
+
+def kernel_machine(x, sign, bounds, gamma):
+    """The decision function of the exact Gaussian machine, by sequential minimal optimisation."""
+
+    def kernel(rows):
+        return np.exp(-gamma * sum((a[:, None] - b) ** 2 for a, b in zip(rows.T, x.T)))
+
+    gram, weights, slopes = kernel(x), np.zeros(len(x)), sign * 1.0
+    low, high = np.minimum(sign * bounds, 0), np.maximum(sign * bounds, 0)
+    while True:
+        up = np.where(weights < high - 1e-12, slopes, -np.inf).argmax()
+        gaps = np.where(weights > low + 1e-12, slopes[up] - slopes, -np.inf)
+        if gaps.max() < 1e-3:
+            return lambda rows: kernel(rows) @ weights + slopes[up] - gaps.max() / 2
+        bends = np.maximum(2 - 2 * gram[up], 1e-12)
+        down = (gaps.clip(0) ** 2 / bends).argmax()
+        step = min(gaps[down] / bends[down], high[up] - weights[up], weights[down] - low[down])
+        weights[[up, down]] += step, -step
+        slopes -= step * (gram[up] - gram[down])
