@@ -1,23 +1,26 @@
 """Support vector machines with a Gaussian kernel.
 
-The exact machine compares every row with every other. Here rows are compared with a fixed number
-of landmarks instead (the Nyström method; Williams and Seeger 2001), which turns the fit into a
-linear one over all rows.
+A wide kernel relates every row to every other, but varies so slowly that a few landmarks describe it
+(the Nyström method; Williams and Seeger 2001). That turns the fit into a linear one over all rows.
+How much of a kernel the landmarks capture is measured. One that they miss goes to ``sparse_kernel``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulab.functions.numbers import uniform_draw
 from tabulab.models.margin import HINGE, MarginProblem, minimise
-from tabulab.models.training import Examples, matrix_function
+from tabulab.models.sparse_kernel import SparseKernelClassifier, fit_sparse_kernel_svm, gaussian_kernel
+from tabulab.models.training import Examples, matrix_function, row_blocks, sum_over_tasks
+from tabulab.runtime import concurrently
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,10 @@ class KernelClassifier:
 
         return matrix_function(decide, self.inputs)
 
+    def with_score(self, df: DataFrame) -> DataFrame:
+        """Add the decision value as ``score``."""
+        return df.withColumn("score", self.score())
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the 0/1 ``prediction``."""
         return df.withColumn("prediction", (self.score() > 0).cast("int"))
@@ -47,20 +54,36 @@ def fit_kernel_svms(
     examples: Examples,
     gammas: Sequence[float],
     penalty_c: float = 1.0,
-    landmarks: int = 128,
+    landmarks: int = 256,
     seed: int = 1,
-) -> list[KernelClassifier]:
-    """One classifier per ``gamma`` of the kernel exp(-gamma * squared distance)."""
+    min_captured: float = 0.99,
+) -> list[KernelClassifier | SparseKernelClassifier]:
+    """One classifier per ``gamma`` of the kernel exp(-gamma * squared distance).
+
+    Landmarks are used if they capture ``min_captured`` of a row's kernel with itself, on average over
+    all rows. Otherwise the exact machine is fitted.
+    """
     points = _draw_landmarks(examples, landmarks, seed)
-    whitenings = [_inverse_root(_kernel(points, points, gamma)) for gamma in gammas]
-    problems = [
-        MarginProblem(HINGE, penalty_c, partial(_mixed_kernels, points, gamma, whitening))
-        for gamma, whitening in zip(gammas, whitenings)
-    ]
-    return [
-        KernelClassifier(examples.inputs, gamma, points, whitening @ solution[:-1], solution[-1])
-        for gamma, whitening, solution in zip(gammas, whitenings, minimise(examples, problems))
-    ]
+    whitenings = {gamma: _inverse_root(gaussian_kernel(points, points, gamma)) for gamma in gammas}
+    bases = {gamma: partial(_mixed_kernels, points, gamma, whitenings[gamma]) for gamma in gammas}
+
+    def captured(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros(len(bases))
+        for rows in row_blocks(batches):
+            sums += [rows[:, -1] @ (basis(rows[:, :-2]) ** 2).sum(axis=1) for basis in bases.values()]
+        return sums
+
+    shares = dict(zip(bases, sum_over_tasks(examples.rows, captured) / examples.n))
+    narrow = [gamma for gamma in shares if shares[gamma] < min_captured and examples.has_both_labels]
+    wide = [gamma for gamma in shares if gamma not in narrow]
+    by_landmarks = partial(minimise, examples, [MarginProblem(HINGE, penalty_c, bases[x]) for x in wide])
+    exactly = (partial(fit_sparse_kernel_svm, examples, gamma, penalty_c) for gamma in narrow)
+    solutions, *exact = concurrently(examples.rows.sparkSession, [by_landmarks, *exactly])
+    models = dict(zip(narrow, exact)) | {
+        gamma: KernelClassifier(examples.inputs, gamma, points, whitenings[gamma] @ found[:-1], found[-1])
+        for gamma, found in zip(wide, solutions)
+    }
+    return [models[gamma] for gamma in gammas]
 
 
 def natural_gamma(examples: Examples) -> float:
@@ -77,18 +100,10 @@ def _draw_landmarks(examples: Examples, count: int, seed: int) -> np.ndarray:
     return np.array(drawn.collect(), dtype=float)
 
 
-def _kernel(rows: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    rows, landmarks = rows - landmarks[0], landmarks - landmarks[0]
-    squared = (rows**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1) - 2 * rows @ landmarks.T
-    # Beyond this the kernel is 0 for all purposes, and subnormal numbers would slow all products.
-    exponent = gamma * np.maximum(squared, 0)
-    return np.exp(-exponent, where=exponent < 50, out=np.zeros_like(exponent))
-
-
 def _mixed_kernels(
     landmarks: np.ndarray, gamma: float, mixing: np.ndarray, rows: np.ndarray
 ) -> np.ndarray:
-    return _kernel(rows, landmarks, gamma) @ mixing
+    return gaussian_kernel(rows, landmarks, gamma) @ mixing
 
 
 def _inverse_root(matrix: np.ndarray) -> np.ndarray:

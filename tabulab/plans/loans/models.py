@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulab.functions.names import array_literal
 from tabulab.models.kernel import fit_kernel_svms
 from tabulab.models.margin import HINGE, MarginProblem, assess, fit_linear
 from tabulab.models.network import fit_network
 from tabulab.models.training import Examples, score_distinct
 from tabulab.operators.filters import complete_rows
+from tabulab.operators.reshape import stack
 from tabulab.operators.sampling import with_holdout
 from tabulab.plans.loans.features import INPUTS, encoded
+from tabulab.runtime import concurrently, stage
 from tabulab.sources.files import literal_table, load_table
 
 # The settings that the sweeps try.
@@ -56,21 +59,23 @@ def loan_linear_svm(spark: SparkSession, folder: str) -> DataFrame:
 def loan_kernel_svm(spark: SparkSession, folder: str, landmarks: int = LANDMARKS) -> DataFrame:
     """Every loan classified at five kernel widths; the held-out loans show any overfitting.
 
-    The narrower a kernel, the more ``landmarks`` it needs. With one per distinct input it is exact.
+    A kernel that is too narrow for the ``landmarks`` is fitted exactly.
     """
-    usable = _usable(spark, folder)
+    usable = stage(_usable(spark, folder))
     models = fit_kernel_svms(examples_of(usable, "train"), GAMMAS, landmarks=landmarks)
-    margins = F.array(*(model.score() for model in models))
-    scored = score_distinct(usable, INPUTS, lambda inputs: inputs.withColumn("margins", margins))
-    return scored.select("*", F.posexplode("margins").alias("setting", "margin")).select(
-        "loan_id",
-        F.expr("setting + 1 AS grid_index"),
-        F.get(array_literal(GAMMAS, "double"), "setting").alias("gamma"),
-        "target",
-        "split_name",
-        "margin",
-        F.expr("if(margin > 0, 2, 1) AS predicted"),
-    )
+
+    def classified(place: int) -> DataFrame:
+        return models[place].with_score(usable).select(
+            "loan_id",
+            F.lit(place + 1).alias("grid_index"),
+            F.lit(float(GAMMAS[place])).alias("gamma"),
+            "target",
+            "split_name",
+            F.col("score").alias("margin"),
+            F.expr("if(score > 0, 2, 1) AS predicted"),
+        )
+
+    return stack(concurrently(spark, (partial(classified, place) for place in range(len(GAMMAS)))))
 
 
 def loan_neural_classifier(spark: SparkSession, folder: str) -> DataFrame:
