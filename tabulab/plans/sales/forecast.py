@@ -92,13 +92,17 @@ def write_submission(forecast: DataFrame, output: str) -> DataFrame:
 
 def sales_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The error on last year's November of a model fitted a year before, and of two naive rules."""
-    history = SalesHistory.of(*load_sales_and_pairs(spark, folder))
-    units, last_year = history.scales["units"], ANCHORS[-2]
+    history, last_year = SalesHistory.of(*load_sales_and_pairs(spark, folder)), ANCHORS[-2]
+    scored = history.predict(history.fit(last_year), last_year)
+    return forecast_errors(scored, history.scales["units"].undo("label"), {"model": F.col("prediction")})
+
+
+def forecast_errors(sequences: DataFrame, actual: Column, forecasts: dict[str, Column]) -> DataFrame:
+    """The error and bias of each ``method``: the forecasts, and the last and the mean of the ``units``."""
     recent = [F.col("units")[step] for step in range(STEPS)]
-    methods = {"model": F.col("prediction"), "last_month": recent[-1], "recent_mean": sum(recent) / STEPS}
-    guesses = history.predict(history.fit(last_year), last_year).select(
-        units.undo("label").alias("actual"),
-        *(clip_lower(guess).alias(name) for name, guess in methods.items()),
+    methods = forecasts | {"last_month": recent[-1], "recent_mean": sum(recent) / STEPS}
+    guesses = sequences.select(
+        actual.alias("actual"), *(clip_lower(guess).alias(name) for name, guess in methods.items())
     )
     return melt(guesses, list(methods), ["actual"], "method").groupBy("method").agg(
         F.count("*").alias("n"),

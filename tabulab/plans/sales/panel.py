@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from tabulab.operators.encoding import label_codes
 from tabulab.operators.joins import keep_known, lookup_join
 from tabulab.operators.panel import nearest_values, sequences
 from tabulab.operators.reshape import stack_labelled
-from tabulab.operators.scaling import fit_scales
+from tabulab.operators.scaling import Scale, fit_scales
 from tabulab.runtime import concurrently, stage
 from tabulab.sources.files import load_table
 
@@ -60,6 +62,38 @@ def sequence_steps(panel: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class SequenceCoding:
+    """The monthly panel with its scales, and the codes of the ``shops`` and ``items`` to forecast."""
+
+    panel: DataFrame
+    scales: dict[str, Scale]
+    codes: dict[str, DataFrame]
+    shops: int
+    items: int
+
+    @classmethod
+    def of(cls, sales: DataFrame, pairs: DataFrame) -> SequenceCoding:
+        """Learn the scales from all sales, and the codes from the requested pairs."""
+        panel, (shop_codes, shops), (item_codes, items) = concurrently(sales.sparkSession, [
+            lambda: stage(monthly_panel(sales)),
+            lambda: label_codes(pairs, "shop_id", "shop_code"),
+            lambda: label_codes(pairs, "item_id", "item_code"),
+        ])
+        codes = {"shop_id": shop_codes, "item_id": item_codes}
+        return cls(panel, fit_scales(panel, ["price", "units"]), codes, shops, items)
+
+    def coded(self, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``cut`` makes of the series of known shops and items, with ``shop_code`` and ``item_code``."""
+
+        def joined(rows: DataFrame, how: str) -> DataFrame:
+            for key, codes in self.codes.items():
+                rows = lookup_join(rows, codes, [key], how)
+            return rows
+
+        return joined(cut(joined(self.panel, "semi")), "inner")
+
+
 def nearest_month_price(spark: SparkSession, folder: str) -> DataFrame:
     """Each requested pair's price in the month closest to each anchor and to the forecast month."""
     return _requested_prices(spark, folder, "nearest").fillna({"nearest_block": -1})
@@ -88,19 +122,8 @@ def sales_sequence_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
     The slots are one-hot shop, item and month, one that is reserved, then scaled price and units.
     """
-    sales, pairs = load_sales_and_pairs(spark, folder)
-    panel, (shop_codes, shops), (item_codes, items) = concurrently(spark, [
-        lambda: stage(monthly_panel(sales)),
-        lambda: label_codes(pairs, "shop_id", "shop_code"),
-        lambda: label_codes(pairs, "item_id", "item_code"),
-    ])
-    scales = fit_scales(panel, ["price", "units"])
-
-    def coded(rows: DataFrame, how: str) -> DataFrame:
-        with_shop = lookup_join(rows, shop_codes, ["shop_id"], how)
-        return lookup_join(with_shop, item_codes, ["item_id"], how)
-
-    steps = coded(sequence_steps(coded(panel, "semi")), "inner")
+    coding = SequenceCoding.of(*load_sales_and_pairs(spark, folder))
+    steps, scales, shops, items = coding.coded(sequence_steps), coding.scales, coding.shops, coding.items
     scaled = steps.select("*", *(scales[name].apply(name, f"scaled_{name}") for name in scales))
     size = shops + items + STEPS + 3
     slots = f"""stack(5,
