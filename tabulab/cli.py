@@ -7,11 +7,14 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from tabulab.plans.biopsies import extraction, neighbours
 from tabulab.plans.biopsies import job as biopsies
 from tabulab.plans.loans import job as loans
 from tabulab.plans.passengers import job as passengers
+from tabulab.plans.passengers import validation
 from tabulab.plans.players import job as players
 from tabulab.plans.promotions import job as promotions
+from tabulab.plans.rentals import audit, saved_models
 from tabulab.plans.rentals import job as rentals
 from tabulab.plans.sales import ingest, upsert
 from tabulab.plans.sales import job as sales
@@ -20,7 +23,12 @@ from tabulab.streaming import monitors, scoring
 
 JOBS = {
     "rental-demand": rentals.run,
+    "rental-train": saved_models.train,
+    "rental-score": saved_models.score,
+    "wind-audit": audit.run,
     "biopsy-features": biopsies.run,
+    "biopsy-components": extraction.run,
+    "biopsy-neighbours": neighbours.run,
     "gate-experiment": players.run,
     "promotion-trial": promotions.run,
     "sales-forecast": sales.run,
@@ -28,6 +36,7 @@ JOBS = {
     "sales-merge": upsert.run,
     "loan-defaults": loans.run,
     "survival": passengers.run,
+    "survival-validation": validation.run,
     "monitor-arms": monitors.monitor_arms,
     "monitor-categories": monitors.monitor_categories,
     "train-scorer": scoring.train_scorer,
@@ -57,10 +66,11 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in parameters:
             required = parameter.default is parameter.empty
             is_list = isinstance(parameter.default, tuple)
+            kind = type(parameter.default) if isinstance(parameter.default, int | float) else str
             command.add_argument(
                 "--" + parameter.name.removesuffix("_path"),
                 dest=parameter.name,
-                type=int if is_list or isinstance(parameter.default, int) else str,
+                type=int if is_list else kind,
                 nargs="+" if is_list else None,
                 required=required,
                 default=argparse.SUPPRESS,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabulab.functions.numbers import band, uniform_draw
 from tabulab.operators.joins import lookup_join
-from tabulab.operators.ordering import with_position
+from tabulab.operators.ordering import with_index, with_position
 from tabulab.runtime import stage
 
 
@@ -44,6 +44,12 @@ def with_stratified_folds(
     return numbered.withColumn("fold", fold).drop("position", "_draw"), rows
 
 
+def with_interleaved_folds(df: DataFrame, label: str, key: str, folds: int = 5) -> DataFrame:
+    """Deal each label's rows in turn, in the order of their unique ``key``, to a ``fold`` from 0."""
+    numbered = with_index(df, "fold", [key], by=[label])
+    return numbered.withColumn("fold", (F.col("fold") % folds).cast("int"))
+
+
 def sample_per_group(
     df: DataFrame, by: Sequence[str], key: str, size: int, seed: int = 0
 ) -> DataFrame:

@@ -61,10 +61,21 @@ def rental_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return histogram(_counted(spark, folder), "total_count", 50)
 
 
+def rental_count_unit_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals per hour in bins of one. The last edge is one below the maximum, whose rows are in no bin."""
+    return unit_histogram(_counted(spark, folder), "total_count", short_by=1)
+
+
+def numeric_variables(readings: DataFrame) -> DataFrame:
+    """The readings' numeric columns but for their ids, and the parts of their time."""
+    variables = drop_columns(_with_calendar(readings), ["reading_id", "station_id"])
+    return variables.select(numeric_columns(variables))
+
+
 def rental_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation matrix of the numeric columns, each pair on the rows that have both."""
-    readings = drop_columns(_with_calendar(_training(spark, folder)), ["reading_id", "station_id"])
-    matrix = correlation_matrix(readings, numeric_columns(readings))
+    variables = numeric_variables(_training(spark, folder))
+    matrix = correlation_matrix(variables, variables.columns)
     return matrix.withColumnsRenamed({"feature_x": "variable_x", "feature_y": "variable_y"})
 
 

@@ -1,6 +1,9 @@
 """The whole jobs, from CSV files to their output folders."""
 
 import re
+import subprocess
+import sys
+from pathlib import Path
 from statistics import NormalDist
 
 import numpy as np
@@ -9,8 +12,10 @@ import pytest
 from pytest import approx
 
 from tabulab import cli
+from tabulab.plans.biopsies.samples import MEASUREMENTS
 from tabulab.plans.passengers.features import INPUTS as PASSENGER_INPUTS
 from tabulab.plans.rentals.features import INPUTS as RENTAL_INPUTS
+from tabulab.plans.rentals.saved_models import rental_saved_model_scoring
 from tabulab.plans.sales.forecast import sales_forecast_backtest
 from tests import brute_force
 from tests.support import close, exported, sorted_rows, stated_result, stored, to_pandas
@@ -25,9 +30,10 @@ def output(tmp_path):
 def run(spark, tmp_path, output):
     """Run a job on CSV copies of tables, and check that it wrote what its description promises."""
 
-    def run_job(name, folder, *tables):
+    def run_job(name, folder, *tables, **options):
         job = cli.JOBS[name]
-        result = job(spark, *(exported(spark, folder, table, tmp_path) for table in tables), str(output))
+        paths = (exported(spark, folder, table, tmp_path) for table in tables)
+        result = job(spark, *paths, str(output), **options)
         written = {path.name for path in output.glob("[a-z]*")}
         assert written == set(re.findall(r"``(\w+)``", job.__doc__))
         return result
@@ -172,3 +178,88 @@ def test_loan_study(run, small, output):
     guessing = usable.target.value_counts(normalize=True).max()
     assert (found.groupby("model").mean_accuracy.max() > guessing).all()
     assert len(pd.read_parquet(output / "runs")) == 46
+
+
+def measured_biopsies(folder):
+    """The completely measured samples in order, and all finite measurements."""
+    rows = stored(folder, "biopsies").sort_values("sample_id").replace([np.inf, -np.inf], np.nan)
+    return rows.dropna(subset=list(MEASUREMENTS)), rows[list(MEASUREMENTS)]
+
+
+def test_biopsy_components(run, odd, output):
+    found = to_pandas(run("biopsy-components", odd, "biopsies"), "sample_id", "component")
+    samples, _ = measured_biopsies(odd)
+    x = samples[list(MEASUREMENTS)].to_numpy()
+    normalised = (x - x.mean(axis=0)) / np.ptp(x, axis=0)
+    expected = np.linalg.svd(normalised, full_matrices=False).Vh
+    written = pd.read_parquet(output / "axes").pivot(index="component", columns="feature")
+    axes, means, spans = (written[name][list(MEASUREMENTS)].to_numpy() for name in ("weight", "mean", "span"))
+    expected *= np.sign((expected * axes).sum(axis=1, keepdims=True))
+    np.testing.assert_allclose(axes, expected, atol=1e-6)
+    np.testing.assert_allclose((x - means[0]) / spans[0], normalised, atol=1e-9)
+    np.testing.assert_allclose(found.score, (normalised @ expected.T).ravel(), atol=1e-6)
+    assert found.sample_id.tolist() == samples.sample_id.repeat(30).tolist()
+
+
+def test_biopsy_neighbours(run, small, output):
+    found = to_pandas(run("biopsy-neighbours", small, "biopsies"), "sample_id", "place")
+    samples, values = measured_biopsies(small)
+    z = ((samples[values.columns] - values.mean()) / values.std()).to_numpy()
+    distances = np.array([np.linalg.norm(z - row, axis=1) for row in z])
+    distances[:, ~samples.diagnosis.isin(["B", "M"])] = distances[np.diag_indices(len(z))] = np.inf
+    places = np.searchsorted(samples.sample_id, found.neighbour_id).reshape(len(z), 3)
+    returned = found.distance.to_numpy().reshape(-1, 3)
+    np.testing.assert_allclose(returned, np.take_along_axis(distances, places, axis=1))
+    assert (np.diff(returned) >= 0).all() and not found.duplicated(["sample_id", "neighbour_id"]).any()
+    assert (returned <= np.sort(distances)[:, 2:3] + 1e-9).mean() >= 0.95
+    votes = (samples.diagnosis.to_numpy()[places] == "M").sum(axis=1)
+    assert found.predicted.tolist() == np.where(votes >= 2, "M", "B").repeat(3).tolist()
+    is_right = found.query("diagnosis in ('B', 'M')").eval("predicted == diagnosis")
+    assert pd.read_parquet(output / "confusion").accuracy[0] == approx(is_right.mean())
+    assert len(pd.read_parquet(output / "unusable")) == len(values) - len(z)
+    assert pd.read_parquet(output / "search_effort").pair_share[0] < 0.6
+
+
+def test_wind_audit(run, small, output):
+    found = to_pandas(run("wind-audit", small, "rentals_train"), "variable_x", "variable_y")
+    found = found.merge(stated_result(small, "rental_correlations"))
+    has_wind = (found.variable_x == "windspeed") | (found.variable_y == "windspeed")
+    assert len(found) == 225
+    for columns in (["n_measured", "r_measured"], ["n_filled", "r_filled"]):
+        np.testing.assert_allclose(found[~has_wind][columns], found[~has_wind][["n", "r"]])
+    measured = stored(small, "rentals_train").query("windspeed > 0")
+    (pair,) = found.query("variable_x == 'air_temp' and variable_y == 'windspeed'").itertuples()
+    assert pair.n_measured == measured.air_temp.count()
+    assert pair.r_measured == approx(measured.air_temp.corr(measured.windspeed))
+    assert (found.n_filled > found.n_measured).equals(has_wind)
+    assert (found.r_filled - found.r_measured).abs().max() < 0.04
+    assert found.query("abs(r_measured) > 0.25").eval("r_filled / r_measured").min() >= 0.97
+    assert pd.read_parquet(output / "lowest_windspeed").windspeed[0] == measured.windspeed.min()
+    assert pd.read_parquet(output / "windspeed_histogram").n.sum() == found.n_filled[has_wind].max()
+
+
+@pytest.mark.slow
+def test_saved_rental_models_score_alike_in_a_new_session(spark, run, tiny, output, tmp_path):
+    assert run("rental-train", tiny, "rentals_train", trees=3, max_depth=2, stages=4).count() == 50
+    readings = exported(spark, tiny, "rentals_test", tmp_path)
+    here = cli.JOBS["rental-score"](spark, readings, str(output), str(tmp_path / "here"))
+    command = ["rental-score", f"--readings={readings}", f"--models={output}", f"--output={tmp_path}/there"]
+    subprocess.run([sys.executable, "-m", "tabulab", *command], cwd=Path(__file__).parents[1], check=True)
+    expected = to_pandas(here, "reading_time", "reading_id", "model")
+    columns = ["reading_id", "model", "predicted_count"]
+    pd.testing.assert_frame_equal(submission(tmp_path / "there")[columns], expected[columns], rtol=1e-12)
+    assert len(expected) == 2 * len(stored(tiny, "rentals_test"))
+
+
+@pytest.mark.slow
+def test_saved_rental_models_fit_and_follow_the_hours(spark, small):
+    found = to_pandas(rental_saved_model_scoring(spark, small), "reading_id")
+    found = found.merge(stated_result(small, "rental_features")).assign(guess=np.log1p(found.predicted_count))
+    complete = found[list(RENTAL_INPUTS)].drop(columns="windspeed").notna().all(axis=1)
+    assert found.predicted_count.notna().equals(complete)
+    counts = stored(small, "rentals_train").query("total_count >= 0").eval("target = log1p(total_count)")
+    train = found[complete].query("source == 'train'").merge(counts[["reading_id", "target"]])
+    errors = np.sqrt(((train.guess - train.target) ** 2).groupby(train.model).mean()) / train.target.std()
+    assert errors["forest"] < 0.2 and errors["boosted"] < 0.4
+    by_hour = found.query("source == 'test'").pivot_table("guess", "hour_no", "model")
+    assert by_hour.sub(train.groupby("hour_no").target.mean(), axis=0).abs().max(axis=None) < 0.3
