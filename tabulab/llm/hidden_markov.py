@@ -2,6 +2,9 @@
 
 Each task runs the scaled forward and backward recursions on its own sequences, all of a block in
 step. Spark adds up the expected counts of all tasks, and only those sums are collected.
+
+A long sequence is worked on as many short stretches at once. The product of each stretch's matrices
+first carries both recursions across it, so the results are those of one pass over the whole.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +26,20 @@ from tabulab.llm.tasks import per_worker
 SYMBOL_TYPE = np.dtype("<u2")
 
 _BLOCK_SYMBOLS = 2**19
+_STRETCH = 512
 # States that start out sticky specialise in whole stretches of text, such as a language or a style.
 _FIRST_STAY = 0.99
 
 
+class _Stretches(NamedTuple):
+    """By stretch: its first state's chances given the past, and the future's chances given the next state."""
+
+    is_first: np.ndarray
+    goes_on: np.ndarray
+    entering: np.ndarray
+    beyond: np.ndarray
+
+
 @dataclass(frozen=True)
 class HiddenMarkov:
     """``start[state]``, ``transition[state, next state]`` and ``emission[symbol, state]``."""
@@ -36,26 +50,19 @@ class HiddenMarkov:
 
     @classmethod
     def fit(
-        cls,
-        sequences: DataFrame,
-        background: np.ndarray,
-        states: int,
-        passes: int,
-        stretch: int = 512,
-        seed: int = 0,
+        cls, sequences: DataFrame, background: np.ndarray, states: int, passes: int, seed: int = 0
     ) -> HiddenMarkov:
         """Make ``passes`` over the binary column ``symbols`` of a staged table.
 
         ``background`` gives each symbol a positive probability, from which the states start and
-        towards which they are smoothed. Training begins anew every ``stretch`` symbols of a
-        sequence, which bounds its memory; every symbol is counted.
+        towards which they are smoothed.
         """
         noise = np.random.default_rng(seed).lognormal(size=(len(background), states))
         emission = background[:, None] * noise
         transition = _FIRST_STAY * np.eye(states) + (1 - _FIRST_STAY) / states
         model = cls(np.full(states, 1 / states), transition, emission / emission.sum(axis=0))
         for _ in range(passes):
-            model = cls.of_counts(model.corpus_counts(sequences, stretch), background)
+            model = cls.of_counts(model.corpus_counts(sequences), background)
         return model
 
     @classmethod
@@ -69,29 +76,20 @@ class HiddenMarkov:
 
     def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The exact probability of each whole sequence, summed over all paths of states."""
-        places, steps = _in_step(symbols, bounds)
-        scales = np.concatenate([scale for _, scale in self._forward(steps)])
-        return run_sums(np.log10(scales)[places], bounds)
-
-    def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """One column per state: a line of starts, lines of moves from each state, then symbols."""
-        _, steps = _in_step(symbols, bounds)
-        forward = list(self._forward(steps))
-        moves, ahead = np.zeros_like(self.transition), np.empty((0, len(self.start)))
-        for seen, (belief, scale) in zip(reversed(steps), reversed(forward)):
-            going_on = slice(len(ahead))
-            moves += belief[going_on].T @ ahead
-            backward = ahead @ self.transition.T
-            belief[going_on] *= backward
-            ahead = self.emission.take(seen, axis=0) / scale[:, None]
-            ahead[going_on] *= backward
-        posterior = np.concatenate([belief for belief, _ in forward])
-        seen = np.concatenate(steps)
-        emitted = [np.bincount(seen, weights, len(self.emission)) for weights in posterior.T]
-        starts = posterior[: len(steps[0])].sum(axis=0)
-        return np.vstack([starts, moves * self.transition, np.transpose(emitted)])
+        scales = [
+            np.concatenate([scale for _, scale in self._forward(steps, own.entering)])[places]
+            for own, places, steps in self._blocks(symbols, bounds, _STRETCH)
+        ]
+        return run_sums(np.log10(np.concatenate(scales)), bounds)
+
+    def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray, stretch: int = _STRETCH) -> np.ndarray:
+        """One column per state: a line of starts, lines of moves from each state, then symbols.
 
-    def corpus_counts(self, sequences: DataFrame, stretch: int) -> np.ndarray:
+        The length of a ``stretch`` does not change them.
+        """
+        return sum(self._block_counts(own, steps) for own, _, steps in self._blocks(symbols, bounds, stretch))
+
+    def corpus_counts(self, sequences: DataFrame, stretch: int = _STRETCH) -> np.ndarray:
         """``expected_counts`` of all sequences of a table, in one pass."""
         states = [f"state_{state}" for state in range(len(self.start))]
         schema = ", ".join(["line long", *(f"{name} double" for name in states)])
@@ -101,10 +99,56 @@ class HiddenMarkov:
         counts[totals["line"].to_numpy()] = np.column_stack(totals.columns[1:])
         return counts
 
-    def _forward(self, steps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per step, each sequence's state probabilities and its symbol's chance given the past."""
+    def _block_counts(self, own: _Stretches, steps: list[np.ndarray]) -> np.ndarray:
+        forward = list(self._forward(steps, own.entering))
+        moves, ahead = np.zeros_like(self.transition), np.empty((0, len(self.start)))
+        for seen, (belief, scale) in zip(reversed(steps), reversed(forward)):
+            moves += belief[: len(ahead)].T @ ahead
+            if len(seen) > len(ahead):
+                ending = slice(len(ahead), len(seen))
+                last, beyond = belief[ending], own.beyond[ending]
+                beyond = beyond / (last @ self.transition * beyond).sum(axis=1, keepdims=True)
+                moves += last.T * own.goes_on[ending] @ beyond
+                ahead = np.concatenate([ahead, beyond])
+            backward = ahead @ self.transition.T
+            belief *= backward
+            ahead = self.emission.take(seen, axis=0) / scale[:, None] * backward
+        posterior = np.concatenate([belief for belief, _ in forward])
+        seen = np.concatenate(steps)
+        emitted = [np.bincount(seen, weights, len(self.emission)) for weights in posterior.T]
+        starts = own.is_first @ posterior[: len(steps[0])]
+        return np.vstack([starts, moves * self.transition, np.transpose(emitted)])
+
+    def _blocks(self, symbols: np.ndarray, bounds: np.ndarray, stretch: int) -> Iterator[tuple]:
+        """Stretches in blocks of bounded size, longest first: themselves, and their symbols ``_in_step``."""
+        begins = np.flatnonzero(ranges(np.zeros(len(bounds) - 1, int), np.diff(bounds)) % stretch == 0)
+        lengths = np.diff(begins, append=len(symbols))
+        goes_on = ~np.isin(begins + lengths, bounds)
+        is_first, states = ~np.roll(goes_on, 1), len(self.start)
+        is_linked = goes_on | ~is_first
+        across = np.empty((len(begins), states, states))
+        across[is_linked] = self._products(symbols[is_linked.repeat(lengths)], lengths[is_linked])
+        entering, beyond = np.tile(self.start, (len(begins), 1)), np.ones((len(begins), states))
+        for early, late in zip(np.flatnonzero(goes_on), np.flatnonzero(goes_on)[::-1]):
+            onward, backward = entering[early] @ across[early], across[late + 1] @ beyond[late + 1]
+            entering[early + 1], beyond[late] = onward / onward.sum(), backward / backward.sum()
+        for own in slices(lengths, _BLOCK_SYMBOLS):
+            order, *in_step = _in_step(symbols[begins[own.start] :][: lengths[own].sum()], lengths[own])
+            yield _Stretches(*(part[own][order] for part in (is_first, goes_on, entering, beyond))), *in_step
+
+    def _products(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """By stretch, first state and the state after its end: the chance of its symbols, up to a factor."""
+        (order, _, steps), states = _in_step(symbols, lengths), len(self.start)
+        products, ones = np.tile(np.eye(states), (len(lengths), 1, 1)), np.ones(states**2)
+        for seen in steps:
+            own = products[: len(seen)]
+            own *= (self.emission.take(seen, axis=0) / own.reshape(len(seen), -1).dot(ones)[:, None])[:, None]
+            own[:] = own.reshape(-1, states).dot(self.transition).reshape(own.shape)
+        return products[order.argsort()]
+
+    def _forward(self, steps: list[np.ndarray], expected: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per step, each stretch's state probabilities and its symbol's chance given the past."""
         ones = np.ones(len(self.start))
-        expected = self.start[None, :]
         for seen in steps:
             belief = self.emission.take(seen, axis=0)
             belief *= expected[: len(seen)]
@@ -114,19 +158,18 @@ class HiddenMarkov:
             yield belief, scale
 
 
-def _in_step(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Regroup sequences into their first symbols, their second ones and so on, longest first.
+def _in_step(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Regroup stretches into their first symbols, their second ones and so on, longest first.
 
-    Also returns where each symbol went.
+    Before these, returns the order of the stretches and where each symbol went.
     """
-    lengths = np.diff(bounds)
-    rank = np.argsort(np.argsort(-lengths, kind="stable"))
+    order = np.argsort(-lengths, kind="stable")
     step = ranges(np.zeros_like(lengths), lengths)
     step_bounds = bounds_of(np.bincount(step))
-    places = step_bounds[step] + np.repeat(rank, lengths)
+    places = step_bounds[step] + np.repeat(order.argsort(), lengths)
     regrouped = np.empty(len(symbols), np.intp)
     regrouped[places] = symbols
-    return places, [regrouped[begin:end] for begin, end in pairwise(step_bounds.tolist())]
+    return order, places, [regrouped[begin:end] for begin, end in pairwise(step_bounds.tolist())]
 
 
 def _task_counts(
@@ -134,9 +177,7 @@ def _task_counts(
 ) -> Iterator[pa.RecordBatch]:
     def counted(sequences: pa.Array) -> np.ndarray:
         data, bounds = raw_bytes(sequences)
-        lengths = np.diff(bounds) // SYMBOL_TYPE.itemsize
-        begins = np.flatnonzero(ranges(np.zeros_like(lengths), lengths) % stretch == 0)
-        return model().expected_counts(data.view(SYMBOL_TYPE), np.append(begins, lengths.sum()))
+        return model().expected_counts(data.view(SYMBOL_TYPE), bounds // SYMBOL_TYPE.itemsize, stretch)
 
     block_bytes = _BLOCK_SYMBOLS * SYMBOL_TYPE.itemsize
     counts = sum(

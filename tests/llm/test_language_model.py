@@ -1,4 +1,5 @@
 import zlib
+from collections import Counter
 from itertools import product
 
 import duckdb
@@ -11,7 +12,7 @@ from tabulab.llm.hidden_markov import SYMBOL_TYPE, HiddenMarkov
 from tabulab.llm.language_model import LanguageModel
 from tabulab.llm.queries import document_likelihoods
 from tabulab.llm.statements import UNIGRAM_LIKELIHOODS
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
 from tests.support import assert_same_table, stored, table
 
 SEQUENCES = [[0, 2], [1, 1, 0, 2, 2], [2], [0, 1, 2]]
@@ -34,6 +35,24 @@ def by_every_path(chain, sequence):
     return total, counts / total
 
 
+def by_one_uncut_pass(chain, sequence):
+    """A sequence's log10 probability and expected counts, one symbol at a time."""
+    beliefs, expected, log_chance, states = [], chain.start, 0.0, len(chain.start)
+    for symbol in sequence:
+        joint = expected * chain.emission[symbol]
+        beliefs.append(joint / joint.sum())
+        expected, log_chance = beliefs[-1] @ chain.transition, log_chance + np.log10(joint.sum())
+    counts, posterior = np.zeros((1 + states + len(chain.emission), states)), beliefs[-1]
+    for place in reversed(range(len(sequence))):
+        counts[1 + states + sequence[place]] += posterior
+        if place:
+            moves = beliefs[place - 1][:, None] * chain.transition
+            counts[1 : 1 + states] += (moves := moves / moves.sum(axis=0) * posterior)
+            posterior = moves.sum(axis=1)
+    counts[0] = posterior
+    return log_chance, counts
+
+
 def stored_sequences(spark, sequences):
     return table(spark, "symbols binary", *(np.array(own, SYMBOL_TYPE).tobytes() for own in sequences))
 
@@ -49,9 +68,9 @@ def stated(documents):
 def test_likelihoods_and_counts_equal_the_sums_over_all_paths(spark, chain):
     chances, counts = zip(*(by_every_path(chain, sequence) for sequence in SEQUENCES))
     assert chain.log10_likelihoods(*flat(SEQUENCES)) == approx(np.log10(chances))
-    for partitions in (1, 7):
+    for partitions, stretch in ((1, 9), (7, 9), (1, 1), (2, 2)):
         spread = stored_sequences(spark, SEQUENCES).repartition(partitions)
-        assert chain.corpus_counts(spread, stretch=9) == approx(sum(counts))
+        assert chain.corpus_counts(spread, stretch) == approx(sum(counts))
 
 
 def test_a_long_sequence_does_not_underflow_and_is_counted_whole(spark, chain):
@@ -60,6 +79,36 @@ def test_a_long_sequence_does_not_underflow_and_is_counted_whole(spark, chain):
     assert chain.corpus_counts(stored_sequences(spark, [long]), 512)[3:].sum(axis=1) == approx(10_000)
 
 
+def test_long_sequences_count_as_in_one_uncut_pass(chain, monkeypatch):
+    monkeypatch.setattr("tabulab.llm.hidden_markov._BLOCK_SYMBOLS", 5000)
+    sticky = HiddenMarkov(chain.start, np.array([[0.999, 0.001], [0.002, 0.998]]), chain.emission)
+    sequences = [np.random.default_rng(size).integers(0, 3, size) for size in (3, 30_000, 512, 513, 1024)]
+    log_chances, counts = zip(*(by_one_uncut_pass(sticky, sequence) for sequence in sequences))
+    assert sticky.log10_likelihoods(*flat(sequences)) == approx(log_chances, rel=1e-12)
+    assert sticky.expected_counts(*flat(sequences)) == approx(sum(counts), rel=1e-9)
+
+
+def test_a_score_is_the_chance_of_the_symbols_times_each_words_share_of_its_own(spark):
+    training, asked = [prose(seed, 90) for seed in range(5)], [prose(9, 1200), "Unseen wörds", None]
+    model = LanguageModel.fit(documents(spark, training), states=3, passes=2, symbols=256 + 10)
+    counts = Counter(token for text in training for token in [*words_of(text, lower=True), " "])
+    commonest = sorted(counts, key=lambda token: (-counts[token], token))[:10]
+
+    def symbol(token):
+        return 256 + commonest.index(token) if token in commonest else token.encode()[-1]
+
+    masses = Counter(dict.fromkeys(range(256), 0.5))
+    for token, n in counts.items():
+        masses[symbol(token)] += n + 0.5
+
+    def score(tokens):
+        shares = [(counts[token] + 0.5) / masses[symbol(token)] for token in tokens]
+        return by_one_uncut_pass(model.chain, list(map(symbol, tokens)))[0] + np.log10(shares).sum()
+
+    expected = [score([*words_of(text, lower=True), " "]) for text in asked]
+    assert by_id(model.score(documents(spark, asked)), "score") == approx(expected, rel=1e-9)
+
+
 def test_every_pass_raises_the_likelihood(spark):
     sequences = [[0, 0, 1] * 10, [2, 2, 1] * 10] * 5
     rows = stored_sequences(spark, sequences)
