@@ -7,30 +7,32 @@ pass, and a query retires as soon as its k-th verified distance lies below that
 The index is divided into cells by segment and by that segment's leading bits. A query visits only
 the cells within its radius, and probes the remaining bits there. A cell with many rows or many
 visitors is cut into tiles of bounded size. A query carries its k-th distance so far, and a tile
-reports nothing beyond it.
+reports nothing beyond it. The index is shuffled once and stays on the executors; only queries move.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulab.functions.names import array_literal, as_column
 from tabulab.llm.arrays import bounds_of, owners, ranges
 from tabulab.llm.bits import CODE_BITS, flips, mask, segments
-from tabulab.runtime import busy_partitions, stage
+from tabulab.runtime import busy_partitions, cached, stage
 
 # This leaves at most 4 * 2 ** 16 cells, whose numbers of tiles can therefore be broadcast.
 _MAX_PREFIX_BITS = 16
 _MAX_SEGMENTS = 16
 _QUERIES_AT_ONCE = 64
+_ENTRIES_PER_TASK = 2**22
 _FOUND = "query long, distance int, id long"
 
 
@@ -107,43 +109,37 @@ def _search(entries: DataFrame, queries: DataFrame, k: int, tile_rows: int) -> D
     """For each distinct ``query`` code, its ``best`` entries as distance and id, in order."""
     total = entries.count()
     layout = _Layout.for_rows(total, tile_rows)
-    index = layout.with_cells(entries, "code", 0)
-    pages = stage(_tiles_needed(index, tile_rows, "pages"))
+    index = _in_tiles(layout.with_cells(entries, "code", 0), tile_rows)
+    tasks = max(busy_partitions(entries.sparkSession), total * len(layout.parts) // _ENTRIES_PER_TASK)
     pending = stage(queries).withColumn("best", F.array().cast("array<struct<distance: int, id: long>>"))
     reach = F.coalesce(F.get("best", k - 1)["distance"], F.lit(len(CODE_BITS))).alias("reach")
-    retired = []
-    for radius in count():
-        visits = layout.with_cells(pending.select("query", reach), "query", radius)
-        tiles = F.broadcast(stage(pages.join(_tiles_needed(visits, tile_rows, "blocks"), "cell")))
-        probe = partial(_probe_tile, layout, radius, k)
-        found = (
-            _tiled(index.join(tiles, "cell"), "code", "page", "block")
-            .cogroup(_tiled(visits.join(tiles, "cell"), "query", "block", "page"))
-            .applyInArrow(probe, _FOUND)
-        )
-        merged = stage(_best(pending.select("query", F.inline_outer("best")).union(found), k))
-        covered = f"forall(best, row -> row.distance < {len(layout.parts) * (radius + 1)})"
-        is_done = F.expr(f"size(best) = {min(k, total)} AND {covered}")
-        retired.append(merged.where(is_done))
-        pending = merged.where(~is_done)
-        if pending.isEmpty():
-            return reduce(DataFrame.union, retired)
-
-
-def _tiles_needed(df: DataFrame, tile_rows: int, name: str) -> DataFrame:
-    return df.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
-
-
-def _tiled(df: DataFrame, code: str, dealt: str, repeated: str) -> GroupedData:
-    """Group rows by tile: dealt out along one side of a cell's grid, and repeated along the other."""
-    placed = df.selectExpr(
-        *(name for name in df.columns if name not in ("cell", "pages", "blocks")),
-        "cell AS cell",
-        f"pmod(xxhash64({code}), {dealt}s) AS {dealt}",
-        f"explode(sequence(0L, {repeated}s - 1)) AS {repeated}",
-    )
-    tile = ["cell", "page", "block"]
-    return placed.repartition(busy_partitions(df.sparkSession), *tile).groupBy(*tile)
+    retired, every_page = [], F.expr("explode(sequence(0, last))")
+    with cached(_packed(index.repartition(tasks, "cell", "page"), "entries")) as stored:
+        pages = F.broadcast(stage(stored.groupBy("cell").agg(F.max("page").alias("last"))))
+        for radius in count():
+            visits = _in_tiles(layout.with_cells(pending.select("query", reach), "query", radius), tile_rows)
+            sent = _packed(visits, "visits").join(pages, "cell").withColumn("page", every_page)
+            tiles = stored.hint("merge").join(sent.repartition(tasks, "cell", "page"), ["cell", "page"])
+            found = tiles.mapInArrow(partial(_probe_tiles, layout, radius, k), _FOUND)
+            merged = stage(_best(pending.select("query", F.inline_outer("best")).union(found), k))
+            covered = f"forall(best, row -> row.distance < {len(layout.parts) * (radius + 1)})"
+            is_done = F.expr(f"size(best) = {min(k, total)} AND {covered}")
+            retired.append(merged.where(is_done))
+            pending = merged.where(~is_done)
+            if pending.isEmpty():
+                return reduce(DataFrame.union, retired)
+
+
+def _in_tiles(df: DataFrame, tile_rows: int) -> DataFrame:
+    """Deal each cell's rows to as many values of ``page`` as it needs tiles."""
+    sizes = df.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("pages"))
+    dealt = df.join(F.broadcast(sizes), "cell").withColumn("page", F.pmod(F.xxhash64(*df.columns), "pages"))
+    return dealt.drop("pages")
+
+
+def _packed(tiled: DataFrame, name: str) -> DataFrame:
+    row = F.struct(*(column for column in tiled.columns if column not in ("cell", "page")))
+    return tiled.groupBy("cell", "page").agg(F.collect_list(row).alias(name))
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -153,9 +149,20 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return first.groupBy("query").agg(F.sort_array(F.collect_list(row)).alias("best"))
 
 
-def _probe_tile(layout: _Layout, radius: int, k: int, entries: pa.Table, visits: pa.Table) -> pa.Table:
+def _probe_tiles(
+    layout: _Layout, radius: int, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for cell, *sides in zip(batch["cell"].to_pylist(), batch["entries"], batch["visits"]):
+            entries, visits = (pa.Table.from_struct_array(side.values) for side in sides)
+            yield from _probe_tile(layout, radius, k, cell, entries, visits).to_batches()
+
+
+def _probe_tile(
+    layout: _Layout, radius: int, k: int, cell: int, entries: pa.Table, visits: pa.Table
+) -> pa.Table:
     """Each visitor's best ``k`` among the entries whose segment differs in just ``radius`` bits."""
-    number, prefix = divmod(entries["cell"][0].as_py(), 2**layout.prefix_bits)
+    number, prefix = divmod(cell, 2**layout.prefix_bits)
     part = layout.parts[number]
     suffix = range(len(part) - layout.prefix_bits)
     codes, ids, queries = entries["code"].to_numpy(), entries["id"].to_numpy(), visits["query"].to_numpy()

@@ -1,11 +1,14 @@
 import random
+import re
 
 import numpy as np
 import pytest
 
+from tabulab.llm import hamming_search
 from tabulab.llm.bits import mask
 from tabulab.llm.hamming_search import nearest_codes, sign_code
 from tabulab.llm.queries import embedding_neighbours
+from tabulab.runtime import stage
 from tests.support import NAN, evaluate, sorted_rows, stored, table
 
 
@@ -40,6 +43,23 @@ def test_nulls_repeats_ties_and_fewer_rows_than_wanted(spark, rows):
     assert search(spark, rows, queries, 10) == by_comparing_all(rows, queries, 10)
 
 
+def test_tiles_may_be_empty_and_the_index_is_not_shuffled_again(spark, monkeypatch, capsys):
+    monkeypatch.setattr(hamming_search, "stage", lambda df: df.explain() or stage(df))
+    chance = random.Random(1)
+    rows = [(key, chance.getrandbits(63)) for key in range(100)]
+    assert search(spark, rows, rows[::5], 2, tile_rows=2) == by_comparing_all(rows, rows[::5], 2)
+    to_index = re.findall(r"SortMergeJoin \[cell(.*?)InMemoryTableScan", capsys.readouterr().out, re.DOTALL)
+    assert len(to_index) > 1 and not any("Exchange" in steps for steps in to_index)
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_the_query_takes_an_empty_and_an_awkward_table(spark, tmp_path, copies):
+    rows = [(0, [1.0, None]), (1, [1.0, 1.0]), (20, None), (40, []), (None, [1.0])] * copies
+    vectors = table(spark, "vec_id long, embedding array<float>", *rows)
+    vectors.selectExpr("*", "7 AS id", "8 AS code").write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert sorted_rows(embedding_neighbours(spark, str(tmp_path))) == [(0, 1, 1, 1)][:copies]
+
+
 def test_no_queries(spark):
     assert search(spark, [(1, 1)], [], 3) == []
 
