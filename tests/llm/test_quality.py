@@ -1,9 +1,12 @@
+import math
 import re
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+import regex
+import zstandard
 from pytest import approx
 
 from tabulab.llm.compression_quality import CompressionClassifier
@@ -48,6 +51,39 @@ def test_counts_by_their_definitions(spark):
     assert by_id(with_signals(documents(spark, texts)), *COUNTS) == list(map(counts_of, texts))
 
 
+def test_kinds_of_words_by_their_definitions(spark):
+    kinds = {
+        "n_plain_words": lambda word: regex.fullmatch(r"\pL[\p{Ll}\p{Lo}\pM'’-]*\pP?", word) is not None,
+        "n_capital_words": str.isupper,
+        "n_letterless_words": lambda word: not any(map(str.isalpha, word)),
+        "n_sentence_ends": lambda word: word[-1] in ".?!。？！",
+    }
+    texts = [*ODD_TEXTS, *noise(2, 300), junk(0, 30)]
+    expected = [tuple(sum(map(holds, words_of(text))) for holds in kinds.values()) for text in texts]
+    assert by_id(with_signals(documents(spark, texts)), *kinds) == expected
+
+
+def test_posteriors_equal_expectation_maximisation_row_by_row(spark):
+    draws = np.random.default_rng(3).random((80, 3)) + np.linspace(-0.4, 0.5, 80)[:, None]
+    ballots = [tuple(row) for row in (np.digitize(draws, [0.35, 0.6]) - 1).tolist()]
+    good = [float(sum(ballot) >= 0) for ballot in ballots]
+
+    def joint(weights, wrong_vote):
+        def chance(rule, vote):
+            seen = sum(weight for weight, ballot in zip(weights, ballots) if ballot[rule] == vote)
+            return (seen + (0.5 if vote == wrong_vote else 2)) / (sum(weights) + 4.5)
+
+        return {ballot: (sum(weights) + 1) * math.prod(map(chance, range(3), ballot)) for ballot in ballots}
+
+    for _ in range(200):
+        as_good, as_bad = joint(good, -1), joint([1 - weight for weight in good], 1)
+        posteriors = [as_good[ballot] / (as_good[ballot] + as_bad[ballot]) for ballot in ballots]
+        good = [posterior if -1 in ballot else 1.0 for posterior, ballot in zip(posteriors, ballots)]
+    votes = table(spark, "a int, b int, c int", *ballots)
+    model = LabelModel.fit(votes, {name: Rule(f"{name} < 0", f"{name} > 0") for name in "abc"})
+    assert [row.p_good for row in model.transform(votes).collect()] == approx(posteriors, abs=1e-6)
+
+
 def test_accuracies_are_recovered_without_labels(spark):
     chance, accuracies = np.random.default_rng(0), dict(a=0.95, b=0.9, c=0.85, d=0.8, e=0.55)
     truth = np.where(chance.random(20_000) < 0.7, 1, -1)
@@ -69,7 +105,7 @@ def test_a_corpus_without_junk_is_not_split_in_two(spark):
     assert min(by_id(LabelModel.fit(signals).transform(signals), "p_good")) > 0.5
 
 
-def test_rule_verdicts_agree_with_labels_that_they_never_saw(spark, small):
+def test_rule_verdicts_agree_with_the_labels(spark, small):
     verdicts = quality_rule_verdicts(spark, small)
     rows = to_pandas(verdicts.join(load(spark, small, "labels"), "doc_id"), "doc_id")
     assert rows.base_failed.equals((rows.n_words < 20) | (100 * rows.n_repeat_words > 30 * rows.n_words))
@@ -85,6 +121,32 @@ def test_compression_scores_are_accurate_and_calibrated_on_held_out_texts(spark,
     assert rows.score.mean() == approx(rows.quality.mean(), abs=0.05)
 
 
+def test_scores_are_the_calibrated_savings_of_plain_compression(spark):
+    texts = [prose(i, 10 + 5 * i) if i % 2 else junk(i, 10 + 5 * i) for i in range(80)]
+    quality = np.arange(80) % 2 ^ (np.arange(80) % 9 == 0)
+    docs = documents(spark, texts + ODD_TEXTS)
+    model = CompressionClassifier.fit(docs, table(spark, "doc_id long, quality int", *enumerate(quality)))
+
+    def size(chunk, dictionary):
+        known = zstandard.ZstdCompressionDict(dictionary)
+        return len(zstandard.ZstdCompressor(3, known, write_dict_id=False).compress(chunk))
+
+    def features(data):
+        count = math.ceil(len(data) / 512)
+        chunks = [data[len(data) * i // count : len(data) * (i + 1) // count] for i in range(count)]
+        as_bad, as_good = (sum(size(chunk, own) for chunk in chunks) for own in model.dictionaries)
+        return 1, (as_bad - as_good) / (len(data) + 100), 100 / (len(data) + 100)
+
+    x = np.array([features((text or "").encode()) for text in texts + ODD_TEXTS])
+    scores = 1 / (1 + np.exp(-x @ model.weights))
+    assert by_id(model.transform(docs), "score") == approx(scores)
+    # The weights are the best for the calibrating half if its errors are orthogonal to the features.
+    half = by_id(docs.where("doc_id < 80 AND xxhash64(text) % 2 = 0"), "doc_id")
+    bad, good = np.bincount(quality[half])
+    targets = np.where(quality[half], (good + 1) / (good + 2), 1 / (bad + 2))
+    assert (targets - scores[half]) @ x[half] == approx(0, abs=1e-3)
+
+
 def test_a_long_text_is_judged_whole_from_a_bounded_sample(spark):
     texts = [(prose if i % 2 else junk)(i, 150) for i in range(300)]
     odd_labels = [(None, 1), (1, None), (2, 7), (3, 1), (4, 1), (999, 0)]
