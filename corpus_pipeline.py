@@ -39,20 +39,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that compress like those labelled good. Without any label, all stay."""
+    """Keep the texts that compress like those labelled good. Without any label, all stay.
+
+    A null or empty text scores like the shortest labelled ones, and stays only if those are good.
+    """
     scored = CompressionClassifier.fit(docs, load(spark, sf_dir, "labels")).transform(_set_aside(docs))
     return scored.where(F.col("score") >= MIN_QUALITY_SCORE).select("document.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies, near copies and repeated rows, keep the row with the smallest id."""
+    """Of each group of copies, near copies and repeated rows, keep the row with the smallest id.
+
+    All null, empty and blank texts are copies of each other, so one of them stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has, and recount ``n_chars``.
 
-    A document that loses all its words goes. One that loses none stays exactly as it is.
+    A document that loses all its words goes. One that loses none stays exactly as it is, and so does
+    a null or empty text.
     """
     cut = remove_repeated_passages(_set_aside(docs), window=50)
     shortened = F.col("document").withField("text", F.col("text"))
@@ -64,7 +71,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, its sequence and its offset there."""
+    """One row per piece of a document: its token ids, its sequence and its offset there.
+
+    A null or empty text is one piece that holds only the end token.
+    """
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
     return pack(pieces, SEQUENCE_TOKENS)
 
