@@ -9,9 +9,14 @@ from pyspark.sql.types import StructType
 from tabulab.plans.loans.features import loan_status_audit
 from tabulab.plans.loans.reports import loan_payoff_timing
 from tabulab.plans.passengers.features import passenger_features
+from tabulab.plans.passengers.models import survival_logistic_predictions
 from tabulab.plans.players.reports import arm_retention_summary
-from tabulab.plans.rentals.reports import rentals_within_three_sigma
+from tabulab.plans.rentals.audit import windspeed_fill_audit
+from tabulab.plans.rentals.models import rental_boosting_search
+from tabulab.plans.rentals.reports import rental_count_unit_histogram, rentals_within_three_sigma
+from tabulab.plans.rentals.saved_models import rental_saved_model_scoring
 from tabulab.plans.sales.panel import sales_sequence_vectors
+from tabulab.plans.sales.sequence_models import sales_recurrent_network, sales_sparse_regression
 from tabulab.sources.files import table_path
 from tabulab.sources.schemas import SCHEMAS
 from tests.support import close, sorted_rows, table
@@ -106,3 +111,48 @@ def test_sequence_vectors(spark, store):
         for step, (price, units) in enumerate(scaled)
         for slot, value in [(0, 1), (2, 1), (3 + step, 1), (8, price), (9, units)]
     ]
+
+
+@pytest.mark.parametrize(
+    ("counts", "bins"),
+    [
+        ([2, 2, 4, 5, 6, 6, -1, None], [(2, 3, 2, 0.5), (3, 4, 0, 0.0), (4, 5, 2, 0.5)]),
+        ([2, 3], []),
+    ],
+)
+def test_unit_bins_end_one_below_the_highest_count(spark, store, counts, bins):
+    folder = store("rentals_train", "total_count", *zip(counts))
+    assert sorted_rows(rental_count_unit_histogram(spark, folder)) == bins
+
+
+def test_the_logistic_model_of_one_man_and_one_woman(spark, store):
+    # By symmetry the intercept is -w / 2, and the weight of sex solves w = 1 / (1 + exp(w / 2)): 0.444647.
+    columns, alike = "passenger_id sex pclass age sibsp parch fare embarked", (1, 30.0, 0, 0, 9.0, "S")
+    store("passengers_train", f"{columns} survived", (1, "male", *alike, 0), (2, "female", *alike, 1))
+    folder = store("passengers_test", columns, (3, "male", *alike), (4, "female", *alike), (5, None, *alike))
+    assert sorted_rows(survival_logistic_predictions(spark, folder)) == [
+        close(3, 0.444647, 0, rel=1e-5), close(4, 0.555353, 1, rel=1e-5), (5, None, None),
+    ]
+
+
+def test_filled_wind_adds_rows_to_its_pairs_and_to_no_others(spark, store):
+    # The wind is ten times the season, which every tree learns. The gap without weather cannot be filled.
+    columns = "season windspeed weather date_time holiday workingday air_temp atemp humidity"
+    rows = [(1, 10.0, 1), (2, 20.0, 1)] * 30 + [(1, 0.0, 1), (2, None, 1), (2, 0.0, None)]
+    alike = ("2022-01-01 00:00:00", 0, 1, 5.5, 5.5, 50)
+    folder = store("rentals_train", columns, *(row + alike for row in rows))
+    found = {row[:2]: row[2:] for row in windspeed_fill_audit(spark, folder).collect()}
+    assert found["season", "windspeed"] == close(60, 1.0, 62, 1.0)
+    assert found["season", "season"] == close(63, 1.0, 63, 1.0)
+    assert found["windspeed", "humidity"] == (60, None, 62, None)
+    assert found["windspeed", "casual"] == (0, None, 0, None)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [rental_boosting_search, rental_saved_model_scoring, sales_sparse_regression, sales_recurrent_network],
+)
+def test_nothing_to_learn_from_gives_no_rows(spark, store, query):
+    for name in ("rentals_train", "rentals_test", "daily_sales", "forecast_pairs"):
+        folder = store(name, "")
+    assert query(spark, folder).collect() == []
