@@ -45,7 +45,7 @@ class SparseKernelClassifier:
 
         def score(distinct: DataFrame) -> DataFrame:
             probes = stage(_as_points(distinct, self.inputs))
-            sums = _kernel_sums(self.bumps, probes, self.gamma)
+            sums = _kernel_sums(self.bumps, probes, probes.count(), self.gamma)
             value = F.coalesce("effect", F.lit(0.0)) + self.intercept
             return probes.join(sums, "id", "left").select("row.*", value.alias("score"))
 
@@ -62,11 +62,11 @@ def fit_sparse_kernel_svm(
     penalty_c: float = 1.0,
     cell_rows: int = 1536,
     tolerance: float = 0.01,
-    max_rounds: int = 100,
+    max_sweeps: int = 100,
 ) -> SparseKernelClassifier:
     """Fit examples of both labels, until every decision value is within ``tolerance`` of its page's best.
 
-    The more the kernel reaches across cells, the more rounds that takes. Running out of them is logged.
+    The more the kernel reaches across cells, the more sweeps that takes. Running out of them is logged.
     """
     bounds = (F.expr(f"sum(if(label = {label}, weight, 0))") * float(penalty_c) for label in (1, 0))
     distinct = examples.rows.groupBy(*examples.inputs).agg(F.array(*bounds).alias("_bounds"))
@@ -77,13 +77,13 @@ def fit_sparse_kernel_svm(
     # Its ``value`` is the kernel-weighted sum of all weights.
     state = cells.points.withColumns(dict.fromkeys(["weight", "mass", "value"], F.lit(0.0)))
     intercept, stride, shift = 2 * examples.positives / examples.n - 1, 0.5, 0.0
-    for _ in range(max_rounds):
+    for _ in range(max_sweeps):
         intercept += shift
         pages = state.repartition(tasks, "cell", "page").groupBy("cell", "page")
         schema = f"{state.schema.toDDL()}, change double, added double, meant double, give double"
         proposed = stage(pages.applyInArrow(_proposer(gamma, intercept), schema))
         changes = replace(cells, points=proposed.selectExpr("cell", "page", "vector", "change AS weight"))
-        tried = stage(proposed.join(_kernel_sums(changes, proposed, gamma), "id"))
+        tried = stage(proposed.join(_kernel_sums(changes, proposed, cells.n, gamma), "id"))
         rise, bend, balance, change, give, meant, disturbed = tried.selectExpr(
             "sum(added - change * value)", "sum(change * effect)", "sum(weight)", "sum(change)",
             "sum(give)", "max(abs(meant))", "max(abs(effect - meant))",
@@ -101,7 +101,7 @@ def fit_sparse_kernel_svm(
         if error <= tolerance:
             break
     else:
-        log.warning("At gamma %g, decision values are still %g off after the last round.", gamma, error)
+        log.warning("At gamma %g, decision values are still %g off after the last sweep.", gamma, error)
     bumps = replace(cells, points=state.select("cell", "page", "vector", "weight"))
     return SparseKernelClassifier(examples.inputs, gamma, bumps, intercept)
 
@@ -160,10 +160,10 @@ def _proposer(gamma: float, intercept: float) -> Callable[[pa.Table], pa.Table]:
     return propose
 
 
-def _kernel_sums(bumps: Cells, probes: DataFrame, gamma: float) -> DataFrame:
-    """By probe ``id``, the ``effect`` of all weighted points on its decision value."""
+def _kernel_sums(bumps: Cells, probes: DataFrame, count: int, gamma: float) -> DataFrame:
+    """For ``count`` probes by ``id``, the ``effect`` of all weighted points on their decision values."""
     reaching = probes.withColumn("reach", F.lit(math.sqrt(_NEGLIGIBLE_EXPONENT / gamma)))
-    pairs = bumps.n * min(bumps.n, 2**12)
+    pairs = count * min(bumps.n, 2**12)
     sums = bumps.compare(reaching, pairs, partial(_page_sums, gamma), "id long, effect double")
     return sums.groupBy("id").agg(F.sum("effect").alias("effect"))
 

@@ -143,6 +143,15 @@ def test_boosting_a_step_shrinks_the_error_by_the_rate_at_every_stage(spark):
     assert search.cv_scores == approx([0.9, 0.9**22], rel=1e-5)
 
 
+def test_the_boosting_table_has_the_error_of_the_mean_and_prefers_the_shallower_of_equals(spark):
+    folds = folds_of(spark, pd.DataFrame({"x": [0, 1] * 50, "label": [3.0, 5.0] * 50}))
+    found = rentals.boosting_table(folds, boosting_search(folds, [1, 2], [1, 2], rate=0.5))
+    assert sorted_rows(found) == [
+        (1, 1, 100, 0.5, 1, None, False), (1, 2, 100, 0.25, 1, 0.25, True),
+        (2, 1, 100, 0.5, 1, None, False), (2, 2, 100, 0.25, 1, None, False),
+    ]
+
+
 def test_boosting_finds_the_depth_of_a_planted_interaction(spark):
     random = np.random.default_rng(8)
     frame = pd.DataFrame(random.uniform(size=(8000, 3)), columns=["a", "b", "noise"])
