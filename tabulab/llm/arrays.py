@@ -9,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 
 class Words(NamedTuple):
@@ -75,6 +76,11 @@ def bounds_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def run_bounds(labels: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of equal labels, none of which is negative."""
+    return np.append(np.flatnonzero(np.diff(labels, prepend=-1)), len(labels))
+
+
 def owners(counts: np.ndarray) -> np.ndarray:
     """For each member of consecutive runs, the number of its run."""
     return np.repeat(np.arange(len(counts)), counts)
@@ -119,6 +125,21 @@ def cut_lists(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def compressed(lines: np.ndarray) -> bytes:
+    """Lines of whole numbers, byte plane by plane. The first is kept as steps, so it should be sorted."""
+    numbers = np.array(lines, "<i8", order="C")
+    numbers[0] = np.diff(numbers[0], prepend=0)
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).tobytes("F"), 1)
+
+
+def decompressed(data: bytes, lines: int) -> np.ndarray:
+    """So many lines, back from ``compressed``."""
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    numbers = planes.flatten("F").view("<i8").reshape(lines, -1)
+    numbers[0] = numbers[0].cumsum()
+    return numbers
+
+
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Arrays of equal length as the fields of one."""
     return pa.record_batch(fields).to_struct_array()

@@ -6,40 +6,59 @@ context is tried, without the bytes already ruled out (method C with exclusion,
 counts stay frozen while a text is coded, and the language with the shortest code wins.
 
 Every n-gram of the training texts counts. Trees that are small enough are broadcast whole. Of larger
-ones only the commonest contexts are; the others stay in Spark and are looked up by a join.
+ones only the commonest contexts are. The others stay in Spark, in shards, and each block of texts
+sends a shard one packed parcel with its rare windows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from tabulab.llm.arrays import Memo, bounds_of, cut_lists, factorize, owners, raw_bytes, run_sums, struct_of
-from tabulab.llm.tasks import summed, text_blocks, text_function, whole_text, with_fields
-from tabulab.runtime import stage
+from xxhash import xxh3_128_digest
+
+from tabulab.functions.names import unused_name
+from tabulab.llm.arrays import (
+    Memo,
+    bounds_of,
+    compressed,
+    decompressed,
+    factorize,
+    owners,
+    raw_bytes,
+    run_bounds,
+    run_sums,
+    slices,
+    struct_of,
+)
+from tabulab.llm.tasks import per_worker, summed, text_blocks, text_function, whole_text, with_fields
+from tabulab.operators.joins import lookup_join
+from tabulab.runtime import concurrently, partition_count, stage
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
 _PREDICTION = "lang_pred string, score double, bits double"
-_PARTIAL_CODE = (
-    "n_bytes long, has_letter boolean, bits array<double>, rare array<struct<window: long, n: long>>"
-)
+# A parcel's ``data`` is a shard's counts, a block's partly coded texts, or its windows for one shard.
+_PARCELS = "shard long, copy long, block binary, kind long, data binary"
+_COUNTS, _TEXTS, _WINDOWS = range(3)
 # Every byte becomes a 64-bit key, so these blocks are smaller than usual.
 _BLOCK_BYTES = 2**20
 # A byte string's key is a 1 followed by its bytes; this is the key of the empty one.
 _ROOT = 1
-# About how many n-grams and code lengths a task holds at once while it codes rare windows.
-_SHARD_ENTRIES = 2**20
+# About how many n-grams a shard has.
+_SHARD_ENTRIES = 2**18
+# A task codes so many bytes of compressed windows at once.
+_PARCEL_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -140,53 +159,153 @@ class LanguageIdentifier:
         if sum(len(tree.grams) for tree in self.trees) == self.distinct_grams:
             predictor = partial(_Predictor, self.order, self.languages, self.sizes, self.trees)
             return with_fields(docs, text_function(predictor, _PREDICTION, "text", _BLOCK_BYTES), _PREDICTION)
-        # A text finds its prediction by its digest, so no id is needed and no text is staged.
-        digest = F.unhex(F.sha2(whole_text(), 256))
-        predicted = stage(self._predictions(docs.select(digest.alias("digest"), "text")))
-        joined = docs.join(predicted, digest == predicted["digest"], "left")
-        added = with_fields(joined, predicted["prediction"], _PREDICTION)
-        return added.drop(predicted["digest"], predicted["prediction"])
+        # A text finds its prediction by its digest, so it is shuffled only if the caller reads it again.
+        key, result = unused_name("digest", docs), unused_name("prediction", docs)
+        keyed = docs.withColumn(key, F.unhex(F.sha2(whole_text(), 256)))
+        predicted = self._predictions(keyed.select(F.col(key).alias("digest"), whole_text().alias("text")))
+        joined = lookup_join(keyed, stage(predicted.toDF(key, result)), [key])
+        return with_fields(joined, F.col(result), _PREDICTION).drop(key, result)
 
     def _predictions(self, texts: DataFrame) -> DataFrame:
-        """The ``prediction`` for each ``digest``: the trees code what they can, and a join the rest."""
-        order, languages, sizes, trees = self.order, self.languages, self.sizes, self.trees
-        code = text_function(lambda: _Coder(order, trees).partial_codes, _PARTIAL_CODE, "text", _BLOCK_BYTES)
-        coded = stage(with_fields(texts, code, _PARTIAL_CODE).drop("text").dropDuplicates(["digest"]))
-        rare = coded.select("digest", F.inline("rare"))
-        sums = (F.sum(F.col("n") * F.col("bits")[place]) for place in range(len(languages)))
-        looked_up = rare.join(self._window_bits(rare), "window")
-        rest = looked_up.groupBy("digest").agg(F.array(*sums).alias("rest"))
-
-        @F.arrow_udf(_PREDICTION)
-        def predict(bits: pa.Array, n_bytes: pa.Array, has_letter: pa.Array) -> pa.Array:
-            by_language = bits.flatten().to_numpy().reshape(-1, len(languages)).T
-            return _predict(languages, sizes, by_language, n_bytes.to_numpy(), has_letter)
-
-        bits = F.expr("if(rest IS NULL, bits, zip_with(bits, rest, (own, other) -> own + other))")
-        prediction = predict(bits, "n_bytes", "has_letter").alias("prediction")
-        return coded.drop("rare").join(rest, "digest", "left").select("digest", prediction)
-
-    def _window_bits(self, rare: DataFrame) -> DataFrame:
-        """Each distinct ``window`` with its ``bits`` in every language, from the counts in Spark.
-
-        Windows are dealt into shards, and each shard fetches the contexts that its windows pass through.
-        Those that differ only in their first and last byte, 65,536 at most, share most and stay together.
+        """The ``prediction`` for each ``digest``: the trees code what they can, and the shards the rest.
+
+        The shards are copied until there is one per partition of the texts, so that a copy's parcels
+        do not grow with the corpus.
         """
-        windows = stage(rare.select("window").distinct())
-        shards = math.ceil((self.distinct_grams + windows.count() * len(self.languages)) / _SHARD_ENTRIES)
-        contexts = [F.shiftright("window", 8) % 256**n + 256**n for n in range(self.order + 1)]
-        shard = F.pmod(F.xxhash64(contexts[max(self.order - 1, 0)]), F.lit(shards))
-        asked = windows.select(shard.alias("shard"), F.explode(F.array(*contexts)).alias("context"))
-        fetched = asked.distinct().join(self.grams, "context").select("shard", "lang", "gram", "n")
-        both = windows.withColumn("shard", shard).groupBy("shard").cogroup(fetched.groupBy("shard"))
-        order, languages = self.order, self.languages
+        shards, tasks = math.ceil(self.distinct_grams / _SHARD_ENTRIES), max(partition_count(texts), 1)
+        lookup = _Lookup(self.order, self.languages, self.sizes, shards, math.ceil(tasks / shards))
+        coder = per_worker(partial(_Coder, self.order, self.trees))
+        sent = texts.mapInArrow(partial(lookup.send, coder), _PARCELS).union(lookup.counts(self.grams))
+        placed = sent.withColumn("place", (F.col("copy") * shards + F.col("shard")).cast("int"))
+        by_shard = placed.repartitionById(tasks, "place").groupBy("place")
+        by_block = by_shard.applyInArrow(lambda own: lookup.answer(own), _PARCELS).groupBy("block")
+        schema = f"digest binary, prediction struct<{_PREDICTION}>"
+        return by_block.applyInArrow(lambda own: lookup.predict(own), schema).dropDuplicates(["digest"])
+
+
+def cross_fitted_languages(docs: DataFrame, **options) -> DataFrame:
+    """``LanguageIdentifier.transform``, by trees that have seen neither the text nor a copy of it.
+
+    The texts are halved by their hash, and each half is judged by what the other one's ``lang`` teaches,
+    so a wrong label cannot vouch for itself. Texts without a label are judged by the larger half.
+    Also adds ``stated_bytes``: how many bytes of a row's own ``lang`` its judge has learned from.
+    The ``options`` are those of ``fit``.
+    """
+    half = F.pmod(F.xxhash64(whole_text()), F.lit(2))
+    fits = (partial(LanguageIdentifier.fit, docs.where(half != own), **options) for own in (0, 1))
+    judges = concurrently(docs.sparkSession, fits)
+    larger = int(sum(judges[1].sizes) > sum(judges[0].sizes))
+    side = F.when(F.col("lang").isNull(), larger).otherwise(half)
 
-        def code(own: pa.Table, grams: pa.Table) -> pa.Table:
-            keys = own["window"].to_numpy()
-            bits = np.array([tree.code_lengths(keys, order) for tree in _trees(languages, grams)])
-            return pa.table({"window": keys, "bits": _columns_as_lists(bits)})
+    def judged(own: int) -> DataFrame:
+        judge = judges[own]
+        place = F.array_position(F.lit(list(judge.languages)).cast("array<string>"), F.col("lang"))
+        size = F.lit([0, *judge.sizes]).cast("array<long>")[F.coalesce(place, F.lit(0)).cast("int")]
+        return judge.transform(docs.where(side == own)).withColumn("stated_bytes", size)
 
-        return stage(both.applyInArrow(code, "window long, bits array<double>"))
+    return judged(0).union(judged(1))
+
+
+@dataclass(frozen=True)
+class _Lookup:
+    """What the tasks do to code the windows whose contexts are not broadcast.
+
+    A context's last two bytes choose its shard, so all that a window escapes through are together.
+    The few shorter contexts are in every shard. A window travels with its text's place in the block.
+    """
+
+    order: int
+    languages: tuple[str, ...]
+    sizes: tuple[int, ...]
+    shards: int
+    copies: int
+
+    def counts(self, grams: DataFrame) -> DataFrame:
+        """One parcel for each copy of each shard, with its n-grams."""
+        own_shard = F.array(self._shard(F.col("context")))
+        every_shard = F.sequence(F.lit(0).cast("long"), F.lit(self.shards - 1))
+        shards = F.when(F.col("context") < 256**2, every_shard).otherwise(own_shard)
+        language = F.array_position(F.lit(list(self.languages)), F.col("lang")) - 1
+        dealt = grams.select(F.explode(shards).alias("shard"), language.alias("lang"), "gram", "n")
+
+        def pack(own: pa.Table) -> pa.Table:
+            own = own.sort_by([("lang", "ascending"), ("gram", "ascending")])
+            data = compressed(np.array([own[name].to_numpy() for name in ("gram", "lang", "n")]))
+            return pa.table({"shard": own["shard"][:1], "data": [data]})
+
+        packed = dealt.groupBy("shard").applyInArrow(pack, "shard long, data binary")
+        copies = f"explode(sequence(0L, {self.copies - 1}))"
+        return packed.selectExpr("shard", copies, "X''", f"{_COUNTS}L", "data")
+
+    def send(
+        self, coder: Callable[[], _Coder], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Each block's rare windows by shard. Its partly coded texts only pass through one of them."""
+        task = TaskContext.get().partitionId()
+        for number, block in enumerate(text_blocks(batches, _BLOCK_BYTES)):
+            texts, turn = np.empty(len(block), self._text), task + number
+            texts["digest"] = raw_bytes(block["digest"])[0].view(self._text["digest"])
+            texts["n_bytes"] = pc.binary_length(block["text"])
+            texts["has_letter"] = _has_letter(block["text"])
+            texts["bits"], rare = coder().partial_codes(block["text"])
+            shards = self._shard(rare[0] >> 8)
+            order = np.lexsort([rare[0], shards])
+            rare, shards = rare[:, order], shards[order]
+            parcels = [(turn % self.shards, _TEXTS, texts.tobytes())]
+            for begin, end in pairwise(run_bounds(shards)):
+                parcels.append((shards[begin], _WINDOWS, compressed(rare[:, begin:end])))
+            to, kinds, data = zip(*parcels)
+            name = xxh3_128_digest(texts["digest"].tobytes(), seed=task << 32 | number)
+            yield pa.record_batch({
+                "shard": np.array(to, np.int64),
+                "copy": [turn % self.copies] * len(to),
+                "block": [name] * len(to),
+                "kind": kinds,
+                "data": data,
+            })
+
+    def answer(self, parcels: pa.Table) -> pa.Table:
+        """Replace the windows in one shard's parcels by the sum of their bits in each text."""
+        parcels = parcels.drop_columns("place")
+        counts, texts, asked = (_of_kind(parcels, kind) for kind in (_COUNTS, _TEXTS, _WINDOWS))
+        grams, languages, n = decompressed(counts["data"][0].as_py(), 3)
+        trees = [ContextTree.of(grams[a:b], n[a:b]) for a, b in pairwise(run_bounds(languages))]
+        coder, answers = _Coder(self.order, trees), []
+        for rows in slices(pc.binary_length(asked["data"]).to_numpy(), _PARCEL_BYTES):
+            answers += self._sums(coder, [decompressed(data, 3) for data in asked["data"][rows].to_pylist()])
+        answered = asked.drop_columns("data").append_column("data", pa.array(answers, texts["data"].type))
+        return pa.concat_tables([texts, answered])
+
+    def predict(self, parcels: pa.Table) -> pa.Table:
+        """Add the answers for one block to its texts, in a fixed order, and choose their languages."""
+        own, *answers = parcels.sort_by([("kind", "ascending"), ("shard", "ascending")])["data"].to_pylist()
+        texts, rest = np.frombuffer(own, self._text), np.frombuffer(b"".join(answers), self._answer)
+        bits = texts["bits"].copy()
+        np.add.at(bits, rest["row"], rest["bits"])
+        chosen = _predict(self.languages, self.sizes, bits.T, texts["n_bytes"], pa.array(texts["has_letter"]))
+        return pa.table({"digest": texts["digest"].tolist(), "prediction": chosen})
+
+    def _sums(self, coder: _Coder, parcels: Sequence[np.ndarray]) -> list[bytes]:
+        windows, rows, n = np.hstack(parcels)
+        at, texts = factorize(owners(np.array([parcel.shape[1] for parcel in parcels])) << 32 | rows)
+        sums, texts = np.empty(len(texts), self._answer), texts.to_numpy()
+        sums["row"] = texts & 2**32 - 1
+        for place, bits in enumerate(coder.window_bits(pa.array(windows))):
+            sums["bits"][:, place] = np.bincount(at, bits * n)
+        return [sums[begin:end].tobytes() for begin, end in pairwise(run_bounds(texts >> 32))]
+
+    def _shard(self, contexts):
+        """The shard of each context, for an array or for a Spark column."""
+        return contexts % 256**2 * 40503 % 65537 % self.shards
+
+    @property
+    def _text(self) -> np.dtype:
+        bits = "bits", self._answer["bits"]
+        return np.dtype([("digest", "V32"), ("n_bytes", "<i8"), ("has_letter", "?"), bits])
+
+    @property
+    def _answer(self) -> np.dtype:
+        return np.dtype([("row", "<i4"), ("bits", "<f8", (len(self.languages),))])
 
 
 class _Coder:
@@ -204,27 +323,29 @@ class _Coder:
     def _contexts(self) -> np.ndarray:
         return np.unique(np.concatenate([tree.contexts for tree in self._trees]))
 
-    def bits(self, windows: pa.Array, bounds: np.ndarray) -> np.ndarray:
-        """The code length of each run of windows, in one row per language."""
+    def window_bits(self, windows: pa.Array) -> Iterator[np.ndarray]:
+        """The code length of each window, one language after another."""
         coded = self._window_bits(windows)
         codes = coded.indices.to_numpy().astype(np.intp)
-        return np.array([run_sums(own.to_numpy()[codes], bounds) for own in coded.dictionary.flatten()])
+        return (own.to_numpy()[codes] for own in coded.dictionary.flatten())
 
-    def partial_codes(self, texts: pa.Array) -> pa.Array:
-        """Each text's bits in the contexts that the trees hold, and its other windows with their counts."""
+    def bits(self, windows: pa.Array, bounds: np.ndarray) -> np.ndarray:
+        """The code length of each run of windows, in one row per language."""
+        return np.array([run_sums(own, bounds) for own in self.window_bits(windows)])
+
+    def partial_codes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's bits in the contexts that the trees hold, and all other windows.
+
+        Those are three lines: a window, the place of a text that has it, and how often.
+        """
         windows, bounds = _windows(texts, self._order)
         codes, distinct = factorize(windows)
         held = _find(self._contexts, _suffix(distinct.to_numpy() >> 8, self._order))[0][codes]
         held_counts = run_sums(held, bounds)
         pairs = owners(np.diff(bounds) - held_counts) << 32 | codes[~held]
         pairs, counts = np.unique(pairs, return_counts=True)
-        rare = struct_of(window=distinct.take(pairs & 2**32 - 1), n=counts)
-        return struct_of(
-            n_bytes=np.diff(bounds),
-            has_letter=_has_letter(texts),
-            bits=_columns_as_lists(self.bits(windows.filter(held), bounds_of(held_counts))),
-            rare=cut_lists(rare, np.searchsorted(pairs >> 32, np.arange(len(bounds)))),
-        )
+        rare = np.array([distinct.to_numpy()[pairs & 2**32 - 1], pairs >> 32, counts])
+        return self.bits(windows.filter(held), bounds_of(held_counts)).T, rare
 
 
 class _Predictor:
@@ -267,8 +388,8 @@ def _has_letter(texts: pa.Array) -> pa.Array:
     return pc.match_substring_regex(texts, r"\p{L}")
 
 
-def _columns_as_lists(matrix: np.ndarray) -> pa.Array:
-    return cut_lists(matrix.T.ravel(), np.arange(matrix.shape[1] + 1) * len(matrix))
+def _of_kind(parcels: pa.Table, kind: int) -> pa.Table:
+    return parcels.filter(pc.equal(parcels["kind"], kind))
 
 
 def _trees(languages: Sequence[str], grams: pa.Table) -> Iterator[ContextTree]:

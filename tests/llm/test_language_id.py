@@ -5,11 +5,12 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from tabulab.llm.language_id import LanguageIdentifier
+from tabulab.llm.language_id import LanguageIdentifier, cross_fitted_languages
 from tabulab.llm.queries import document_languages
 from tabulab.llm.tables import load
+from tabulab.runtime import stage
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
-from tests.support import table
+from tests.support import settings, table
 
 TRAINING = [("aa", prose(1, 300)), ("aa", "Ta"), ("bb", prose(2, 200, ("zü", "sch", "ta", "é")))]
 
@@ -73,6 +74,26 @@ def test_the_join_keeps_every_row_and_column(spark, no_broadcast, texts):
     assert by_id(joined, *whole.columns) == [approx(row) for row in by_id(whole, *whole.columns)]
 
 
+def test_the_join_keeps_equal_blocks_apart_and_copies_its_shards(spark, no_broadcast):
+    texts = [prose(5, 30)] * 40 + [prose(seed, 30, ("zü", "ta", "ro")) for seed in range(40)]
+    docs = stage(documents(spark, texts).repartitionByRange(8, "doc_id"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        joined = by_id(fitted(spark, max_grams=3000).transform(docs), "lang_pred", "score", "bits")
+    whole = by_id(fitted(spark).transform(docs), "lang_pred", "score", "bits")
+    assert joined == [approx(row) for row in whole]
+
+
+@pytest.mark.parametrize("max_grams", [3000, 20_000_000])
+def test_cross_fitting_codes_a_text_by_the_other_half_alone(spark, max_grams):
+    texts = [prose(seed // 2, 60) for seed in range(16)]
+    docs = documents(spark, texts).selectExpr("*", "'aa' AS lang", "pmod(xxhash64(text), 2) AS half")
+    rows = by_id(cross_fitted_languages(docs, max_grams=max_grams), "half", "bits", "stated_bytes")
+    for text, (half, bits, stated_bytes) in zip(texts, rows, strict=True):
+        others = [other for other, row in zip(texts, rows) if row[0] != half]
+        assert text not in others
+        assert (bits, stated_bytes) == (approx(code_length(others, text, 4)), sum(map(len, others)))
+
+
 def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark):
     for tree in fitted(spark, order=2, min_share=0.02).trees:
         assert len(tree.grams) <= 3 / 0.02
