@@ -39,12 +39,14 @@ from tabulab.llm.arrays import (
 )
 from tabulab.llm.tasks import BLOCK_BYTES, text_blocks, text_function, whole_text, with_fields
 from tabulab.operators.joins import lookup_join
-from tabulab.runtime import stage
+from tabulab.runtime import busy_partitions, stage
 
 # Odd, so that they have inverses modulo 2 ** 64.
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 # The rows of an id share one list of repeats. An id with more rows gets a list for each text.
 _ROWS_PER_LIST = 8
+# A task keeps its documents' lists in memory, so it gets about this much text at most.
+_JOIN_BYTES = 64 * 2**20
 # ``onward`` holds, for each window that is still to be passed along its line, where it goes.
 _PARCELS = "bucket int, settled boolean, hashes binary, documents binary, onward binary"
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start: long, stop: long>>"
@@ -80,6 +82,8 @@ def remove_repeated_passages(
         named, repeats = (lookup_join(df, crowded, ["doc_id"], "anti") for df in (named, repeats))
         by_text = _with_own_repeats(crowds, their_repeats, window, hashes)
         marked = marked.unionByName(by_text, allowMissingColumns=True)
+    tasks = max(math.ceil(size / _JOIN_BYTES), busy_partitions(docs.sparkSession))
+    named, repeats = (df.repartition(tasks, F.col("doc_id").cast("long")) for df in (named, repeats))
     lists = repeats.groupBy("doc_id").agg(F.collect_list("hash").alias(hashes)).hint("shuffle_hash")
     marked = marked.unionByName(named.join(lists, "doc_id", "left"), allowMissingColumns=True)
 
