@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulab.llm.compression_quality import CompressionClassifier
-from tabulab.llm.language_id import LanguageIdentifier
+from tabulab.llm.language_id import cross_fitted_languages
 from tabulab.llm.packing import assemble, cut_into_pieces, pack
 from tabulab.llm.pretokens import tokenizer_file
 from tabulab.llm.queries import END_ID, MIN_QUALITY_SCORE, PACKING_TOKENIZER, SEQUENCE_TOKENS
@@ -22,6 +22,8 @@ from tabulab.runtime import build_session, scratch_folder
 from tabulab.sources.files import write_table
 
 MIN_LANGUAGE_SCORE = 0.65
+# A few rare words look foreign in any language, so a shorter text cannot contradict its label.
+MIN_JUDGED_BYTES = 32
 # Should a repeated task send other rows than its lost attempt did, Spark repeats all their readers too.
 CHECKED_RETRIES = {
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
@@ -32,10 +34,15 @@ CHECKED_RETRIES = {
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that are clearly in one of the languages that the documents state.
 
+    No text is judged by counts that include its own, so a foreign one goes even under a known label.
+    A label stands without that proof only where nothing can test it: if the text is very short, or
+    longer than all that its judge has seen of the language.
     Null, empty and letterless texts go. So does everything if no document states a language.
     """
-    predicted = LanguageIdentifier.fit(docs).transform(_set_aside(docs))
-    return predicted.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
+    judged = cross_fitted_languages(_set_aside(docs).withColumn("lang", F.col("document.lang")))
+    is_testable = F.octet_length("text").between(MIN_JUDGED_BYTES, F.col("stated_bytes"))
+    label_stands = F.col("lang").isNotNull() & ~is_testable & F.col("text").rlike(r"\p{L}")
+    return judged.where((F.col("score") >= MIN_LANGUAGE_SCORE) | label_stands).select("document.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
