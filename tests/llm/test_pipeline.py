@@ -9,7 +9,7 @@ import corpus_pipeline
 from tabulab.llm import queries
 from tabulab.llm.tables import load
 from tabulab.runtime import stage
-from tests.llm.corpora import ODD_TEXTS, by_id, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
 from tests.support import table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -109,6 +109,12 @@ def test_an_unlabelled_text_stays_only_if_its_language_is_known(spark):
     assert by_id(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [0, 1]
 
 
+def test_a_foreign_text_and_its_copies_go_despite_a_known_label(spark):
+    texts = [*(prose(seed, 200) for seed in range(20)), *[prose(3, 80, ("да", "ло", "мир", "су"))] * 5]
+    docs = documents(spark, texts).withColumn("lang", F.lit("aa"))
+    assert by_id(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == list(range(20))
+
+
 def test_a_text_of_rare_words_stays_as_its_language_grows(spark):
     # The words are made up for the test. Among 500 copies, the first text's are under one in a million.
     for copies in (1, 500):
