@@ -39,7 +39,7 @@ from tabulab.llm.arrays import (
 )
 from tabulab.llm.tasks import BLOCK_BYTES, text_blocks, text_function, whole_text, with_fields
 from tabulab.operators.joins import lookup_join
-from tabulab.runtime import busy_partitions, stage
+from tabulab.runtime import stage
 
 # Odd, so that they have inverses modulo 2 ** 64.
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
@@ -82,7 +82,7 @@ def remove_repeated_passages(
         named, repeats = (lookup_join(df, crowded, ["doc_id"], "anti") for df in (named, repeats))
         by_text = _with_own_repeats(crowds, their_repeats, window, hashes)
         marked = marked.unionByName(by_text, allowMissingColumns=True)
-    tasks = max(math.ceil(size / _JOIN_BYTES), busy_partitions(docs.sparkSession))
+    tasks = max(math.ceil(size / _JOIN_BYTES), _shuffle_tasks(docs))
     named, repeats = (df.repartition(tasks, F.col("doc_id").cast("long")) for df in (named, repeats))
     lists = repeats.groupBy("doc_id").agg(F.collect_list("hash").alias(hashes)).hint("shuffle_hash")
     marked = marked.unionByName(named.join(lists, "doc_id", "left"), allowMissingColumns=True)
@@ -119,9 +119,13 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
 
+def _shuffle_tasks(docs: DataFrame) -> int:
+    return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _repeated_windows(docs: DataFrame, window: int, buckets: int, max_fan_out: int) -> DataFrame:
     """The ``doc_id`` and ``hash`` of every window that a document with a smaller id also has."""
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _shuffle_tasks(docs)
     width = math.isqrt(buckets) if buckets > max_fan_out else 1
     # Enough buckets for every task to get as many.
     lines = math.ceil(tasks * max(math.ceil(buckets / tasks), 1) / width)
