@@ -33,6 +33,7 @@ def per_worker(build: Callable[[], object]) -> Callable[[], object]:
         state = shared.value
         if "built" not in state:
             state["built"] = cloudpickle.loads(state["recipe"])()
+            del state["recipe"]
         return state["built"]
 
     return built
