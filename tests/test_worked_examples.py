@@ -12,7 +12,7 @@ from tabulab.plans.passengers.features import passenger_features
 from tabulab.plans.passengers.models import survival_logistic_predictions
 from tabulab.plans.players.reports import arm_retention_summary
 from tabulab.plans.rentals.audit import windspeed_fill_audit
-from tabulab.plans.rentals.models import rental_boosting_search
+from tabulab.plans.rentals.models import rental_boosting_search, rental_forest_importances
 from tabulab.plans.rentals.reports import rental_count_unit_histogram, rentals_within_three_sigma
 from tabulab.plans.rentals.saved_models import rental_saved_model_scoring
 from tabulab.plans.sales.panel import sales_sequence_vectors
@@ -150,7 +150,13 @@ def test_filled_wind_adds_rows_to_its_pairs_and_to_no_others(spark, store):
 
 @pytest.mark.parametrize(
     "query",
-    [rental_boosting_search, rental_saved_model_scoring, sales_sparse_regression, sales_recurrent_network],
+    [
+        rental_boosting_search,
+        rental_forest_importances,
+        rental_saved_model_scoring,
+        sales_sparse_regression,
+        sales_recurrent_network,
+    ],
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, store, query):
     for name in ("rentals_train", "rentals_test", "daily_sales", "forecast_pairs"):
