@@ -3,10 +3,14 @@
 The wide column's weights are eliminated from the normal equations, level by level (Frisch and Waugh
 1933). What remains is a small dense system, which is solved exactly. Each eliminated weight is then
 the mean residual of its level, and stays in a table.
+
+A level with few rows mostly learns their noise. A ridge penalty on the wide weights counts as so many
+more rows without a residual, so the same elimination also fits random effects (Henderson 1975).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -44,11 +48,14 @@ class FixedEffects:
         return scored
 
 
-def fit_fixed_effects(rows: DataFrame, inputs: Sequence[str], narrow: str, wide: str) -> FixedEffects | None:
+def fit_fixed_effects(
+    rows: DataFrame, inputs: Sequence[str], narrow: str, wide: str, penalty: float = 0.0
+) -> FixedEffects | None:
     """Fit the ``label`` of complete rows; None if there are none. Each column's weights average 0.
 
     The ``narrow`` column may have up to 2,048 levels. Where the rows leave weights undetermined, as
-    when two levels only occur together, a solution with small ones is chosen.
+    when two levels only occur together, a solution with small ones is chosen. The sum of the squared
+    ``wide`` weights is added to the squared errors ``penalty`` times; if that is infinite, they are 0.
     """
     rows = stage(rows.select(narrow, wide, *inputs, "label"))
     levels = sorted(level for (level,) in rows.select(narrow).distinct().take(MOST_NARROW_LEVELS + 1))
@@ -67,7 +74,8 @@ def fit_fixed_effects(rows: DataFrame, inputs: Sequence[str], narrow: str, wide:
     cells = coded.groupBy(wide, "_code").agg(F.count("*").alias("_rows"), *sums)
     grouped = stage(cells.groupBy(wide).agg(F.expr("collect_list(struct(_code, _rows)) AS _levels"), *sums))
     width, products = len(levels) + len(numbers), partial(_products, len(levels), len(numbers))
-    total, between = (sum_over_tasks(df, products).reshape(width, -1) for df in (singly, grouped.drop(wide)))
+    total = sum_over_tasks(singly, partial(products, 0)).reshape(width, -1)
+    between = sum_over_tasks(grouped.drop(wide), partial(products, penalty)).reshape(width, -1)
 
     scale = np.sqrt(np.where(total.diagonal() > 0, total.diagonal(), 1))
     within = (total - between) / np.outer(scale, scale)
@@ -77,19 +85,49 @@ def fit_fixed_effects(rows: DataFrame, inputs: Sequence[str], narrow: str, wide:
     effects, slopes = solution[: len(levels)], solution[len(levels) :]
 
     known = {narrow: by_level(effects - effects.mean(), "weight double")}
-    fitted = FixedEffects(LinearModel.from_vector(inputs, [*slopes, 0]), known).transform(rows)
-    residuals = stage(fitted.groupBy(wide).agg(F.expr("avg(label - prediction) AS weight")))
-    intercept = residuals.select(F.avg("weight")).first()[0]
-    centred = residuals.withColumn("weight", F.col("weight") - intercept)
+    fitted = FixedEffects(LinearModel.from_vector(inputs, [*slopes, effects.mean()]), known).transform(rows)
+    weight = F.expr("sum(label - prediction)") / (F.count("*") + penalty)
+    residuals = stage(fitted.groupBy(wide).agg(weight.alias("weight")))
+    shift = residuals.select(F.avg("weight")).first()[0]
+    centred, intercept = residuals.withColumn("weight", F.col("weight") - shift), effects.mean() + shift
     return FixedEffects(LinearModel.from_vector(inputs, [*slopes, intercept]), known | {wide: centred})
 
 
-def _products(levels: int, numbers: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+def fit_random_effects(rows: DataFrame, inputs: Sequence[str], narrow: str, wide: str) -> FixedEffects | None:
+    """``fit_fixed_effects``, with each ``wide`` weight shrunk as far as its rows leave it in doubt."""
+    rows = stage(rows.select(narrow, wide, *inputs, "label"))
+    if (free := fit_fixed_effects(rows, inputs, narrow, wide)) is None:
+        return None
+    without_wide = FixedEffects(free.linear, {narrow: free.effects[narrow]})
+    return fit_fixed_effects(rows, inputs, narrow, wide, variance_ratio(without_wide.transform(rows), wide))
+
+
+def variance_ratio(scored: DataFrame, column: str) -> float:
+    """The residuals' variance within a column's levels, over that of the levels' true means.
+
+    Both are estimated by a one-way analysis of variance. The ratio is infinite if the levels differ no
+    more than chance explains, or if there is only one level or only one row in each.
+    """
+    levels = scored.groupBy(column).agg(
+        F.expr("double(count(*)) AS n"),
+        F.expr("avg(label - prediction) AS mean"),
+        F.expr("var_pop(label - prediction) AS variance"),
+    )
+    sums = ("count(*)", "sum(n)", "sum(n * n)", "sum(n * mean)", "sum(n * mean * mean)", "sum(n * variance)")
+    count, n, size_squares, total, mean_squares, within = levels.selectExpr(*sums).first()
+    if count < 2 or n == count:
+        return math.inf
+    noise = within / (n - count)
+    spread = (mean_squares - total**2 / n - (count - 1) * noise) / (n - size_squares / n)
+    return noise / spread if spread > 0 else math.inf
+
+
+def _products(levels: int, numbers: int, penalty: float, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """Over groups of rows, given as counts by level and sums: the sums' outer product divided by the size."""
     products = np.zeros((levels + numbers, levels + numbers))
     for groups in (block for batch in batches for block in pa.table(batch).to_batches(BLOCK_ROWS)):
         (codes, rows), counts = groups["_levels"].flatten().flatten(), np.zeros((len(groups), levels))
         counts[np.arange(len(groups)).repeat(pc.list_value_length(groups["_levels"])), codes] = rows
         sums = np.hstack([counts, as_matrix(groups.drop_columns("_levels"))])
-        products += sums.T @ (sums / counts.sum(axis=1, keepdims=True))
+        products += sums.T @ (sums / (counts.sum(axis=1, keepdims=True) + penalty))
     return products.ravel()

@@ -1,16 +1,17 @@
-"""Two models of next month's units that learn weights for every single shop and item."""
+"""Models of next month's units that learn weights for every single shop and item."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulab.functions.numbers import clip_lower
 from tabulab.models.evaluation import RMSE
-from tabulab.models.fixed_effects import FixedEffects, fit_fixed_effects
+from tabulab.models.fixed_effects import FixedEffects, fit_fixed_effects, fit_random_effects
 from tabulab.models.linear import INTERCEPT
 from tabulab.models.lstm import Lstm
 from tabulab.models.recurrent import RecurrentNetwork, fit_recurrent
@@ -31,6 +32,7 @@ LABELLED_ANCHORS = ANCHORS[:-1]
 MEMORY_UNITS, EPOCHS_PER_ANCHOR, LEARNING_RATE = 32, 13, 0.005
 
 _MEASURES = [(name, step) for name in ("price", "units") for step in range(STEPS)]
+_INPUTS = [f"{name}_{step}" for name, step in _MEASURES]
 _TERMS = "term string, term_id bigint, weight double"
 
 
@@ -66,8 +68,11 @@ class OneHotSequences:
 
     def regression(self, anchors: Sequence[int] = LABELLED_ANCHORS) -> FixedEffects | None:
         """Least squares over the sequences of some anchors; None if there are none."""
-        inputs = [f"{name}_{step}" for name, step in _MEASURES]
-        return fit_fixed_effects(self.at(anchors), inputs, narrow="shop_id", wide="item_id")
+        return fit_fixed_effects(self.at(anchors), _INPUTS, narrow="shop_id", wide="item_id")
+
+    def shrunken_regression(self, anchors: Sequence[int] = LABELLED_ANCHORS) -> FixedEffects | None:
+        """The same, with the weights of items that have few sequences drawn towards 0."""
+        return fit_random_effects(self.at(anchors), _INPUTS, narrow="shop_id", wide="item_id")
 
     def network(self, anchors: Sequence[int] = LABELLED_ANCHORS) -> RecurrentNetwork:
         """One network that is trained on each anchor's sequences in turn."""
@@ -106,11 +111,16 @@ def sales_recurrent_network(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_sequence_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """The error on last year's November of both models, fitted a year before, and of two naive rules."""
+    """The error on last year's November of each model, fitted a year before, and of two naive rules."""
     sequences = OneHotSequences.of(*load_sales_and_pairs(spark, folder))
     earlier, scored = LABELLED_ANCHORS[:-1], sequences.at(LABELLED_ANCHORS[-1:])
-    fits = concurrently(spark, [lambda: sequences.regression(earlier), lambda: sequences.network(earlier)])
-    models = {name: model for name, model in zip(["sparse_regression", "recurrent_network"], fits) if model}
+    learners = {
+        "sparse_regression": sequences.regression,
+        "shrunken_regression": sequences.shrunken_regression,
+        "recurrent_network": sequences.network,
+    }
+    fits = concurrently(spark, (partial(fit, earlier) for fit in learners.values()))
+    models = {name: model for name, model in zip(learners, fits) if model}
     for name, model in models.items():
         scored = model.transform(scored).withColumn(name, sequences.predicted_units())
     return forecast_errors(scored, F.col("actual"), {name: F.col(name) for name in models})

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from tabulab.models.fixed_effects import fit_fixed_effects
+from tabulab.models.fixed_effects import fit_fixed_effects, fit_random_effects, variance_ratio
 from tabulab.models.lstm import Lstm
 from tabulab.models.recurrent import fit_recurrent
 from tabulab.plans.sales import sequence_models
@@ -44,6 +44,44 @@ def test_effects_reach_the_minimum_where_levels_and_inputs_are_confounded(spark,
     assert fit_fixed_effects(rows.limit(0), inputs, "shop", "item") is None
 
 
+def noisy_items(items, rows):
+    """Rows whose noise has four times the variance of their items' true effects, and those effects."""
+    random = np.random.default_rng(1)
+    effects, item = random.normal(size=items), random.integers(0, items, rows)
+    frame = pd.DataFrame({"item": item, "shop": random.integers(0, 3, rows), "x": random.normal(size=rows)})
+    return frame.assign(label=5 + frame.x + frame.shop + effects[item] + random.normal(0, 2, rows)), effects
+
+
+@pytest.mark.parametrize("penalty", [3.0, np.inf])
+def test_penalised_effects_equal_dense_ridge(spark, penalty):
+    frame, _ = noisy_items(40, 200)
+    items = pd.get_dummies(frame["item"], dtype=float) / np.sqrt(penalty)
+    design = np.hstack([frame[["x"]], pd.get_dummies(frame.shop, dtype=float), items])
+    is_penalised = np.arange(design.shape[1]) >= 4
+    expected = design @ np.linalg.solve(design.T @ design + np.diag(is_penalised), design.T @ frame.label)
+    rows = from_pandas(spark, frame.reset_index())
+    model = fit_fixed_effects(rows, ["x"], "shop", "item", penalty)
+    assert to_pandas(model.transform(rows), "index").prediction.to_numpy() == approx(expected)
+
+
+def test_the_variance_ratio_of_cases_worked_by_hand(spark):
+    def ratio(items, labels):
+        frame = pd.DataFrame({"item": items, "label": labels, "prediction": 0.0})
+        return variance_ratio(from_pandas(spark, frame), "item")
+
+    # Mean squares of 2 within the two items and 16 between them leave (16 - 2) / 2 for their true means.
+    assert ratio([0, 0, 1, 1], [1.0, 3, 5, 7]) == approx(2 / 7)
+    assert ratio([0, 0, 1, 1], [1.0, 3, 1, 3]) == ratio([0, 1], [1.0, 3]) == ratio([0, 0], [1.0, 3]) == np.inf
+
+
+def test_random_effects_come_close_to_the_best_possible_estimates(spark):
+    frame, effects = noisy_items(1000, 3000)
+    model = fit_random_effects(from_pandas(spark, frame), ["x"], "shop", "item")
+    found = to_pandas(model.effects["item"], "item")
+    least_possible = np.mean(4 / (4 + frame["item"].value_counts()))
+    assert np.mean((found.weight - effects[found["item"]]) ** 2) == approx(least_possible, rel=0.15)
+
+
 def test_the_returned_sales_weights_give_the_least_error(spark, odd):
     found = to_pandas(sequence_models.sales_sparse_regression(spark, odd), "term", "term_id")
     weights, (rows, x) = found.set_index(["term", "term_id"]).weight, stated_sequences(odd)
@@ -104,9 +142,9 @@ def test_the_network_fits_last_year_and_tells_busy_series_from_quiet_ones(spark,
 
 
 @pytest.mark.slow
-def test_both_models_are_backtested_beside_the_four_month_mean(spark, small):
+def test_all_models_are_backtested_beside_the_four_month_mean(spark, small):
     found = to_pandas(sequence_models.sales_sequence_backtest(spark, small), "method").set_index("method")
     last = stated_sequences(small)[0].query("anchor == 18")
-    assert found.n.tolist() == [len(last)] * 4
+    assert found.n.tolist() == [len(last)] * 5
     assert found.rmse["recent_mean"] == approx(np.sqrt(np.mean((last.units.clip(0) / 4 - last.label) ** 2)))
-    assert found.rmse[["recurrent_network", "sparse_regression"]].max() < last.label.std()
+    assert found.rmse.drop(["last_month", "recent_mean"]).max() < last.label.std()
