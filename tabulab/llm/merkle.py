@@ -146,6 +146,34 @@ class Manifest:
             request = request.withField(name, F.when(F.col("digest").isNotNull(), value))
         return answered.select(request.alias("request")).select("request.*")
 
+    def verify(self, claims: DataFrame, digest: Column | str = "leaf") -> DataFrame:
+        """``with_proofs``, and also each ``digest``'s ``folded_root`` and whether it is ``verified``.
+
+        A null digest, or an address that leads nowhere, has a null root and is not verified.
+        """
+        folded = self.with_proofs(claims).withColumn("folded_root", folded_root(digest))
+        return folded.withColumn("verified", (F.col("folded_root") == F.lit(self.root)).eqNullSafe(True))
+
+    def audit(self, docs: DataFrame, columns: Sequence[str] = LEAF_COLUMNS) -> DataFrame:
+        """Hold a delivered table against the manifest: one row per ``doc_id`` of either, null included.
+
+        It counts the id's ``intact`` rows, the committed ones that are ``missing`` and the delivered
+        ones that are ``unproved``. Its ``status`` is 'intact', 'removed', 'added' or, with both faults,
+        'changed'. A leaf vouches for one copy of a row, and only if its proof leads to the root.
+        """
+        proved = self.verify(self.leaves.select("doc_id", "leaf", "address").distinct()).where("verified")
+        delivered = docs.select("doc_id", row_digest(columns).alias("leaf"), F.lit(True).alias("delivered"))
+        both = stack([proved.select("doc_id", "leaf", "verified"), delivered]).groupBy("doc_id", "leaf")
+        copies = both.agg(F.count("verified").alias("promised"), F.count("delivered").alias("given"))
+        counts = copies.groupBy("doc_id").agg(
+            F.expr("sum(least(promised, given)) AS intact"),
+            F.expr("sum(greatest(promised - given, 0)) AS missing"),
+            F.expr("sum(greatest(given - promised, 0)) AS unproved"),
+        )
+        lacks, exceeds = F.col("missing") > 0, F.col("unproved") > 0
+        status = F.when(lacks & exceeds, "changed").when(lacks, "removed").when(exceeds, "added")
+        return counts.withColumn("status", status.otherwise("intact"))
+
     def _step(self, asking: DataFrame, opened: DataFrame) -> DataFrame:
         """Go from the opened parent of each ``address`` to the child that its last digit selects."""
         parents = opened.drop("digest").withColumnRenamed("address", "parent").hint("merge")

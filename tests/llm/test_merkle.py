@@ -1,14 +1,13 @@
 import hashlib
-import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tabulab.llm.merkle import LEAF_COLUMNS, Manifest, folded_root, row_digest
-from tabulab.llm.queries import inclusion_proofs
 from tests.llm.corpora import ODD_TEXTS, prose
-from tests.support import stored, table
+from tests.support import table
 
 DOCUMENTS = "doc_id long, source string, lang string, n_chars long, text string"
 
@@ -96,18 +95,26 @@ def test_a_saved_manifest_tells_which_delivered_rows_were_changed(spark, tmp_pat
 def test_an_empty_table_has_no_root(spark):
     manifest = Manifest.of(table(spark, DOCUMENTS))
     assert manifest.root is None and manifest.with_proofs(manifest.leaves).isEmpty()
-
-
-def test_the_stored_documents_fail_only_where_they_were_tampered_with(spark, small):
-    docs = stored(small, "documents")[list(LEAF_COLUMNS)]
-    root, proofs = level_by_level(list(docs.itertuples(index=False)), 16)
-    expected = []
-    for row, subroot, proof in proofs:
-        is_hit = zlib.crc32(str(row.doc_id).encode()) % 5 == 0 and row.text
-        folded = leaf_of(row._replace(text=row.text.encode().lower().decode()) if is_hit else row)
-        for before, after in proof:
-            folded = digest(*before, folded, *after)
-        siblings = digest(*(sibling for before, after in proof for sibling in before + after))
-        expected.append((row.doc_id, leaf_of(row), subroot, root, siblings, folded, folded == root))
-    assert Counter(inclusion_proofs(spark, small).collect()) == Counter(expected)
-    assert {row[-1] for row in expected} == {True, False}
+    assert manifest.audit(table(spark, DOCUMENTS, (1, *[None] * 4))).collect() == [(1, 0, 0, 1, "added")]
+
+
+def test_an_audit_counts_copies_and_trusts_no_leaf_without_a_proof(spark):
+    def row(key, text="Abc"):
+        return key, "web", "aa", 3, text
+
+    manifest = Manifest.of(table(spark, DOCUMENTS, *map(row, [1, 2, 3, 4, 4, 4, 5, None]), row(6, None)))
+    delivered = table(spark, DOCUMENTS, *map(row, [1, 4, 5, 5, 7, None]), row(2, "abc"), row(6, ""))
+    # Made up for the test: a forged leaf that would vouch for the changed row, and a doubled one.
+    forged = manifest.leaves.where("doc_id = 2").withColumn("leaf", F.lit(leaf_of(row(2, "abc"))))
+    leaves = manifest.leaves.union(forged).union(manifest.leaves.where("doc_id = 5"))
+    found = replace(manifest, leaves=leaves).audit(delivered.selectExpr("*", "1 AS leaf", "2 AS verified"))
+    assert {own[0]: own[1:] for own in found.collect()} == {
+        None: (1, 0, 0, "intact"),
+        1: (1, 0, 0, "intact"),
+        2: (0, 1, 1, "changed"),
+        3: (0, 1, 0, "removed"),
+        4: (1, 2, 0, "removed"),
+        5: (1, 0, 1, "added"),
+        6: (0, 1, 1, "changed"),
+        7: (0, 0, 1, "added"),
+    }
