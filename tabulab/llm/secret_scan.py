@@ -125,6 +125,31 @@ class SecretScanner:
         return docs.withColumn("secrets", text_function(lambda: scan, _SPANS))
 
 
+def redact(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
+    """Put the mask in place of the ``secrets`` of each ``text``; spans that overlap or touch share one.
+
+    A text without any, null included, stays as it is. The spans go on describing the former text.
+    """
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, secrets: pa.Array) -> pa.Array:
+        rows = ((text.as_py(), spans.as_py()) for text, spans in zip(texts, secrets))
+        return pa.array([text and mask.join(_around(text, spans)) for text, spans in rows], pa.string())
+
+    affected = F.when(F.size("secrets") > 0, whole_text())
+    return scanned.withColumn("text", F.coalesce(masked(affected, "secrets"), "text"))
+
+
+def _around(text: str, spans: list[dict]) -> Iterator[str]:
+    """What lies before, between and after spans that are ordered by their starts."""
+    covered = 0
+    for span in spans:
+        if span["start"] > covered or not covered:
+            yield text[covered : span["start"]]
+        covered = max(covered, span["end"])
+    yield text[covered:]
+
+
 def _scan(formats: dict[str, Automaton], ordinary: Automaton, min_bits: float, texts: pa.Array) -> pa.Array:
     symbols, bounds, starts, ends = _candidates(texts)
     is_matched, found = np.zeros(len(symbols), bool), []

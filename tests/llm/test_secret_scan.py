@@ -5,7 +5,7 @@ import math
 import random
 import re
 from collections import Counter
-from itertools import pairwise, product
+from itertools import groupby, pairwise, product
 from string import ascii_letters, ascii_uppercase, digits
 
 import numpy as np
@@ -14,7 +14,7 @@ from pytest import approx
 
 from tabulab.llm.format_automata import ALPHABET, END, SYMBOLS, Automaton
 from tabulab.llm.queries import secret_spans
-from tabulab.llm.secret_scan import SecretScanner, matched_credentials
+from tabulab.llm.secret_scan import SecretScanner, matched_credentials, redact
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 from tests.support import sorted_rows, stored, table
 
@@ -71,6 +71,21 @@ def test_rules_match_as_they_are_defined(spark):
     assert {kind for spans in expected for kind, *_ in spans} == {"assign", "access", "hex"}
 
 
+def test_redaction_masks_exactly_the_characters_of_secrets(spark):
+    def by_character(text):
+        hidden = {place for _, start, end in by_definition(text) for place in range(start, end)}
+        runs = groupby(range(len(text)), hidden.__contains__)
+        return "".join("#" if is_hidden else "".join(text[i] for i in run) for is_hidden, run in runs)
+
+    chance, pieces = random.Random(1), ["token=", "AKIA", "AB12CD34" * 2, "0123456789ab" * 2, *" é😀x"]
+    texts = [*ODD_TEXTS, *("".join(chance.choices(pieces, k=12)) for _ in range(300))]
+    texts.append("é token=abc123 " * 20_000)
+    scanner = SecretScanner({}, Automaton.chain(np.zeros((SYMBOLS, SYMBOLS))))
+    scanned = scanner.transform(documents(spark, texts))
+    assert by_id(redact(scanned, "#"), "text") == [text and by_character(text) for text in texts]
+    assert redact(scanned.where("doc_id < 0")).collect() == []
+
+
 def test_random_places_are_merged_and_fixed_ones_kept():
     automaton = inferred(made_up(1, 500, 12, prefix="tk_"))
     assert len(automaton.following) == len("tk_") + 12 + 1
