@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,16 @@ _STEP = f"{PARCELS}, _probe long, tree long, value float"
 _PROBES_PER_COPY = 2**18
 
 
+class Voters(NamedTuple):
+    """Which trees judge which rows: ``choose`` gives a line per tree, from further typed ``columns``."""
+
+    columns: dict[str, str]
+    choose: Callable[[np.ndarray, int], np.ndarray]
+
+
+EVERY_TREE = Voters({}, lambda rows, trees: np.ones((trees, len(rows)), bool))
+
+
 @dataclass(frozen=True)
 class Forest:
     """The ``branches`` of some ``trees``, which learned from ``distinct_rows``.
@@ -64,11 +75,16 @@ class Forest:
 
         return score_distinct(df, self.inputs, score)
 
-    def means(self, probes: DataFrame, packing: Packing, sizes: Sequence[int]) -> DataFrame:
-        """The ``means`` by ``_probe`` of some ``numbered_probes``, which many forests may share."""
+    def means(
+        self, probes: DataFrame, packing: Packing, sizes: Sequence[int], voters: Voters = EVERY_TREE
+    ) -> DataFrame:
+        """The ``means`` by ``_probe`` of some ``numbered_probes``, which many forests may share.
+
+        A probe travels down the trees of its voters only. Without any it has no row.
+        """
         record, trees = packing.record(self.inputs, probe="i8"), min(max(sizes), self.trees)
-        enter = partial(_enter_crown, self.crown, record, trees)
-        steps = [probes.select(*self.inputs, "_probe").mapInArrow(enter, _STEP)]
+        enter = partial(_enter_crown, self.crown, record, trees, voters)
+        steps = [probes.select(*self.inputs, "_probe", *voters.columns).mapInArrow(enter, _STEP)]
         rows_per_copy = _PROBES_PER_COPY * self.distinct_rows / max(packing.n, 1)
         for tier in range(1, self.tiers + 1):
             sent, branches = steps[-1].where("key IS NOT NULL"), self.branches.where(F.col("tier") == tier)
@@ -111,11 +127,11 @@ def numbered_probes(complete: DataFrame, inputs: Sequence[str]) -> tuple[DataFra
 
 
 def _enter_crown(
-    crown: Branch, record: np.dtype, trees: int, batches: Iterator[pa.RecordBatch]
+    crown: Branch, record: np.dtype, trees: int, voters: Voters, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for records in packed_blocks(batches, record, trees):
-        roots, rows = np.divmod(np.arange(trees * len(records)), len(records))
-        yield from _step(crown, 0, records, rows, roots)
+    for asking in packed_blocks(batches, np.dtype([*record.descr, *voters.columns.items()]), trees):
+        roots, rows = np.nonzero(voters.choose(asking, trees))
+        yield from _step(crown, 0, asking[list(record.names)].astype(record), rows, roots)
 
 
 def _enter_branch(record: np.dtype, stored: dict, visits: bytes) -> list[pa.RecordBatch]:
