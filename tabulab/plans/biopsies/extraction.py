@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tabulab.models.projection import Projection
 from tabulab.plans.biopsies.samples import MEASUREMENTS
 from tabulab.runtime import scratch_folder
-from tabulab.sources.files import read_for_reuse, table_path, write_reports
+from tabulab.sources.files import load_table, read_for_reuse, table_path, write_reports
+
+EXPLAINED_SHARE = 0.95
 
 
 def run(spark: SparkSession, biopsies_path: str, output: str) -> DataFrame:
@@ -27,3 +29,11 @@ def run(spark: SparkSession, biopsies_path: str, output: str) -> DataFrame:
 def biopsy_feature_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole job on a folder's tables and return the scores."""
     return run(spark, table_path(folder, "biopsies"), scratch_folder(spark, "biopsy-components"))
+
+
+def biopsy_reconstruction_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """How badly the leading components rebuild each complete biopsy, and which measurement to recheck."""
+    biopsies = load_table(spark, folder, "biopsies")
+    projection = Projection.fit(biopsies, MEASUREMENTS)
+    components = projection.components_for(EXPLAINED_SHARE)
+    return projection.reconstruction_errors(biopsies, ["sample_id"], components)
