@@ -13,6 +13,7 @@ from tabulab.models.evaluation import accuracy
 from tabulab.models.forests import Forest
 from tabulab.models.linear import LinearClassifier
 from tabulab.models.margin import fit_logistic
+from tabulab.models.ranking import ranking_scores
 from tabulab.models.tuning import cross_fit
 from tabulab.operators.reshape import melt
 from tabulab.operators.sampling import with_interleaved_folds
@@ -78,3 +79,8 @@ def run(
 def survival_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole job on a folder's tables and return the held-out predictions."""
     return run(spark, table_path(folder, "passengers_train"), scratch_folder(spark, "survival-validation"))
+
+
+def survival_ranking_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each model's held-out probabilities put survivors first, and its best cutoff."""
+    return ranking_scores(survival_cross_validation(spark, folder), "probability", "survived", ["model"])
