@@ -6,8 +6,6 @@ Long outputs are reduced to digests, which are cheap to store and to compare.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,6 @@ from tabulab.llm.hamming_search import nearest_codes, sign_code
 from tabulab.llm.importance import ImportanceWeights, resample
 from tabulab.llm.language_id import LanguageIdentifier
 from tabulab.llm.language_model import LanguageModel
-from tabulab.llm.merkle import LEAF_COLUMNS, Manifest, folded_root, row_digest
 from tabulab.llm.packing import cut_into_pieces, pack
 from tabulab.llm.pretokens import tokenizer_file
 from tabulab.llm.quality_rules import LabelModel
@@ -134,23 +131,3 @@ def importance_draw(spark: SparkSession, folder: str) -> DataFrame:
     weights = ImportanceWeights.fit(docs, load(spark, folder, "benchmark"), buckets=10_000, max_words=1)
     drawn = resample(weights.transform(docs).drop("text"), percent=10, min_words=20, seed=2024)
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
-
-
-def inclusion_proofs(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's proof against the manifest's root, as a drill in which a fifth are tampered with.
-
-    These have A to Z turned to lower case, and must fail unless that changes nothing.
-    """
-    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
-    tampered = F.when(in_fold(0, 5), row_digest([*LEAF_COLUMNS[:-1], lowered])).alias("tampered")
-    manifest = Manifest.of(load_documents(spark, folder).select(*LEAF_COLUMNS, tampered), keep=["tampered"])
-    siblings = F.flatten(F.transform("proof", lambda run: F.concat(run["before"], run["after"])))
-    folded = manifest.with_proofs(manifest.leaves).select(
-        "doc_id",
-        "leaf",
-        "subroot",
-        F.lit(manifest.root).cast("string").alias("root"),
-        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
-        folded_root(F.coalesce("tampered", "leaf")).alias("folded_root"),
-    )
-    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))

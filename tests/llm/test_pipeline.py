@@ -30,7 +30,6 @@ QUERIES = [
     queries.byte_bpe_round_trip,
     queries.secret_spans,
     queries.importance_draw,
-    queries.inclusion_proofs,
 ]
 
 
