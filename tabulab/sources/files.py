@@ -32,6 +32,8 @@ _CSV_ROWS_PER_FILE = 2_000_000
 MULTILINE_SETTING = "spark.tabulab.csvMultiLine"
 # A version is complete once it has the first of these files. Older ones have only Hadoop's optional one.
 _COMMIT_MARKERS = ("_COMMITTED", "_SUCCESS")
+# A folder with this file comes from ``write_csv``, which leaves no stray quote.
+_EXPORT_MARKER = "_EXPORTED"
 
 
 def table_path(folder: str, table: str) -> str:
@@ -77,9 +79,12 @@ def read_csv(
 
     A header that disagrees with the schema is an error, and so is a line with a wrong number of
     fields or a value that does not parse. Every line is a row, so a stray quote spoils only its own
-    line, and files are split between tasks. Only ``free_text`` is searched for values that span lines.
+    line, and files are split between tasks. Only ``free_text`` and folders from ``write_csv`` are
+    searched for values that span lines.
     """
-    multi_line = spark.conf.get(MULTILINE_SETTING, None) or (free_text and _has_line_breaks(spark, path))
+    files, marker = _file_system(spark, f"{path}/{_EXPORT_MARKER}")
+    may_span = free_text or files.exists(marker)
+    multi_line = spark.conf.get(MULTILINE_SETTING, None) or (may_span and _has_line_breaks(spark, path))
     reader = spark.read.options(**csv_read_options(multi_line) | options)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
@@ -100,6 +105,8 @@ def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     path = _claim(df.sparkSession, folder, name)
     writer = df.write.options(**CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
     writer.mode("overwrite").csv(path)
+    files, marker = _file_system(df.sparkSession, f"{path}/{_EXPORT_MARKER}")
+    files.createNewFile(marker)
     reader = df.sparkSession.read.options(**csv_read_options("string" in dict(df.dtypes).values()))
     return reader.csv(literal_path(path), schema=df.schema.toNullable())
 
