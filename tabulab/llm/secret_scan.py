@@ -66,7 +66,7 @@ def matched_credentials(docs: DataFrame) -> DataFrame:
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            found = [{"kind": kind, "secret": secret} for _, kind, _, secret in _matches(block["text"])]
+            found = [{"kind": kind, "secret": secret} for _, kind, *_, secret in _matches(block["text"])]
             if found:
                 yield pa.RecordBatch.from_pylist(found)
 
@@ -112,7 +112,7 @@ class SecretScanner:
         pair_counts = np.bincount(pairs, totals, SYMBOLS**2).reshape(SYMBOLS, SYMBOLS)
         return cls(formats, Automaton.chain(pair_counts))
 
-    def transform(self, docs: DataFrame, min_bits: float = 20.0) -> DataFrame:
+    def transform(self, docs: DataFrame, min_bits: float = 20.0, whole_matches: bool = False) -> DataFrame:
         """Add the ``secrets`` of each text: ``kind``, and ``start`` and exclusive ``end`` in code points.
 
         Every rule reports its leftmost matches that do not overlap each other. A candidate outside
@@ -120,8 +120,11 @@ class SecretScanner:
         ``min_bits``. Its ``format`` is the likeliest kind, on a tie the first in the alphabet. Spans
         are ordered by start, then as the rules are. A null or empty text has none, and rows with
         a null or repeated ``doc_id`` are scanned like all others.
+
+        A rule's span is its secret alone. With ``whole_matches`` it begins where the match does, so that
+        of an assignment includes the name.
         """
-        scan = partial(_scan, self.formats, self.ordinary, min_bits)
+        scan = partial(_scan, self.formats, self.ordinary, min_bits, whole_matches)
         return docs.withColumn("secrets", text_function(lambda: scan, _SPANS))
 
 
@@ -150,12 +153,14 @@ def _around(text: str, spans: list[dict]) -> Iterator[str]:
     yield text[covered:]
 
 
-def _scan(formats: dict[str, Automaton], ordinary: Automaton, min_bits: float, texts: pa.Array) -> pa.Array:
+def _scan(
+    formats: dict[str, Automaton], ordinary: Automaton, min_bits: float, whole_matches: bool, texts: pa.Array
+) -> pa.Array:
     symbols, bounds, starts, ends = _candidates(texts)
     is_matched, found = np.zeros(len(symbols), bool), []
-    for row, kind, start, secret in _matches(texts):
+    for row, kind, match_start, start, secret in _matches(texts):
         is_matched[bounds[row] + start :][: len(secret)] = True
-        found.append((row, kind, start, start + len(secret), None, None))
+        found.append((row, kind, match_start if whole_matches else start, start + len(secret), None, None))
     for place, name, bits in _accepted(formats, ordinary, symbols, starts, min_bits):
         start, end = starts[place], ends[place]
         if not is_matched[start:end].any():
@@ -185,14 +190,14 @@ def _accepted(
         yield place, names[by_format[:, place].argmax()], bits[place]
 
 
-def _matches(texts: pa.Array) -> Iterator[tuple[int, str, int, str]]:
-    """The row, kind, start and secret of every match, rule by rule."""
+def _matches(texts: pa.Array) -> Iterator[tuple[int, str, int, int, str]]:
+    """The row, kind and start of every match, then its secret's start and text, rule by rule."""
     for kind, pattern, min_length in RULES:
         # Arrow tells quickly which texts match at all, but not where.
         for row in np.flatnonzero(pc.match_substring_regex(texts, pattern)):
             for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
                 if len(match[match.lastindex]) >= min_length:
-                    yield row, kind, match.start(match.lastindex), match[match.lastindex]
+                    yield row, kind, match.start(), match.start(match.lastindex), match[match.lastindex]
 
 
 def _candidates(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -210,7 +215,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(SYMBOLS**2, np.int64)
     for block in text_blocks(batches):
         symbols, bounds, _, _ = _candidates(block["text"])
-        for row, _, start, secret in _matches(block["text"]):
+        for row, *_, start, secret in _matches(block["text"]):
             symbols[bounds[row] + start :][: len(secret)] = END
         counts += np.bincount(np.roll(symbols, 1) * np.uint16(SYMBOLS) + symbols, minlength=len(counts))
     # The last pair is two ends, which lie between candidates.

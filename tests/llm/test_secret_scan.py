@@ -32,9 +32,9 @@ def made_up(seed, count, length, alphabet=HEX, prefix=""):
     return [prefix + "".join(chance.choices(alphabet, k=length)) for _ in range(count)]
 
 
-def by_definition(text):
+def by_definition(text, whole_matches=False):
     found = [
-        (match.start(group), place, kind, match.end(group))
+        (match.start(0 if whole_matches else group), place, kind, match.end(group))
         for place, (kind, pattern, group, shortest) in enumerate(DEFINITIONS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -164,8 +164,21 @@ def test_no_texts_and_a_very_long_one(spark, texts):
 def test_the_stored_documents_have_only_the_secrets_that_rules_match(spark, small):
     expected = []
     for doc in stored(small, "documents").itertuples():
-        spans = by_definition(doc.text)
+        spans = by_definition(doc.text, whole_matches=True)
         listed, counts = ",".join(":".join(map(str, span)) for span in spans), Counter(s[0] for s in spans)
         digest = hashlib.sha256(listed.encode()).hexdigest()
         expected.append((doc.doc_id, counts["assign"], counts["access"], counts["hex"], digest, listed))
     assert sorted_rows(secret_spans(spark, small)) == sorted(expected)
+
+
+def test_the_report_spans_an_assignment_from_its_name_on(spark, tmp_path):
+    every_character = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    secrets = f'Token = "{"0a" * 12}" AKIA{"B2" * 8} secret=short'
+    prefixes = ["", every_character, "é😀 "]
+    texts = documents(spark, [prefix + secrets for prefix in prefixes])
+    texts.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = []
+    for at in map(len, prefixes):
+        listed = f"assign:{at}:{at + 33},hex:{at + 9}:{at + 33},access:{at + 35}:{at + 55}"
+        expected.append((1, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed))
+    assert [row[1:] for row in sorted_rows(secret_spans(spark, str(tmp_path)))] == expected
