@@ -34,6 +34,12 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def shuffle_files(spark):
+    """The names of the shuffle files that the local session holds."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {file.name for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
 def table(spark, schema, *rows):
     """A DataFrame of rows; those of a single column may be bare values."""
     tuples = [row if isinstance(row, tuple) else (row,) for row in rows]
