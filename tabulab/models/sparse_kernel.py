@@ -71,7 +71,8 @@ def fit_sparse_kernel_svm(
     bounds = (F.expr(f"sum(if(label = {label}, weight, 0))") * float(penalty_c) for label in (1, 0))
     distinct = examples.rows.groupBy(*examples.inputs).agg(F.array(*bounds).alias("_bounds"))
     points = _as_points(distinct, examples.inputs).selectExpr("id", "vector", "row._bounds AS bounds")
-    cells = Cells.of(points, cell_rows)
+    # A wall between rows that the kernel ties together costs far more sweeps than a larger cell costs time.
+    cells = Cells.of(points, cell_rows, bond=_reach(gamma))
     tasks = min(math.ceil(2 * cells.n / cell_rows), busy_partitions(points.sparkSession))
     # A point's ``weight`` is the difference of its two labels' multipliers, and its ``mass`` their sum.
     # Its ``value`` is the kernel-weighted sum of all weights.
@@ -160,9 +161,13 @@ def _proposer(gamma: float, intercept: float) -> Callable[[pa.Table], pa.Table]:
     return propose
 
 
+def _reach(gamma: float) -> float:
+    return math.sqrt(_NEGLIGIBLE_EXPONENT / gamma)
+
+
 def _kernel_sums(bumps: Cells, probes: DataFrame, count: int, gamma: float) -> DataFrame:
     """For ``count`` probes by ``id``, the ``effect`` of all weighted points on their decision values."""
-    reaching = probes.withColumn("reach", F.lit(math.sqrt(_NEGLIGIBLE_EXPONENT / gamma)))
+    reaching = probes.withColumn("reach", F.lit(_reach(gamma)))
     pairs = count * min(bumps.n, 2**12)
     sums = bumps.compare(reaching, pairs, partial(_page_sums, gamma), "id long, effect double")
     return sums.groupBy("id").agg(F.sum("effect").alias("effect"))
