@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tabulab.functions.numbers import uniform_draw
 from tabulab.models.margin import HINGE, MarginProblem, minimise
 from tabulab.models.sparse_kernel import SparseKernelClassifier, fit_sparse_kernel_svm, gaussian_kernel
-from tabulab.models.training import Examples, matrix_function, row_blocks, sum_over_tasks
+from tabulab.models.training import Examples, matrix_function, row_blocks, score_distinct, sum_over_tasks
 from tabulab.runtime import concurrently
 
 
@@ -35,15 +35,15 @@ class KernelClassifier:
 
     def score(self) -> Column:
         """The decision value; a positive one means label 1."""
-
-        def decide(rows: np.ndarray) -> np.ndarray:
-            return _mixed_kernels(self.landmarks, self.gamma, self.weights, rows) + self.intercept
-
-        return matrix_function(decide, self.inputs)
+        bumps, intercept = partial(_mixed_kernels, self.landmarks, self.gamma, self.weights), self.intercept
+        return matrix_function(lambda rows: bumps(rows) + intercept, self.inputs)
 
     def with_score(self, df: DataFrame) -> DataFrame:
-        """Add the decision value as ``score``."""
-        return df.withColumn("score", self.score())
+        """Add the decision value as ``score``.
+
+        A matrix product rounds a row by its place in the block, so equal inputs are scored only once.
+        """
+        return score_distinct(df, self.inputs, lambda distinct: distinct.withColumn("score", self.score()))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the 0/1 ``prediction``."""
