@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tabulab.functions.dates import block_start
 from tabulab.functions.numbers import finite_sum, positive
 from tabulab.operators.encoding import label_codes
+from tabulab.operators.grouping import per_key
 from tabulab.operators.joins import keep_known, lookup_join
 from tabulab.operators.panel import nearest_values, sequences
 from tabulab.operators.reshape import stack_labelled
@@ -76,7 +77,7 @@ class SequenceCoding:
     def of(cls, sales: DataFrame, pairs: DataFrame) -> SequenceCoding:
         """Learn the scales from all sales, and the codes from the requested pairs."""
         panel, (shop_codes, shops), (item_codes, items) = concurrently(sales.sparkSession, [
-            lambda: stage(monthly_panel(sales)),
+            lambda: stage(per_key(sales, SERIES, monthly_panel)),
             lambda: label_codes(pairs, "shop_id", "shop_code"),
             lambda: label_codes(pairs, "item_id", "item_code"),
         ])
@@ -91,7 +92,7 @@ class SequenceCoding:
                 rows = lookup_join(rows, codes, [key], how)
             return rows
 
-        return joined(cut(joined(self.panel, "semi")), "inner")
+        return joined(per_key(joined(self.panel, "semi"), SERIES, cut), "inner")
 
 
 def nearest_month_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +108,8 @@ def latest_known_price(spark: SparkSession, folder: str) -> DataFrame:
 def sales_sequence_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Gap-free four-month sequences per open shop and item, with carried prices and a label."""
     sales, pairs = load_sales_and_pairs(spark, folder)
-    return sequence_steps(monthly_panel(keep_known(sales, pairs, "shop_id")))
+    of_open_shops = keep_known(sales, pairs, "shop_id")
+    return per_key(of_open_shops, SERIES, lambda some: sequence_steps(monthly_panel(some)))
 
 
 def forecast_label_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +141,7 @@ def sales_sequence_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def _requested_prices(spark: SparkSession, folder: str, direction: str) -> DataFrame:
     sales, pairs = load_sales_and_pairs(spark, folder)
     probes = [*ANCHORS, FORECAST_BLOCK]
-    panel = monthly_panel(keep_known(sales, pairs, "item_id"))
+    panel = per_key(keep_known(sales, pairs, "item_id"), SERIES, monthly_panel)
     found = nearest_values(pairs, panel, SERIES, "date_block_num", "price", probes, direction)
     return found.selectExpr(
         "pair_id", "probe AS probe_block", *SERIES, "nearest_period AS nearest_block", "price"
