@@ -11,6 +11,7 @@ from tabulab.functions.numbers import clip_lower
 from tabulab.models.evaluation import rmse
 from tabulab.models.least_squares import fit_least_squares
 from tabulab.models.linear import LinearModel
+from tabulab.operators.grouping import per_key
 from tabulab.operators.joins import keep_known, lookup_join
 from tabulab.operators.reshape import melt
 from tabulab.operators.scaling import Scale, fit_scales
@@ -47,16 +48,20 @@ class SalesHistory:
     scales: dict[str, Scale]
 
     @classmethod
-    def of(cls, sales: DataFrame, pairs: DataFrame) -> SalesHistory:
-        """Roll the sales up, and cut the series of the requested pairs' shops into sequences."""
-        panel = stage(monthly_panel(sales))
+    def of(cls, sales: DataFrame, pairs: DataFrame, are_stored: bool = False) -> SalesHistory:
+        """Roll the sales up, and cut the series of the requested pairs' shops into sequences.
+
+        Sales that ``are_stored`` are counted first, to bound the tasks that roll them up. Others are
+        computed only once.
+        """
+        panel = stage(per_key(sales, SERIES, monthly_panel) if are_stored else monthly_panel(sales))
         scales = fit_scales(panel, ["price", "units"])
         inputs = [column for step in range(STEPS) for column in _step_inputs(step, scales)]
         in_order = F.sort_array("steps.units")
         median = (in_order[(STEPS - 1) // 2] + in_order[STEPS // 2]) / 2
         inputs.append(scales["units"].apply(median, "median_units"))
         label = scales["units"].apply("label", "label")
-        sequences = sales_sequences(keep_known(panel, pairs, "shop_id"))
+        sequences = per_key(keep_known(panel, pairs, "shop_id"), SERIES, sales_sequences)
         rows = flat = stage(sequences.select(*SERIES, "anchor", "steps.units", *inputs, label))
         volume = sum(F.col(f"volume_{step}") for step in range(STEPS))
         for key in SERIES:
@@ -92,7 +97,7 @@ def write_submission(forecast: DataFrame, output: str) -> DataFrame:
 
 def sales_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The error on last year's November of a model fitted a year before, and of two naive rules."""
-    history, last_year = SalesHistory.of(*load_sales_and_pairs(spark, folder)), ANCHORS[-2]
+    history, last_year = SalesHistory.of(*load_sales_and_pairs(spark, folder), are_stored=True), ANCHORS[-2]
     scored = history.predict(history.fit(last_year), last_year)
     return forecast_errors(scored, history.scales["units"].undo("label"), {"model": F.col("prediction")})
 

@@ -51,7 +51,7 @@ def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _forecast(spark: SparkSession, sales: DataFrame, pairs: DataFrame, output: str) -> DataFrame:
-    history = SalesHistory.of(sales, pairs)
+    history = SalesHistory.of(sales, pairs, are_stored=True)
     model = history.fit()
     scales = [(name, scale.mean, scale.deviation) for name, scale in history.scales.items()]
     write_reports(spark, output, {

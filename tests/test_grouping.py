@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tabulab.operators import grouping
 from tabulab.plans import checking_sql
+from tabulab.plans.sales.forecast import SalesHistory
 from tabulab.plans.sales.panel import load_sales_and_pairs, sales_sequence_windows
+from tabulab.runtime import partition_count
 from tests.support import assert_same_table, run_sql
 
 
@@ -32,3 +34,8 @@ def test_no_task_folds_many_series_into_windows(spark, folder):
     assert_same_table(windows.toArrow(), run_sql(folder, checking_sql()["sales_sequence_windows"]))
     by_task = windows.select(F.spark_partition_id().alias("task"), "item_id").toPandas().groupby("task")
     assert by_task.item_id.nunique().max() <= 50
+
+
+def test_the_history_is_cut_in_as_many_tasks_as_its_months_need(spark, folder):
+    history = SalesHistory.of(*load_sales_and_pairs(spark, folder), are_stored=True)
+    assert history.rows.count() == 3 * 501 and partition_count(history.rows) > 10
