@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabulab.operators import grouping
+from tabulab.operators.profile import key_uniqueness
 from tabulab.plans import checking_sql
 from tabulab.plans.sales.forecast import SalesHistory
 from tabulab.plans.sales.panel import load_sales_and_pairs, sales_sequence_windows
 from tabulab.runtime import partition_count
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, sorted_rows
 
 
 @pytest.fixture(autouse=True)
@@ -39,3 +40,12 @@ def test_no_task_folds_many_series_into_windows(spark, folder):
 def test_the_history_is_cut_in_as_many_tasks_as_its_months_need(spark, folder):
     history = SalesHistory.of(*load_sales_and_pairs(spark, folder), are_stored=True)
     assert history.rows.count() == 3 * 501 and partition_count(history.rows) > 10
+
+
+def test_keys_are_dealt_out_before_counting_but_for_hot_ones(spark, capsys):
+    keys = spark.range(2000).selectExpr("CASE WHEN id < 500 THEN 7 WHEN id >= 1000 THEN id % 990 END AS key")
+    report = key_uniqueness(keys, ["key"])
+    report.explain()
+    plan = capsys.readouterr().out
+    assert "20), REPARTITION_BY_NUM" in plan and "Union" in plan
+    assert sorted_rows(report) == [(2000, 500, 990, 11, False)]
