@@ -9,6 +9,7 @@ A sequence has an integer ``level``, and for each step equally many distinct ``s
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -27,8 +28,8 @@ from tabulab.runtime import stage
 # RMSprop's memory of squared gradients, and what keeps its division safe.
 _DECAY, _EPSILON = 0.9, 1e-7
 _MOST_SHARDS_PER_TASK = 32
-# The weights of a shard's levels and its shared ones, each followed by their mean squared gradients.
-_STATE = "own binary, shared binary, trained long"
+# A shard's packed rows, its levels' weights and its shared ones, each with their mean squared gradients.
+_STATE = "rows binary, own binary, shared binary, trained long"
 
 
 @dataclass(frozen=True)
@@ -72,12 +73,12 @@ def fit_recurrent(
     members = F.sort_array(F.collect_list(F.struct("level", "phase", "slots", "values", "label")))
     grouped = rows.groupBy(F.pmod(F.hash("level"), F.lit(shards)).alias("shard")).agg(members.alias("rows"))
     tasks = max(min(shards, cores), shards // _MOST_SHARDS_PER_TASK)
-    state, schema = grouped.repartitionById(tasks, "shard"), f"{grouped.schema.toDDL()}, {_STATE}"
+    state = grouped.repartitionById(tasks, "shard")
     weights = layer.initial(seed)
     shared = np.float32([weights, np.zeros_like(weights)])
     for epoch, phase in enumerate(phases):
         train = partial(_train, layer, shared, phase, rate, batch_rows, [seed, epoch])
-        state = stage(state.mapInArrow(train, schema))
+        state = stage(state.mapInArrow(train, _STATE))
         sums = sum_over_tasks(state.select("shared", "trained"), partial(_weighted_sum, shared.size))
         if np.any(sums):
             shared = np.float32(sums[:-1] / sums[-1]).reshape(shared.shape)
@@ -95,13 +96,14 @@ def _train(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for shard in _singly(batches):
-        levels, phases, slots, values, labels = shard["rows"].flatten().flatten()
-        slots, values, labels = _by_step(slots), _by_step(values), np.float32(labels)
-        (distinct, places), shared = np.unique(levels, return_inverse=True), start.copy()
+        packed = shard["rows"][0].as_py() if "own" in shard.schema.names else _packed(shard["rows"].flatten())
+        records = np.load(io.BytesIO(packed))
+        slots, values, labels = (records[name].copy() for name in ("slots", "values", "label"))
+        (distinct, places), shared = np.unique(records["level"], return_inverse=True), start.copy()
         own = np.zeros((2, len(distinct), 4 * layer.units), "f4")
         if "own" in shard.schema.names:
             own.flat = np.frombuffer(shard["own"][0].as_py(), "f4")
-        order = np.random.default_rng(seeds).permutation(np.flatnonzero(phases.to_numpy() == phase))
+        order = np.random.default_rng(seeds).permutation(np.flatnonzero(records["phase"] == phase))
         for rows in filter(len, np.array_split(order, max(len(order) // batch_rows, 1))):
             batch = slots[rows], values[rows], own[0, places[rows]], labels[rows]
             (of_shared, of_rows), of_own = layer.gradients(shared[0], *batch), np.zeros_like(own[0])
@@ -110,7 +112,21 @@ def _train(
                 squares += (1 - _DECAY) * (gradient**2 + _EPSILON**2 - squares)
                 weights -= rate * gradient / np.sqrt(squares)
         state = {"own": [own.tobytes()], "shared": [shared.tobytes()], "trained": [len(order)]}
-        yield pa.record_batch({"shard": shard["shard"], "rows": shard["rows"]} | state)
+        yield pa.record_batch({"rows": [packed]} | state)
+
+
+def _packed(sequences: pa.StructArray) -> bytes:
+    """A shard's sequences as one value, which Spark passes from epoch to epoch without converting it."""
+    levels, phases, slots, values, labels = sequences.flatten()
+    columns = {
+        "level": np.asarray(levels), "phase": np.asarray(phases), "slots": _by_step(slots),
+        "values": np.float32(_by_step(values)), "label": np.float32(labels),
+    }
+    records = np.empty(len(levels), [(name, own.dtype, own.shape[1:]) for name, own in columns.items()])
+    for name, own in columns.items():
+        records[name] = own
+    np.save(buffer := io.BytesIO(), records)
+    return buffer.getvalue()
 
 
 def _weighted_sum(size: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -122,7 +138,7 @@ def _weighted_sum(size: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
 
 def _level_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in _singly(batches):
-        levels = np.unique(shard["rows"].flatten().field("level")).astype(np.int64)
+        levels = np.unique(np.load(io.BytesIO(shard["rows"][0].as_py()))["level"]).astype(np.int64)
         own = np.frombuffer(shard["own"][0].as_py(), "f4").reshape(2, len(levels), -1)
         yield pa.record_batch({"level": levels, "_own": [weights.tobytes() for weights in own[0]]})
 

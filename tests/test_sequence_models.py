@@ -5,10 +5,12 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from tabulab.models import recurrent
 from tabulab.models.fixed_effects import fit_fixed_effects, fit_random_effects, variance_ratio
 from tabulab.models.lstm import Lstm
 from tabulab.models.recurrent import fit_recurrent
 from tabulab.plans.sales import sequence_models
+from tabulab.runtime import stage
 from tests.support import from_pandas, stated_result, to_pandas
 
 SEQUENCE = ["shop_id", "item_id", "anchor"]
@@ -148,3 +150,15 @@ def test_all_models_are_backtested_beside_the_four_month_mean(spark, small):
     assert found.n.tolist() == [len(last)] * 5
     assert found.rmse["recent_mean"] == approx(np.sqrt(np.mean((last.units.clip(0) / 4 - last.label) ** 2)))
     assert found.rmse.drop(["last_month", "recent_mean"]).max() < last.label.std()
+
+
+def test_an_epoch_stores_its_shards_packed(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(recurrent, "stage", lambda df: stored.append(dict(df.dtypes)) or stage(df))
+    sequences = spark.range(200).selectExpr(
+        "id % 2 AS level", "0 AS phase", "array(array(0)) AS slots", "array(array(1D)) AS values",
+        "double(id % 2) AS label",
+    )
+    network = fit_recurrent(sequences, Lstm(1, 4), [0, 0], rate=0.02, batch_rows=4)
+    assert [columns["rows"] for columns in stored if "rows" in columns] == ["binary"] * 2
+    assert network.transform(sequences).selectExpr("max(abs(prediction - label))").first()[0] < 0.5
