@@ -2,9 +2,14 @@
 
 from dataclasses import replace
 
-from tabulab.models import bagging
+import numpy as np
+import pytest
+
+from tabulab.models import bagging, growth
 from tabulab.models.bagging import Bagging, TrainingSet
+from tabulab.models.growth import BUD, Growth, Rules
 from tabulab.models.split_search import best_splits
+from tabulab.models.trees import UNPRUNED, descend
 
 
 def tallies_per_pass(spark, monkeypatch):
@@ -28,3 +33,26 @@ def test_lopsided_splits_do_not_take_a_pass_each(spark, monkeypatch):
 
 def test_a_value_is_tallied_once_for_many_batches(spark, monkeypatch):
     assert tallies_per_pass(spark, monkeypatch)[0] == 50 + 60 + 40
+
+
+def grown(rules, columns, weights, targets):
+    """One task's tree: its number of nodes, and its values for rows that it has not seen."""
+    root, rows = np.zeros(1, BUD), np.arange(len(targets))
+    root["rows"], root["key"] = len(targets), 11
+    tree = Growth(rules, root)
+    tree.finish(columns, weights, targets)
+    unseen = np.random.default_rng(0).permuted(columns, axis=1)
+    return len(tree.nodes), tree.nodes["value"][descend(tree.nodes, unseen, rows, 0 * rows)].tolist()
+
+
+@pytest.mark.parametrize("rows_at_once", [150, 2**16])
+def test_small_nodes_are_not_sorted_at_every_level_and_break_ties_alike(monkeypatch, rows_at_once):
+    random, sizes, search = np.random.default_rng(1), [], growth._best_splits
+    columns = random.integers(0, [2, 1, 5, 5, 900], (600, 5)).T.astype(float)
+    case = Rules(5, 5, UNPRUNED, False), columns, random.integers(1, 4, 600), random.integers(0, 4, 600) / 4
+    monkeypatch.setattr(growth, "_ROWS_AT_ONCE", 0)
+    by_sorting = grown(*case)
+    monkeypatch.setattr(growth, "_ROWS_AT_ONCE", rows_at_once)
+    monkeypatch.setattr(growth, "_best_splits", lambda *level: sizes.append(len(level[1])) or search(*level))
+    assert grown(*case) == by_sorting
+    assert all(size > rows_at_once for size in sizes)
