@@ -9,7 +9,7 @@ from tabulab.models import bagging, growth
 from tabulab.models.bagging import Bagging, TrainingSet
 from tabulab.models.growth import BUD, Growth, Rules
 from tabulab.models.split_search import best_splits
-from tabulab.models.trees import UNPRUNED, descend
+from tabulab.models.trees import UNPRUNED, descend, gain
 
 
 def tallies_per_pass(spark, monkeypatch):
@@ -56,3 +56,14 @@ def test_small_nodes_are_not_sorted_at_every_level_and_break_ties_alike(monkeypa
     monkeypatch.setattr(growth, "_best_splits", lambda *level: sizes.append(len(level[1])) or search(*level))
     assert grown(*case) == by_sorting
     assert all(size > rows_at_once for size in sizes)
+
+
+def test_a_classifier_weighs_only_cuts_between_classes_and_finds_the_same(monkeypatch):
+    random, weighed = np.random.default_rng(2), []
+    columns = random.normal(size=(4, 3000)).round(3)
+    rows = columns, random.integers(1, 4, 3000), 1.0 * (columns[0] + random.normal(0, 0.2, 3000) > 0.5)
+    monkeypatch.setattr(growth, "gain", lambda *sums: weighed.append(len(sums[0])) or gain(*sums))
+    by_every_cut, every_cut = grown(Rules(4, 2, UNPRUNED, False), *rows), sum(weighed)
+    weighed.clear()
+    assert grown(Rules(4, 2, UNPRUNED, True), *rows) == by_every_cut
+    assert sum(weighed) < every_cut / 2
