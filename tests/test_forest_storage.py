@@ -1,10 +1,13 @@
 """Rows travel down a forest in few bytes, and no forest leaves its shuffles to the next."""
 
 import numpy as np
+from pytest import approx
 
+from tabulab.models import bagging
 from tabulab.models.bagging import Bagging, TrainingSet
 from tabulab.models.branches import Packing, inputs_of, packed_blocks
-from tests.support import shuffle_files, table
+from tabulab.operators.parcels import dealt
+from tests.support import shuffle_files, sorted_rows, table
 
 
 def test_decimals_are_packed_narrowly_and_come_back_unchanged(spark):
@@ -21,3 +24,24 @@ def test_a_fit_keeps_no_shuffle_files(spark):
     before = shuffle_files(spark)
     forest = Bagging(2).fit(training)
     assert shuffle_files(spark) <= before and forest.importances() == {"x": 1}
+
+
+def wavy_rows(spark, rows):
+    return spark.range(rows).selectExpr("id % 41 AS x", "id div 41 AS y", "sin(id) AS label")
+
+
+def test_a_large_forest_grows_the_same_trees_with_a_part_of_them_on_disk_at_a_time(spark, monkeypatch):
+    training, shuffled = TrainingSet.of(wavy_rows(spark, 300), "xy"), []
+    before = shuffle_files(spark)
+
+    def metered(sent, *others):
+        assert shuffle_files(spark) <= before
+        shuffled.append(sum(len(row.visits) for row in sent.collect()))
+        return dealt(sent, *others)
+
+    monkeypatch.setattr(bagging, "dealt", metered)
+    whole, divided = Bagging(15).fit(training), Bagging(15, shuffle_bytes=1).fit(training)
+    assert shuffled[1:] == approx([shuffled[0] / 3] * 3, rel=0.1)
+    asked = wavy_rows(spark, 400)
+    assert sorted_rows(divided.transform(asked)) == sorted_rows(whole.transform(asked))
+    assert divided.importances() == approx(whole.importances())
