@@ -3,9 +3,10 @@
 import numpy as np
 from pytest import approx
 
-from tabulab.models import bagging
+from tabulab.models import bagging, forests
 from tabulab.models.bagging import Bagging, TrainingSet
-from tabulab.models.branches import Packing, inputs_of, packed_blocks
+from tabulab.models.branches import Packing, at_branches, inputs_of, packed_blocks
+from tabulab.models.out_of_bag import OutOfBag
 from tabulab.operators.parcels import dealt
 from tests.support import shuffle_files, sorted_rows, table
 
@@ -45,3 +46,17 @@ def test_a_large_forest_grows_the_same_trees_with_a_part_of_them_on_disk_at_a_ti
     asked = wavy_rows(spark, 400)
     assert sorted_rows(divided.transform(asked)) == sorted_rows(whole.transform(asked))
     assert divided.importances() == approx(whole.importances())
+
+
+def test_many_rows_are_scored_by_some_trees_at_a_time_with_the_same_means(spark, monkeypatch):
+    training, recipe, visits = TrainingSet.of(wavy_rows(spark, 300), "xy"), Bagging(11), []
+    forest, judge = recipe.fit(training), OutOfBag.of(recipe, training)
+
+    def scores():
+        tables = forest.with_means(training.rows, [1, 8, 11]), judge.predictions(forest, [1, 8, 11])
+        return [sorted(map(tuple, own.collect())) for own in tables]
+
+    at_once = scores()
+    monkeypatch.setattr(forests, "SHUFFLE_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(forests, "at_branches", lambda *step: visits.append(step[2]) or at_branches(*step))
+    assert scores() == at_once and visits == [6 * 300, 5 * 300] * 2
