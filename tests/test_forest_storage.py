@@ -5,9 +5,11 @@ from pytest import approx
 
 from tabulab.models import bagging, forests
 from tabulab.models.bagging import Bagging, TrainingSet
-from tabulab.models.branches import Packing, at_branches, inputs_of, packed_blocks
+from tabulab.models.branches import Branch, Packing, at_branches, inputs_of, packed_blocks
 from tabulab.models.out_of_bag import OutOfBag
+from tabulab.models.selection import eliminate
 from tabulab.operators.parcels import dealt
+from tabulab.runtime import stage
 from tests.support import shuffle_files, sorted_rows, table
 
 
@@ -60,3 +62,21 @@ def test_many_rows_are_scored_by_some_trees_at_a_time_with_the_same_means(spark,
     monkeypatch.setattr(forests, "SHUFFLE_BYTES_PER_CORE", 1)
     monkeypatch.setattr(forests, "at_branches", lambda *step: visits.append(step[2]) or at_branches(*step))
     assert scores() == at_once and visits == [6 * 300, 5 * 300] * 2
+
+
+def test_a_stored_node_takes_a_few_bytes(spark):
+    stored = Bagging(1).regress(wavy_rows(spark, 20_000), "xy").branches.collect()
+    assert sum(len(row.nodes) for row in stored) < 5 * sum(len(Branch.of(row).nodes) for row in stored)
+
+
+def test_an_elimination_copies_its_rows_once_for_all_forests(spark, monkeypatch):
+    copies = []
+
+    def metered(rows, *_):
+        if rows.rdd.getNumPartitions() != 3:
+            copies.append(rows := stage(rows.repartition(3)))
+        return rows
+
+    monkeypatch.setattr(bagging, "spread", metered)
+    rows = wavy_rows(spark, 300).selectExpr("x", "y", "int(label > 0) AS label")
+    assert len([*eliminate(rows, "xy", Bagging(2))]) == 2 and len(copies) == 1
