@@ -67,3 +67,17 @@ def test_a_classifier_weighs_only_cuts_between_classes_and_finds_the_same(monkey
     weighed.clear()
     assert grown(Rules(4, 2, UNPRUNED, True), *rows) == by_every_cut
     assert sum(weighed) < every_cut / 2
+
+
+def test_a_large_table_is_read_and_drawn_once_for_all_passes(spark):
+    training = TrainingSet.of(spark.range(2_000).selectExpr("id AS x", "double(id) AS label"), ["x"])
+    read = spark.sparkContext.accumulator(0)
+
+    def metered(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    watched = replace(training, rows=training.rows.mapInArrow(metered, training.rows.schema))
+    forest = Bagging(2, task_rows=200).fit(watched)
+    assert len(forest.crown.buds) >= 16 and read.value == 2_000
